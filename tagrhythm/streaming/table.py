@@ -1,0 +1,77 @@
+"""A stored table that a stream upserts into, exactly once per batch.
+
+Readings may be months late and still count, so no watermark could ever release a stream's state,
+and a single batch can touch all of history. The table therefore is the state, and an upsert doesn't
+rewrite it: each batch is stored as a delta, which readers combine with the last snapshot. Once the
+deltas outweigh the snapshot they are folded into a new one, so the cost per row stays constant.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tagrhythm.sources.files import OwnFolder, SharedPath, complete_folders
+
+_SNAPSHOT, _DELTA = "snapshot", "delta"
+
+
+def _batch_and_kind(folder: str) -> tuple[int, str]:
+    batch_id, kind, _ = folder.rpartition("/")[2].split("-")
+    return int(batch_id), kind
+
+
+class StreamTable:
+    """The output of one streaming query, which is its only writer.
+
+    Args:
+        combine: Reduces rows of ``schema`` to one per key, whatever their order and however often
+            some were reduced before. Without it the table only appends.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        self._spark = spark
+        self._location = location
+        self._schema = schema
+        self._combine = combine
+        self._written: list[OwnFolder] = []
+
+    def read(self) -> DataFrame:
+        """The current rows, one per key."""
+        parts = self._parts()
+        return self._combine(self._load(parts)) if self._combine and len(parts) > 1 else self._load(parts)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch into the table, unless it is in already and only replayed after a restart."""
+        parts = self._parts()
+        if parts and _batch_and_kind(parts[-1])[0] >= batch_id:
+            return
+        folding = self._combine is not None and self._deltas_outweigh_snapshot(parts)
+        if folding:
+            rows = self._load(parts).unionByName(rows)
+        folder = OwnFolder(self._spark, self._location, f"{batch_id:012d}-{_SNAPSHOT if folding else _DELTA}")
+        folder.fill(self._combine(rows) if self._combine else rows)
+        while folding and self._written:
+            self._written.pop().remove()
+        self._written.append(folder)
+
+    def _parts(self) -> list[str]:
+        """The last snapshot and the deltas since. A write that didn't finish is never among them."""
+        folders = complete_folders(self._spark, self._location)
+        snapshots = [place for place, folder in enumerate(folders) if _batch_and_kind(folder)[1] == _SNAPSHOT]
+        return folders[max(snapshots, default=0) :]
+
+    def _deltas_outweigh_snapshot(self, parts: list[str]) -> bool:
+        sizes = [SharedPath(self._spark, part).size() for part in parts]
+        return len(parts) > 1 and sum(sizes[1:]) >= sizes[0]
+
+    def _load(self, parts: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*parts)

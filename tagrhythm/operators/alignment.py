@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tagrhythm.config import Settings
 from tagrhythm.functions.numeric import exceeds
-from tagrhythm.operators.lookup import Lookup, week_salt
+from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.readings import mean_readings
 from tagrhythm.schemas import DEVICE, SERIES
 
 SPAN = ("first_wall_s", "last_wall_s")
 
+# Spark generates code for aggregations of up to 100 fields, and each metric takes three.
+MAX_PIVOT_WIDTH = 30
+
 
 def describe_devices(channels: DataFrame, load_metric: str, mask_targets: Sequence[str]) -> DataFrame:
     """Tell each channel what alignment, mask and gate need to know about its device.
@@ -64,28 +67,26 @@ def number_signals(channels: DataFrame, feed: Sequence[str]) -> DataFrame:
     )
 
 
-def gather_frames(readings: DataFrame, feed: Sequence[str]) -> DataFrame:
-    """One row per device and ``wall_s``, with maps from ``metric_no`` to ``means`` and ``counts``.
+def gather_frames(readings: DataFrame, feed: Sequence[str], n_metrics: int) -> DataFrame:
+    """One row per device and ``wall_s``, whose ``means`` and ``counts`` are looked up by ``metric_no``.
 
-    Repeats are averaged before anything is gathered, so a frame holds one entry per metric. A
-    device's frames are then dealt out by week, which splits a busy device over many tasks and yet
-    keeps enough of each series together for later steps to pre-aggregate.
+    ``n_metrics`` is the highest metric number of any device. Up to ``MAX_PIVOT_WIDTH``, one
+    aggregation pivots the readings into arrays. Beyond it, frames are sparse maps and cost one
+    shuffle more. Either way repeats are averaged before the shuffle and never gathered.
     """
-    cells = F.collect_list(F.struct("metric_no", "value", "n_readings")).alias("cells")
-    return (
-        mean_readings(readings, [*feed, "wall_s", "metric_no"])
-        .withColumn("salt", week_salt())
-        .repartition(*feed, "salt")
-        .groupBy(*feed, "salt", "wall_s")
-        .agg(cells)
-        .withColumn("means", F.map_from_arrays("cells.metric_no", "cells.value"))
-        .withColumn("counts", F.map_from_arrays("cells.metric_no", "cells.n_readings"))
-        .drop("cells")
-    )
+    frame = [*feed, "wall_s"]
+    if n_metrics <= MAX_PIVOT_WIDTH:
+        values = [F.when(F.col("metric_no") == number, F.col("value")) for number in range(1, n_metrics + 1)]
+        means, counts = F.array(*map(F.avg, values)), F.array(*map(F.count, values))
+        return readings.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
+    cells = F.collect_list(F.struct("metric_no", "value", "n_readings"))
+    means, counts = (F.map_from_arrays(cells["metric_no"], cells[name]) for name in ("value", "n_readings"))
+    averaged = mean_readings(readings, [*frame, "metric_no"])
+    return averaged.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
 
 
 def frames_in_span(frames: DataFrame, wanted: Lookup, feed: Sequence[str]) -> DataFrame:
-    """Pair each row of ``wanted`` with the frames of its device that lie in its span."""
+    """Pair each row of ``wanted`` with the frames of its device that lie in its span. Frames bring a ``salt``."""
     inside = F.col("wall_s").between(F.col("first_wall_s"), F.col("last_wall_s"))
     return wanted.attach(frames, feed, F.col("salt")).where(inside)
 

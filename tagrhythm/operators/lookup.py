@@ -47,6 +47,12 @@ def _variable_bytes(field: StructField) -> Column:
     return F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES + 2 * _ROW_HEADER_BYTES
 
 
+def size_measures(table: DataFrame) -> tuple[Column, Column]:
+    """Aggregates that give a table's ``max_rows`` and ``extra_bytes``."""
+    sizes = [_variable_bytes(f) for f in table.schema if isinstance(f.dataType, (StringType, ArrayType))]
+    return F.count("*"), F.zeroifnull(F.avg(sum(sizes, F.lit(0))))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, with what is known about its size.
@@ -64,9 +70,7 @@ class Lookup:
     @classmethod
     def measured(cls, table: DataFrame) -> Lookup:
         """Measure a stored or materialized table with one aggregation."""
-        sizes = [_variable_bytes(f) for f in table.schema if isinstance(f.dataType, (StringType, ArrayType))]
-        n_rows, extra_bytes = table.agg(F.count("*"), F.avg(sum(sizes, F.lit(0)))).first()
-        return cls(table, n_rows, extra_bytes or 0)
+        return cls(table, *table.agg(*size_measures(table)).first())
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
         """Apply a filter, projection or aggregation, none of which can break the size bound."""

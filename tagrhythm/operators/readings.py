@@ -21,7 +21,8 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 def with_wall_time(readings: DataFrame, zone: str) -> DataFrame:
     """Add ``wall_s``. A clock so broken that no timestamp can hold its time gives no row."""
     datable = readings.where(F.col("epoch_s").between(-MAX_EPOCH_S, MAX_EPOCH_S))
-    return datable.withColumn("wall_s", epoch_to_wall(F.col("epoch_s"), zone))
+    # It is never null here. Saying so keeps Spark from converting each time twice, once to test for null.
+    return datable.withColumn("wall_s", F.coalesce(epoch_to_wall(F.col("epoch_s"), zone), F.lit(0)))
 
 
 def attach_metadata(readings: DataFrame, by_tag: Lookup) -> DataFrame:

@@ -79,7 +79,9 @@ def fit_calendar_models(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_prediction(rows: DataFrame, name: str) -> DataFrame:
     """Replace the ``intercept`` and ``weights`` of each row by what they give at its ``wall_s``."""
     prediction = calendar_prediction(F.col("intercept"), F.col("weights"), F.col("wall_s"))
-    return rows.withColumn(name, prediction).withColumn(name, snap(F.col(name))).drop("intercept", "weights")
+    # Filters cannot pass a generator. They would otherwise copy this long sum once for each use of it.
+    predicted = rows.withColumn(name, F.explode(F.array(prediction)))
+    return predicted.withColumn(name, snap(F.col(name))).drop("intercept", "weights")
 
 
 def predict_by_group(rows: DataFrame, models: Lookup, keys: Sequence[str]) -> DataFrame:

@@ -43,7 +43,7 @@ class Analysis:
     def rows(self) -> DataFrame:
         """The complete rows of the signals that pass both gates, with ``is_train``."""
         prepared, rows = self.prepared, self._complete_rows
-        cuts = split.find_cuts(rows, SIGNAL, self._order, self.settings.test_percent, prepared.channels.max_rows)
+        cuts = split.find_cuts(rows, SIGNAL, self._order, self.settings.test_percent, prepared.max_signals)
         passed = cuts.join(prepared.signal_gate.where("passed"), list(SIGNAL), "left_semi")
         lookup = prepared.per_signal(materialize(passed, "cuts"), split.SORT_KEY_BYTES)
         return split.split_train_test(rows, lookup, SIGNAL, self._order)

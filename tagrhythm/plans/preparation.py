@@ -14,7 +14,7 @@ from tagrhythm.operators import alignment
 from tagrhythm.operators.alignment import SPAN
 from tagrhythm.operators.catalog import metric_catalog, number_metrics, tags_for_buildings
 from tagrhythm.operators.jobs import job_windows
-from tagrhythm.operators.lookup import Lookup, week_salt
+from tagrhythm.operators.lookup import Lookup, size_measures, week_salt
 from tagrhythm.operators.readings import (
     distinct_tag_metrics,
     requested_days,
@@ -85,11 +85,17 @@ class Preparation:
         return self.jobs.join(late.select(*JOB).distinct(), list(JOB))
 
     @cached_property
-    def channels(self) -> Lookup:
-        """The distinct pairs of tag and metric that have readings, per job and device."""
+    def _channels_and_width(self) -> tuple[Lookup, int]:
         answered = distinct_tag_metrics(self.readings, self._requests.drop("start_s", "end_s"))
         described = alignment.describe_devices(answered, self.settings.load_metric, self.settings.mask_targets)
-        return Lookup.measured(materialize(alignment.number_signals(described, self._feed), "channels"))
+        table = materialize(alignment.number_signals(described, self._feed), "channels")
+        n_metrics, *size = table.agg(F.max("metric_no"), *size_measures(table)).first()
+        return Lookup(table, *size), n_metrics or 1
+
+    @property
+    def channels(self) -> Lookup:
+        """The distinct pairs of tag and metric that have readings, per job and device."""
+        return self._channels_and_width[0]
 
     def _distinct(self, channels: Lookup, *columns: str) -> Lookup:
         return channels.distinct(*dict.fromkeys([*columns, *self._feed, *SPAN]))
@@ -101,15 +107,19 @@ class Preparation:
     @cached_property
     def _frames(self) -> DataFrame:
         widest = F.min("first_wall_s").alias("first_wall_s"), F.max("last_wall_s").alias("last_wall_s")
-        requests = self.channels.narrowed(lambda c: c.groupBy("tag_id", *self._feed, "metric_no").agg(*widest))
-        return alignment.gather_frames(scan_readings(self.readings, requests), self._feed)
+        channels, n_metrics = self._channels_and_width
+        requests = channels.narrowed(lambda c: c.groupBy("tag_id", *self._feed, "metric_no").agg(*widest))
+        frames = alignment.gather_frames(scan_readings(self.readings, requests), self._feed, n_metrics)
+        return frames.withColumns({"salt": week_salt(), "lot": draw_lot(self.settings.seed)})
 
-    def aligned(self, keys: Sequence[str]) -> DataFrame:
-        """Aligned cells, once for each distinct metric and value of the channels' columns ``keys``."""
+    def _align(self, frames: DataFrame, keys: Sequence[str]) -> DataFrame:
         channels = self._distinct(self.channels, *keys, "metric_no", "load_no", "is_target")
-        frames = self._frames.withColumn("lot", draw_lot(self.settings.seed))
         return alignment.align_metrics(frames, channels, self._feed, self.settings.fill)
 
+    def aligned(self, keys: Sequence[str]) -> DataFrame:
+        """Aligned cells, once for each distinct metric and value of the channels' columns ``keys``."""
+        return self._align(self._frames, keys)
+
     def masked(self, keys: Sequence[str]) -> DataFrame:
         """The cells of ``aligned``, blanked under light load."""
         return alignment.mask_low_load(self.aligned(keys), self.settings.min_load)
@@ -128,9 +138,15 @@ class Preparation:
 
     @cached_property
     def observations(self) -> DataFrame:
-        """The masked cells of every signal: the narrow table that all modelling passes read."""
-        cells = self.masked(SIGNAL).select(*SIGNAL, "metric_no", "wall_s", "lot", "value", "is_filled")
-        return materialize(cells, "observations")
+        """The masked cells of every signal: the narrow table that all modelling passes read.
+
+        A device's frames are dealt out by week. That splits a busy device over many tasks, and
+        yet keeps enough of each signal together for those passes to pre-aggregate.
+        """
+        cells = self._align(self._frames.repartition(*self._feed, "salt"), SIGNAL)
+        masked = alignment.mask_low_load(cells, self.settings.min_load)
+        narrow = masked.select(*SIGNAL, "metric_no", "wall_s", "lot", "value", "is_filled")
+        return materialize(narrow.sortWithinPartitions(*SIGNAL), "observations")
 
     @cached_property
     def signal_gate(self) -> DataFrame:
@@ -140,9 +156,14 @@ class Preparation:
         gated = alignment.gate_devices(counted.join(sizes, list(SIGNAL)), self.settings.min_device_rows)
         return gated.select(*SIGNAL, "passed").distinct()
 
+    @property
+    def max_signals(self) -> int:
+        """An upper bound on the number of signals, and of series."""
+        return self.channels.max_rows
+
     def per_signal(self, table: DataFrame, extra_bytes: int = 0) -> Lookup:
         """A lookup over a table with at most one row per signal."""
-        return Lookup(table, self.channels.max_rows, extra_bytes)
+        return Lookup(table, self.max_signals, extra_bytes)
 
     @cached_property
     def series(self) -> Lookup:

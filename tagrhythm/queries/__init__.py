@@ -4,3 +4,34 @@
 a scratch folder and returns what it reads back; use ``tagrhythm.plans`` or the command line to
 write to a lasting location.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tagrhythm.queries import (
+    curves,
+    diagnostics,
+    features,
+    feed,
+    models,
+    payloads,
+    preparation,
+    publishing,
+    reports,
+    streams,
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    modules = publishing, curves, reports, models, features, preparation, diagnostics, payloads, feed, streams
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

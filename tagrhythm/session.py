@@ -11,21 +11,29 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# These take effect only before a session starts.
+_START_TUNING = {
+    # One analysis generates about 180 classes. With room for them, reruns reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the caller or the cluster has set them.
 _TUNING = {
     # Split a skewed join even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lookups are broadcast only when their measured size is under this bound.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Readings compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "1m",
+    # Readings and moments take few bytes for the work that they cause, so small inputs are still divided.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``options`` and the cluster's own configuration win over the tuning."""
-    builder = SparkSession.builder.appName("tagrhythm").config(map=dict(options or {}))
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    """Start or join a session. Without ``master``, that of ``spark-submit`` is used."""
+    builder = SparkSession.builder.appName("tagrhythm").config(map=_START_TUNING | dict(options or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _TUNING.items():
         if spark.conf.get(key, None) is None:

@@ -19,14 +19,18 @@ _MAX_PERIODS = 4_096
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder of a row: ``<name>=<value>``. The calendar or a modulus must bound the values."""
+    """The folder of a row: ``<name>=<value>``. The calendar or a modulus must bound the values.
+
+    Where one folder tends to get most rows, ``n_writers`` tasks share its keys from the outset.
+    """
 
     name: str
     value: Column
+    n_writers: int = 1
 
 
 def by_day(column: str) -> Partitioning:
-    return Partitioning("day", F.col(column).cast("string"))
+    return Partitioning("day", F.col(column).cast("string"), n_writers=8)
 
 
 def by_month(column: str) -> Partitioning:
@@ -114,6 +118,7 @@ class PartitionedTable:
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         name = self.partitioning.name
         placed = rows.select(*self._columns(), self.partitioning.value.alias(name))
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = placed.hint("rebalance", name).write.partitionBy(name).format(self.format)
+        shared = placed.withColumn("writer", F.pmod(F.xxhash64(*self.keys), F.lit(self.partitioning.n_writers)))
+        # Rebalancing gives a small partition few files and splits a large one over many tasks.
+        writer = shared.hint("rebalance", name, "writer").drop("writer").write.partitionBy(name).format(self.format)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)

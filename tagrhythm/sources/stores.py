@@ -39,14 +39,14 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, folder: str, numbered_runs: bool = False) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._run_column = {"Run": "int"} if numbered_runs else {}
 
     def _table(
         self, name: str, schema: str, keys: Sequence[str], partitioning: Partitioning, format: str = "parquet"
     ) -> PartitionedTable:
-        return PartitionedTable(self._spark, f"{self._folder}/{name}", schema, keys, partitioning, format)
+        return PartitionedTable(self.spark, f"{self._folder}/{name}", schema, keys, partitioning, format)
 
     def curves(self, kind: str) -> PartitionedTable:
         """The daily or the weekly risk curves."""

@@ -132,6 +132,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs = job_windows(read_table(spark, args.data, "curve_jobs"), settings.zone)
         needs.append(monitoring.models_in_force(jobs, Store(spark, args.store)))
     job = kind(spark, f"{args.store}/streams/{args.name}", *needs, settings)
+    if args.history:
+        job.replay(spark.read.schema(INPUT_SCHEMAS[job.source]).parquet(args.history), args.landing)
     if args.every:
         job.follow(args.landing, processingTime=args.every).awaitTermination()
     else:
@@ -184,13 +186,19 @@ def _parser() -> argparse.ArgumentParser:
     streams.add_argument("name", choices=STREAMS)
     streams.add_argument("--landing", required=True, help="folder in which the files arrive")
     streams.add_argument("--data", help="folder of the input tables, for low_load_mask and risk_alerts")
+    streams.add_argument("--history", help="Parquet table to feed through a new job before anything else")
     streams.add_argument("--every", help='keep running with a batch this often, such as "1 minute"')
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    try:
+        _settings(args)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tagrhythm").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(), args)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 # Metric names as they are left after cleaning a tag name.
 LOAD_RATE = "负载率"
@@ -63,6 +64,10 @@ class Settings:
     threshold_scope: str = "tag"
 
     def __post_init__(self) -> None:
+        try:
+            ZoneInfo(self.zone)
+        except ZoneInfoNotFoundError:
+            raise ValueError(f"zone must be an IANA time zone, not {self.zone!r}") from None
         if self.grid_s < 1:
             raise ValueError(f"grid_s must be at least 1, not {self.grid_s}")
         if not 0 < self.test_percent <= 50:

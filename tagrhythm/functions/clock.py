@@ -18,6 +18,8 @@ WEEK_S = 7 * DAY_S
 # Spark's timestamps reach a little further than this to either side of 1970.
 MAX_EPOCH_S = 9_000_000_000_000
 
+_TWO_DIGITS = ",".join(f"{number:02d}" for number in range(60))
+
 
 def floor_to(seconds: Column, step: int) -> Column:
     """Round down to a multiple of ``step``, also before 1970."""
@@ -74,6 +76,11 @@ def hour_of_day(wall_s: Column) -> Column:
     return (second_of_day(wall_s) / HOUR_S).cast("int")
 
 
+def minute_of_hour(wall_s: Column) -> Column:
+    """Local minute, 0 to 59."""
+    return (F.pmod(wall_s, F.lit(HOUR_S)) / MINUTE_S).cast("int")
+
+
 def weekday(wall_s: Column) -> Column:
     """Monday 0 to Sunday 6; 1970-01-01 was a Thursday."""
     return (F.pmod(wall_s + 3 * DAY_S, F.lit(WEEK_S)) / DAY_S).cast("int")
@@ -87,16 +94,28 @@ def calendar_parts(wall_s: Column) -> dict[str, Column]:
         "month": F.month(date),
         "day": F.dayofmonth(date),
         "hour": hour_of_day(wall_s),
-        "minute": (F.pmod(wall_s, F.lit(HOUR_S)) / MINUTE_S).cast("int"),
+        "minute": minute_of_hour(wall_s),
     }
 
 
+def is_workday(day: Column) -> Column:
+    """Whether a weekday lies from Monday to Friday. Holidays don't count."""
+    return day < 5
+
+
 def weekday_parts(wall_s: Column) -> dict[str, Column]:
-    """The weekday, and a workday flag that is 1 from Monday to Friday. Holidays don't count."""
+    """The weekday, and a workday flag of 0 or 1."""
     day = weekday(wall_s)
-    return {"weekday": day, "workday": (day < 5).cast("int")}
+    return {"weekday": day, "workday": is_workday(day).cast("int")}
 
 
 def time_slot(wall_s: Column) -> Column:
-    """Time of day as ``HH:mm:ss``."""
-    return F.substring(wall_to_timestamp(second_of_day(wall_s)).cast("string"), 12, 8)
+    """Time of day as ``HH:mm:ss``. Looking the digits up is many times faster than formatting a timestamp."""
+    digits = F.split(F.lit(_TWO_DIGITS), ",")
+    parts = hour_of_day(wall_s), minute_of_hour(wall_s), F.pmod(wall_s, F.lit(MINUTE_S)).cast("int")
+    return F.concat_ws(":", *(F.get(digits, part) for part in parts))
+
+
+def wall_to_text(wall_s: Column) -> Column:
+    """Wall seconds as ``yyyy-MM-dd HH:mm:ss``."""
+    return F.concat_ws(" ", wall_to_date(wall_s).cast("string"), time_slot(wall_s))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import calendar_parts, weekday_parts
+from tagrhythm.functions.clock import calendar_parts, is_workday, weekday
 
 _LEVELS = {
     "month": range(1, 13),
@@ -19,6 +19,7 @@ _LEVELS = {
     "weekday": range(7),
 }
 
+CALENDAR = tuple(_LEVELS)
 INDICATORS = ("workday", *(f"{part}_{level}" for part, levels in _LEVELS.items() for level in levels))
 WORKDAY = INDICATORS.index("workday")
 MAX_ACTIVE = 1 + len(_LEVELS)
@@ -26,10 +27,16 @@ MAX_ACTIVE = 1 + len(_LEVELS)
 _OFFSETS = {part: INDICATORS.index(f"{part}_{levels[0]}") - levels[0] for part, levels in _LEVELS.items()}
 
 
-def one_hot_calendar(wall_s: Column) -> list[Column]:
-    """Positions in ``INDICATORS`` that are 1 at ``wall_s``, rising. The first is null on weekends."""
-    parts = calendar_parts(wall_s) | weekday_parts(wall_s)
-    return [F.when(parts["workday"] == 1, WORKDAY), *(parts[part] + _OFFSETS[part] for part in _LEVELS)]
+def calendar_columns(wall_s: Column) -> dict[str, Column]:
+    """The ``CALENDAR`` columns of a local time, which rows need for all that follows here."""
+    parts = calendar_parts(wall_s) | {"weekday": weekday(wall_s)}
+    return {part: parts[part] for part in CALENDAR}
+
+
+def one_hot_calendar() -> list[Column]:
+    """Positions in ``INDICATORS`` that are 1 in a row, rising. The first is null on weekends."""
+    levels = (F.expr(f"{part} + {offset}") for part, offset in _OFFSETS.items())
+    return [F.when(is_workday(F.col("weekday")), WORKDAY), *levels]
 
 
 def indicator_name(position: Column) -> Column:
@@ -37,7 +44,6 @@ def indicator_name(position: Column) -> Column:
     return F.get(F.split(F.lit(",".join(INDICATORS)), ","), position)
 
 
-def calendar_prediction(intercept: Column, weights: Column, wall_s: Column) -> Column:
-    """What a calendar model gives at ``wall_s``. A level it has never seen has a null weight and adds 0."""
-    terms = (F.coalesce(F.get(weights, position), F.lit(0.0)) for position in one_hot_calendar(wall_s))
-    return sum(terms, intercept)
+def calendar_prediction(intercept: Column, weights: Column) -> Column:
+    """What a calendar model gives for a row. A level it has never seen has a null weight and adds 0."""
+    return sum((F.zeroifnull(F.get(weights, position)) for position in one_hot_calendar()), intercept)

@@ -1,94 +1,55 @@
 """Put all metrics of a device on the same timestamps and blank those that light load makes meaningless.
 
-A *channel* is a pair of tag and metric that has readings on one device in one job. A *frame* is
-what one device measured at one timestamp. Frames don't depend on the job, so they are built once
-however many jobs overlap, and a join to the channels hands them out.
+A *frame* is what one device measured at one timestamp. Frames don't depend on the job, so they are
+built once however many jobs overlap, and a join to the channels turns them into aligned *cells*.
+
+A busy feed is split into *shards* by time of day. A quiet one, as nearly all are, stays whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrhythm.config import Settings
+from tagrhythm.functions.clock import second_of_day
 from tagrhythm.functions.numeric import exceeds
+from tagrhythm.operators.channels import DEVICE_COLUMNS
 from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.readings import mean_readings
-from tagrhythm.schemas import DEVICE, SERIES
-
-SPAN = ("first_wall_s", "last_wall_s")
+from tagrhythm.schemas import DEVICE, SHARD
 
-# Spark generates code for aggregations of up to 100 fields, and each metric takes three.
-MAX_PIVOT_WIDTH = 30
+# Spark generates code for aggregations of up to 100 fields, and each metric takes two.
+MAX_PIVOT_WIDTH = 40
 
 
-def describe_devices(channels: DataFrame, load_metric: str, mask_targets: Sequence[str]) -> DataFrame:
-    """Tell each channel what alignment, mask and gate need to know about its device.
+def gather_frames(readings: DataFrame, n_metrics: int) -> DataFrame:
+    """One row per feed and ``wall_s``, whose ``means`` and ``counts`` are looked up by ``metric_no``.
 
-    The span widens to that of the whole device. ``load_no`` is the number of the load metric, if
-    it has readings. ``n_pairs`` counts the device's channels, and ``n_absent`` the mask targets
-    that a device with a load metric lacks.
-    """
-    device = Window.partitionBy(*DEVICE)
-    metric = F.col("metric")
-    load_no = F.max(F.when(metric == load_metric, F.col("metric_no"))).over(device)
-    absent = sum((F.min((metric != name).cast("int")).over(device) for name in mask_targets), F.lit(0))
-    return channels.withColumns(
-        {
-            "first_wall_s": F.min("first_wall_s").over(device),
-            "last_wall_s": F.max("last_wall_s").over(device),
-            "load_no": load_no,
-            "is_target": metric.isin(*mask_targets),
-            "n_pairs": F.count("*").over(device),
-            "n_absent": F.when(load_no.isNull(), 0).otherwise(absent),
-        }
-    )
-
-
-def number_signals(channels: DataFrame, feed: Sequence[str]) -> DataFrame:
-    """Add a ``signal_id`` that series share exactly when they are bound to have the same rows.
-
-    Tags of one metric all get the same averaged values, and jobs that cover the same span of a
-    device see the same frames, so each such family is modelled once. A tag with several metrics
-    stands alone. The ids differ between evaluations: materialize the result before using it.
-    """
-    alone = F.count("*").over(Window.partitionBy(*SERIES)) > 1
-    member = F.when(alone, F.col("tag_id")).otherwise(F.col("metric_no"))
-    family = [*feed, *SPAN, "_alone", "_member"]
-    return (
-        channels.withColumns({"_alone": alone, "_member": member})
-        # Rows are numbered after the last shuffle, so a retried task renumbers whole families.
-        .repartition(*family)
-        .withColumn("signal_id", F.monotonically_increasing_id())
-        .withColumn("signal_id", F.min("signal_id").over(Window.partitionBy(*family)))
-        .drop("_alone", "_member")
-    )
-
-
-def gather_frames(readings: DataFrame, feed: Sequence[str], n_metrics: int) -> DataFrame:
-    """One row per device and ``wall_s``, whose ``means`` and ``counts`` are looked up by ``metric_no``.
-
-    ``n_metrics`` is the highest metric number of any device. Up to ``MAX_PIVOT_WIDTH``, one
+    ``n_metrics`` is the highest metric number of any feed. Up to ``MAX_PIVOT_WIDTH``, one
     aggregation pivots the readings into arrays. Beyond it, frames are sparse maps and cost one
     shuffle more. Either way repeats are averaged before the shuffle and never gathered.
     """
-    frame = [*feed, "wall_s"]
+    frame = [*SHARD, "wall_s"]
+    sharded = readings.withColumn("shard_no", F.pmod(F.hash(second_of_day(F.col("wall_s"))), "n_shards"))
     if n_metrics <= MAX_PIVOT_WIDTH:
-        values = [F.when(F.col("metric_no") == number, F.col("value")) for number in range(1, n_metrics + 1)]
-        means, counts = F.array(*map(F.avg, values)), F.array(*map(F.count, values))
-        return readings.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
+        values = [f"if(metric_no = {number}, value, NULL)" for number in range(1, n_metrics + 1)]
+        means = ", ".join(f"try_divide(sum({value}), count({value}))" for value in values)
+        counts = ", ".join(f"count({value})" for value in values)
+        means, counts = (F.expr(f"slice(array({cells}), 1, max(metric_no))") for cells in (means, counts))
+        return sharded.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
     cells = F.collect_list(F.struct("metric_no", "value", "n_readings"))
     means, counts = (F.map_from_arrays(cells["metric_no"], cells[name]) for name in ("value", "n_readings"))
-    averaged = mean_readings(readings, [*frame, "metric_no"])
+    averaged = mean_readings(sharded, [*frame, "metric_no"])
     return averaged.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
 
 
-def frames_in_span(frames: DataFrame, wanted: Lookup, feed: Sequence[str]) -> DataFrame:
-    """Pair each row of ``wanted`` with the frames of its device that lie in its span. Frames bring a ``salt``."""
-    inside = F.col("wall_s").between(F.col("first_wall_s"), F.col("last_wall_s"))
-    return wanted.attach(frames, feed, F.col("salt")).where(inside)
+def frames_in_span(frames: DataFrame, wanted: Lookup) -> DataFrame:
+    """Pair each row of ``wanted`` with the frames of its feed that lie in its span."""
+    paired = wanted.attach(frames, ["feed_id"], F.col("shard_no"), F.col("n_shards"))
+    return paired.where("wall_s >= first_wall_s AND wall_s <= last_wall_s")
 
 
 def _mean_of(metric_no: Column, fill: float) -> Column:
@@ -96,22 +57,22 @@ def _mean_of(metric_no: Column, fill: float) -> Column:
     return F.when(metric_no.isNotNull(), F.coalesce(F.try_element_at("means", metric_no), F.lit(fill)))
 
 
-def align_metrics(frames: DataFrame, channels: Lookup, feed: Sequence[str], fill: float) -> DataFrame:
-    """One row per channel and timestamp of its device: ``value``, ``n_readings`` and the device's load.
+def align_metrics(frames: DataFrame, channels: Lookup, fill: float) -> DataFrame:
+    """One cell per channel and timestamp of its device, with its ``value`` and the device's ``load_rate``.
 
-    No timestamp is invented. A metric that is silent while another reports gets ``fill``.
+    No timestamp is invented. A metric that is silent while another reports gets ``fill``. If the
+    frames still have their ``counts``, each cell also gets its ``n_readings``.
     """
     metric_no, load_no = F.col("metric_no"), F.col("load_no")
-    cells = frames_in_span(frames, channels, feed).withColumns(
-        {
-            "value": _mean_of(metric_no, fill),
-            "n_readings": F.coalesce(F.try_element_at("counts", metric_no), F.lit(0)),
-            "is_filled": F.try_element_at("means", metric_no).isNull(),
-            "load_rate": _mean_of(load_no, fill),
-            "load_is_filled": F.try_element_at("means", load_no).isNull(),
-        }
-    )
-    return cells.drop("means", "counts")
+    cell = {
+        "value": _mean_of(metric_no, fill),
+        "is_filled": F.try_element_at("means", metric_no).isNull(),
+        "load_rate": _mean_of(load_no, fill),
+        "load_is_filled": F.try_element_at("means", load_no).isNull(),
+    }
+    if "counts" in frames.columns:
+        cell["n_readings"] = F.zeroifnull(F.try_element_at("counts", metric_no))
+    return frames_in_span(frames, channels).withColumns(cell).drop("means", "counts")
 
 
 def blank_under_load(value: Column, is_target: Column, load_rate: Column, min_load: float) -> Column:
@@ -120,7 +81,7 @@ def blank_under_load(value: Column, is_target: Column, load_rate: Column, min_lo
 
 
 def mask_low_load(cells: DataFrame, min_load: float) -> DataFrame:
-    """Blank ``value`` in the rows of mask targets whose ``load_rate`` is under ``min_load``."""
+    """Blank ``value`` in the cells of mask targets whose ``load_rate`` is under ``min_load``."""
     masked = blank_under_load(F.col("value"), F.col("is_target"), F.col("load_rate"), min_load)
     return cells.withColumn("value", masked)
 
@@ -131,19 +92,20 @@ def gate_devices(devices: DataFrame, more_than: int) -> DataFrame:
     return devices.withColumns({"gate_rows": gate_rows, "passed": gate_rows > more_than})
 
 
-def pivot_metrics(
-    frames: DataFrame, channels: Lookup, feed: Sequence[str], metrics: Mapping[str, str], settings: Settings
-) -> DataFrame:
+def gate_signals(signals: DataFrame, more_than: int) -> DataFrame:
+    """``gate_devices`` for the devices of signals whose ``n_cells`` have been counted."""
+    return gate_devices(signals.withColumn("n_timestamps", F.col("n_cells") / F.array_size("metric_nos")), more_than)
+
+
+def pivot_metrics(frames: DataFrame, channels: Lookup, metrics: Mapping[str, str], settings: Settings) -> DataFrame:
     """One row per job, device and ``wall_s``, with an aligned and masked column for each of ``metrics``.
 
-    A frame already is a wide row, so only the channel list is pivoted and the readings aren't shuffled.
+    A frame already is a wide row, so only the channel list is pivoted.
     """
     numbers = [
-        F.max(F.when(F.col("metric") == metric, F.col("metric_no"))).alias(column)
-        for column, metric in metrics.items()
+        F.max(F.when(F.col("metric") == metric, F.col("metric_no"))).alias(column) for column, metric in metrics.items()
     ]
-    keys = dict.fromkeys([*DEVICE, *feed, *SPAN, "load_no"])
-    devices = channels.narrowed(lambda table: table.groupBy(*keys).agg(*numbers))
+    devices = channels.narrowed(lambda table: table.groupBy(*DEVICE, *DEVICE_COLUMNS).agg(*numbers))
     load_rate = _mean_of(F.col("load_no"), settings.fill)
     cells = [
         blank_under_load(
@@ -154,7 +116,7 @@ def pivot_metrics(
         ).alias(column)
         for column, metric in metrics.items()
     ]
-    return frames_in_span(frames, devices, feed).select(*DEVICE, "wall_s", *cells)
+    return frames_in_span(frames, devices).select(*DEVICE, "wall_s", *cells)
 
 
 def melt_metrics(wide: DataFrame, ids: Sequence[str]) -> DataFrame:

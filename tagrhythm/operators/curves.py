@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import second_of_day, time_slot, weekday
+from tagrhythm.functions.clock import second_of_day, time_slot
 from tagrhythm.functions.numeric import abs_residual, risk_index, snap
 from tagrhythm.operators.lookup import Lookup, hash_salt
 from tagrhythm.operators.tables import top_rows
@@ -57,15 +57,17 @@ def slot_profiles(predictions: DataFrame, keys: Sequence[str], curves: Sequence[
 
     The residual is the gap between the two means, not a mean of gaps. Times are never bucketed.
     """
-    wall_s = F.col("wall_s")
-    days = [weekday(wall_s) if curve == WEEKLY else F.lit(EVERY_DAY) for curve in curves]
-    day = days[0] if len(days) == 1 else F.explode(F.array(*days))
-    return (
-        predictions.select(*keys, second_of_day(wall_s).alias("second"), "value", "fitted", day.alias("weekday"))
-        .groupBy(*keys, "weekday", "second")
-        .agg(snap(F.avg("value")).alias("value"), snap(F.avg("fitted")).alias("fitted"))
-        .withColumn("is_daily", F.col("weekday") == EVERY_DAY)
-        .withColumn("residual", abs_residual(F.col("value"), F.col("fitted")))
+    day = F.col("weekday") if WEEKLY in curves else F.lit(EVERY_DAY)
+    sums = predictions.groupBy(*keys, day.alias("weekday"), second_of_day(F.col("wall_s")).alias("second")).agg(
+        F.count("*").alias("n_rows"), F.sum("value").alias("value"), F.sum("fitted").alias("fitted")
+    )
+    if WEEKLY in curves and DAILY in curves:
+        twice = sums.withColumn("weekday", F.explode(F.array("weekday", F.lit(EVERY_DAY))))
+        totals = (F.sum(name).alias(name) for name in ("n_rows", "value", "fitted"))
+        sums = twice.groupBy(*keys, "weekday", "second").agg(*totals)
+    means = sums.withColumns({name: snap(F.col(name) / F.col("n_rows")) for name in ("value", "fitted")})
+    return means.drop("n_rows").withColumns(
+        {"is_daily": F.col("weekday") == EVERY_DAY, "residual": abs_residual(F.col("value"), F.col("fitted"))}
     )
 
 

@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 Columns = dict[str, np.ndarray]
 Record = dict[str, object]
 
+# These bound what a Python worker holds at a time, whatever the size of a task or a group.
 _CHUNK_ROWS = 250_000
+_BATCH_RECORDS = 1_000
 
 
 def _result_schema(rows: DataFrame, keys: Sequence[str], fields: pa.Schema) -> StructType:
     return StructType([*(rows.schema[key] for key in keys), *from_arrow_schema(fields)])
 
 
-def _arrays(results: Sequence[Record], fields: pa.Schema) -> list[pa.Array]:
-    return [pa.array([result[field.name] for result in results], field.type) for field in fields]
-
-
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:
@@ -36,16 +35,22 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _plain(cell: pa.Scalar) -> object:
-    return cell.values.to_numpy(zero_copy_only=False) if isinstance(cell, pa.ListScalar) else cell.as_py()
+def _cells(column: pa.Array) -> list:
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    values = column.values.to_numpy(zero_copy_only=False)
+    return [values[start:end] for start, end in pairwise(column.offsets.to_numpy())]
 
 
-def records(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Record]:
-    """The rows of Arrow batches one by one, with lists as NumPy arrays."""
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
     for batch in batches:
         names = batch.column_names
-        for cells in zip(*batch.columns):
-            yield dict(zip(names, map(_plain, cells)))
+        for cells in zip(*map(_cells, batch.columns)):
+            yield dict(zip(names, cells))
+
+
+def _batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(some, schema) for some in batched(records, _BATCH_RECORDS))
 
 
 def summarise_in_tasks(
@@ -53,30 +58,48 @@ def summarise_in_tasks(
 ) -> DataFrame:
     """Without a shuffle, reduce each group's rows within each bounded chunk to one row of ``fields``.
 
-    Right for rows in any order, and efficient if those of one group mostly lie together.
+    Right for rows in any order, and efficient if those of one group mostly lie near each other.
     """
-    measures = [name for name in rows.columns if name not in keys]
+    lists = {f"{name}_list": name for name in rows.columns if name not in keys}
+    schema = _result_schema(rows, keys, fields)
+    arrow_schema = to_arrow_schema(schema)
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            groups = chunk.group_by(list(keys), use_threads=False).aggregate([(m, "list") for m in measures])
-            lists = groups.select([f"{name}_list" for name in measures]).rename_columns(measures)
-            summaries = _arrays([summarise(group) for group in records([lists])], fields)
-            yield from pa.table([*groups.select(keys).columns, *summaries], [*keys, *fields.names]).to_batches()
+            grouped = chunk.group_by(list(keys), use_threads=False)
+            groups = grouped.aggregate([(name, "list") for name in lists.values()]).rename_columns(lists)
+            yield from _batches((group | summarise(group) for group in _records(groups.to_batches())), arrow_schema)
+
+    return rows.mapInArrow(summarise_task, schema)
+
 
-    return rows.mapInArrow(summarise_task, _result_schema(rows, keys, fields))
+def summarise_groups(
+    rows: DataFrame, keys: Sequence[str], summarise: Callable[[Columns], Record], fields: pa.Schema
+) -> DataFrame:
+    """Reduce all rows of each group at once to one row of ``fields``. The caller must bound a group's size."""
+
+    def summarise_group(key: tuple, group: pa.Table) -> pa.Table:
+        summary = summarise({name: group[name].to_numpy() for name in group.column_names})
+        return pa.Table.from_pylist([summary | {name: part.as_py() for name, part in zip(keys, key)}], arrow_schema)
+
+    schema = _result_schema(rows, keys, fields)
+    arrow_schema = to_arrow_schema(schema)
+    return rows.groupBy(*keys).applyInArrow(summarise_group, schema)
 
 
 def reduce_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    reduce: Callable[[Iterator[pa.RecordBatch]], Record],
-    fields: pa.Schema,
+    summaries: DataFrame, keys: Sequence[str], reduce: Callable[[Iterator[Record]], Record], fields: pa.Schema
 ) -> DataFrame:
-    """Shuffle by ``keys`` and stream each group's rows through ``reduce``, giving one row of ``fields``."""
+    """Shuffle by ``keys`` and stream each group's summaries through ``reduce``, giving one row of ``fields``.
+
+    Most groups have a single summary, so many of them share an Arrow batch. ``applyInArrow`` would
+    open a stream for each, which takes longer than the arithmetic.
+    """
+    schema = _result_schema(summaries, keys, fields)
+    arrow_schema = to_arrow_schema(schema)
 
-    def reduce_group(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [*(pa.repeat(value, 1) for value in key), *_arrays([reduce(batches)], fields)]
-        yield pa.record_batch(columns, names=[*keys, *fields.names])
+    def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(_records(batches), lambda record: {key: record[key] for key in keys})
+        return _batches((key | reduce(group) for key, group in groups), arrow_schema)
 
-    return rows.groupBy(*keys).applyInArrow(reduce_group, _result_schema(rows, keys, fields))
+    return summaries.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(reduce_task, schema)

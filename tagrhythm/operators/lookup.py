@@ -2,7 +2,7 @@
 
 The small side grows with the fleet, so it is broadcast only when a known bound on its size is under
 the session's ``spark.sql.autoBroadcastJoinThreshold``. Otherwise the join is salted: the rows of
-each key spread over ``SALTS`` partitions, which adaptive execution splits further if need be.
+a key spread over several partitions, which adaptive execution splits further if need be.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tagrhythm.functions.clock import WEEK_S, period_number
+from tagrhythm.sources.scratch import materialize
 
 SALTS = 16
 
@@ -85,6 +86,14 @@ class Lookup:
     def where(self, condition: Column) -> Lookup:
         return self.narrowed(lambda table: table.where(condition))
 
+    def joined(self, other: DataFrame, keys: Sequence[str], extra_bytes: float = 0) -> Lookup:
+        """Inner join to a table with at most one row per ``keys``, which brings ``extra_bytes`` of its own."""
+        return Lookup(self.table.join(other, list(keys)), self.max_rows, self.extra_bytes + extra_bytes)
+
+    def stored(self, label: str) -> Lookup:
+        """The same rows, computed now for all later readers."""
+        return self.narrowed(lambda table: materialize(table, label))
+
     def fits_broadcast(self) -> bool:
         """Whether the table is proven to be small enough to send to every executor."""
         if self.max_rows is None:
@@ -95,10 +104,10 @@ class Lookup:
             row_bytes += self.extra_bytes
         return self.max_rows * row_bytes <= broadcast_limit(self.table.sparkSession)
 
-    def attach(self, facts: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-        """Inner join to ``facts`` on ``keys``; ``salt`` gives each fact a number below ``SALTS``."""
+    def attach(self, facts: DataFrame, keys: Sequence[str], salt: Column, n_salts: Column | int = SALTS) -> DataFrame:
+        """Inner join to ``facts`` on ``keys``. ``salt`` gives each fact a number below its key's ``n_salts``."""
         if self.fits_broadcast():
             return facts.join(F.broadcast(self.table), list(keys))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
         # Spark estimates the copies by the compressed size of one, and would broadcast them unasked.
         return facts.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import MINUTE_S, floor_to
-from tagrhythm.functions.indicators import INDICATORS, MAX_ACTIVE, one_hot_calendar
-from tagrhythm.operators.grouped import Columns, Record, records, reduce_groups, summarise_in_tasks
+from tagrhythm.functions.indicators import INDICATORS, MAX_ACTIVE, calendar_columns, one_hot_calendar
+from tagrhythm.operators.grouped import Columns, Record, reduce_groups, summarise_in_tasks
 from tagrhythm.operators.lookup import week_salt
 
 # One position more than there are indicators: it stands for "not a workday", so that every row has
@@ -44,8 +44,8 @@ _FIRST, _SECOND = np.triu_indices(MAX_ACTIVE)
 
 
 def packed_positions() -> Column:
-    """The six indicator positions of ``wall_s``, one per byte, so that they cross to Arrow as one number."""
-    workday, *others = one_hot_calendar(F.col("wall_s"))
+    """A row's six indicator positions, one per byte, so that they cross to Arrow as one number."""
+    workday, *others = one_hot_calendar()
     positions = [F.coalesce(workday, F.lit(WEEKEND)), *others]
     shifted = (F.shiftleft(position.cast("bigint"), 8 * byte) for byte, position in enumerate(positions))
     return reduce(lambda left, right: left.bitwiseOR(right), shifted).alias("positions")
@@ -53,7 +53,7 @@ def packed_positions() -> Column:
 
 def unpack_positions(packed: np.ndarray) -> np.ndarray:
     """The reverse of ``packed_positions``: an array of shape ``(MAX_ACTIVE, rows)``."""
-    return (packed >> (8 * np.arange(MAX_ACTIVE))[:, None]) & 0xFF
+    return packed.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:MAX_ACTIVE].astype(np.int16, order="C")
 
 
 @dataclass(frozen=True)
@@ -170,8 +170,8 @@ def partial_moments_of_feed(readings: DataFrame, keys: Sequence[str]) -> DataFra
         F.max("value").alias("high"),
     )
     together = minutes.repartition(*keys, week_salt()).sortWithinPartitions(*keys)
-    packed = together.select("*", packed_positions()).drop("wall_s")
-    return summarise_in_tasks(packed, keys, summarise, MOMENT_FIELDS)
+    packed = together.withColumns(calendar_columns(F.col("wall_s"))).select(*together.columns, packed_positions())
+    return summarise_in_tasks(packed.drop("wall_s"), keys, summarise, MOMENT_FIELDS)
 
 
 def reduce_moments(
@@ -179,7 +179,7 @@ def reduce_moments(
 ) -> DataFrame:
     """Add up the partial moments of each series and turn the total into one row of ``fields``."""
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Record:
-        return finish(total(map(Moments.from_record, records(batches))))
+    def add_up(parts: Iterable[Record]) -> Record:
+        return finish(total(map(Moments.from_record, parts)))
 
     return reduce_groups(partials, keys, add_up, fields)

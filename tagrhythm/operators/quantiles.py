@@ -7,9 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrhythm.operators.lookup import Lookup
-from tagrhythm.sources.scratch import materialize
-
 # A sketch places a quantile within 1 / ACCURACY of the rows from its true rank.
 ACCURACY = 1_000
 
@@ -40,36 +37,28 @@ def _interpolated(quantile: float) -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    quantiles: Mapping[str, float],
-    salt: Column,
-    max_groups: int | None = None,
-) -> DataFrame:
-    """Per group, each named quantile of a column without nulls, interpolated linearly.
-
-    Spark's ``percentile`` holds all values of a group in one task. Here a first pass sketches a
-    narrow bracket around each quantile. A second pass keeps the distinct values inside the brackets
-    and reduces each stretch between them to its size and its two ends, which is enough to rank.
-    """
+def find_brackets(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group, ``n_rows`` and for each named quantile two close values that are sure to enclose it."""
     margin = 2 / ACCURACY
     ends = {f"{name}_from": max(q - margin, 0.0) for name, q in quantiles.items()}
     ends |= {f"{name}_to": min(q + margin, 1.0) for name, q in quantiles.items()}
-    # Sketches depend on merge order, so they are written once for all tasks and their retries.
-    brackets = materialize(approx_quantiles(rows, keys, column, ends), "brackets")
+    return approx_quantiles(rows, keys, column, ends)
 
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group, each named quantile of a column without nulls, interpolated linearly.
+
+    Spark's ``percentile`` holds all values of a group in one task. Here the rows carry their group's
+    result of ``find_brackets``. Only the distinct values inside the brackets are kept, and each stretch
+    between them is reduced to its size and its two ends, which is enough to rank.
+    """
     value = F.col(column)
     inside = F.lit(False)
     for name in quantiles:
         inside |= value.between(F.col(f"{name}_from"), F.col(f"{name}_to"))
     brackets_below = sum((value > F.col(f"{name}_to")).cast("int") for name in quantiles)
-    stretches = (
-        Lookup(brackets, max_groups)
-        .attach(rows, keys, salt)
-        .groupBy(*keys, "n_rows", brackets_below.alias("stretch"), F.when(inside, value).alias("kept"))
-        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+    stretches = rows.groupBy(*keys, "n_rows", brackets_below.alias("stretch"), F.when(inside, value).alias("kept")).agg(
+        F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high")
     )
     before = F.sum("size").over(Window.partitionBy(*keys).orderBy("low")) - F.col("size")
     found = (_interpolated(q).alias(name) for name, q in quantiles.items())

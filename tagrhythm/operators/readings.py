@@ -46,14 +46,16 @@ def scan_readings(readings: DataFrame, requests: Lookup) -> DataFrame:
     return attach_metadata(readings, requests).where(_is_requested(requests.table))
 
 
-def requested_days(readings: DataFrame, requests: DataFrame) -> DataFrame:
+def requested_days(readings: DataFrame, requests: DataFrame, end_inclusive: bool = False) -> DataFrame:
     """Each request with a summary of every day on which it has readings.
 
-    Requests must begin and end at local midnights, so the readings can be reduced to days before
-    the join. Midnight is counted apart from the rest of its day, since a request may end on it.
+    Requests must cover whole local days, so that the readings can be reduced to days before the join.
+    With ``end_inclusive`` they also cover the next midnight, which is then counted apart from its day.
     """
     wall_s = F.col("wall_s")
-    periods = floor_to(wall_s, DAY_S).alias("day_s"), (second_of_day(wall_s) == 0).alias("at_midnight")
+    periods = [floor_to(wall_s, DAY_S).alias("day_s")]
+    if end_inclusive:
+        periods.append((second_of_day(wall_s) == 0).alias("at_midnight"))
     days = readings.groupBy("tag_id", *periods).agg(
         F.min("wall_s").alias("wall_s"),
         F.max("wall_s").alias("latest_wall_s"),
@@ -64,17 +66,12 @@ def requested_days(readings: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.join(days, "tag_id").where(_is_requested(requests))
 
 
-def distinct_tag_metrics(readings: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests that have readings, with ``n_readings`` and their span narrowed to those readings."""
-    identity = [name for name in requests.columns if name not in ("first_wall_s", "last_wall_s")]
-    return (
-        requested_days(readings, requests)
-        .groupBy(*identity)
-        .agg(
-            F.min("wall_s").alias("first_wall_s"),
-            F.max("latest_wall_s").alias("last_wall_s"),
-            F.sum("n_readings").alias("n_readings"),
-        )
+def distinct_tag_metrics(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``, the pairs of tag and metric in ``requested_days``, with their span and ``n_readings``."""
+    return days.groupBy(*keys, "tag_id", "metric").agg(
+        F.min("wall_s").alias("first_wall_s"),
+        F.max("latest_wall_s").alias("last_wall_s"),
+        F.sum("n_readings").alias("n_readings"),
     )
 
 

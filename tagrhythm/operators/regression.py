@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ WEIGHTS_BYTES = 8 * len(INDICATORS) + 32
 _NOISE_PER_ROW = 1e-12
 
 
-def solve(moments: Moments, penalty: float = 0.0) -> tuple[float, np.ndarray]:
-    """The intercept and the weights that fit best, with an optional ridge ``penalty``.
+def solve_ridges(moments: Moments, penalties: Iterable[float]) -> Iterator[tuple[float, np.ndarray]]:
+    """For each ridge penalty, the intercept and the weights that fit best.
 
     No level is dropped, so many weights fit equally well, and they disagree on combinations that
     training never saw. The smallest are taken; the intercept doesn't count towards their size.
@@ -41,9 +41,15 @@ def solve(moments: Moments, penalty: float = 0.0) -> tuple[float, np.ndarray]:
     spread, directions = np.linalg.eigh(moments.scatter(varying))
     real = spread > _NOISE_PER_ROW * moments.n_rows
     basis = directions[:, real]
-    weights = np.zeros(len(INDICATORS))
-    weights[varying] = basis @ (basis.T @ moments.level_sums[varying] / (spread[real] + penalty))
-    return moments.mean - moments.level_counts[varying] @ weights[varying] / moments.n_rows, weights
+    for penalty in penalties:
+        weights = np.zeros(len(INDICATORS))
+        weights[varying] = basis @ (basis.T @ moments.level_sums[varying] / (spread[real] + penalty))
+        yield moments.mean - moments.level_counts[varying] @ weights[varying] / moments.n_rows, weights
+
+
+def solve(moments: Moments) -> tuple[float, np.ndarray]:
+    """The intercept and the smallest weights that fit best without a penalty."""
+    return next(solve_ridges(moments, [0.0]))
 
 
 def _snapped(values: np.ndarray | float) -> np.ndarray:
@@ -71,16 +77,14 @@ def least_squares_model(moments: Moments) -> Record:
     }
 
 
-def fit_calendar_models(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fit ``value`` on the calendar indicators of ``wall_s``, once per series, over all given rows."""
+def fit_linear_by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fit ``value`` on the indicators of the ``CALENDAR`` columns, once per series, over all given rows."""
     return reduce_moments(partial_moments(rows, keys), keys, least_squares_model, MODEL_FIELDS)
 
 
 def with_prediction(rows: DataFrame, name: str) -> DataFrame:
-    """Replace the ``intercept`` and ``weights`` of each row by what they give at its ``wall_s``."""
-    prediction = calendar_prediction(F.col("intercept"), F.col("weights"), F.col("wall_s"))
-    # Filters cannot pass a generator. They would otherwise copy this long sum once for each use of it.
-    predicted = rows.withColumn(name, F.explode(F.array(prediction)))
+    """Replace the ``intercept`` and ``weights`` of each row by what they give for its calendar columns."""
+    predicted = rows.withColumn(name, calendar_prediction(F.col("intercept"), F.col("weights")))
     return predicted.withColumn(name, snap(F.col(name))).drop("intercept", "weights")
 
 

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.indicators import INDICATORS
+from tagrhythm.functions.indicators import CALENDAR, INDICATORS
 from tagrhythm.functions.numeric import TOLERANCE
-from tagrhythm.operators.grouped import Columns, Record, records, reduce_groups, summarise_in_tasks
+from tagrhythm.operators.grouped import Columns, Record, reduce_groups, summarise_groups, summarise_in_tasks
 from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.moments import MOMENT_FIELDS, Moments, packed_positions, total, unpack_positions
 from tagrhythm.operators.regression import WEIGHTS_BYTES, predict_by_group, solve
@@ -84,9 +84,8 @@ def _advance(search: Record, loss: float, problem: Moments, n_errors: int) -> Re
     }
 
 
-def _search_in_task(batches: Iterable[pa.RecordBatch]) -> Record:
-    rows = pa.Table.from_batches(batches)
-    positions, errors = unpack_positions(rows["positions"].to_numpy()), rows["error"].to_numpy()
+def _search_in_task(series: Columns) -> Record:
+    positions, errors = unpack_positions(series["positions"]), series["error"]
     search = _start(np.mean(errors**2))
     while not search["done"]:
         intercept, weights = search["trial"][0], np.append(search["trial"][1:], 0.0)
@@ -100,8 +99,8 @@ def _evaluate_part(part: Columns) -> Record:
     return problem.as_record() | {"loss": loss, "n_errors": len(part["error"])}
 
 
-def _advance_from_parts(batches: Iterable[pa.RecordBatch]) -> Record:
-    parts = list(records(batches))
+def _advance_from_parts(parts: Iterable[Record]) -> Record:
+    parts = list(parts)
     loss, n_errors = (sum(part[name] for part in parts) for name in ("loss", "n_errors"))
     return _advance(parts[0], loss, total(map(Moments.from_record, parts)), n_errors)
 
@@ -109,7 +108,7 @@ def _advance_from_parts(batches: Iterable[pa.RecordBatch]) -> Record:
 def _search_across_tasks(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
     errors = materialize(errors, "errors")
     sizes = errors.groupBy(*keys).agg(F.avg(F.pow("error", 2)).alias("mean_square"))
-    searches = reduce_groups(sizes, keys, lambda batches: _start(next(records(batches))["mean_square"]), _SEARCH)
+    searches = reduce_groups(sizes, keys, lambda size: _start(next(size)["mean_square"]), _SEARCH)
     finished = []
     while True:
         searches = materialize(searches, "searches")
@@ -127,25 +126,22 @@ def _search_across_tasks(errors: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fit_robust_models(
-    rows: DataFrame, models: Lookup, keys: Sequence[str], max_rows_in_task: int = MAX_ROWS_IN_TASK
+    predictions: DataFrame, models: DataFrame, keys: Sequence[str], max_rows_in_task: int = MAX_ROWS_IN_TASK
 ) -> DataFrame:
-    """Refit the least-squares ``models`` of ``rows`` so that they minimise the mean Huber loss.
+    """Refit least-squares ``models`` so that they minimise the mean Huber loss of their ``predictions``.
 
     Gives per series the new ``intercept`` and ``weights``, the loss's ``delta``, the ``start_loss``
     and ``final_loss``, and the number of ``steps`` taken.
     """
-
-    def errors_of(chosen: Lookup) -> DataFrame:
-        fitted = predict_by_group(rows, chosen, keys)
-        return fitted.select(*keys, "wall_s", (F.col("value") - F.col("fitted")).alias("error"))
-
+    errors = predictions.withColumn("error", F.col("value") - F.col("fitted"))
     is_short = F.col("n_train") <= max_rows_in_task
-    short = errors_of(models.where(is_short)).select(*keys, packed_positions(), "error")
-    searches = reduce_groups(short, keys, _search_in_task, _SEARCH)
-    if not models.table.where(~is_short).isEmpty():
-        searches = searches.unionByName(_search_across_tasks(errors_of(models.where(~is_short)), keys))
+    short = errors.where(is_short).select(*keys, packed_positions(), "error")
+    searches = summarise_groups(short, keys, _search_in_task, _SEARCH)
+    if not models.where(~is_short).isEmpty():
+        long = errors.where(~is_short).select(*keys, "wall_s", *CALENDAR, "error")
+        searches = searches.unionByName(_search_across_tasks(long, keys))
     intercept = F.col("intercept") + F.col("best")[0]
     weights = F.transform("weights", lambda weight, position: weight + F.col("best")[position + 1])
-    return models.table.join(searches, list(keys)).select(
+    return models.join(searches, list(keys)).select(
         *keys, "delta", "start_loss", "final_loss", "steps", intercept.alias("intercept"), weights.alias("weights")
     )

@@ -7,14 +7,14 @@ placed by its bucket alone.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import DAY_S, period_number, wall_to_timestamp
-from tagrhythm.operators.lookup import Lookup, week_salt
+from tagrhythm.functions.clock import DAY_S, period_number, wall_to_text
 
 # The most that a sort key takes: an MD5 digest in hexadecimal and a metric number.
 SORT_KEY_BYTES = 64
@@ -29,13 +29,14 @@ class RowOrder:
 
 
 def _digest(seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}|"), wall_to_timestamp(F.col("wall_s")).cast("string")))
+    return F.md5(F.concat(F.lit(f"{seed}|"), wall_to_text(F.col("wall_s"))))
 
 
 def draw_lot(seed: int) -> Column:
     """The first six bits of the digest that shuffles ``wall_s``: a stable random number below 64."""
-    first_byte = F.conv(F.substring(_digest(seed), 1, 2), 16, 10).cast("int")
-    return F.shiftright(first_byte, 2)
+    digest = _digest(seed)
+    first, second = (F.instr(F.lit(string.hexdigits), F.substring(digest, place, 1)) - 1 for place in (1, 2))
+    return first * 4 + F.shiftright(second, 2)
 
 
 def shuffled_order(seed: int, lot: Column | None = None) -> RowOrder:
@@ -55,40 +56,47 @@ def gate_series(sizes: DataFrame, more_than: int = 1) -> DataFrame:
     return sizes.where(F.col("n_rows") > more_than)
 
 
-def find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: RowOrder, test_percent: int, max_groups: int | None = None
-) -> DataFrame:
-    """Per series of two rows or more, the ``cut_bucket`` and ``cut_key`` of its last test row."""
-    series = Window.partitionBy(*keys)
-    histogram = rows.groupBy(*keys, order.bucket.alias("cut_bucket")).agg(F.count("*").alias("in_bucket"))
+def find_borders(rows: DataFrame, keys: Sequence[str], order: RowOrder, test_percent: int) -> DataFrame:
+    """Per series, the ``cut_bucket`` that holds its last test row, and that row's ``cut_rank`` in the bucket.
+
+    Only rows with a ``value`` are split, and a series needs two of them. ``n_cells`` counts all its rows.
+    """
+    series = Window.partitionBy(*keys).orderBy("cut_bucket")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    histogram = rows.groupBy(*keys, order.bucket.alias("cut_bucket")).agg(
+        F.count("*").alias("n_cells"), F.count("value").alias("in_bucket")
+    )
     sizes = histogram.withColumns(
         {
-            "n_rows": F.sum("in_bucket").over(series),
-            "before": F.sum("in_bucket").over(series.orderBy("cut_bucket")) - F.col("in_bucket"),
+            "n_cells": F.sum("n_cells").over(whole),
+            "n_rows": F.sum("in_bucket").over(whole),
+            "before": F.sum("in_bucket").over(series) - F.col("in_bucket"),
         }
     )
     n_test = F.call_function("div", F.col("n_rows") * test_percent + 99, F.lit(100))
-    borders = (
+    return (
         gate_series(sizes)
         .withColumn("cut_rank", n_test - F.col("before"))
         .where(F.col("cut_rank").between(1, F.col("in_bucket")))
-        .select(*keys, "cut_bucket", "cut_rank")
+        .select(*keys, "n_cells", "cut_bucket", "cut_rank")
     )
+
+
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: RowOrder) -> DataFrame:
+    """From complete rows that carry their series' border, the ``cut_bucket`` and ``cut_key`` of its last test row."""
+    # Written as an equality, this would become a join key, and bucketed rows would be shuffled for it.
+    on_border = order.bucket.between(F.col("cut_bucket"), F.col("cut_bucket"))
     return (
-        Lookup(borders, max_groups)
-        .attach(rows, keys, week_salt())
-        .where(order.bucket == F.col("cut_bucket"))
+        rows.where(on_border)
         .select(*keys, "cut_bucket", "cut_rank", order.key.alias("cut_key"))
-        .withColumn("rank", F.row_number().over(series.orderBy("cut_key")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut_key")))
         .where(F.col("rank") == F.col("cut_rank"))
         .select(*keys, "cut_bucket", "cut_key")
     )
 
 
-def split_train_test(rows: DataFrame, cuts: Lookup, keys: Sequence[str], order: RowOrder) -> DataFrame:
-    """Add ``is_train`` to the rows of the series in ``cuts``, and drop the other series."""
+def split_train_test(rows: DataFrame, order: RowOrder) -> DataFrame:
+    """Replace the cut that each row carries by ``is_train``."""
     cut_bucket = F.col("cut_bucket")
-    is_train = F.when(order.bucket == cut_bucket, order.key > F.col("cut_key")).otherwise(
-        order.bucket > cut_bucket
-    )
-    return cuts.attach(rows, keys, week_salt()).withColumn("is_train", is_train).drop("cut_bucket", "cut_key")
+    is_train = F.when(order.bucket == cut_bucket, order.key > F.col("cut_key")).otherwise(order.bucket > cut_bucket)
+    return rows.withColumn("is_train", is_train).drop("cut_bucket", "cut_key")

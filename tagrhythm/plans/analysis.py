@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import wall_to_timestamp
 from tagrhythm.functions.numeric import abs_residual, snap
-from tagrhythm.operators import curves, regression, split
-from tagrhythm.operators.lookup import Lookup, week_salt
-from tagrhythm.operators.quantiles import exact_quantiles
+from tagrhythm.operators import curves, quantiles, regression, split
+from tagrhythm.operators.alignment import gate_signals
+from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.tables import drop_incomplete
 from tagrhythm.plans.preparation import Preparation
-from tagrhythm.schemas import SERIES, SIGNAL
+from tagrhythm.schemas import SERIES, SHARD, SIGNAL
 from tagrhythm.sources.scratch import materialize
 
 
 class Analysis:
     """The models of a list of jobs and what follows from them. A step runs once, when it is first needed.
 
-    The work is done per signal. Results are keyed by ``signal_id`` unless they say otherwise, and
-    ``Preparation.restore_tag_ids`` hands them to the series.
+    Each step reads the stored frames, learns a little about every signal and adds it to a small
+    table, which the next step takes to the frames: first ``splits``, then ``models``, then thresholds.
+    Results are keyed by ``signal_id`` unless they say otherwise or are asked for ``by_series``.
 
     Args:
         prepared: The data to model.
@@ -35,43 +36,45 @@ class Analysis:
         self.settings = prepared.settings
         self._order = order or split.shuffled_order(self.settings.seed, F.col("lot"))
 
-    @cached_property
-    def _complete_rows(self) -> DataFrame:
-        return drop_incomplete(self.prepared.observations, ["value"])
+    def _complete_rows(self, signals: Lookup, by_series: bool = False) -> DataFrame:
+        return drop_incomplete(self.prepared.observations(signals, by_series), ["value"])
 
     @cached_property
-    def rows(self) -> DataFrame:
-        """The complete rows of the signals that pass both gates, with ``is_train``."""
-        prepared, rows = self.prepared, self._complete_rows
-        cuts = split.find_cuts(rows, SIGNAL, self._order, self.settings.test_percent, prepared.max_signals)
-        passed = cuts.join(prepared.signal_gate.where("passed"), list(SIGNAL), "left_semi")
-        lookup = prepared.per_signal(materialize(passed, "cuts"), split.SORT_KEY_BYTES)
-        return split.split_train_test(rows, lookup, SIGNAL, self._order)
-
-    @property
-    def training_rows(self) -> DataFrame:
-        return self.rows.where(F.col("is_train"))
-
-    @property
-    def test_rows(self) -> DataFrame:
-        return self.rows.where(~F.col("is_train"))
+    def splits(self) -> Lookup:
+        """The signals that pass both gates, each with the cut between its test and its training rows."""
+        signals, settings = self.prepared.index.signals, self.settings
+        borders = split.find_borders(self.prepared.observations(signals), SIGNAL, self._order, settings.test_percent)
+        passed = signals.joined(borders, SIGNAL).narrowed(
+            lambda table: gate_signals(table, settings.min_device_rows).where("passed")
+        )
+        cuts = split.find_cuts(self._complete_rows(passed), SIGNAL, self._order)
+        return signals.joined(cuts, SIGNAL, split.SORT_KEY_BYTES).stored("splits")
+
+    def rows(self, signals: Lookup | None = None, by_series: bool = False) -> DataFrame:
+        """The complete rows of ``signals``, by default all of ``splits``, with ``is_train``."""
+        return split.split_train_test(self._complete_rows(signals or self.splits, by_series), self._order)
 
     @cached_property
     def models(self) -> Lookup:
         """One calendar model per signal, with ``n_train`` and ``r2_train``."""
-        fitted = regression.fit_calendar_models(self.training_rows, SIGNAL)
-        return self.prepared.per_signal(materialize(fitted, "models"), regression.WEIGHTS_BYTES)
+        fitted = regression.fit_linear_by_group(self.rows().where("is_train"), SIGNAL)
+        return self.splits.joined(fitted, SIGNAL, regression.WEIGHTS_BYTES).stored("models")
 
     @cached_property
     def regular_models(self) -> Lookup:
         """The models that explain their training rows well."""
         return self.models.narrowed(lambda models: regression.select_regular(models, self.settings.min_r2))
 
-    def scores(self, models: Lookup | None = None) -> DataFrame:
-        """Row counts and R² of ``models`` (by default all), on training rows and on test rows."""
-        models = models or self.models
+    def predictions(self, models: Lookup, by_series: bool = False) -> DataFrame:
+        """The training and test rows of ``models``, and of no other signals, with ``fitted`` and ``residual``."""
+        fitted = regression.with_prediction(self.rows(models, by_series), "fitted")
+        return fitted.withColumn("residual", abs_residual(F.col("value"), F.col("fitted")))
+
+    def scores(self, models: Lookup) -> DataFrame:
+        """Row counts and R² of ``models``, on training rows and on test rows."""
         tested = (
-            regression.predict_by_group(self.test_rows, models, SIGNAL)
+            self.predictions(models)
+            .where("NOT is_train")
             .groupBy(*SIGNAL, "n_train", "r2_train")
             .agg(
                 F.count("*").alias("n_test"),
@@ -86,37 +89,43 @@ class Analysis:
         scores = self.scores(self.regular_models)
         return self.prepared.restore_tag_ids(scores).select(*SERIES, "r2_train", "r2_test")
 
-    def residuals(self, models: Lookup | None = None) -> DataFrame:
-        """Training and test rows with ``fitted`` and ``residual``, by default of the regular signals.
-
-        The join to the models is also what drops the rows of all other signals.
-        """
-        fitted = regression.predict_by_group(self._complete_rows, models or self.regular_models, SIGNAL)
-        return fitted.withColumn("residual", abs_residual(F.col("value"), F.col("fitted")))
-
     def with_reading_thresholds(self, models: Lookup) -> Lookup:
         """Add to each model the two exact percentiles of the residuals of all its single rows."""
         named = dict(zip(curves.THRESHOLDS, self.settings.quantiles))
-        found = exact_quantiles(self.residuals(models), SIGNAL, "residual", named, week_salt(), models.max_rows)
-        joined = models.table.join(found.withColumns({name: snap(F.col(name)) for name in named}), list(SIGNAL))
-        return self.prepared.per_signal(materialize(joined, "thresholds"), regression.WEIGHTS_BYTES)
+        brackets = quantiles.find_brackets(self.predictions(models), SIGNAL, "residual", named)
+        # Sketches depend on merge order, so they are written once for all tasks and their retries.
+        bracketed = models.joined(brackets, SIGNAL).stored("brackets")
+        found = quantiles.exact_quantiles(self.predictions(bracketed), SIGNAL, "residual", named)
+        snapped = found.withColumns({name: snap(F.col(name)) for name in named})
+        return models.joined(snapped, SIGNAL).stored("thresholds")
 
-    def reading_risks(self, models: Lookup | None = None) -> DataFrame:
-        """The rows of ``residuals`` with their signal's thresholds and a ``risk_index``."""
-        return curves.with_risk_index(self.residuals(self.with_reading_thresholds(models or self.regular_models)))
+    def reading_risks(self, models: Lookup, by_series: bool = False) -> DataFrame:
+        """The rows of ``predictions`` with their signal's thresholds and a ``risk_index``."""
+        return curves.with_risk_index(self.predictions(self.with_reading_thresholds(models), by_series))
 
     def slots(self, kinds: Sequence[str], models: Lookup | None = None) -> DataFrame:
         """The chosen curves of ``models``, by default the regular ones, banded by their own thresholds."""
-        profiles = curves.slot_profiles(self.residuals(models), [*SIGNAL, "r2_train"], kinds)
+        # A slot lies within one shard. Grouping by the shard as well tells Spark that no shuffle is needed.
+        keys = [*SIGNAL, *SHARD, "r2_train"]
+        profiles = curves.slot_profiles(self.predictions(models or self.regular_models), keys, kinds).drop(*SHARD)
         return curves.with_risk_index(curves.attach_thresholds(profiles, SIGNAL, self.settings.quantiles))
 
+    def _published(self, slots: DataFrame) -> DataFrame:
+        by_series = self.prepared.restore_tag_ids(slots, curves.slot_salt())
+        if self.settings.threshold_scope == "first_tag":
+            by_series = curves.first_tag_thresholds(by_series, len(curves.BOTH) * self.prepared.index.series.max_rows)
+        return curves.format_curves(by_series)
+
+    @cached_property
+    def stored_curves(self) -> DataFrame:
+        """Both curves as ``risk_curves`` gives them, but computed once for any number of readers."""
+        return self._published(materialize(self.slots(curves.BOTH), "slots"))
+
     def risk_curves(self, kinds: Sequence[str] = curves.BOTH) -> DataFrame:
         """The chosen curves of each regular series, in the published columns with ``Curve`` in front."""
-        slots = self.slots(kinds)
-        if self.settings.threshold_scope == "tag":
-            return curves.format_curves(self.prepared.restore_tag_ids(slots, curves.slot_salt()))
-        by_series = self.prepared.restore_tag_ids(materialize(slots, "slots"), curves.slot_salt())
-        return curves.format_curves(curves.first_tag_thresholds(by_series, len(kinds) * self.models.max_rows))
+        if self.settings.threshold_scope == "first_tag":
+            return self.stored_curves.where(F.col("Curve").isin(*kinds))
+        return self._published(self.slots(kinds))
 
     def risk_curve(self, kind: str) -> DataFrame:
         """The daily or the weekly curve of each regular series, in that curve's published columns."""

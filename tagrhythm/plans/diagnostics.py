@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagrhythm.functions.numeric import abs_residual, exceeds
+from tagrhythm.operators.alignment import gate_signals
 from tagrhythm.operators.jobs import rejected_entries
 from tagrhythm.operators.readings import mean_readings
-from tagrhythm.operators.regression import fit_calendar_models
+from tagrhythm.operators.regression import fit_linear_by_group
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import Preparation
 from tagrhythm.schemas import DEVICE, JOB, SERIES, SIGNAL
@@ -17,7 +18,9 @@ from tagrhythm.schemas import DEVICE, JOB, SERIES, SIGNAL
 def tag_outcomes(analysis: Analysis) -> DataFrame:
     """For every analysed series, the step at which it dropped out, or how sure its regularity is."""
     prepared, min_r2 = analysis.prepared, analysis.settings.min_r2
-    signals = prepared.signal_gate.join(analysis.scores(), list(SIGNAL), "left")
+    counted = prepared.observations(prepared.index.signals).groupBy(*SIGNAL).agg(F.count("*").alias("n_cells"))
+    gated = gate_signals(prepared.index.signals.joined(counted, SIGNAL).table, analysis.settings.min_device_rows)
+    signals = gated.join(analysis.scores(analysis.models), list(SIGNAL), "left")
     outcome = (
         F.when(F.isnull("passed"), "no_readings")
         .when(~F.col("passed"), "small_device")
@@ -41,7 +44,7 @@ def run_summary(analysis: Analysis) -> DataFrame:
         .agg(F.count("*").alias("n_devices"), F.sum("on_device").alias("n_tags"))
     )
     modelled = (
-        prepared.channels.table.groupBy(*SERIES, *SIGNAL)
+        prepared.index.channels.table.groupBy(*SERIES, *SIGNAL)
         .agg(F.sum("n_readings").alias("of_series"))
         .join(analysis.models.table, list(SIGNAL), "left")
         .groupBy(*JOB)
@@ -70,11 +73,10 @@ def run_summary(analysis: Analysis) -> DataFrame:
 
 def fill_and_mask_counts(prepared: Preparation) -> DataFrame:
     """Per job, device and metric, how many aligned cells are filled in, averaged or masked."""
-    metric = [*DEVICE, "metric"]
     is_masked = F.isnull("value")
     return (
-        prepared.masked(metric)
-        .groupBy(*metric)
+        prepared.masked(prepared.device_metrics)
+        .groupBy(*DEVICE, "metric")
         .agg(
             F.count("*").alias("n_cells"),
             F.count_if("is_filled").alias("n_filled"),
@@ -89,7 +91,7 @@ def merged_tag_deviation(prepared: Preparation) -> DataFrame:
     """For tags that share a metric, how far each one's readings lie from the average that replaces them."""
     metric = [*DEVICE, "metric_no"]
     n_tags = F.count("*").over(Window.partitionBy(*metric))
-    merged = prepared.channels.narrowed(lambda table: table.withColumn("n_tags", n_tags).where("n_tags > 1"))
+    merged = prepared.index.channels.narrowed(lambda table: table.withColumn("n_tags", n_tags).where("n_tags > 1"))
     own_means = mean_readings(prepared.job_readings(merged), [*metric, "wall_s", "tag_id"])
     cell = Window.partitionBy(*metric, "wall_s")
     shared_mean = F.sum(F.col("value") * F.col("n_readings")).over(cell) / F.sum("n_readings").over(cell)
@@ -110,7 +112,7 @@ def merged_tag_deviation(prepared: Preparation) -> DataFrame:
 
 def zero_fill_effect(analysis: Analysis) -> DataFrame:
     """Each series' training score with and without its filled rows, and whether that ``flips`` its verdict."""
-    refitted = fit_calendar_models(analysis.training_rows.where(~F.col("is_filled")), SIGNAL)
+    refitted = fit_linear_by_group(analysis.rows().where("is_train AND NOT is_filled"), SIGNAL)
     measured = refitted.select(*SIGNAL, F.col("n_train").alias("n_refit"), F.col("r2_train").alias("r2_refit"))
     n_measured = F.zeroifnull("n_refit")
     n_filled = F.col("n_train") - n_measured

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tagrhythm.config import DEFAULTS, Settings
 from tagrhythm.functions.clock import epoch_to_wall, floor_to, wall_to_timestamp
+from tagrhythm.functions.indicators import calendar_columns
 from tagrhythm.operators import alignment
-from tagrhythm.operators.alignment import SPAN
-from tagrhythm.operators.catalog import metric_catalog, number_metrics, tags_for_buildings
+from tagrhythm.operators.catalog import metric_catalog, tags_for_buildings
+from tagrhythm.operators.channels import DEVICE_COLUMNS, GATE_COLUMNS, ChannelIndex
 from tagrhythm.operators.jobs import job_windows
-from tagrhythm.operators.lookup import Lookup, size_measures, week_salt
+from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.readings import (
     distinct_tag_metrics,
     requested_days,
@@ -23,9 +24,9 @@ from tagrhythm.operators.readings import (
     with_wall_time,
 )
 from tagrhythm.operators.split import draw_lot
-from tagrhythm.schemas import DEVICE, JOB, SERIES, SIGNAL
+from tagrhythm.schemas import DEVICE, JOB, SERIES, SHARD, SIGNAL
 from tagrhythm.sources.inputs import Inputs
-from tagrhythm.sources.scratch import materialize
+from tagrhythm.sources.scratch import materialize_bucketed
 
 
 def with_timestamp(rows: DataFrame) -> DataFrame:
@@ -33,6 +34,11 @@ def with_timestamp(rows: DataFrame) -> DataFrame:
     return rows.withColumn("wall_s", wall_to_timestamp(F.col("wall_s"))).withColumnRenamed("wall_s", "ts")
 
 
+def series_rows(cells: DataFrame, *columns: str | Column) -> DataFrame:
+    """Cells as users see them: the series key, ``metric``, ``ts`` and then ``columns``."""
+    return with_timestamp(cells.select(*SERIES, "metric", "wall_s", *columns))
+
+
 class Preparation:
     """The data of a list of jobs, step by step. A step runs once, when it is first needed.
 
@@ -47,8 +53,6 @@ class Preparation:
         self.settings = settings
         self.jobs = job_windows(inputs.curve_jobs, settings.zone) if jobs is None else jobs
         self._cutoff = ["known_by_s"] if "known_by_s" in self.jobs.columns else []
-        # Jobs that agree on these columns see the same readings wherever their windows overlap.
-        self._feed = ["customer_id", "device_id", *self._cutoff]
 
     @cached_property
     def job_tags(self) -> DataFrame:
@@ -56,13 +60,13 @@ class Preparation:
         inputs = self.inputs
         catalog = metric_catalog(inputs.device_tags, inputs.sensor_tags, self.settings.tag_type)
         jobs = self.jobs.select(*JOB, "start_s", "end_s", *self._cutoff)
-        return tags_for_buildings(number_metrics(catalog), inputs.building_hierarchy, jobs)
+        return tags_for_buildings(catalog, inputs.building_hierarchy, jobs)
 
-    @cached_property
-    def _requests(self) -> DataFrame:
+    def _requested_days(self, readings: DataFrame) -> DataFrame:
         start, end = (epoch_to_wall(F.col(bound), self.settings.zone) for bound in ("start_s", "end_s"))
         last = end if self.settings.end_inclusive else end - 1
-        return self.job_tags.withColumns({"first_wall_s": start, "last_wall_s": last})
+        requests = self.job_tags.withColumns({"first_wall_s": start, "last_wall_s": last})
+        return requested_days(readings, requests, self.settings.end_inclusive)
 
     @cached_property
     def _all_readings(self) -> DataFrame:
@@ -81,105 +85,72 @@ class Preparation:
 
     def jobs_with_late_readings(self) -> DataFrame:
         """The jobs with a reading, of any value, that arrived only after their window had closed."""
-        late = requested_days(self._all_readings, self._requests).where("last_received_s >= end_s")
+        late = self._requested_days(self._all_readings).where("last_received_s >= end_s")
         return self.jobs.join(late.select(*JOB).distinct(), list(JOB))
 
     @cached_property
-    def _channels_and_width(self) -> tuple[Lookup, int]:
-        answered = distinct_tag_metrics(self.readings, self._requests.drop("start_s", "end_s"))
-        described = alignment.describe_devices(answered, self.settings.load_metric, self.settings.mask_targets)
-        table = materialize(alignment.number_signals(described, self._feed), "channels")
-        n_metrics, *size = table.agg(F.max("metric_no"), *size_measures(table)).first()
-        return Lookup(table, *size), n_metrics or 1
+    def index(self) -> ChannelIndex:
+        """The channels, series and signals that have readings."""
+        # Jobs that agree on these columns see the same readings wherever their windows overlap.
+        feed = ["customer_id", "device_id", *self._cutoff]
+        channels = distinct_tag_metrics(self._requested_days(self.readings), [*feed, *JOB])
+        return ChannelIndex.build(channels, feed, self.settings)
 
     @property
-    def channels(self) -> Lookup:
-        """The distinct pairs of tag and metric that have readings, per job and device."""
-        return self._channels_and_width[0]
-
-    def _distinct(self, channels: Lookup, *columns: str) -> Lookup:
-        return channels.distinct(*dict.fromkeys([*columns, *self._feed, *SPAN]))
+    def device_metrics(self) -> Lookup:
+        """One channel for each metric of each job and device, however many tags share it."""
+        return self.index.channels.distinct(*DEVICE, *DEVICE_COLUMNS, "metric", "metric_no", "is_target")
 
     def job_readings(self, channels: Lookup | None = None) -> DataFrame:
         """Each usable reading, once for every one of ``channels`` (by default all) that it belongs to."""
-        return scan_readings(self.readings, channels or self.channels)
+        return scan_readings(self.readings, channels or self.index.channels)
 
     @cached_property
     def _frames(self) -> DataFrame:
         widest = F.min("first_wall_s").alias("first_wall_s"), F.max("last_wall_s").alias("last_wall_s")
-        channels, n_metrics = self._channels_and_width
-        requests = channels.narrowed(lambda c: c.groupBy("tag_id", *self._feed, "metric_no").agg(*widest))
-        frames = alignment.gather_frames(scan_readings(self.readings, requests), self._feed, n_metrics)
-        return frames.withColumns({"salt": week_salt(), "lot": draw_lot(self.settings.seed)})
+        source = "tag_id", "feed_id", "n_shards", "metric_no", *self._cutoff
+        requests = self.index.channels.narrowed(lambda channels: channels.groupBy(*source).agg(*widest))
+        return alignment.gather_frames(scan_readings(self.readings, requests), self.index.n_metrics)
 
-    def _align(self, frames: DataFrame, keys: Sequence[str]) -> DataFrame:
-        channels = self._distinct(self.channels, *keys, "metric_no", "load_no", "is_target")
-        return alignment.align_metrics(frames, channels, self._feed, self.settings.fill)
+    def aligned(self, channels: Lookup) -> DataFrame:
+        """The cells of ``channels``, straight from the readings."""
+        return alignment.align_metrics(self._frames, channels, self.settings.fill)
 
-    def aligned(self, keys: Sequence[str]) -> DataFrame:
-        """Aligned cells, once for each distinct metric and value of the channels' columns ``keys``."""
-        return self._align(self._frames, keys)
-
-    def masked(self, keys: Sequence[str]) -> DataFrame:
+    def masked(self, channels: Lookup) -> DataFrame:
         """The cells of ``aligned``, blanked under light load."""
-        return alignment.mask_low_load(self.aligned(keys), self.settings.min_load)
+        return alignment.mask_low_load(self.aligned(channels), self.settings.min_load)
 
     def wide(self, metrics: Mapping[str, str]) -> DataFrame:
         """One row per job, device and ``wall_s``; ``metrics`` maps each column to the metric that it holds."""
-        return alignment.pivot_metrics(self._frames, self.channels, self._feed, metrics, self.settings)
+        return alignment.pivot_metrics(self._frames, self.index.channels, metrics, self.settings)
 
     def device_gate(self) -> DataFrame:
         """Per job and device, how large its aligned table is and whether that is enough to model."""
-        sizes = "n_pairs", "n_absent"
-        devices = self._distinct(self.channels, *DEVICE, *sizes)
-        counted = alignment.frames_in_span(self._frames, devices, self._feed).groupBy(*DEVICE, *sizes).count()
-        sized = counted.select(*DEVICE, F.col("count").alias("n_timestamps"), *sizes)
+        devices = self.index.channels.distinct(*DEVICE, *DEVICE_COLUMNS, *GATE_COLUMNS)
+        counted = alignment.frames_in_span(self._frames, devices).groupBy(*DEVICE, *GATE_COLUMNS).count()
+        sized = counted.select(*DEVICE, F.col("count").alias("n_timestamps"), *GATE_COLUMNS)
         return alignment.gate_devices(sized, self.settings.min_device_rows)
 
     @cached_property
-    def observations(self) -> DataFrame:
-        """The masked cells of every signal: the narrow table that all modelling passes read.
-
-        A device's frames are dealt out by week. That splits a busy device over many tasks, and
-        yet keeps enough of each signal together for those passes to pre-aggregate.
-        """
-        cells = self._align(self._frames.repartition(*self._feed, "salt"), SIGNAL)
-        masked = alignment.mask_low_load(cells, self.settings.min_load)
-        narrow = masked.select(*SIGNAL, "metric_no", "wall_s", "lot", "value", "is_filled")
-        return materialize(narrow.sortWithinPartitions(*SIGNAL), "observations")
-
-    @cached_property
-    def signal_gate(self) -> DataFrame:
-        """Per signal, whether its device ``passed`` the gate."""
-        counted = self.observations.groupBy(*SIGNAL, "metric_no").agg(F.count("*").alias("n_timestamps"))
-        sizes = self.channels.table.select(*SIGNAL, "n_pairs", "n_absent").distinct()
-        gated = alignment.gate_devices(counted.join(sizes, list(SIGNAL)), self.settings.min_device_rows)
-        return gated.select(*SIGNAL, "passed").distinct()
-
-    @property
-    def max_signals(self) -> int:
-        """An upper bound on the number of signals, and of series."""
-        return self.channels.max_rows
+    def _stored_frames(self) -> DataFrame:
+        """The one large table that modelling reads. It is bucketed by shard, so no join moves it again."""
+        derived = calendar_columns(F.col("wall_s")) | {"lot": draw_lot(self.settings.seed)}
+        frames = self._frames.drop("counts").withColumns(derived)
+        return materialize_bucketed(frames, "frames", SHARD, self.index.n_tasks)
 
-    def per_signal(self, table: DataFrame, extra_bytes: int = 0) -> Lookup:
-        """A lookup over a table with at most one row per signal."""
-        return Lookup(table, self.max_signals, extra_bytes)
+    def observations(self, signals: Lookup, by_series: bool = False) -> DataFrame:
+        """The masked cells of ``signals`` from the stored frames, with their calendar and the signal's columns.
 
-    @cached_property
-    def series(self) -> Lookup:
-        """Every series that has readings, with its ``signal_id``."""
-        return self.channels.distinct(*SIGNAL, *SERIES)
+        ``by_series`` repeats them for each series of the signal, and adds the series key and ``metric``.
+        """
+        channels = self.index.of_series(signals) if by_series else self.index.of_signals(signals)
+        cells = alignment.align_metrics(self._stored_frames, channels, self.settings.fill)
+        return alignment.mask_low_load(cells, self.settings.min_load)
 
     def restore_tag_ids(self, results: DataFrame, salt: Column | None = None) -> DataFrame:
-        """Hand each signal's results to all of its series. Give a ``salt`` if a signal can have many."""
+        """Hand each signal's results to all of its series. Give a ``salt`` if a signal can have many results."""
         if salt is None:
-            joined = results.join(self.series.table, list(SIGNAL))
+            joined = results.join(self.index.series.table, list(SIGNAL))
         else:
-            joined = self.series.attach(results, SIGNAL, salt)
+            joined = self.index.series.attach(results, SIGNAL, salt)
         return joined.select(*SERIES, *(name for name in results.columns if name not in SIGNAL))
-
-    def restore_rows(self, rows: DataFrame, *columns: str | Column) -> DataFrame:
-        """Hand rows of ``observations`` to their series: series key, ``metric``, ``ts`` and ``columns``."""
-        keys = [*SIGNAL, "metric_no"]
-        joined = self.channels.select(*keys, *SERIES, "metric").attach(rows, keys, week_salt())
-        return joined.select(*SERIES, "metric", wall_to_timestamp(F.col("wall_s")).alias("ts"), *columns)

@@ -41,7 +41,7 @@ def _curve_summaries(analysis: Analysis, kinds: Sequence[str]) -> DataFrame:
             *(F.count_if(F.col("risk_index") == index).alias(band) for index, band in enumerate(_BANDS)),
         )
     )
-    return summaries.join(analysis.prepared.series.table, list(SIGNAL))
+    return summaries.join(analysis.prepared.index.series.table, list(SIGNAL))
 
 
 def residual_thresholds(analysis: Analysis) -> DataFrame:
@@ -125,7 +125,7 @@ def _comparisons(analysis: Analysis) -> DataFrame:
 
     sides = F.array(side("trigger_date", "previous_date", True), side("next_date", "trigger_date", False))
     return (
-        analysis.prepared.series.table.join(with_neighbours(analysis.prepared.jobs), list(JOB))
+        analysis.prepared.index.series.table.join(with_neighbours(analysis.prepared.jobs), list(JOB))
         .select(*SIGNAL, "building_id", "device_id", "tag_id", F.inline(sides))
         .dropna(subset=["later", "earlier"])
         .withColumnsRenamed({"later": "trigger_date", "earlier": "previous_date"})

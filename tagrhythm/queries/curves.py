@@ -10,6 +10,7 @@ from tagrhythm.config import DEFAULTS, Settings
 from tagrhythm.functions.clock import QUARTER_HOUR_S
 from tagrhythm.operators.curves import DAILY, THRESHOLDS, WEEKLY, preview_curves
 from tagrhythm.operators.quantiles import approx_quantiles
+from tagrhythm.plans.preparation import series_rows
 from tagrhythm.queries.common import analyse
 from tagrhythm.schemas import SIGNAL
 
@@ -42,12 +43,12 @@ def curve_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def reading_risk_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Residual and risk index at every timestamp of each regular series, not folded into a day."""
     analysis = analyse(spark, data_dir, settings)
-    columns = "value", "fitted", "residual", *THRESHOLDS, "risk_index"
-    return analysis.prepared.restore_rows(analysis.reading_risks(), *columns)
+    risks = analysis.reading_risks(analysis.regular_models, by_series=True)
+    return series_rows(risks, "value", "fitted", "residual", *THRESHOLDS, "risk_index")
 
 
 def approx_reading_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The thresholds of ``reading_risk_index`` from a single pass, to within 0.1% of the rows."""
     analysis = analyse(spark, data_dir, settings)
-    quantiles = dict(zip(THRESHOLDS, settings.quantiles))
-    return analysis.prepared.restore_tag_ids(approx_quantiles(analysis.residuals(), SIGNAL, "residual", quantiles))
+    rows, quantiles = analysis.predictions(analysis.regular_models), dict(zip(THRESHOLDS, settings.quantiles))
+    return analysis.prepared.restore_tag_ids(approx_quantiles(rows, SIGNAL, "residual", quantiles))

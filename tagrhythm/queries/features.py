@@ -16,7 +16,7 @@ from tagrhythm.schemas import DEVICE, SIGNAL
 def best_calendar_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every series, the five calendar indicators that best explain it on their own."""
     analysis = analyse(spark, data_dir, settings)
-    return analysis.prepared.restore_tag_ids(select_best_indicators(analysis.rows, SIGNAL))
+    return analysis.prepared.restore_tag_ids(select_best_indicators(analysis.rows(), SIGNAL))
 
 
 def polynomial_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,7 +13,7 @@ from tagrhythm.functions.indicators import indicator_name, one_hot_calendar
 from tagrhythm.functions.names import normalize_metric_name, strip_name_codes
 from tagrhythm.operators import jobs
 from tagrhythm.operators.alignment import melt_metrics
-from tagrhythm.plans.preparation import with_timestamp
+from tagrhythm.plans.preparation import series_rows, with_timestamp
 from tagrhythm.queries.common import analyse, prepare, scratch_store
 from tagrhythm.schemas import DEVICE, SERIES
 from tagrhythm.sources.inputs import read_table
@@ -45,20 +45,20 @@ def job_tags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 def job_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each job's usable readings, labelled with device, metric and local time. Repeats stay."""
-    readings = prepare(spark, data_dir, settings).job_readings()
-    return with_timestamp(readings.select(*SERIES, "metric", "wall_s", "value"))
+    return series_rows(prepare(spark, data_dir, settings).job_readings(), "value")
 
 
 def aligned_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All metrics of a device at all of its timestamps, with repeats averaged and gaps filled."""
-    cells = prepare(spark, data_dir, settings).aligned([*DEVICE, "metric"])
+    prepared = prepare(spark, data_dir, settings)
+    cells = prepared.aligned(prepared.device_metrics)
     return with_timestamp(cells.select(*DEVICE, "metric", "wall_s", "value", "n_readings"))
 
 
 def masked_observations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The aligned values of every tag, with power-quality metrics blanked under light load."""
-    cells = prepare(spark, data_dir, settings).masked([*SERIES, "metric"])
-    return with_timestamp(cells.select(*SERIES, "metric", "wall_s", "value"))
+    prepared = prepare(spark, data_dir, settings)
+    return series_rows(prepared.masked(prepared.index.channels), "value")
 
 
 def device_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -78,14 +78,13 @@ def device_metrics_long(spark: SparkSession, data_dir: str, settings: Settings =
 
 def model_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The complete rows of each modelled series, split reproducibly into training and test rows."""
-    analysis = analyse(spark, data_dir, settings)
-    return analysis.prepared.restore_rows(analysis.rows, "value", "is_train")
+    return series_rows(analyse(spark, data_dir, settings).rows(by_series=True), "value", "is_train")
 
 
 def calendar_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model row's label, its calendar parts and the names of its ``active`` indicators."""
-    analysis, wall_s = analyse(spark, data_dir, settings), F.col("wall_s")
-    active = F.concat_ws(",", *map(indicator_name, one_hot_calendar(wall_s)))
+    rows, wall_s = analyse(spark, data_dir, settings).rows(by_series=True), F.col("wall_s")
+    active = F.concat_ws(",", *map(indicator_name, one_hot_calendar()))
     features = {"label": F.col("value")} | calendar_parts(wall_s) | weekday_parts(wall_s)
     features |= {"slot": time_slot(wall_s), "active": active}
-    return analysis.prepared.restore_rows(analysis.rows, *(c.alias(name) for name, c in features.items()))
+    return series_rows(rows, *(feature.alias(name) for name, feature in features.items()))

@@ -8,6 +8,10 @@ SERIES_SCHEMA = "building_id bigint, trigger_date date, device_id bigint, tag_id
 
 # Series with identical rows, such as the three phases of a current, are one signal.
 SIGNAL = ("signal_id",)
+# All that a device sends is its feed. A busy feed is split into several shards.
+SHARD = ("feed_id", "shard_no")
+# A stretch of local time, both ends included.
+SPAN = ("first_wall_s", "last_wall_s")
 
 INPUT_SCHEMAS = {
     "curve_jobs": "job_id bigint, building_id bigint, start_date date, trigger_date date",

@@ -17,6 +17,8 @@ _START_TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch job needs no web page. Its event log tells the same.
+    "spark.ui.enabled": "false",
 }
 
 # These apply unless the caller or the cluster has set them.
@@ -28,6 +30,9 @@ _TUNING = {
     # Readings and moments take few bytes for the work that they cause, so small inputs are still divided.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Arrow batches are limited by rows alone. Measuring their bytes after each row triples the cost of a fit.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -37,6 +37,7 @@ class OwnFolder(SharedPath):
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
+        self.location = self._system.makeQualified(self._path).toString()
 
     def fill(self, rows: DataFrame) -> None:
         """Write ``rows`` here as Parquet. The folder counts as complete only once all of them are in."""

@@ -7,11 +7,16 @@ executors without recomputation, and each reader scans only the columns that it
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagrhythm.sources.files import OwnFolder
 
+# Spark's own limit, unless a cluster raises it.
+MAX_BUCKETS = 100_000
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,3 +41,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     location = scratch_folder(spark, label)
     rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Like ``materialize``, but later joins and aggregations on ``keys`` won't shuffle the rows."""
+    spark = rows.sparkSession
+    # Spark records buckets only in a catalog. The entry is needed just long enough to plan the scan.
+    table = f"spark_catalog.default.tagrhythm_{label}_{uuid.uuid4().hex}"
+    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, label))
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")

@@ -1,7 +1,9 @@
-"""Run the library's SQL in DuckDB, and compare tables regardless of row order and rounding noise."""
+"""Run the library's SQL in DuckDB, vary Spark's settings, and compare tables regardless of order and noise."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,21 @@ class SqlResults:
         return pa.table(self._connection.sql(statement))
 
 
+@contextmanager
+def session_setting(spark, key: str, value: str):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def without_broadcasts(spark):
+    """Every lookup counts as too large to broadcast, as on a very large fleet."""
+    return session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     by_exactness = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in by_exactness])

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run many small jobs, for which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on this, so it is a zone with daylight saving that no test asks for.
@@ -32,13 +34,3 @@ def data_dir():
 @pytest.fixture(scope="session")
 def tiny_data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
-@pytest.fixture
-def without_broadcasts(spark):
-    """Every lookup counts as too large to broadcast, as on a very large fleet."""
-    key = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "-1")
-    yield
-    spark.conf.set(key, before)

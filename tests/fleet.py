@@ -11,10 +11,11 @@ from zoneinfo import ZoneInfo
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagrhythm.functions.indicators import INDICATORS
+from tagrhythm.functions.indicators import INDICATORS, calendar_columns
 from tagrhythm.schemas import INPUT_SCHEMAS
 from tagrhythm.sources.inputs import read_inputs
 
@@ -38,6 +39,11 @@ def frame(spark, rows, schema: str):
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def timed_frame(spark, rows):
+    """Rows of ``series, wall_s, value`` with their calendar columns."""
+    return frame(spark, rows, "series int, wall_s bigint, value double").withColumns(calendar_columns(F.col("wall_s")))
+
+
 def tuples(rows, *columns) -> list[tuple]:
     """The rows of a DataFrame as sorted tuples, with nulls first."""
     found = [tuple(row) for row in rows.select(*columns or "*").collect()]

@@ -1,31 +1,34 @@
-"""Every query that SQL can state gives the rows of its SQL."""
+"""Every query that SQL can state gives the rows of its SQL, and no query fails on empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
+from tagrhythm.config import DEFAULTS
 from tagrhythm.queries import all_queries, common, sql
-from tests.compare import SqlResults, assert_same_table
+from tests.compare import SqlResults, assert_same_table, without_broadcasts
 from tests.fleet import Fleet, odd_fleet
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.names()]
+expected = cache(SqlResults)
 
 
-@pytest.fixture(scope="module", autouse=True)
-def shared_analyses():
-    """Queries over the same tables share their intermediate results, which keeps this module quick."""
-    with pytest.MonkeyPatch.context() as patch:
-        for name in ("read_inputs", "Preparation", "Analysis"):
-            patch.setattr(common, name, cache(getattr(common, name)))
-        yield
+def run_selected(request, spark, folder: str) -> dict[str, Future]:
+    """Run the queries that the requesting fixture's tests will ask for.
 
-
-@pytest.fixture(scope="module")
-def expected():
-    return cache(SqlResults)
+    On tables this small Spark mostly waits, so several queries run at once and share their models.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        for step in ("read_inputs", "Preparation", "Analysis"):
+            patch.setattr(common, step, cache(getattr(common, step)))
+        assert common.analyse(spark, folder, DEFAULTS).models
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
 
 
 @pytest.fixture(scope="module")
@@ -34,28 +37,38 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return Fleet().write(tmp_path_factory.mktemp("empty"))
+def typical_results(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with without_broadcasts(spark):
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    return run_selected(request, spark, Fleet().write(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_typical_tables(spark, data_dir, expected, name):
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected(data_dir)[name])
+def test_typical_tables(typical_results, data_dir, name):
+    assert_same_table(typical_results[name].result(), expected(data_dir)[name])
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows_and_salted_joins(spark, odd_dir, expected, name):
-    result = QUERIES[name](spark, odd_dir).toArrow()
+def test_odd_rows_without_broadcasts(odd_results, odd_dir, name):
+    result = odd_results[name].result()
     assert result.num_rows > 0
     assert_same_table(result, expected(odd_dir)[name])
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(empty_results, name):
+    assert empty_results[name].result().num_rows == 0
 
 
-def test_a_statement_stands_alone(odd_dir, expected):
+def test_a_statement_stands_alone(odd_dir):
     name = "republish_after_late_readings"
     assert_same_table(SqlResults(odd_dir).run(sql.statement(name)), expected(odd_dir)[name])

@@ -75,15 +75,15 @@ def align_metrics(frames: DataFrame, channels: Lookup, fill: float) -> DataFrame
     return frames_in_span(frames, channels).withColumns(cell).drop("means", "counts")
 
 
-def blank_under_load(value: Column, is_target: Column, load_rate: Column, min_load: float) -> Column:
-    """``value``, or null for a mask target under light load. An unknown load never masks."""
-    return F.when(~(is_target & exceeds(min_load, load_rate)), value)
+def blank_under_load(value: Column, load_rate: Column, min_load: float) -> Column:
+    """``value``, or null under light load. An unknown load never masks."""
+    return F.when(~exceeds(min_load, load_rate), value)
 
 
 def mask_low_load(cells: DataFrame, min_load: float) -> DataFrame:
-    """Blank ``value`` in the cells of mask targets whose ``load_rate`` is under ``min_load``."""
-    masked = blank_under_load(F.col("value"), F.col("is_target"), F.col("load_rate"), min_load)
-    return cells.withColumn("value", masked)
+    """Blank ``value`` and set ``is_masked`` in the cells of mask targets whose ``load_rate`` is under ``min_load``."""
+    marked = cells.withColumn("is_masked", F.col("is_target") & exceeds(min_load, F.col("load_rate")))
+    return marked.withColumn("value", F.expr("if(is_masked, NULL, value)"))
 
 
 def gate_devices(devices: DataFrame, more_than: int) -> DataFrame:
@@ -107,16 +107,11 @@ def pivot_metrics(frames: DataFrame, channels: Lookup, metrics: Mapping[str, str
     ]
     devices = channels.narrowed(lambda table: table.groupBy(*DEVICE, *DEVICE_COLUMNS).agg(*numbers))
     load_rate = _mean_of(F.col("load_no"), settings.fill)
-    cells = [
-        blank_under_load(
-            _mean_of(F.col(column), settings.fill),
-            F.lit(metric in settings.mask_targets),
-            load_rate,
-            settings.min_load,
-        ).alias(column)
-        for column, metric in metrics.items()
-    ]
-    return frames_in_span(frames, devices).select(*DEVICE, "wall_s", *cells)
+    cells = {column: _mean_of(F.col(column), settings.fill) for column in metrics}
+    for column, metric in metrics.items():
+        if metric in settings.mask_targets:
+            cells[column] = blank_under_load(cells[column], load_rate, settings.min_load)
+    return frames_in_span(frames, devices).withColumns(cells).select(*DEVICE, "wall_s", *cells)
 
 
 def melt_metrics(wide: DataFrame, ids: Sequence[str]) -> DataFrame:

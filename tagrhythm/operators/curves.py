@@ -22,6 +22,7 @@ BOTH = (DAILY, WEEKLY)
 EVERY_DAY = -1
 
 THRESHOLDS = ("threshold1", "threshold2")
+LEAD_THRESHOLDS = ("lead_threshold1", "lead_threshold2")
 
 # The published columns, in order. Consumers know the thresholds by this spelling.
 WEEKLY_COLUMNS = {
@@ -53,10 +54,7 @@ def slot_salt() -> Column:
 
 
 def slot_profiles(predictions: DataFrame, keys: Sequence[str], curves: Sequence[str]) -> DataFrame:
-    """Mean ``value`` and ``fitted`` per series and slot of the chosen curves, and their ``residual``.
-
-    The residual is the gap between the two means, not a mean of gaps. Times are never bucketed.
-    """
+    """Mean ``value`` and ``fitted`` per series and slot of the chosen curves. Times are never bucketed."""
     day = F.col("weekday") if WEEKLY in curves else F.lit(EVERY_DAY)
     sums = predictions.groupBy(*keys, day.alias("weekday"), second_of_day(F.col("wall_s")).alias("second")).agg(
         F.count("*").alias("n_rows"), F.sum("value").alias("value"), F.sum("fitted").alias("fitted")
@@ -65,20 +63,47 @@ def slot_profiles(predictions: DataFrame, keys: Sequence[str], curves: Sequence[
         twice = sums.withColumn("weekday", F.explode(F.array("weekday", F.lit(EVERY_DAY))))
         totals = (F.sum(name).alias(name) for name in ("n_rows", "value", "fitted"))
         sums = twice.groupBy(*keys, "weekday", "second").agg(*totals)
-    means = sums.withColumns({name: snap(F.col(name) / F.col("n_rows")) for name in ("value", "fitted")})
-    return means.drop("n_rows").withColumns(
-        {"is_daily": F.col("weekday") == EVERY_DAY, "residual": abs_residual(F.col("value"), F.col("fitted"))}
-    )
+    return sums.withColumns({name: snap(F.col(name) / F.col("n_rows")) for name in ("value", "fitted")}).drop("n_rows")
+
+
+def with_slot_residual(profiles: DataFrame) -> DataFrame:
+    """Add ``is_daily`` and the ``residual``, which is the gap between the two means and not a mean of gaps."""
+    residual = abs_residual(F.col("value"), F.col("fitted"))
+    return profiles.withColumns({"is_daily": F.col("weekday") == EVERY_DAY, "residual": residual})
+
+
+def _percentile(ordered: str, quantile: float) -> Column:
+    position = f"(size({ordered}) - 1) * {quantile}D"
+    below, above = (f"get({ordered}, int({rounded}({position})))" for rounded in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * ({position} % 1)")
 
 
-def attach_thresholds(profiles: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
-    """Repeat on each slot the two exact, interpolated percentiles of its curve's residuals.
+def residual_thresholds(slots: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """Per series and curve, the two exact, linearly interpolated percentiles of its slots' residuals.
 
-    The clock bounds this window: a curve has no more slots than a week has seconds.
+    The slots stay where they are, and only their residuals meet. The clock bounds that list: a curve
+    has no more slots than a week has seconds, which makes under 5 MB however long the history.
     """
-    found = F.percentile("residual", list(quantiles)).over(Window.partitionBy(*keys, "is_daily"))
-    thresholds = {name: snap(F.col("found")[i]) for i, name in enumerate(THRESHOLDS)}
-    return profiles.withColumn("found", found).withColumns(thresholds).drop("found")
+    ordered = slots.groupBy(*keys, "is_daily").agg(F.sort_array(F.collect_list("residual")).alias("ordered"))
+    thresholds = {name: snap(_percentile("ordered", quantile)) for name, quantile in zip(THRESHOLDS, quantiles)}
+    return ordered.withColumns(thresholds).drop("ordered")
+
+
+def attach_goodness(thresholds: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each curve the training R² of its series."""
+    return thresholds.join(scores.select(*keys, "r2_train"), list(keys))
+
+
+def first_tag_thresholds(thresholds: DataFrame) -> DataFrame:
+    """Add ``LEAD_THRESHOLDS``: for each curve, the thresholds of the lowest tag id on the same device."""
+    device = Window.partitionBy(*DEVICE, "is_daily")
+    leads = (F.min_by(name, "tag_id").over(device) for name in THRESHOLDS)
+    return thresholds.withColumns(dict(zip(LEAD_THRESHOLDS, leads)))
+
+
+def attach_thresholds(slots: DataFrame, thresholds: Lookup, keys: Sequence[str]) -> DataFrame:
+    """Repeat on each slot what ``thresholds`` says about its curve."""
+    return thresholds.attach(slots, [*keys, "is_daily"], slot_salt())
 
 
 def with_risk_index(rows: DataFrame, thresholds: Sequence[str] = THRESHOLDS) -> DataFrame:
@@ -86,12 +111,9 @@ def with_risk_index(rows: DataFrame, thresholds: Sequence[str] = THRESHOLDS) ->
     return rows.withColumn("risk_index", risk_index(F.col("residual"), *map(F.col, thresholds)))
 
 
-def first_tag_thresholds(curves: DataFrame, max_curves: int | None = None) -> DataFrame:
-    """Band all tags of a device by the thresholds of its lowest tag id. Each still shows its own."""
-    keys = [*DEVICE, "is_daily"]
-    leading = {f"lead_{name}": F.min_by(name, "tag_id") for name in THRESHOLDS}
-    leads = curves.groupBy(*keys).agg(*(lead.alias(name) for name, lead in leading.items()))
-    return with_risk_index(Lookup(leads, max_curves).attach(curves, keys, slot_salt()), leading).drop(*leading)
+def is_high_risk() -> Column:
+    """Whether a banded row reaches both thresholds."""
+    return F.col("risk_index") == 2
 
 
 def curve_name() -> Column:

@@ -62,8 +62,9 @@ def select_k_best(assembled: DataFrame, keys: Sequence[str], k: int = 5) -> Data
     """
     feature, label = F.col("feature"), F.col("label")
     correlation = F.try_divide(F.covar_pop(feature, label), F.stddev_pop(feature) * F.stddev_pop(label))
+    # An inner explode would make Spark add a filter that computes all features a second time.
     scores = (
-        assembled.select(*keys, "label", F.posexplode("features").alias("term", "feature"))
+        assembled.select(*keys, "label", F.posexplode_outer("features").alias("term", "feature"))
         .groupBy(*keys, "term")
         .agg(F.when(_varies(feature) & _varies(label), F.pow(correlation, 2)).alias("r_squared"))
     )

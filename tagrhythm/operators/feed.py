@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import (
-    HOUR_S,
-    QUARTER_HOUR_S,
-    floor_to,
-    is_later_by,
-    wall_to_date,
-    wall_to_timestamp,
-)
+from tagrhythm.functions.clock import HOUR_S, QUARTER_HOUR_S, epoch_to_local, floor_to, is_later_by, wall_to_date
 from tagrhythm.functions.numeric import finite_or_null, is_finite
 from tagrhythm.operators.readings import with_wall_time
 from tagrhythm.operators.tables import top_rows
@@ -36,7 +29,7 @@ def wall_clock_means(readings: DataFrame, zone: str) -> DataFrame:
     """Mean per tag and local time. ``n_instants`` is 2 where both passes of a repeated hour reported."""
     return (
         with_wall_time(readings, zone)
-        .groupBy("tag_id", wall_to_timestamp(F.col("wall_s")).alias("ts"))
+        .groupBy("tag_id", epoch_to_local(F.col("epoch_s"), zone).alias("ts"))
         .agg(
             F.avg("value").alias("value"),
             F.count("*").alias("n_readings"),
@@ -69,6 +62,26 @@ def profile_feed(readings: DataFrame, grid_s: int = QUARTER_HOUR_S, late_after_s
     )
 
 
+def frozen_days(readings: DataFrame, zone: str, min_span_s: int = 12 * HOUR_S) -> DataFrame:
+    """The local dates on which a tag that otherwise varies sent one value only, over ``min_span_s`` or more."""
+    days = (
+        with_wall_time(readings, zone)
+        .groupBy("tag_id", wall_to_date(F.col("wall_s")).alias("local_date"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            (F.max("epoch_s") - F.min("epoch_s")).alias("span_s"),
+        )
+    )
+    all_days = Window.partitionBy("tag_id")
+    return (
+        days.withColumn("varies", F.min("low").over(all_days) < F.max("high").over(all_days))
+        .where(F.col("varies") & (F.col("low") == F.col("high")) & (F.col("span_s") >= min_span_s))
+        .select("tag_id", "local_date", "n_readings", F.col("low").alias("frozen_value"))
+    )
+
+
 def _approx_distinct(column: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS))
 

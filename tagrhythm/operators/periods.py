@@ -2,77 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import DAY_S, floor_to, is_later_by, time_slot, wall_to_timestamp
+from tagrhythm.functions.clock import DAY_S, floor_to, is_later_by, period_number, time_slot, wall_to_timestamp
+from tagrhythm.operators.curves import is_high_risk
 
 
-def _last_break(is_inside: Column, position: str, keys: Sequence[str]) -> Column:
-    """Position of the latest row so far that is outside all runs. It names the run that follows it."""
-    so_far = Window.partitionBy(*keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
-    return F.max(F.when(~is_inside, F.col(position))).over(so_far)
-
-
-def low_value_runs(cells: DataFrame, keys: Sequence[str], is_low: Column) -> DataFrame:
-    """The longest unbroken runs of aligned cells for which ``is_low`` holds, in ``wall_s`` order.
+def find_runs(
+    rows: DataFrame, keys: Sequence[str], is_inside: Column, measures: Mapping[str, Callable[[Column], Column]]
+) -> DataFrame:
+    """Per series, the longest unbroken runs of rows for which ``is_inside`` holds, in ``wall_s`` order.
 
     Runs are found within each day, so no task sorts a whole series. Only the first and the last
     piece of each day can continue across midnight, and only those are brought together.
+
+    Args:
+        measures: Columns to give for each run besides ``first_s``, ``last_s`` and ``n_rows``. Each
+            has an aggregate that can be applied to its own results, such as ``sum`` or ``max``.
     """
-    day = [*keys, "day_s"]
-    marked = cells.withColumn("day_s", floor_to(F.col("wall_s"), DAY_S))
+    day, wall_s = [*keys, "day_s"], F.col("wall_s")
+    marked = rows.select(*keys, *measures, wall_s, is_inside.alias("inside"), floor_to(wall_s, DAY_S).alias("day_s"))
+    measures = {"first_s": F.min, "last_s": F.max, "n_rows": F.sum, **measures}
+    so_far = Window.partitionBy(*day).orderBy(wall_s).rowsBetween(Window.unboundedPreceding, 0)
+    # A run is named after the latest row before it that is outside all runs.
     pieces = (
-        marked.withColumn("run", _last_break(is_low, "wall_s", day))
+        marked.withColumn("run", F.max(F.when(~F.col("inside"), wall_s)).over(so_far))
+        .withColumns({"first_s": wall_s, "last_s": wall_s, "n_rows": F.lit(1)})
         .groupBy(*day, "run")
-        .agg(
-            F.min(F.when(is_low, F.col("wall_s"))).alias("first_s"),
-            F.max(F.when(is_low, F.col("wall_s"))).alias("last_s"),
-            F.count_if(is_low).alias("n_timestamps"),
-            F.count_if(is_low & F.col("is_filled")).alias("n_filled"),
-            F.sum(F.when(is_low, F.col("value"))).alias("total"),
-        )
+        .agg(*(total(F.when(F.col("inside"), F.col(name))).alias(name) for name, total in measures.items()))
     )
     enclosed = F.when(F.col("run") < F.max("run").over(Window.partitionBy(*day)), F.col("run"))
     across_days = Window.partitionBy(*keys, "enclosed").orderBy("day_s", F.asc_nulls_first("run"))
     return (
         pieces.withColumn("enclosed", enclosed)
-        .where(F.isnull("enclosed") | (F.col("n_timestamps") > 0))
+        .where("enclosed IS NULL OR n_rows > 0")
         .withColumn("run", F.max("run").over(across_days))
-        .where(F.col("n_timestamps") > 0)
+        .where("n_rows > 0")
         .groupBy(*keys, "enclosed", "run")
-        .agg(
-            wall_to_timestamp(F.min("first_s")).alias("first_ts"),
-            wall_to_timestamp(F.max("last_s")).alias("last_ts"),
-            F.sum("n_timestamps").alias("n_timestamps"),
-            F.sum("n_filled").alias("n_filled"),
-            (F.sum("total") / F.sum("n_timestamps")).alias("mean_value"),
-        )
+        .agg(*(total(F.col(name)).alias(name) for name, total in measures.items()))
         .drop("enclosed", "run")
     )
 
 
+def low_value_runs(cells: DataFrame, keys: Sequence[str], is_low: Column) -> DataFrame:
+    """The runs of aligned cells for which ``is_low`` holds, with their mean and how many were filled in."""
+    counted = cells.withColumn("n_filled", F.col("is_filled").cast("int"))
+    return find_runs(counted, keys, is_low, {"n_filled": F.sum, "value": F.sum}).select(
+        *keys,
+        wall_to_timestamp(F.col("first_s")).alias("first_ts"),
+        wall_to_timestamp(F.col("last_s")).alias("last_ts"),
+        F.col("n_rows").alias("n_timestamps"),
+        "n_filled",
+        (F.col("value") / F.col("n_rows")).alias("mean_value"),
+    )
+
+
 def high_risk_runs(weekly_slots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The longest unbroken runs of slots with risk index 2. A run doesn't wrap from Sunday to Monday."""
-    is_high = F.col("risk_index") == 2
-    curve = [*keys, "is_daily"]
-    first, last = F.min("second_of_week"), F.max("second_of_week")
-    return (
-        weekly_slots.withColumn("second_of_week", F.col("weekday") * DAY_S + F.col("second"))
-        .withColumn("run", _last_break(is_high, "second_of_week", curve))
-        .where(is_high)
-        .groupBy(*curve, "run")
-        .agg(
-            F.min("weekday").alias("first_weekday"),
-            time_slot(first).alias("first_time"),
-            F.max("weekday").alias("last_weekday"),
-            time_slot(last).alias("last_time"),
-            F.count("*").alias("n_slots"),
-            F.max("residual").alias("max_residual"),
-        )
-        .drop("is_daily", "run")
+    """The runs of slots with risk index 2. A run may cross midnight, but doesn't wrap from Sunday to Monday."""
+    in_week = weekly_slots.withColumn("wall_s", F.col("weekday") * DAY_S + F.col("second"))
+    first_s, last_s = F.col("first_s"), F.col("last_s")
+    return find_runs(in_week, keys, is_high_risk(), {"residual": F.max}).select(
+        *keys,
+        period_number(first_s, DAY_S).cast("int").alias("first_weekday"),
+        time_slot(first_s).alias("first_time"),
+        period_number(last_s, DAY_S).cast("int").alias("last_weekday"),
+        time_slot(last_s).alias("last_time"),
+        F.col("n_rows").alias("n_slots"),
+        F.col("residual").alias("max_residual"),
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.indicators import INDICATORS, calendar_prediction, indicator_name
+from tagrhythm.functions.indicators import CYCLES, INDICATORS, calendar_prediction, indicator_name
 from tagrhythm.functions.numeric import TOLERANCE, exceeds, finite_or_null, snap
 from tagrhythm.operators.grouped import Record
 from tagrhythm.operators.lookup import Lookup, week_salt
@@ -31,13 +31,15 @@ WEIGHTS_BYTES = 8 * len(INDICATORS) + 32
 _NOISE_PER_ROW = 1e-12
 
 
-def solve_ridges(moments: Moments, penalties: Iterable[float]) -> Iterator[tuple[float, np.ndarray]]:
-    """For each ridge penalty, the intercept and the weights that fit best.
+def solve_ridges(
+    moments: Moments, penalties: Iterable[float], without: Sequence[int] = ()
+) -> Iterator[tuple[float, np.ndarray]]:
+    """For each ridge penalty, the intercept and the weights that fit best, ``without`` some indicators.
 
     No level is dropped, so many weights fit equally well, and they disagree on combinations that
     training never saw. The smallest are taken; the intercept doesn't count towards their size.
     """
-    varying = moments.varying
+    varying = np.setdiff1d(moments.varying, without, assume_unique=True)
     spread, directions = np.linalg.eigh(moments.scatter(varying))
     real = spread > _NOISE_PER_ROW * moments.n_rows
     basis = directions[:, real]
@@ -47,9 +49,9 @@ def solve_ridges(moments: Moments, penalties: Iterable[float]) -> Iterator[tuple
         yield moments.mean - moments.level_counts[varying] @ weights[varying] / moments.n_rows, weights
 
 
-def solve(moments: Moments) -> tuple[float, np.ndarray]:
-    """The intercept and the smallest weights that fit best without a penalty."""
-    return next(solve_ridges(moments, [0.0]))
+def solve(moments: Moments, without: Sequence[int] = ()) -> tuple[float, np.ndarray]:
+    """The intercept and the smallest weights that fit best, with no penalty."""
+    return next(solve_ridges(moments, [0.0], without))
 
 
 def _snapped(values: np.ndarray | float) -> np.ndarray:
@@ -82,6 +84,18 @@ def fit_linear_by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return reduce_moments(partial_moments(rows, keys), keys, least_squares_model, MODEL_FIELDS)
 
 
+def _cycle_shares(moments: Moments) -> Record:
+    whole, *partial = (_training_score(moments, solve(moments, without)[1]) for without in ((), *CYCLES.values()))
+    shares = (None if whole is None else float(_snapped(whole - score)) for score in partial)
+    return {"r2_train": whole, **dict(zip(CYCLES, shares))}
+
+
+def cycle_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series, its ``r2_train`` and, for each of the ``CYCLES``, how much of it a fit without that cycle loses."""
+    fields = pa.schema(dict.fromkeys(["r2_train", *CYCLES], pa.float64()))
+    return reduce_moments(partial_moments(rows, keys), keys, _cycle_shares, fields)
+
+
 def with_prediction(rows: DataFrame, name: str) -> DataFrame:
     """Replace the ``intercept`` and ``weights`` of each row by what they give for its calendar columns."""
     predicted = rows.withColumn(name, calendar_prediction(F.col("intercept"), F.col("weights")))

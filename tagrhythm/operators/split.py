@@ -7,7 +7,6 @@ placed by its bucket alone.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,39 +15,34 @@ from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import DAY_S, period_number, wall_to_text
 
-# The most that a sort key takes: an MD5 digest in hexadecimal and a metric number.
-SORT_KEY_BYTES = 64
+# A lot keeps this many hexadecimal digits of a digest, which is all that fits a long.
+_LOT_DIGITS = 15
+_BUCKET_BITS = 6
 
 
 @dataclass(frozen=True)
 class RowOrder:
-    """An order without ties: rows sort by ``key``, and ``bucket`` never falls as ``key`` rises."""
+    """An order by two integers, ``key`` and then ``tie``. ``bucket`` never falls as ``key`` rises."""
 
     key: Column
+    tie: Column
     bucket: Column
 
 
-def _digest(seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}|"), wall_to_text(F.col("wall_s"))))
-
-
 def draw_lot(seed: int) -> Column:
-    """The first six bits of the digest that shuffles ``wall_s``: a stable random number below 64."""
-    digest = _digest(seed)
-    first, second = (F.instr(F.lit(string.hexdigits), F.substring(digest, place, 1)) - 1 for place in (1, 2))
-    return first * 4 + F.shiftright(second, 2)
+    """A random number that depends only on the seed and on ``wall_s``: the first 60 bits of their MD5."""
+    digest = F.md5(F.concat(F.lit(f"{seed}|"), wall_to_text(F.col("wall_s"))))
+    return F.conv(F.substring(digest, 1, _LOT_DIGITS), 16, 10).cast("bigint")
 
 
-def shuffled_order(seed: int, lot: Column | None = None) -> RowOrder:
-    """A random order that depends only on the seed and the times. Pass ``lot`` if it is drawn already."""
-    key = F.struct(_digest(seed).alias("digest"), "metric_no")
-    return RowOrder(key, draw_lot(seed) if lot is None else lot)
+def shuffled_order() -> RowOrder:
+    """The random order of rows that have drawn their ``lot``."""
+    return RowOrder(F.col("lot"), F.col("metric_no"), F.shiftright("lot", 4 * _LOT_DIGITS - _BUCKET_BITS))
 
 
 def newest_first() -> RowOrder:
     """The order that holds out the end of each series."""
-    key = F.struct((-F.col("wall_s")).alias("age"), (-F.col("metric_no")).alias("metric"))
-    return RowOrder(key, -period_number(F.col("wall_s"), DAY_S))
+    return RowOrder(-F.col("wall_s"), -F.col("metric_no"), -period_number(F.col("wall_s"), DAY_S))
 
 
 def gate_series(sizes: DataFrame, more_than: int = 1) -> DataFrame:
@@ -83,20 +77,20 @@ def find_borders(rows: DataFrame, keys: Sequence[str], order: RowOrder, test_per
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: RowOrder) -> DataFrame:
-    """From complete rows that carry their series' border, the ``cut_bucket`` and ``cut_key`` of its last test row."""
+    """From complete rows that carry their series' border, the ``cut_key`` and ``cut_tie`` of its last test row."""
     # Written as an equality, this would become a join key, and bucketed rows would be shuffled for it.
     on_border = order.bucket.between(F.col("cut_bucket"), F.col("cut_bucket"))
     return (
         rows.where(on_border)
-        .select(*keys, "cut_bucket", "cut_rank", order.key.alias("cut_key"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut_key")))
-        .where(F.col("rank") == F.col("cut_rank"))
-        .select(*keys, "cut_bucket", "cut_key")
+        .select(*keys, "cut_rank", order.key.alias("cut_key"), order.tie.alias("cut_tie"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut_key", "cut_tie")))
+        .where("rank = cut_rank")
+        .drop("rank", "cut_rank")
     )
 
 
 def split_train_test(rows: DataFrame, order: RowOrder) -> DataFrame:
     """Replace the cut that each row carries by ``is_train``."""
-    cut_bucket = F.col("cut_bucket")
-    is_train = F.when(order.bucket == cut_bucket, order.key > F.col("cut_key")).otherwise(order.bucket > cut_bucket)
-    return rows.withColumn("is_train", is_train).drop("cut_bucket", "cut_key")
+    cut_key = F.col("cut_key")
+    is_train = F.when(order.key == cut_key, order.tie > F.col("cut_tie")).otherwise(order.key > cut_key)
+    return rows.withColumn("is_train", is_train).drop("cut_key", "cut_tie")

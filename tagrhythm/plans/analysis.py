@@ -13,7 +13,6 @@ from tagrhythm.functions.numeric import abs_residual, snap
 from tagrhythm.operators import curves, quantiles, regression, split
 from tagrhythm.operators.alignment import gate_signals
 from tagrhythm.operators.lookup import Lookup
-from tagrhythm.operators.tables import drop_incomplete
 from tagrhythm.plans.preparation import Preparation
 from tagrhythm.schemas import SERIES, SHARD, SIGNAL
 from tagrhythm.sources.scratch import materialize
@@ -34,10 +33,10 @@ class Analysis:
     def __init__(self, prepared: Preparation, order: split.RowOrder | None = None) -> None:
         self.prepared = prepared
         self.settings = prepared.settings
-        self._order = order or split.shuffled_order(self.settings.seed, F.col("lot"))
+        self._order = order or split.shuffled_order()
 
     def _complete_rows(self, signals: Lookup, by_series: bool = False) -> DataFrame:
-        return drop_incomplete(self.prepared.observations(signals, by_series), ["value"])
+        return self.prepared.observations(signals, by_series).where("NOT is_masked")
 
     @cached_property
     def splits(self) -> Lookup:
@@ -48,7 +47,7 @@ class Analysis:
             lambda table: gate_signals(table, settings.min_device_rows).where("passed")
         )
         cuts = split.find_cuts(self._complete_rows(passed), SIGNAL, self._order)
-        return signals.joined(cuts, SIGNAL, split.SORT_KEY_BYTES).stored("splits")
+        return signals.joined(cuts, SIGNAL).stored("splits")
 
     def rows(self, signals: Lookup | None = None, by_series: bool = False) -> DataFrame:
         """The complete rows of ``signals``, by default all of ``splits``, with ``is_train``."""
@@ -103,29 +102,31 @@ class Analysis:
         """The rows of ``predictions`` with their signal's thresholds and a ``risk_index``."""
         return curves.with_risk_index(self.predictions(self.with_reading_thresholds(models), by_series))
 
-    def slots(self, kinds: Sequence[str], models: Lookup | None = None) -> DataFrame:
-        """The chosen curves of ``models``, by default the regular ones, banded by their own thresholds."""
+    def _slots_and_thresholds(self, kinds: Sequence[str], models: Lookup) -> tuple[DataFrame, DataFrame]:
         # A slot lies within one shard. Grouping by the shard as well tells Spark that no shuffle is needed.
-        keys = [*SIGNAL, *SHARD, "r2_train"]
-        profiles = curves.slot_profiles(self.predictions(models or self.regular_models), keys, kinds).drop(*SHARD)
-        return curves.with_risk_index(curves.attach_thresholds(profiles, SIGNAL, self.settings.quantiles))
-
-    def _published(self, slots: DataFrame) -> DataFrame:
-        by_series = self.prepared.restore_tag_ids(slots, curves.slot_salt())
-        if self.settings.threshold_scope == "first_tag":
-            by_series = curves.first_tag_thresholds(by_series, len(curves.BOTH) * self.prepared.index.series.max_rows)
-        return curves.format_curves(by_series)
+        profiles = curves.slot_profiles(self.predictions(models), [*SIGNAL, *SHARD], kinds).drop(*SHARD)
+        slots = curves.with_slot_residual(materialize(profiles, "slots"))
+        thresholds = curves.residual_thresholds(slots, SIGNAL, self.settings.quantiles)
+        return slots, curves.attach_goodness(thresholds, models.table, SIGNAL)
 
-    @cached_property
-    def stored_curves(self) -> DataFrame:
-        """Both curves as ``risk_curves`` gives them, but computed once for any number of readers."""
-        return self._published(materialize(self.slots(curves.BOTH), "slots"))
+    def slots(self, kinds: Sequence[str], models: Lookup | None = None) -> DataFrame:
+        """The chosen curves of ``models``, by default the regular ones, banded by their own thresholds."""
+        slots, thresholds = self._slots_and_thresholds(kinds, models or self.regular_models)
+        by_curve = Lookup(thresholds, len(kinds) * self.models.max_rows)
+        return curves.with_risk_index(curves.attach_thresholds(slots, by_curve, SIGNAL))
 
     def risk_curves(self, kinds: Sequence[str] = curves.BOTH) -> DataFrame:
-        """The chosen curves of each regular series, in the published columns with ``Curve`` in front."""
+        """The chosen curves of each regular series, in the published columns with ``Curve`` in front.
+
+        The result is a join of two stored tables, so reading it several times is cheap.
+        """
+        series = self.prepared.index.series
+        slots, thresholds = self._slots_and_thresholds(kinds, self.regular_models)
+        by_series, banding = series.table.join(thresholds, list(SIGNAL)), curves.THRESHOLDS
         if self.settings.threshold_scope == "first_tag":
-            return self.stored_curves.where(F.col("Curve").isin(*kinds))
-        return self._published(self.slots(kinds))
+            by_series, banding = curves.first_tag_thresholds(by_series), curves.LEAD_THRESHOLDS
+        by_curve = Lookup(by_series, len(kinds) * series.max_rows).stored("thresholds")
+        return curves.format_curves(curves.with_risk_index(curves.attach_thresholds(slots, by_curve, SIGNAL), banding))
 
     def risk_curve(self, kind: str) -> DataFrame:
         """The daily or the weekly curve of each regular series, in that curve's published columns."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagrhythm.functions.numeric import abs_residual, exceeds
-from tagrhythm.operators.alignment import gate_signals
+from tagrhythm.operators.alignment import gate_signals, mask_low_load
 from tagrhythm.operators.jobs import rejected_entries
 from tagrhythm.operators.readings import mean_readings
 from tagrhythm.operators.regression import fit_linear_by_group
@@ -73,9 +73,9 @@ def run_summary(analysis: Analysis) -> DataFrame:
 
 def fill_and_mask_counts(prepared: Preparation) -> DataFrame:
     """Per job, device and metric, how many aligned cells are filled in, averaged or masked."""
-    is_masked = F.isnull("value")
+    is_masked = F.col("is_masked")
     return (
-        prepared.masked(prepared.device_metrics)
+        mask_low_load(prepared.aligned(), prepared.settings.min_load)
         .groupBy(*DEVICE, "metric")
         .agg(
             F.count("*").alias("n_cells"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -96,38 +96,50 @@ class Preparation:
         channels = distinct_tag_metrics(self._requested_days(self.readings), [*feed, *JOB])
         return ChannelIndex.build(channels, feed, self.settings)
 
-    @property
-    def device_metrics(self) -> Lookup:
-        """One channel for each metric of each job and device, however many tags share it."""
-        return self.index.channels.distinct(*DEVICE, *DEVICE_COLUMNS, "metric", "metric_no", "is_target")
+    def _channels_of_devices_with(self, metrics: Collection[str]) -> Lookup:
+        """All channels of the devices that have readings of every one of ``metrics`` in a job."""
+        channels = self.index.channels
+        named = channels.table.where(F.col("metric").isin(*metrics))
+        found = named.groupBy(*DEVICE).agg(F.collect_set("metric").alias("has"))
+        return channels.joined(found.where(F.array_size("has") == len(metrics)).drop("has"), DEVICE)
 
     def job_readings(self, channels: Lookup | None = None) -> DataFrame:
         """Each usable reading, once for every one of ``channels`` (by default all) that it belongs to."""
         return scan_readings(self.readings, channels or self.index.channels)
 
-    @cached_property
-    def _frames(self) -> DataFrame:
+    def _frames(self, channels: Lookup) -> DataFrame:
+        """The frames of some devices, given all their channels. Other readings are dropped before any shuffle."""
         widest = F.min("first_wall_s").alias("first_wall_s"), F.max("last_wall_s").alias("last_wall_s")
         source = "tag_id", "feed_id", "n_shards", "metric_no", *self._cutoff
-        requests = self.index.channels.narrowed(lambda channels: channels.groupBy(*source).agg(*widest))
+        requests = channels.narrowed(lambda table: table.groupBy(*source).agg(*widest))
         return alignment.gather_frames(scan_readings(self.readings, requests), self.index.n_metrics)
 
-    def aligned(self, channels: Lookup) -> DataFrame:
-        """The cells of ``channels``, straight from the readings."""
-        return alignment.align_metrics(self._frames, channels, self.settings.fill)
+    def aligned(self, metric: str | None = None) -> DataFrame:
+        """The cells of each device's metrics, or of one ``metric``, once however many tags share it."""
+        channels = self.index.channels if metric is None else self._channels_of_devices_with([metric])
+        wanted = channels if metric is None else channels.where(F.col("metric") == metric)
+        once = wanted.distinct(*DEVICE, *DEVICE_COLUMNS, "metric", "metric_no", "is_target")
+        return alignment.align_metrics(self._frames(channels), once, self.settings.fill)
+
+    def masked(self, channels: Lookup | None = None) -> DataFrame:
+        """The cells of ``channels``, by default of all, blanked under light load."""
+        frames = self._frames(self.index.channels)
+        cells = alignment.align_metrics(frames, channels or self.index.channels, self.settings.fill)
+        return alignment.mask_low_load(cells, self.settings.min_load)
 
-    def masked(self, channels: Lookup) -> DataFrame:
-        """The cells of ``aligned``, blanked under light load."""
-        return alignment.mask_low_load(self.aligned(channels), self.settings.min_load)
+    def wide(self, metrics: Mapping[str, str], only_complete: bool = False) -> DataFrame:
+        """One row per job, device and ``wall_s``; ``metrics`` maps each column to the metric that it holds.
 
-    def wide(self, metrics: Mapping[str, str]) -> DataFrame:
-        """One row per job, device and ``wall_s``; ``metrics`` maps each column to the metric that it holds."""
-        return alignment.pivot_metrics(self._frames, self.index.channels, metrics, self.settings)
+        ``only_complete`` leaves out the devices that lack any of these metrics.
+        """
+        channels = self._channels_of_devices_with(metrics.values()) if only_complete else self.index.channels
+        return alignment.pivot_metrics(self._frames(channels), channels, metrics, self.settings)
 
     def device_gate(self) -> DataFrame:
         """Per job and device, how large its aligned table is and whether that is enough to model."""
-        devices = self.index.channels.distinct(*DEVICE, *DEVICE_COLUMNS, *GATE_COLUMNS)
-        counted = alignment.frames_in_span(self._frames, devices).groupBy(*DEVICE, *GATE_COLUMNS).count()
+        channels = self.index.channels
+        devices = channels.distinct(*DEVICE, *DEVICE_COLUMNS, *GATE_COLUMNS)
+        counted = alignment.frames_in_span(self._frames(channels), devices).groupBy(*DEVICE, *GATE_COLUMNS).count()
         sized = counted.select(*DEVICE, F.col("count").alias("n_timestamps"), *GATE_COLUMNS)
         return alignment.gate_devices(sized, self.settings.min_device_rows)
 
@@ -135,7 +147,7 @@ class Preparation:
     def _stored_frames(self) -> DataFrame:
         """The one large table that modelling reads. It is bucketed by shard, so no join moves it again."""
         derived = calendar_columns(F.col("wall_s")) | {"lot": draw_lot(self.settings.seed)}
-        frames = self._frames.drop("counts").withColumns(derived)
+        frames = self._frames(self.index.channels).drop("counts").withColumns(derived)
         return materialize_bucketed(frames, "frames", SHARD, self.index.n_tasks)
 
     def observations(self, signals: Lookup, by_series: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import hour_of_day, time_slot, wall_to_date
 from tagrhythm.functions.numeric import exceeds, snap
-from tagrhythm.operators.curves import BOTH, DAILY, THRESHOLDS, WEEKLY, curve_name, slot_salt
+from tagrhythm.operators.curves import BOTH, DAILY, THRESHOLDS, WEEKLY, curve_name, is_high_risk, slot_salt
 from tagrhythm.operators.jobs import with_neighbours
 from tagrhythm.operators.lookup import Lookup, hash_salt
 from tagrhythm.operators.periods import high_risk_runs
@@ -26,10 +26,6 @@ _BANDS = ("n_low", "n_medium", "n_high")
 _RANKING_DECIMALS = 6
 
 
-def _is_high() -> Column:
-    return F.col("risk_index") == 2
-
-
 def _curve_summaries(analysis: Analysis, kinds: Sequence[str]) -> DataFrame:
     """Per regular series and curve: its thresholds, its mean ``level`` and its slots in each band."""
     summaries = (
@@ -44,7 +40,7 @@ def _curve_summaries(analysis: Analysis, kinds: Sequence[str]) -> DataFrame:
     return summaries.join(analysis.prepared.index.series.table, list(SIGNAL))
 
 
-def residual_thresholds(analysis: Analysis) -> DataFrame:
+def threshold_summary(analysis: Analysis) -> DataFrame:
     """Both curves' thresholds per regular series, with the number of slots in each risk band."""
     return _curve_summaries(analysis, BOTH).select(*SERIES, curve_name().alias("curve"), *THRESHOLDS, *_BANDS)
 
@@ -74,22 +70,33 @@ def riskiest_series(analysis: Analysis, k: int) -> DataFrame:
     return top_rows(scored, JOB, ranking, k).select(*JOB, "position", "device_id", "tag_id", "score", *SIGNAL)
 
 
-def riskiest_history(analysis: Analysis) -> DataFrame:
-    """Day by day, the actual and fitted values of each job's riskiest series."""
-    chosen = materialize(riskiest_series(analysis, 1).select(*SERIES, *SIGNAL), "riskiest")
-    models = analysis.models.narrowed(lambda table: table.join(chosen, list(SIGNAL), "left_semi"))
-    days = (
+def _risk_by_date(analysis: Analysis, models: Lookup) -> DataFrame:
+    """Per signal and local date, a summary of its single rows and their risk."""
+    return (
         analysis.reading_risks(models)
         .groupBy(*SIGNAL, wall_to_date(F.col("wall_s")).alias("local_date"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(_is_high()).alias("n_high"),
+            F.count_if(is_high_risk()).alias("n_high"),
             snap(F.avg("value")).alias("mean_value"),
             snap(F.avg("fitted")).alias("mean_fitted"),
             F.max("residual").alias("max_residual"),
         )
     )
-    return chosen.join(days, list(SIGNAL)).drop(*SIGNAL)
+
+
+def riskiest_history(analysis: Analysis) -> DataFrame:
+    """Day by day, the actual and fitted values of each job's riskiest series."""
+    chosen = materialize(riskiest_series(analysis, 1).select(*SERIES, *SIGNAL), "riskiest")
+    models = analysis.models.narrowed(lambda table: table.join(chosen, list(SIGNAL), "left_semi"))
+    return chosen.join(_risk_by_date(analysis, models), list(SIGNAL)).drop(*SIGNAL)
+
+
+def anomalous_days(analysis: Analysis, one_in: int = 3) -> DataFrame:
+    """The dates on which more than ``one_in`` so many of a device's rows are at high risk; one in ten is usual."""
+    days = analysis.prepared.restore_tag_ids(_risk_by_date(analysis, analysis.regular_models))
+    totals = F.count("*").alias("n_series"), F.sum("n_rows").alias("n_rows"), F.sum("n_high").alias("n_high")
+    return days.groupBy(*DEVICE, "local_date").agg(*totals).where(F.col("n_high") * one_in > F.col("n_rows"))
 
 
 def high_risk_periods(analysis: Analysis) -> DataFrame:
@@ -102,7 +109,7 @@ def heatmap(analysis: Analysis) -> DataFrame:
     """Per job and hour of the week, how many series report and how many of them are at high risk."""
     hour = ["weekday", "hour"]
     slots = analysis.slots([WEEKLY]).withColumn("hour", hour_of_day(F.col("second")))
-    signals = slots.groupBy(*SIGNAL, "is_daily", *hour).agg(F.bool_or(_is_high()).alias("is_high"))
+    signals = slots.groupBy(*SIGNAL, *hour).agg(F.bool_or(is_high_risk()).alias("is_high"))
     return (
         analysis.prepared.restore_tag_ids(signals, hash_salt(*hour))
         .groupBy(*DEVICE, *hour)

@@ -27,7 +27,8 @@ def thermal_terms() -> dict[str, Column]:
 
 def thermal_rows(prepared: Preparation) -> DataFrame:
     """The aligned rows of the devices that measure the label and both causes."""
-    return drop_incomplete(prepared.wide({name: TRANSFORMER_METRICS[name] for name in (*CAUSES, LABEL)}))
+    metrics = {name: TRANSFORMER_METRICS[name] for name in (*CAUSES, LABEL)}
+    return drop_incomplete(prepared.wide(metrics, only_complete=True))
 
 
 def _assembled(rows: DataFrame) -> DataFrame:

@@ -47,8 +47,7 @@ def fill_and_mask_counts(spark: SparkSession, data_dir: str, settings: Settings
 
 def low_load_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The periods in which a device ran under light load, so that its power quality was ignored."""
-    prepared = prepare(spark, data_dir, settings)
-    load = prepared.aligned(prepared.device_metrics.where(F.col("metric") == settings.load_metric))
+    load = prepare(spark, data_dir, settings).aligned(settings.load_metric)
     runs = low_value_runs(load, DEVICE, exceeds(settings.min_load, F.col("value")))
     return runs.withColumnRenamed("mean_value", "mean_load")
 

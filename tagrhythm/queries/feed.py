@@ -40,6 +40,11 @@ def reading_quality(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return feed.profile_feed(read_table(spark, data_dir, "readings"))
 
 
+def frozen_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The days on which a sensor was stuck. A stuck sensor fits any calendar, so the models cannot tell."""
+    return feed.frozen_days(_usable(spark, data_dir), settings.zone)
+
+
 def approx_daily_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, about how many tags reported and how many of their quarter hours were covered."""
     return feed.daily_coverage(_usable(spark, data_dir), settings.zone)

@@ -50,15 +50,13 @@ def job_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def aligned_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All metrics of a device at all of its timestamps, with repeats averaged and gaps filled."""
-    prepared = prepare(spark, data_dir, settings)
-    cells = prepared.aligned(prepared.device_metrics)
+    cells = prepare(spark, data_dir, settings).aligned()
     return with_timestamp(cells.select(*DEVICE, "metric", "wall_s", "value", "n_readings"))
 
 
 def masked_observations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The aligned values of every tag, with power-quality metrics blanked under light load."""
-    prepared = prepare(spark, data_dir, settings)
-    return series_rows(prepared.masked(prepared.index.channels), "value")
+    return series_rows(prepare(spark, data_dir, settings).masked(), "value")
 
 
 def device_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,7 @@ from tagrhythm.schemas import SIGNAL
 
 def risk_thresholds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The two thresholds of each curve, with its number of slots in each risk band."""
-    return reports.residual_thresholds(analyse(spark, data_dir, settings))
+    return reports.threshold_summary(analyse(spark, data_dir, settings))
 
 
 def risk_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -30,6 +30,11 @@ def riskiest_tag_history(spark: SparkSession, data_dir: str, settings: Settings
     return reports.riskiest_history(analyse(spark, data_dir, settings))
 
 
+def anomalous_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The dates on which a device left its usual pattern: over a third of its readings were at high risk."""
+    return reports.anomalous_days(analyse(spark, data_dir, settings))
+
+
 def high_risk_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Neighbouring high-risk slots of each typical week, combined into periods to inspect."""
     return reports.high_risk_periods(analyse(spark, data_dir, settings))

@@ -48,7 +48,8 @@ class LowLoadMask(StreamJob):
 
     @cached_property
     def sums(self) -> StreamTable:
-        columns = {f"{name}_n": "bigint" for name in self._metrics} | {f"{name}_sum": "double" for name in self._metrics}
+        columns = {f"{name}_n": "bigint" for name in self._metrics}
+        columns |= {f"{name}_sum": "double" for name in self._metrics}
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
         totals = [F.bool_or("has_load").alias("has_load"), *(F.sum(name).alias(name) for name in columns)]
         return self._table(
@@ -69,7 +70,7 @@ class LowLoadMask(StreamJob):
         means = {name: F.try_divide(f"{name}_sum", f"{name}_n") for name in self._metrics}
         load_rate = F.when(F.col("has_load"), F.coalesce(means["load"], F.lit(self.settings.fill)))
         targets = (F.struct(F.lit(m).alias("metric"), means[name].alias("mean")) for name, m in self._targets.items())
-        value = blank_under_load(F.col("mean"), F.lit(True), F.col("load_rate"), self.settings.min_load)
+        value = blank_under_load(F.col("mean"), F.col("load_rate"), self.settings.min_load)
         return (
             self.sums.read()
             .select(*self._keys, load_rate.alias("load_rate"), F.inline(F.array(*targets)))

@@ -117,7 +117,7 @@ def odd_fleet() -> Fleet:
 
     fleet.tag(3, "A相电流").tag(3, "𠮷区电压").tag(3, "ｚ电压").tag(4, "B相电流", device=2).tag(5, "温度", 3, customer=2)
     fleet.tag(8, "额定容量", device=4).report(8, [630.0] * 120)
-    fleet.tag(9, "湿度", device=5).report(9, [draw.random() for _ in range(600)])
+    fleet.tag(9, "湿度", device=5).report(9, [draw.random() for _ in range(600)] + [0.5] * 200)
     fleet.tag(10, "压力", device=6).report(10, office_load(100)).tag(11, "流量").tag(12, "电能", tag_type=1)
     fleet.tag(13, "负载率", device=7).report(13, [3.0] * 58 + [50.0] * 2).tag(14, "电流谐波", 7).report(14, [1.0, 2.0] * 30)
     fleet.tag(15, "负载率", device=8).report(15, [3.0] * 59 + [15.0]).tag(16, "电流谐波", 8).report(16, [1.0] * 60)
@@ -129,8 +129,8 @@ def odd_fleet() -> Fleet:
     for payload_id, tag_id in enumerate((1, 2, 3, 1)):
         sent = [r for r in fleet.readings if r[0] == tag_id and r[2] is not None and math.isfinite(r[2])]
         items = ",".join(f'{{"TagId":{t},"Time":{s},"Value":{v + payload_id}}}' for t, s, v, _ in sent)
-        start = epoch("2024-01-01")
-        fleet.reading_payloads.append((payload_id, tag_id, start, start + 3 * DAY, start + payload_id * DAY, f"[{items}]"))
+        times = (epoch("2024-01-01") + days * DAY for days in (0, 3, payload_id))
+        fleet.reading_payloads.append((payload_id, tag_id, *times, f"[{items}]"))
     # These faulty answers are made up for the test.
     for payload_id, text in enumerate([None, " ", "[]", "<html>", '[{"TagId":1,"Ti', '[{"TagId":1,"Time":5}]'], 10):
         fleet.reading_payloads.append((payload_id, 1, 0, 10, 20, text))

@@ -10,22 +10,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagrhythm.operators import curves, periods
+from tagrhythm.operators.lookup import Lookup
+from tagrhythm.schemas import DEVICE, SERIES
 from tests.fleet import DAY, HOUR, frame, timed_frame, tuples, wall
 
 MONDAY = wall("2024-01-01")
 
 
-def banded(spark, residuals_by_tag):
+def banded(spark, residuals_by_tag, banding=curves.THRESHOLDS):
     rows = [(tag, second, r) for tag, residuals in residuals_by_tag.items() for second, r in enumerate(residuals)]
-    same = dict.fromkeys(["building_id", "trigger_date", "device_id"], F.lit(1)) | {"is_daily": F.lit(True)}
-    profiles = frame(spark, rows, "tag_id bigint, second int, residual double").withColumns(same)
-    return curves.with_risk_index(curves.attach_thresholds(profiles, ["tag_id"], (0.75, 0.9)))
+    same = dict.fromkeys(DEVICE, F.lit(1)) | {"is_daily": F.lit(True)}
+    slots = frame(spark, rows, "tag_id bigint, second int, residual double").withColumns(same)
+    thresholds = curves.first_tag_thresholds(curves.residual_thresholds(slots, SERIES, (0.75, 0.9)))
+    return curves.with_risk_index(curves.attach_thresholds(slots, Lookup(thresholds), SERIES), banding)
 
 
 def test_the_residual_is_the_gap_between_the_means(spark):
     rows = timed_frame(spark, [(1, MONDAY + 7, 10.0), (1, MONDAY + DAY + 7, 20.0), (1, MONDAY + 8 * DAY + 7, 15.0)])
     profiles = curves.slot_profiles(rows.withColumn("fitted", 30 - F.col("value")), ["series"], curves.BOTH)
-    assert tuples(profiles, "weekday", "second", "value", "fitted", "residual") == [
+    assert tuples(curves.with_slot_residual(profiles), "weekday", "second", "value", "fitted", "residual") == [
         (curves.EVERY_DAY, 7, 15, 15, 0),
         (0, 7, 10, 20, 10),
         (1, 7, 17.5, 12.5, 5),
@@ -41,18 +44,19 @@ def test_thresholds_are_interpolated(spark):
 def test_the_bands_are_relative_to_each_curve(spark):
     slots = banded(spark, {96: range(96), 672: range(672), 5: [3] * 5})
     sizes = Counter(tuples(slots, "tag_id", "risk_index"))
-    assert [[sizes[tag, index] for index in range(3)] for tag in (96, 672, 5)] == [[72, 14, 10], [504, 100, 68], [0, 0, 5]]
+    bands = {tag: [sizes[tag, index] for index in range(3)] for tag, _ in sizes}
+    assert bands == {96: [72, 14, 10], 672: [504, 100, 68], 5: [0, 0, 5]}
 
 
 def test_the_first_tag_may_band_its_whole_device(spark):
-    slots = curves.first_tag_thresholds(banded(spark, {1: [1, 2, 3, 4, 10], 2: [10, 20, 30, 40, 100]}))
+    slots = banded(spark, {1: [1, 2, 3, 4, 10], 2: [10, 20, 30, 40, 100]}, curves.LEAD_THRESHOLDS)
     found = tuples(slots, "tag_id", "second", "threshold1", "risk_index")
     assert [row[2:] for row in found] == [(4, 0), (4, 0), (4, 0), (4, 1), (4, 2), *[(40, 2)] * 5]
 
 
 def test_high_risk_runs_cross_midnight_but_not_the_end_of_the_week(spark):
     slots = [(0, 0, 2), (0, 900, 1), (2, 23 * HOUR, 2), (3, HOUR, 2), (4, 0, 0), (6, DAY - 1, 2)]
-    constants = {"series": F.lit(1), "is_daily": F.lit(False), "residual": F.lit(1.0)}
+    constants = {"series": F.lit(1), "residual": F.lit(1.0)}
     weekly = frame(spark, slots, "weekday int, second int, risk_index int").withColumns(constants)
     runs = periods.high_risk_runs(weekly, ["series"])
     assert tuples(runs, "first_weekday", "first_time", "last_weekday", "last_time", "n_slots") == [

@@ -47,7 +47,7 @@ def prepared(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def masked(prepared):
-    return values_by_tag(prepared.masked(prepared.index.channels))
+    return values_by_tag(prepared.masked())
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +110,7 @@ def test_a_device_may_have_more_metrics_than_a_pivot_can_hold(spark, tmp_path):
         fleet.tag(tag_id, chr(ord("一") + tag_id)).report(tag_id, [...] * tag_id + [tag_id + 1.0])
     prepared = Preparation(fleet.inputs(spark, tmp_path), Settings(fill=-1.0))
     expected = {tag: [tag + 1 if turn == tag else -1 for turn in range(n_tags)] for tag in range(n_tags)}
-    assert values_by_tag(prepared.masked(prepared.index.channels)) == expected
+    assert values_by_tag(prepared.masked()) == expected
     assert values_by_tag(prepared.observations(prepared.index.signals, by_series=True)) == expected
 
 

@@ -56,6 +56,19 @@ def test_the_fit_is_the_smallest_least_squares_solution(spark, n_partitions):
         assert model.r2_train == pytest.approx(1 - errors.var() / values.var(), abs=1e-7)
 
 
+def test_a_cycles_share_is_what_a_fit_without_it_loses(spark):
+    parts = {"daily": ("hour", "minute"), "weekly": ("weekday", "workday"), "monthly": "day", "yearly": "month"}
+    lone = {6: ([START], [1.0])}
+    found = {row.series: row for row in regression.cycle_shares(rows_of(spark, SERIES | lone), KEYS).collect()}
+    assert set(found[6][1:]) == {None} and found[1].daily > 0.9
+    for key, (times, values) in SERIES.items():
+        for cycle, names in parts.items():
+            x = design(times)[:, [not name.startswith(names) for name in INDICATORS]]
+            intercept, weights = least_squares(x, values)
+            score = 1 - (values - intercept - x @ weights).var() / values.var()
+            assert found[key][cycle] == pytest.approx(found[key].r2_train - score, abs=1e-6)
+
+
 def test_a_level_that_training_never_saw_adds_nothing(spark):
     training = timed_frame(spark, [(1, START, 10.0)] * 3 + [(1, START + HOUR, 20.0)])
     models = regression.fit_linear_by_group(training, KEYS)
@@ -119,7 +132,8 @@ def test_the_robust_fit_minimises_the_huber_loss(spark, max_rows_in_task):
     rows = rows_of(spark, series)
     models = Lookup(regression.fit_linear_by_group(rows, KEYS), len(series)).stored("models")
     predictions = regression.predict_by_group(rows, models, KEYS)
-    robust = {model.series: model for model in fit_robust_models(predictions, models.table, KEYS, max_rows_in_task).collect()}
+    refitted = fit_robust_models(predictions, models.table, KEYS, max_rows_in_task)
+    robust = {model.series: model for model in refitted.collect()}
 
     assert (robust[3].delta, robust[3].start_loss, robust[3].final_loss) == (0, 0, 0)
     for key in (1, 2):

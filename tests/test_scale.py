@@ -7,7 +7,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tagrhythm.operators.curves import BOTH
 from tagrhythm.operators.lookup import Lookup, broadcast_limit, hash_salt
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import Preparation
@@ -24,8 +23,8 @@ def plan(rows) -> str:
 
 
 def shuffled_columns(rows) -> list[set[str]]:
-    """The columns that pass through each shuffle of a plan."""
-    text = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    """The columns that pass through each shuffle. The plan is made afresh, since one that has run lists all twice."""
+    text = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows.select("*")._jdf.queryExecution(), "formatted")
     return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", text)]
 
 
@@ -45,6 +44,22 @@ def analysis(spark, folder):
         yield Analysis(Preparation(read_inputs(spark, folder)))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def steps(analysis):
+    """Each table that is stored on the way to the curves, as it was before it was stored."""
+    found = {}
+
+    def recording(rows, label):
+        found[label] = rows
+        return materialize(rows, label)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("operators.channels", "operators.lookup", "plans.analysis"):
+            patch.setattr(f"tagrhythm.{module}.materialize", recording)
+        found["curves"] = analysis.risk_curves()
+    return found
+
+
 def test_only_a_busy_device_is_split(analysis):
     shards = dict(analysis.prepared.index.channels.table.select("device_id", "n_shards").collect())
     assert shards[1] > 8 and shards[2] == 1
@@ -56,20 +71,20 @@ def test_no_task_gets_most_of_a_busy_series(analysis):
     assert len(sizes) == analysis.prepared.index.n_tasks and max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
-def test_splitting_a_busy_series_changes_no_result(analysis, folder):
-    assert_same_table(analysis.risk_curves().toArrow(), SqlResults(folder)["publish_risk_curves"])
+def test_splitting_a_busy_series_changes_no_result(steps, folder):
+    assert_same_table(steps["curves"].toArrow(), SqlResults(folder)["publish_risk_curves"])
 
 
-def test_stored_frames_are_not_shuffled_even_without_broadcasts(analysis):
-    shuffles = shuffled_columns(analysis.slots(BOTH))
+def test_stored_frames_are_not_shuffled_even_without_broadcasts(steps):
+    assert list(steps) == ["channels", "splits", "models", "slots", "thresholds", "curves"]
+    shuffles = [columns for step in list(steps)[1:] for columns in shuffled_columns(steps[step])]
     assert not any("wall_s" in columns for columns in shuffles)
     assert sum("second" in columns for columns in shuffles) == 1
 
 
-def test_the_curves_need_no_python_rows_cross_joins_or_single_tasks(analysis):
-    prepared = analysis.prepared
-    for rows in (analysis.risk_curves(), analysis.regular_tags(), prepared.masked(prepared.index.channels)):
-        assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plan(rows))
+def test_no_step_needs_python_rows_a_cross_join_a_single_task_or_a_broadcast(steps):
+    for rows in steps.values():
+        assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition|Broadcast", plan(rows))
 
 
 def test_the_scan_reads_only_the_jobs_span_and_columns(spark, analysis):

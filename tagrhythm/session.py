@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
 # These take effect only before a session starts.
 _START_TUNING = {
     # One analysis generates about 180 classes. With room for them, reruns reuse their compiled code.
@@ -46,8 +44,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return spark
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,8 @@ from tagrhythm.sources.files import OwnFolder
 # Spark's own limit, unless a cluster raises it.
 MAX_BUCKETS = 100_000
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -29,12 +33,26 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder that lasts until the application ends."""
+    """Make an empty folder that lasts until the enclosing ``scratch_scope`` or else the application ends."""
     folder = OwnFolder(spark, scratch_root(spark), f"tagrhythm-{label}")
     folder.remove_at_exit()
+    _made_in_scope.get([]).append(folder)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made within. For jobs that store all they compute."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them without their lineage."""
     spark = rows.sparkSession

@@ -76,9 +76,14 @@ class Store:
         return self._table("regular_tags", schema, JOB, by_month("trigger_date"))
 
     @property
-    def finished_jobs(self) -> PartitionedTable:
+    def job_status(self) -> PartitionedTable:
+        """The jobs that were finished once, and whether each still ``is_finished`` or is being replaced."""
+        schema = f"{INPUT_SCHEMAS['curve_jobs']}, is_finished boolean"
+        return self._table("job_status", schema, JOB, by_month("trigger_date"))
+
+    def finished_jobs(self) -> DataFrame:
         """The jobs whose results are completely stored."""
-        return self._table("finished_jobs", INPUT_SCHEMAS["curve_jobs"], JOB, by_month("trigger_date"))
+        return self.job_status.read().where("is_finished")
 
     @property
     def rejected_entries(self) -> PartitionedTable:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tagrhythm.operators.lookup import Lookup, broadcast_limit, hash_salt
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import Preparation
+from tagrhythm.session import run_together
+from tagrhythm.sources.files import SharedPath
 from tagrhythm.sources.inputs import read_inputs
-from tagrhythm.sources.scratch import materialize
+from tagrhythm.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.compare import SqlResults, assert_same_table, session_setting, without_broadcasts
 from tests.fleet import Fleet, epoch, office_load
 
@@ -112,3 +114,10 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_not_in_the_catalog(spa
     files = materialize(spark.range(3), "numbers").inputFiles() + analysis.rows().inputFiles()
     assert files and all(shared.removeprefix("file:") in file for file in files)
     assert spark.catalog.listTables() == []
+
+
+def test_a_scope_removes_only_the_folders_made_within_it(spark):
+    earlier = scratch_folder(spark, "earlier")
+    with scratch_scope():
+        within = [scratch_folder(spark, "here"), *run_together(spark, [lambda: scratch_folder(spark, "thread")])]
+    assert [SharedPath(spark, folder).exists() for folder in (earlier, *within)] == [True, False, False]

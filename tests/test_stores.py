@@ -95,6 +95,7 @@ def test_ingesting_payloads_again_doubles_nothing(spark, store):
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
     fleet = Fleet().job().job(building=2, customer=2).job(building=3, customer=3).job(FEBRUARY, building=4)
+    fleet.job(building=5, customer=2)
     for tag_id, (device, customer) in enumerate([(1, 1), (2, 1), (3, 2)]):
         fleet.tag(tag_id, "温度", device, customer).report(tag_id, office_load(200, tag_id))
     return fleet.inputs(spark, tmp_path_factory.mktemp("fleet"))
@@ -108,15 +109,16 @@ def published(spark, inputs, tmp_path_factory):
 
 
 def test_a_run_keeps_all_devices_and_accounts_for_every_entry(published):
-    assert tuples(published.regular_tags.read(), "building_id", "device_id") == [(1, 1), (1, 2), (2, 3)]
-    assert tuples(published.finished_jobs.read(), "job_id") == [(1,), (2,), (3,)]
+    assert tuples(published.regular_tags.read(), "building_id", "device_id") == [(1, 1), (1, 2), (2, 3), (5, 3)]
+    assert tuples(published.finished_jobs(), "job_id") == [(1,), (2,), (3,), (5,)]
     assert tuples(published.rejected_entries.read(), "job_id", "reason") == [(4, "invalid")]
-    assert (published.curves(DAILY).read().count(), published.curves(WEEKLY).read().count()) == (3 * 96, 3 * 200)
+    assert (published.curves(DAILY).read().count(), published.curves(WEEKLY).read().count()) == (4 * 96, 4 * 200)
 
 
 def test_a_restart_redoes_half_written_jobs_and_skips_finished_ones(spark, tmp_path, inputs, published, monkeypatch):
+    """The stop catches building 5 in its first run, and building 2 while its finished curves are replaced."""
     store, write = Store(spark, str(tmp_path), numbered_runs=True), PartitionedTable.replace
-    publishing.publish(replace(inputs, curve_jobs=inputs.curve_jobs.where("building_id = 1")), store, run=1)
+    publishing.publish(replace(inputs, curve_jobs=inputs.curve_jobs.where("building_id IN (1, 2)")), store, run=1)
 
     def stop_before_the_weekly_curves(table, rows):
         if table.location == store.curves(WEEKLY).location:
@@ -125,10 +127,10 @@ def test_a_restart_redoes_half_written_jobs_and_skips_finished_ones(spark, tmp_p
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(PartitionedTable, "replace", stop_before_the_weekly_curves)
-        publishing.publish_unfinished(inputs, store, run=2)
+        publishing.publish(replace(inputs, curve_jobs=inputs.curve_jobs.where("building_id > 1")), store, run=2)
     publishing.publish_unfinished(inputs, store, run=3)
     publishing.publish_unfinished(inputs, store, run=4)
-    assert tuples(store.both_curves().select("BuildingId", "Run").distinct()) == [("1", 1), ("2", 3)]
+    assert tuples(store.both_curves().select("BuildingId", "Run").distinct()) == [("1", 1), ("2", 3), ("5", 3)]
     assert_same_table(store.both_curves().drop("Run").toArrow(), published.both_curves().toArrow())
 
 

@@ -84,6 +84,12 @@ def test_an_unreadable_payload_is_quarantined_once(deliver, tmp_path):
     assert tuples(job.result()) == [(2, 0, 7, 5, None, 20)]
 
 
+def test_only_a_new_job_takes_a_history(deliver, tmp_path):
+    job = deliver(feed.LatestReadings, [(1, 0, 2.0, 50)])
+    with pytest.raises(ValueError, match="has run before"):
+        job.replay(job.result(), str(tmp_path / "landing"))
+
+
 def test_a_table_folds_its_deltas_and_ignores_unfinished_ones(spark, tmp_path):
     schema = f"tag_id bigint, {feed.SUMS_SCHEMA}"
     unfinished = tmp_path / f"{3:012d}-delta-stopped"

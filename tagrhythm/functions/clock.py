@@ -22,13 +22,13 @@ _TWO_DIGITS = ",".join(f"{number:02d}" for number in range(60))
 
 
 def floor_to(seconds: Column, step: int) -> Column:
-    """Round down to a multiple of ``step``, also before 1970."""
-    return seconds - F.pmod(seconds, F.lit(step))
+    """Round down to a multiple of ``step``, also before 1970. Null if no long is that low."""
+    return F.try_subtract(seconds, F.pmod(seconds, F.lit(step)))
 
 
 def period_number(seconds: Column, step: int) -> Column:
     """Number of the ``step``-second period that holds ``seconds``, counted from 1970."""
-    return F.call_function("div", floor_to(seconds, step), F.lit(step))
+    return F.call_function("div", seconds, F.lit(step)) - (seconds % step < 0).cast("bigint")
 
 
 def is_later_by(later_s: Column, earlier_s: Column, seconds: int) -> Column:

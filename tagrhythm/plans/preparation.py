@@ -147,8 +147,8 @@ class Preparation:
     def _stored_frames(self) -> DataFrame:
         """The one large table that modelling reads. It is bucketed by shard, so no join moves it again."""
         derived = calendar_columns(F.col("wall_s")) | {"lot": draw_lot(self.settings.seed)}
-        frames = self._frames(self.index.channels).drop("counts").withColumns(derived)
-        return materialize_bucketed(frames, "frames", SHARD, self.index.n_tasks)
+        frames = self._frames(self.index.channels).drop("counts").repartition(self.index.n_tasks, *SHARD)
+        return materialize_bucketed(frames.withColumns(derived), "frames", SHARD, self.index.n_tasks)
 
     def observations(self, signals: Lookup, by_series: bool = False) -> DataFrame:
         """The masked cells of ``signals`` from the stored frames, with their calendar and the signal's columns.

@@ -62,11 +62,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
-    """Like ``materialize``, but later joins and aggregations on ``keys`` won't shuffle the rows."""
+    """Like ``materialize``, but later joins and aggregations on ``keys`` won't shuffle the rows.
+
+    Pass rows after ``repartition(n_buckets, *keys)``, so that each bucket is one file.
+    """
     spark = rows.sparkSession
     # Spark records buckets only in a catalog. The entry is needed just long enough to plan the scan.
     table = f"spark_catalog.default.tagrhythm_{label}_{uuid.uuid4().hex}"
-    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+    writer = rows.write.bucketBy(n_buckets, *keys).sortBy(*keys)
     writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, label))
     try:
         return spark.table(table)

@@ -1,14 +1,18 @@
-"""Run the library's SQL in DuckDB, vary Spark's settings, and compare tables regardless of order and noise."""
+"""Run queries in Spark and their SQL in DuckDB, and compare tables regardless of row order and rounding noise."""
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tagrhythm.queries import sql
+from tagrhythm.config import DEFAULTS
+from tagrhythm.queries import all_queries, common, sql
 from tagrhythm.schemas import INPUT_SCHEMAS
 
 
@@ -29,6 +33,16 @@ class SqlResults:
         return pa.table(self._connection.sql(statement))
 
 
+def run_queries(spark, folder: str, names: list[str]) -> dict[str, Future[pa.Table]]:
+    """On tables this small Spark mostly waits, so several queries run at once and share their models."""
+    queries = all_queries()
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        for step in ("read_inputs", "Preparation", "Analysis"):
+            patch.setattr(common, step, cache(getattr(common, step)))
+        assert common.analyse(spark, folder, DEFAULTS).models
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), queries[name]) for name in names}
+
+
 @contextmanager
 def session_setting(spark, key: str, value: str):
     before = spark.conf.get(key)

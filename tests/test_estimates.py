@@ -7,14 +7,24 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from tagrhythm.operators import quantiles
-from tagrhythm.queries import curves, features, feed, models
+from tagrhythm.queries import feed
 from tagrhythm.schemas import DEVICE, SERIES
 from tagrhythm.sources.scratch import materialize
-from tests.compare import SqlResults
+from tests.compare import SqlResults, run_queries
 from tests.fleet import HOUR, Fleet, frame, least_squares, odd_fleet, office_load
 
+ESTIMATES = [
+    "robust_calendar_fit",
+    "polynomial_temperature_fit",
+    "cluster_daily_shapes",
+    "approx_reading_thresholds",
+    "approx_metric_quantiles",
+    "approx_daily_coverage",
+]
+
 
 @pytest.fixture(scope="module", params=["odd", "typical"])
 def folder(request, spark, tmp_path_factory, tiny_data_dir):
@@ -27,9 +37,15 @@ def exact(folder):
     return lambda name: results[name].to_pandas()
 
 
+@pytest.fixture(scope="module")
+def result(spark, folder):
+    results = run_queries(spark, folder, ESTIMATES)
+    return lambda name: results[name].result()
+
+
 def paired(result, rows: pd.DataFrame, keys) -> list[tuple]:
     """Each result row with its group of ``rows``. Neither side may have a key that the other lacks."""
-    groups, found = dict(iter(rows.groupby(list(keys)))), result.collect()
+    groups, found = dict(iter(rows.groupby(list(keys)))), [Row(**row) for row in result.to_pylist()]
     assert found and sorted(tuple(row[key] for key in keys) for row in found) == sorted(groups)
     return [(row, groups[tuple(row[key] for key in keys)]) for row in found]
 
@@ -50,43 +66,43 @@ def test_exact_quantiles_equal_numpys(spark):
     np.testing.assert_allclose(found, [np.quantile(xs, list(wanted.values())) for xs in groups], rtol=1e-12)
 
 
-def test_estimated_reading_thresholds(spark, folder, exact):
-    for row, readings in paired(curves.approx_reading_thresholds(spark, folder), exact("reading_risk_index"), SERIES):
+def test_estimated_reading_thresholds(result, exact):
+    for row, readings in paired(result("approx_reading_thresholds"), exact("reading_risk_index"), SERIES):
         assert row.n_rows == len(readings)
         assert_near_quantile(row.threshold1, readings.residual, 0.75)
         assert_near_quantile(row.threshold2, readings.residual, 0.9)
 
 
-def test_estimated_metric_ranges(spark, folder, exact):
+def test_estimated_metric_ranges(result, exact):
     rows = exact("usable_readings").merge(exact("analysed_catalog")[["tag_id", "metric"]].drop_duplicates())
-    ranges = feed.approx_metric_quantiles(spark, folder)
+    ranges = result("approx_metric_quantiles")
     for row, readings in paired(ranges, rows.assign(hour=rows.ts.dt.hour), ["metric", "hour"]):
         assert row.n_readings == len(readings)
         for name, quantile in feed.NORMAL_RANGE.items():
             assert_near_quantile(row[name], readings.value, quantile)
 
 
-def test_estimated_daily_coverage(spark, folder, exact):
-    rows, days = exact("usable_readings"), feed.approx_daily_coverage(spark, folder)
+def test_estimated_daily_coverage(result, exact):
+    rows, days = exact("usable_readings"), result("approx_daily_coverage")
     for row, readings in paired(days, rows.assign(local_date=rows.ts.dt.date), ["local_date"]):
         assert row.n_readings == len(readings)
         assert row.n_tags == pytest.approx(readings.tag_id.nunique(), rel=0.03)
         assert row.n_slots == pytest.approx(len(readings[["tag_id", "slot_s"]].drop_duplicates()), rel=0.03)
 
 
-def test_robust_losses_start_from_the_linear_fit(spark, folder, exact):
+def test_robust_losses_start_from_the_linear_fit(result, exact):
     training = exact("fitted_values").query("is_train")
-    for row, rows in paired(models.robust_calendar_fit(spark, folder), training, SERIES):
+    for row, rows in paired(result("robust_calendar_fit"), training, SERIES):
         errors = (rows.value - rows.fitted).abs()
         losses = np.where(errors <= row.delta, errors**2 / 2, row.delta * (errors - row.delta / 2))
         assert row.delta == pytest.approx(1.345 * np.sqrt((errors**2).mean()), abs=1e-7)
         assert row.final_loss <= row.start_loss == pytest.approx(losses.mean(), abs=1e-7)
 
 
-def test_temperature_fits(spark, folder, exact):
+def test_temperature_fits(result, exact):
     rows = exact("polynomial_features").groupby(list(DEVICE)).filter(lambda device: len(device) > 100)
     best = exact("best_polynomial_terms").groupby(list(DEVICE)).term.agg(list)
-    for row, device in paired(features.polynomial_temperature_fit(spark, folder), rows, DEVICE):
+    for row, device in paired(result("polynomial_temperature_fit"), rows, DEVICE):
         for score, terms in ((row.r2_polynomial, best[row[: len(DEVICE)]]), (row.r2_linear, [1, 2])):
             x, y = device[[f"p{term}" for term in terms]].to_numpy(), device.label.to_numpy()
             x = x / x.std(axis=0)
@@ -94,12 +110,12 @@ def test_temperature_fits(spark, folder, exact):
             assert score == pytest.approx(1 - (y - intercept - x @ weights).var() / y.var(), abs=1e-6)
 
 
-def test_each_shape_lies_nearest_to_the_mean_of_its_own_cluster(spark, folder, exact):
+def test_each_shape_lies_nearest_to_the_mean_of_its_own_cluster(result, exact):
     rows = exact("usable_readings")
     means = rows.pivot_table("value", "tag_id", rows.ts.dt.hour).dropna()
     means = means[means.std(axis=1, ddof=0) > 1e-8]
     shapes = means.sub(means.mean(axis=1), axis=0).div(means.std(axis=1, ddof=0), axis=0)
-    found = feed.cluster_daily_shapes(spark, folder).toPandas().set_index("tag_id").sort_index()
+    found = result("cluster_daily_shapes").to_pandas().set_index("tag_id").sort_index()
     assert list(found.index) == list(shapes.index)
     assert set(found.cluster) == set(range(min(feed.N_SHAPES, len(shapes))))
     centers = shapes.groupby(found.cluster).mean().to_numpy()

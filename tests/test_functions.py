@@ -75,6 +75,12 @@ def test_rounding_down_also_works_before_1970(spark):
     assert evaluate(spark, [-1, 0, 899, 900], "bigint", lambda x: clock.floor_to(x, 900)) == [-900, 0, 0, 900]
 
 
+def test_the_most_broken_clocks_do_not_overflow(spark):
+    times = [-(2**63), -1, 900, 2**63 - 1]
+    found = evaluate(spark, times, "bigint", lambda x: F.struct(clock.period_number(x, 900), clock.floor_to(x, 900)))
+    assert [tuple(row) for row in found] == [(t // 900, t // 900 * 900 if t > -(2**63) else None) for t in times]
+
+
 def test_no_indicator_level_is_dropped(spark):
     times = [(wall("2024-01-01 00:00:00"),), (wall("2024-01-06 09:15:30"),), (wall("2024-12-31 23:59:59"),)]
     rows = frame(spark, times, "wall_s bigint").withColumns(calendar_columns(F.col("wall_s")))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from functools import cache
 
 import pytest
 
-from tagrhythm.config import DEFAULTS
-from tagrhythm.queries import all_queries, common, sql
-from tests.compare import SqlResults, assert_same_table, without_broadcasts
+from tagrhythm.queries import all_queries, sql
+from tests.compare import SqlResults, assert_same_table, run_queries, without_broadcasts
 from tests.fleet import Fleet, odd_fleet
 
 QUERIES = all_queries()
@@ -18,17 +17,9 @@ expected = cache(SqlResults)
 
 
 def run_selected(request, spark, folder: str) -> dict[str, Future]:
-    """Run the queries that the requesting fixture's tests will ask for.
-
-    On tables this small Spark mostly waits, so several queries run at once and share their models.
-    """
+    """Run the queries that the requesting fixture's tests will ask for."""
     tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
-    names = [test.callspec.params["name"] for test in tests]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        for step in ("read_inputs", "Preparation", "Analysis"):
-            patch.setattr(common, step, cache(getattr(common, step)))
-        assert common.analyse(spark, folder, DEFAULTS).models
-        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    return run_queries(spark, folder, [test.callspec.params["name"] for test in tests])
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,7 @@ from tagrhythm.sources.scratch import materialize
 
 
 class Analysis:
-    """The models of a list of jobs and what follows from them. A step runs once, when it is first needed.
+    """The models of a list of jobs, fitted once when they are first needed, and what follows from them.
 
     Each step reads the stored frames, learns a little about every signal and adds it to a small
     table, which the next step takes to the frames: first ``splits``, then ``models``, then thresholds.

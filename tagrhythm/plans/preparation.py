@@ -40,7 +40,7 @@ def series_rows(cells: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 class Preparation:
-    """The data of a list of jobs, step by step. A step runs once, when it is first needed.
+    """The data of a list of jobs, step by step. What several steps share is stored when it is first needed.
 
     Args:
         inputs: The input tables.

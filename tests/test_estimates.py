@@ -1,7 +1,8 @@
-"""Quantiles, sketches, clusters and fits that SQL cannot state, checked against brute force."""
+"""Quantiles, sketches, clusters, fits and documents that SQL cannot state, checked against brute force."""
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -10,13 +11,16 @@ import pytest
 from pyspark.sql import Row
 
 from tagrhythm.operators import quantiles
+from tagrhythm.operators.curves import DOCUMENT_FIELDS
 from tagrhythm.queries import feed
 from tagrhythm.schemas import DEVICE, SERIES
 from tagrhythm.sources.scratch import materialize
 from tests.compare import SqlResults, run_queries
 from tests.fleet import HOUR, Fleet, frame, least_squares, odd_fleet, office_load
 
-ESTIMATES = [
+WITHOUT_SQL = [
+    "export_curve_documents",
+    "rhythm_strength",
     "robust_calendar_fit",
     "polynomial_temperature_fit",
     "cluster_daily_shapes",
@@ -39,7 +43,7 @@ def exact(folder):
 
 @pytest.fixture(scope="module")
 def result(spark, folder):
-    results = run_queries(spark, folder, ESTIMATES)
+    results = run_queries(spark, folder, WITHOUT_SQL)
     return lambda name: results[name].result()
 
 
@@ -99,6 +103,28 @@ def test_robust_losses_start_from_the_linear_fit(result, exact):
         assert row.final_loss <= row.start_loss == pytest.approx(losses.mean(), abs=1e-7)
 
 
+def test_no_cycle_explains_more_than_the_whole_model(result, exact):
+    for row, scores in paired(result("rhythm_strength"), exact("fit_scores"), SERIES):
+        shares = row.daily, row.weekly, row.monthly, row.yearly
+        if scores.r2_train.isna().item():
+            assert {row.r2_train, *shares} == {None}
+        else:
+            assert 0 <= min(shares) <= max(shares) <= row.r2_train == pytest.approx(scores.r2_train.item())
+
+
+def test_each_document_parses_back_to_its_curve_row(result, exact):
+    keys = ["Curve", "BuildingId", "TriggerTime", "DeviceId", "TagId", "WeekDay", "Time"]
+    slots = {tuple(map(slot.get, keys)): slot for slot in exact("publish_risk_curves").to_dict("records")}
+    rows = result("export_curve_documents").to_pylist()
+    assert rows and sorted(tuple(map(row.get, keys)) for row in rows) == sorted(slots)
+    for row in rows:
+        document, slot = json.loads(row["document"]), slots[tuple(map(row.get, keys))]
+        assert list(document) == list(DOCUMENT_FIELDS[row["Curve"]])
+        for name, kind in DOCUMENT_FIELDS[row["Curve"]].items():
+            assert document[name] == (pytest.approx(slot[name], abs=1e-6) if kind == "double" else slot[name])
+        assert all(row[name] == document[name] for name in ("TagId", "ResidualValue", "RiskIndex"))
+
+
 def test_temperature_fits(result, exact):
     rows = exact("polynomial_features").groupby(list(DEVICE)).filter(lambda device: len(device) > 100)
     best = exact("best_polynomial_terms").groupby(list(DEVICE)).term.agg(list)

@@ -56,9 +56,12 @@ def enclose(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def disclose(enclosed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns of ``row`` with ``results``, which replace those of the same name."""
-    pending = {name.lower(): column.alias(name) for name, column in results.items()}
-    own = [pending.pop(name.lower(), F.col("row")[name].alias(name)) for name in enclosed.schema["row"].dataType.names]
-    return enclosed.select(*own, *pending.values())
+    # The results come first, or a name in one of them could be taken for the caller's column of that name.
+    computed = enclosed.select("row", F.struct(*(column.alias(name) for name, column in results.items())).alias("new"))
+    pending = {name.lower(): computed["new"][name].alias(name) for name in results}
+    names = computed.schema["row"].dataType.names
+    own = [pending.pop(name.lower(), computed["row"][name].alias(name)) for name in names]
+    return computed.select(*own, *pending.values())
 
 
 def with_fields(enclosed: DataFrame, struct: Column) -> DataFrame:

@@ -68,6 +68,11 @@ class Passages:
         """How far an alignment may reach beyond a chain's seeds."""
         return self.min_words + max(width for _, width in self.seeds)
 
+    @property
+    def max_gap(self) -> int:
+        """A chain ends at a gap that the margins on its two sides could not close."""
+        return 2 * self.margin
+
 
 def _seeds(docs: DataFrame, length: int, width: int) -> DataFrame:
     def sow(chunk: pa.RecordBatch) -> Fields:
@@ -76,6 +81,11 @@ def _seeds(docs: DataFrame, length: int, width: int) -> DataFrame:
         chosen = window_minima(grams, width)[words.windows(length + width - 1)[0]]
         chosen = chosen[run_bounds(chosen)[:-1]]
         rows = np.searchsorted(words.bounds, chosen, "right") - 1
+        # Periodic text chooses one k-mer over and over. Once per length of the k-mer covers it as well.
+        runs = run_bounds(grams[chosen] + rows.view(np.uint64))
+        run_starts = np.repeat(chosen[runs[:-1]], np.diff(runs))
+        needed = run_bounds(chosen - (chosen - run_starts) % length)[:-1]
+        chosen, rows = chosen[needed], rows[needed]
         return keys_at(chunk, rows) | {"here": chosen - words.bounds[rows], "seed": grams[chosen].view(np.int64)}
 
     return store(map_texts(keyed_texts(docs), sow, f"{KEY_FIELDS}, here int, seed long"), "seeds")
@@ -95,7 +105,7 @@ def _matches(docs: DataFrame, length: int, width: int) -> DataFrame:
 
 @stored
 def _chains(docs: DataFrame, passages: Passages) -> DataFrame:
-    """One row per chain: its ``matches`` as flat triples, and the words ``start`` to ``end`` of the source around them."""
+    """One row per chain: its ``matches`` as flat triples, and the source's words ``start`` to ``end`` around them."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         for batch in batches:
@@ -103,7 +113,7 @@ def _chains(docs: DataFrame, passages: Passages) -> DataFrame:
             found = [
                 (row, chain)
                 for row, (first, after) in enumerate(pairwise(bounds_of(batch["matches"].value_lengths().to_numpy())))
-                for chain in chains(merge_matches(triples[first:after].tolist()), passages.gap_cost, 2 * passages.margin)
+                for chain in chains(merge_matches(triples[first:after].tolist()), passages.gap_cost, passages.max_gap)
                 if sum(match.length for match in chain) >= passages.min_seeded_words
             ]
             rows = np.array([row for row, _ in found], int)
@@ -135,7 +145,8 @@ def _chains_with_sources(docs: DataFrame, passages: Passages) -> DataFrame:
     found = _chains(docs, passages)
     wanted = found.select(*(F.col(name).alias(own) for own, name in zip(KEY, _SOURCE))).distinct()
     sources = keyed_texts(docs).join(wanted, list(KEY), "left_semi").dropDuplicates(list(KEY))
-    both = salted_join(found, store(map_texts(sources, spell, f"{_SOURCE_FIELDS}, words binary"), "sources"), _SOURCE, KEY)
+    spelled = store(map_texts(sources, spell, f"{_SOURCE_FIELDS}, words binary"), "sources")
+    both = salted_join(found, spelled, _SOURCE, KEY)
     start, end = (F.col(name) * _WORD.itemsize for name in ("start", "end"))
     chain = F.struct("source_doc", "matches", "start", F.substring("words", start + 1, end - start).alias("words"))
     return both.groupBy(*KEY).agg(F.sort_array(F.collect_list(chain)).alias("chains"))

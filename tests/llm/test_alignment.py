@@ -78,6 +78,12 @@ def test_fuzzy_passages_go_from_all_but_their_first_document(spark):
     assert all(len(row["kept_text"]) + row["n_removed"] == len(row["text"] or "") for row in found)
 
 
+def test_a_copy_of_periodic_text_goes_whole(spark):
+    rows = [(1, "la " * 300), (2, "la " * 300)]
+    first, second = in_order(remove_fuzzy_repeats(documents(spark, rows)), rows)
+    assert (first["n_removed"], second["kept_text"]) == (0, " ")
+
+
 def benchmark(spark, items):
     return spark.createDataFrame(pa.Table.from_pylist(items, pa.schema({"item_id": pa.int64(), "text": pa.string()})))
 

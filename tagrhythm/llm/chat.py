@@ -95,7 +95,8 @@ class ChatTemplate:
         """What stands before and after the content of a turn."""
         opening, closing = F.concat(F.lit(self.other[0]), written_role, F.lit(self.other[1])), F.lit(self.other[2])
         for name, marks in self.roles.items():
-            opening, closing = (F.when(role == name, mark).otherwise(one) for mark, one in zip(marks, (opening, closing)))
+            opening = F.when(role == name, marks[0]).otherwise(opening)
+            closing = F.when(role == name, marks[1]).otherwise(closing)
         return opening, closing
 
     def parse_turn(self, written: Column) -> Column:
@@ -164,13 +165,15 @@ def format_conversations(
         bytes of each content of the ``trained_roles``) and ``n_escaped``, the turns that needed escaping.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    rows = turns.select("conv_id", part.alias("part"), "turn", *(valid_text(name).alias(name) for name in ("role", "text")))
+    said = (valid_text(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", "turn", *said, part.alias("part"))
     # Rendering follows the shuffle, which so carries each text once.
     rendered = rows.repartition("conv_id", "part").select("*", F.inline(F.array(_render_turn(template))))
 
     in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
     written, length = F.concat("opening", "content", "closing"), F.octet_length("content")
-    end = len(template.begin.encode()) + F.sum(F.octet_length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    end = len(template.begin.encode()) + F.sum(F.octet_length(written)).over(so_far)
     span = F.struct((end - F.octet_length("closing") - length).cast("int").alias("start"), length.alias("length"))
     placed = rendered.select("conv_id", "part", "role", "level", written.alias("written"), span.alias("span"))
     in_turn = F.sort_array(F.collect_list(F.struct("span", "written")))["written"]

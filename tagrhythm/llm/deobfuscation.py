@@ -79,7 +79,8 @@ def _lattice(characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray
     symbols = np.maximum(readings - ord("a") + 1, _EDGE)
     symbols[:, 0] = characters.mapped(_symbol, np.uint8)
 
-    in_word, is_space, lower = symbols[:, 0] != _EDGE, characters.mapped(str.isspace, bool), characters.mapped(folded, int)
+    in_word, is_space = symbols[:, 0] != _EDGE, characters.mapped(str.isspace, bool)
+    lower = characters.mapped(folded, int)
     repeats = lower == beside(lower, -1)
     lone_gap = ~in_word & (codes != ord("\n")) & ~beside(in_word, -2) & ~beside(in_word, 2)
     reasons = {

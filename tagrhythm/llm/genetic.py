@@ -28,7 +28,7 @@ class Island:
         return np.bincount(packing + 1, self.lengths)[1:].astype(np.int64)
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
-        """Fewer bins are better. Among equals, uneven loads are, since a nearly empty bin is the easiest to get rid of."""
+        """Fewer bins are better, and then uneven loads, since a nearly empty bin is the easiest to get rid of."""
         loads = self.loads(packing)
         return len(loads), -int(loads @ loads)
 
@@ -38,7 +38,8 @@ class Island:
         loose = loose[np.argsort(-self.lengths[loose] * (1 + noise * self.random.random(len(loose))), kind="stable")]
         loads = self.loads(packing)
         unfilled = np.flatnonzero((loads > 0) & (loads < self.capacity))
-        rooms, n_bins, chosen = sorted(zip((self.capacity - loads[unfilled]).tolist(), unfilled.tolist())), len(loads), []
+        rooms = sorted(zip((self.capacity - loads[unfilled]).tolist(), unfilled.tolist()))
+        n_bins, chosen = len(loads), []
         for length in self.lengths[loose].tolist():
             place = bisect_left(rooms, (length,))
             room, number = rooms.pop(place) if place < len(rooms) else (self.capacity, n_bins)

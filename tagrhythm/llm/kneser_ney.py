@@ -65,7 +65,8 @@ def count_ngrams(rows: DataFrame) -> DataFrame:
 
     def count(chunk: pa.RecordBatch) -> Fields:
         groups = pa.table(chunk).group_by(keys.names, use_threads=False).aggregate([("text", "list")])
-        found = [np.unique(ngrams(texts.as_py())[0].view(np.int64), return_counts=True) for texts in groups["text_list"]]
+        by_group = (ngrams(texts.as_py())[0].view(np.int64) for texts in groups["text_list"])
+        found = [np.unique(grams, return_counts=True) for grams in by_group]
         owners = np.repeat(np.arange(len(found)), [len(grams) for grams, _ in found])
         counts = dict(zip(("gram", "n"), np.concatenate(found, axis=1)))
         return {name: groups[name].combine_chunks().take(owners) for name in keys.names} | counts
@@ -147,7 +148,8 @@ class LanguageModels:
     def _load(self, shard: int) -> list[list[_Level]]:
         context = F.shiftrightunsigned("gram", _SYMBOL_BITS)
         own = self._levels.where((F.col("order") == 1) | (context % 2**_SYMBOL_BITS % self._n_shards == shard))
-        totals = own.groupBy("lang", "order", context.alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+        by_context = own.groupBy("lang", "order", context.alias("gram"))
+        totals = by_context.agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
         grams, contexts = own.toArrow(), totals.toArrow()
 
         def level(lang: str, order: int) -> _Level:

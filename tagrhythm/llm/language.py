@@ -88,7 +88,9 @@ def _calibrate(models: LanguageModels, unseen: DataFrame, rejection_rate: float)
     return _TEMPERATURES[fits.index(max(fits))], usual, dict(right.agg(limit).collect())
 
 
-def fit_languages(docs: DataFrame, rejection_rate: float = 0.01, shard_ngrams: int = SHARD_NGRAMS) -> LanguageIdentifier:
+def fit_languages(
+    docs: DataFrame, rejection_rate: float = 0.01, shard_ngrams: int = SHARD_NGRAMS
+) -> LanguageIdentifier:
     """Learn from the whole ``text`` of all documents whose ``lang`` is not null.
 
     Args:
@@ -103,4 +105,5 @@ def fit_languages(docs: DataFrame, rejection_rate: float = 0.01, shard_ngrams: i
     with scratch_scope():
         trial = LanguageModels(counts.where(~F.col("is_aside")), shard_ngrams)
         temperature, *by_name = _calibrate(trial, texts.where("is_aside"), rejection_rate)
-    return LanguageIdentifier(models, temperature, *([values.get(lang) for lang in models.languages] for values in by_name))
+    usual_entropies, max_excesses = ([values.get(lang) for lang in models.languages] for values in by_name)
+    return LanguageIdentifier(models, temperature, usual_entropies, max_excesses)

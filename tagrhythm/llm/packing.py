@@ -52,7 +52,7 @@ def _run_epoch(islands: DataFrame, capacity: int, evolution: Evolution, epoch: i
         for row in (row for batch in batches for row in batch.to_struct_array()):
             shard, number, lengths = row["shard"].as_py(), row["island"].as_py(), row["lengths"].values.to_numpy()
             island = Island(lengths, capacity, np.random.default_rng([evolution.seed, shard, number, epoch]))
-            arrived = [packing.values.to_numpy() for packing in row["packings"]] or island.founders(evolution.population)
+            arrived = [one.values.to_numpy() for one in row["packings"]] or island.founders(evolution.population)
             survivors = island.evolve(arrived, evolution.population, evolution.n_births)
             packings = [*survivors, survivors[0]]
             yield {
@@ -63,11 +63,12 @@ def _run_epoch(islands: DataFrame, capacity: int, evolution: Evolution, epoch: i
                 "packing": packings,
             }
 
-    return map_batches(islands, evolve, "shard long, island int, lengths array<int>, cost array<long>, packing array<int>")
+    fields = "shard long, island int, lengths array<int>, cost array<long>, packing array<int>"
+    return map_batches(islands, evolve, fields)
 
 
 def _pack_shards(items: DataFrame, capacity: int, evolution: Evolution, first_shard: int) -> tuple[DataFrame, int]:
-    """Place all items, and tell which lie in the emptiest sequence of their shard. Also returns the number of shards."""
+    """All items with their places, marked if in the emptiest sequence of their shard; and the number of shards."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
@@ -98,7 +99,8 @@ def _pack_shards(items: DataFrame, capacity: int, evolution: Evolution, first_sh
     islands = spread(shards.select("shard", numbers, F.col("members.length").alias("lengths")))
     packings = _run_epoch(islands.withColumn("packings", F.array().cast("array<array<int>>")), capacity, evolution, 0)
     for epoch in range(1, evolution.n_epochs):
-        gathered = [F.first("lengths", True).alias("lengths"), F.sort_array(F.collect_list("packing")).alias("packings")]
+        population = F.sort_array(F.collect_list("packing")).alias("packings")
+        gathered = [F.first("lengths", ignorenulls=True).alias("lengths"), population]
         packings = _run_epoch(spread(packings).groupBy("shard", "island").agg(*gathered), capacity, evolution, epoch)
     best = packings.groupBy("shard").agg(F.min(F.struct("cost", "packing"))["packing"].alias("packing"))
     fields = "item long, length int, tie long, sequence_id long, offset long, is_leftover boolean"
@@ -141,7 +143,7 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
+    """One row per ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     columns = {"ids": F.flatten(pieces["ids"]), "doc_ids": pieces["doc_id"], "offsets": pieces["offset"]}
     return placed.groupBy("sequence_id").agg(*(column.alias(name) for name, column in columns.items()))

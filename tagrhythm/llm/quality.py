@@ -102,7 +102,8 @@ class QualityModel:
             lines = _Lines.of(chunk["text"].to_pylist())
             features = _with_neighbours((lines.features - self.centre) / self.scale, lines.bounds)
             good, owners = self.chain.marginals(features, lines.bounds), owners_of(lines.bounds)
-            good_length, length = (np.bincount(owners, one, len(chunk)) for one in (good * lines.lengths, lines.lengths))
+            good_length = np.bincount(owners, good * lines.lengths, len(chunk))
+            length = np.bincount(owners, lines.lengths, len(chunk))
             return {"line_quality": to_lists(good, lines.bounds), "quality": good_length / np.maximum(length, 1)}
 
         results = per_text(compute, "line_quality array<double>, quality double", "text")

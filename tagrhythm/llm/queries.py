@@ -40,7 +40,8 @@ def _held_out(n_folds: int, fold: int) -> Column:
 
 def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
     predicted = (F.col(score) >= MIN_SCORE).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    results = {"held_out": held_out, "score": F.col(score), "predicted": predicted}
+    return scored.select("doc_id", *(column.alias(name) for name, column in results.items()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def _rank_suffixes(symbols: DataFrame, stride: int, depth: int) -> DataFrame:
     and a rank. So it joins two sorted lists, and counts what precedes it in each.
     """
     both = symbols.unionByName(_rank_sample(symbols, stride, depth), allowMissingColumns=True)
-    ranked = both.repartition("sequence").groupBy(*PLACE).agg(F.max("symbol").alias("symbol"), F.sum("rank").alias("rank"))
+    places = both.repartition("sequence").groupBy(*PLACE)
+    ranked = places.agg(F.max("symbol").alias("symbol"), F.sum("rank").alias("rank"))
     suffixes = ranked.select(
         "*",
         _phase(stride).alias("phase"),

@@ -25,7 +25,8 @@ _TEXTS_PER_CALL = 64
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     ids = []
     for start in range(0, len(texts), _TEXTS_PER_CALL):
-        encodings = tokenizer.encode_batch_fast(texts.slice(start, _TEXTS_PER_CALL).to_pylist(), add_special_tokens=False)
+        some = texts.slice(start, _TEXTS_PER_CALL).to_pylist()
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ids += [np.array(encoding.ids, np.int32) for encoding in encodings]
     return pa.array(ids, pa.list_(pa.int32()))
 

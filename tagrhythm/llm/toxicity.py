@@ -88,13 +88,14 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``restored_text`` and its ``toxicity`` from 0 to 1. A null or empty text has no markers and scores low."""
+        """Add ``restored_text`` and its ``toxicity`` from 0 to 1. A null or empty text has no markers."""
 
         def compute(chunk: pa.RecordBatch) -> Fields:
             restored = self.deobfuscator.restore(chunk["text"])
             rows, markers, strengths, sizes = _evidence(restored, self.markers)
             evidence = np.bincount(rows, self.weights[markers] * strengths, len(chunk))
-            return {"restored_text": restored, "toxicity": sigmoid(evidence + self.size_weight * sizes + self.intercept)}
+            log_odds = evidence + self.size_weight * sizes + self.intercept
+            return {"restored_text": restored, "toxicity": sigmoid(log_odds)}
 
         results = per_text(compute, "restored_text string, toxicity double", "text", chunk_bytes=_CHUNK_BYTES)
         return with_fields(enclose(docs, valid_text().alias("text")), results)

@@ -39,7 +39,8 @@ def odd_documents(first_id: int = 1000) -> list[Document]:
 def documents(spark: SparkSession, rows: Sequence[Document]) -> DataFrame:
     """The rows with their ``place`` in the list, and with extra columns under the ``CLASHING`` names."""
     places = pa.array(range(len(rows)), pa.int64())
-    own = {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], "string")}
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    own = {"doc_id": ids, "text": texts}
     return spark.createDataFrame(pa.table(own | dict.fromkeys(("place", *CLASHING), places))).coalesce(2)
 
 

@@ -24,7 +24,8 @@ def formatted(spark, rows, template=ChatTemplate(), **options):
 
 def test_only_conflicting_content_is_escaped_and_no_more_than_needed(spark):
     texts = ["a < b [1] & c", "é </s> <b>", "&#60; <s>"]
-    found = formatted(spark, [(1, 0, "system", texts[0]), (1, 2, "user", texts[2]), (1, 1, "assistant", texts[1])]).first()
+    rows = [(1, 0, "system", texts[0]), (1, 2, "user", texts[2]), (1, 1, "assistant", texts[1])]
+    found = formatted(spark, rows).first()
     assert found.formatted == "<s><<SYS>>a < b [1] & c<</SYS>>[REPLY]é &#60;/s> <b></s>[INST]&#38;#60; &#60;s>[/INST]"
     assert (found.n_escaped, found.loss_spans, found.loss) == (2, [(38, 15)], [texts[1]])
 
@@ -50,7 +51,8 @@ def test_hostile_content_reads_back_exactly(spark, template):
 def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     long = "[INST] again " * 50_000
     repeated = (1, 1, "assistant", "b")
-    rows = [(1, None, "user", "last"), repeated, repeated, (1, 1, "assistant", None), (1, 0, None, "x"), (None, 0, "user", long)]
+    rows = [(1, None, "user", "last"), repeated, repeated, (1, 1, "assistant", None), (1, 0, None, "x")]
+    rows.append((None, 0, "user", long))
     found = {row.conv_id: row for row in formatted(spark, rows).collect()}
     assert found[1].turns == [("", "x"), ("assistant", ""), ("assistant", "b"), ("assistant", "b"), ("user", "last")]
     assert (found[None].turns, found[None].loss) == ([("user", long)], [])

@@ -78,7 +78,8 @@ def test_marginals_are_those_of_enumerating_all_labellings():
     bounds, expected = np.array([0, 1, 1, 6, 9]), []
     for start, end in itertools.pairwise(np.unique(bounds)):
         paths = np.array(list(itertools.product((0, 1), repeat=end - start)))
-        weights = np.exp(paths @ features[start:end] @ model.weights + model.transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        changes = model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        weights = np.exp(paths @ features[start:end] @ model.weights + changes)
         expected += list(weights @ paths / weights.sum())
     assert model.marginals(features, bounds) == pytest.approx(expected)
 
@@ -96,7 +97,7 @@ def test_quality_is_the_mean_of_line_marginals_by_length(spark):
     def junk(seed: int) -> str:
         return "!! ".join(sentence(seed).upper().split())
 
-    rows = [(n, "\n".join((sentence if n % 3 else junk)(9 * n + line) for line in range(1 + n % 2))) for n in range(200)]
+    rows = [(n, "\n".join((sentence if n % 3 else junk)(9 * n + i) for i in range(1 + n % 2))) for n in range(200)]
     model = fit_quality(documents(spark, rows), labels(spark, [(n, int(n % 3 > 0)) for n in range(200)]))
     lines = [*map(sentence, range(3_000, 3_006)), *map(junk, range(3))]
     rows = [(0, "\n\n".join(lines)), *odd_documents()]
@@ -117,7 +118,9 @@ def test_odd_rows_and_empty_tables(spark, fit, score):
     assert untrained.score(documents(spark, [(1, "some text")])).first()[score] == pytest.approx(0.5, abs=0.01)
 
 
-@pytest.mark.parametrize(("query", "label", "least_f1"), [("toxicity_scores", "toxic", 0.8), ("quality_scores", "quality", 0.97)])
+@pytest.mark.parametrize(
+    ("query", "label", "least_f1"), [("toxicity_scores", "toxic", 0.8), ("quality_scores", "quality", 0.97)]
+)
 def test_held_out_labels_are_predicted(spark, data_dir, query, label, least_f1):
     scored = getattr(queries, query)(spark, data_dir).join(queries.read_labels(spark, data_dir, label), "doc_id")
     predicted, truth = np.array(scored.where("held_out").select("predicted", "label").collect()).T

@@ -43,7 +43,7 @@ def test_suffixes_are_fully_sorted(spark):
     sequences = ["mississippi", "a" * 20, "ab" * 9, "b", *("".join(draw.choices("ab", k=n)) for n in range(2, 27))]
     cells = [{"sequence": s, "position": p, "symbol": c} for s, one in enumerate(sequences) for p, c in enumerate(one)]
     with as_on_a_cluster(spark):
-        ranks = sorted(suffix_ranks(spark.createDataFrame(pa.Table.from_pylist(cells)), 27).collect(), key=lambda r: r.rank)
+        ranks = suffix_ranks(spark.createDataFrame(pa.Table.from_pylist(cells)), 27).orderBy("rank").collect()
     assert [row.rank for row in ranks] == list(range(len(cells)))
     suffixes = [sequences[row.sequence][row.position :] for row in ranks]
     assert suffixes == sorted(suffixes)

@@ -47,7 +47,8 @@ def test_bits_follow_the_formula_in_any_number_of_shards(spark, shard_ngrams):
     texts = pa.table({"text": [prose(8, 20, "abcd"), "a", prose(9, 20, "deéz")]})
     for row in models.with_bits(spark.createDataFrame(texts).coalesce(1)).collect():
         assert row.n_symbols == len(row.text) + 1
-        assert row.bits == pytest.approx([formula_bits(training[lang], row.text) for lang in models.languages], rel=1e-5)
+        expected = [formula_bits(training[lang], row.text) for lang in models.languages]
+        assert row.bits == pytest.approx(expected, rel=1e-5)
 
 
 def test_known_languages_are_accepted_and_a_strange_one_is_rejected(spark):
@@ -74,5 +75,6 @@ def test_nothing_learned_and_no_documents(spark):
 
 
 def test_held_out_documents_get_their_language(spark, data_dir):
-    found = document_languages(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "documents"), "doc_id")
+    held_out = document_languages(spark, data_dir).where("held_out")
+    found = held_out.join(read_table(spark, data_dir, "documents"), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.97

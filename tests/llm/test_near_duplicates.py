@@ -57,7 +57,8 @@ def test_fingerprints_estimate_similarity(spark):
     base = prose(4, 2_000)
     rows = [*enumerate([base, edit(base, 50), edit(base, 12), prose(5, 2_000)]), *odd_documents()]
     columns = {"fingerprint": "text", "base_print": "base"}
-    printed = with_fingerprints(documents(spark, rows).withColumns({"base": F.lit(base), "fingerprint": F.lit(7)}), columns)
+    docs = documents(spark, rows).withColumns({"base": F.lit(base), "fingerprint": F.lit(7)})
+    printed = with_fingerprints(docs, columns)
     found = in_order(printed.withColumn("near", likeness(F.col("fingerprint"), F.col("base_print"))), rows)
     for row in found:
         assert row["near"] == pytest.approx(jaccard(shingle_set(base), shingle_set(row["text"])), abs=0.12)
@@ -67,7 +68,8 @@ def test_fingerprints_estimate_similarity(spark):
 
 def simhash_rows():
     base = prose(6, 1_500)
-    return [*enumerate([base, base.upper(), *(edit(base, 100 + 9 * seed, seed) for seed in range(25))]), *odd_documents()]
+    edited = (edit(base, 100 + 9 * seed, seed) for seed in range(25))
+    return [*enumerate([base, base.upper(), *edited]), *odd_documents()]
 
 
 def test_simhash_groups_are_those_of_all_pairs_and_one_row_of_each_stays(spark):

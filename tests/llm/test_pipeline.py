@@ -45,7 +45,7 @@ def corpus(tmp_path):
         SHARED,
         f"{prose(17, 80)} {ITEM} {prose(18, 80)}",
     ]
-    labelled = [(number, prose(number, 20 * number % 700 + 50) if number % 2 else junk(number)) for number in range(100, 160)]
+    labelled = [(n, prose(n, 20 * n % 700 + 50) if n % 2 else junk(n)) for n in range(100, 160)]
     return write_tables(tmp_path, [*enumerate(texts), *labelled, *odd_documents()])
 
 

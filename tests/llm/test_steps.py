@@ -75,6 +75,7 @@ def test_numbering_counts_across_ranges_that_share_a_key(spark):
         numbering = Numbering(spark.createDataFrame(table), ["key"])
         found = sorted(numbering.rows.collect(), key=lambda row: row.rows_before)
     order = sorted(range(300), key=keys.__getitem__)
-    assert [(row.rows_before, row.id, row.keys_before) for row in found] == [(n, i, keys[i]) for n, i in enumerate(order)]
+    assert [row.rows_before for row in found] == list(range(300))
+    assert [(row.id, row.keys_before) for row in found] == [(i, keys[i]) for i in order]
     assert [row.marked_before for row in found] == [sum(i % 3 == 0 for i in order[:n]) for n in range(300)]
     assert (numbering.n_rows, numbering.n_keys, numbering.n_marked) == (300, 8, 100)

@@ -39,7 +39,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document goes if the cuts leave nothing but white space. One without cuts stays exactly as it is.
     """
     # The text travels once, beside the row rather than also in it.
-    enclosed = enclose(docs, F.col("doc_id"), F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
+    without_text = F.col("row").withField("text", F.lit(""))
+    enclosed = enclose(docs, F.col("doc_id"), F.col("text")).withColumn("row", without_text)
     cut = remove_exact_repeats(enclosed)
     is_whole = F.col("n_removed") == 0
     changes = {"text": F.when(is_whole, F.col("text")).otherwise(F.col("kept_text"))}

@@ -34,10 +34,11 @@ MAX_ROWS_IN_TASK = 200_000
 _DAMPING = 0.01
 # The search ends when a step promises less than this share of the loss.
 _MIN_GAIN = 1e-11
-_MAX_STEPS = 500
+# A search that has not ended after this many steps is an error. Dozens are usual.
+_MAX_STEPS = 10_000
 
 # The state of one series' search. A correction is the change of the intercept followed by those of
-# the weights; ``best`` is the best one so far and ``trial`` the one to evaluate next.
+# the weights; ``best`` is the best one so far and ``trial`` the next, which promises ``gain``.
 _SEARCH = pa.schema(
     {
         "delta": pa.float64(),
@@ -45,6 +46,7 @@ _SEARCH = pa.schema(
         "final_loss": pa.float64(),
         "steps": pa.int32(),
         "done": pa.bool_(),
+        "gain": pa.float64(),
         "best": pa.list_(pa.float64()),
         "trial": pa.list_(pa.float64()),
     }
@@ -56,7 +58,7 @@ def _start(mean_square: float) -> Record:
     delta = DELTA_PER_RMS * np.sqrt(mean_square)
     exact = not TOLERANCE <= delta < np.inf
     none = np.zeros(1 + len(INDICATORS))
-    losses = {"start_loss": 0.0, "final_loss": 0.0}
+    losses = {"start_loss": 0.0, "final_loss": 0.0, "gain": 0.0}
     return losses | {"delta": 0.0 if exact else delta, "steps": 0, "done": exact, "best": none, "trial": none}
 
 
@@ -70,18 +72,21 @@ def _evaluate(positions: np.ndarray, errors: np.ndarray, delta: float) -> tuple[
 def _advance(search: Record, loss: float, problem: Moments, n_errors: int) -> Record:
     """Take the trial and plan the next step if it lowered the loss; otherwise go back half the way."""
     mean_loss, is_first = loss / n_errors, search["steps"] == 0
-    search = search | {"steps": search["steps"] + 1, "done": search["steps"] + 1 >= _MAX_STEPS}
-    if not is_first and mean_loss > search["final_loss"]:
-        return search | {"trial": (search["best"] + search["trial"]) / 2}
-    intercept, weights = solve(problem)
-    gain = (problem.n_rows * problem.mean**2 + weights @ problem.level_sums[: len(weights)]) / 2
-    return search | {
-        "start_loss": mean_loss if is_first else search["start_loss"],
-        "final_loss": mean_loss,
-        "done": search["done"] or bool(gain <= _MIN_GAIN * loss),
-        "best": search["trial"],
-        "trial": search["trial"] + np.append(intercept, weights),
-    }
+    if is_first or mean_loss < search["final_loss"]:
+        intercept, weights = solve(problem)
+        search = search | {
+            "start_loss": mean_loss if is_first else search["start_loss"],
+            "final_loss": mean_loss,
+            "gain": (problem.n_rows * problem.mean**2 + weights @ problem.level_sums[: len(weights)]) / 2 / n_errors,
+            "best": search["trial"],
+            "trial": search["trial"] + np.append(intercept, weights),
+        }
+    else:
+        search = search | {"trial": (search["best"] + search["trial"]) / 2, "gain": search["gain"] / 2}
+    done = not search["gain"] > _MIN_GAIN * search["final_loss"]
+    if not done and search["steps"] + 1 >= _MAX_STEPS:
+        raise ArithmeticError(f"a robust fit has not converged after {_MAX_STEPS} steps")
+    return search | {"steps": search["steps"] + 1, "done": done}
 
 
 def _search_in_task(series: Columns) -> Record:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrhythm.config import Settings
-from tagrhythm.functions.clock import second_of_day
+from tagrhythm.functions.clock import period_number, second_of_day
 from tagrhythm.functions.numeric import exceeds
 from tagrhythm.operators.channels import DEVICE_COLUMNS
 from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.readings import mean_readings
-from tagrhythm.schemas import DEVICE, SHARD
+from tagrhythm.schemas import DEVICE, SHARD, SPAN
 
 # Spark generates code for aggregations of up to 100 fields, and each metric takes two.
 MAX_PIVOT_WIDTH = 40
@@ -46,9 +46,17 @@ def gather_frames(readings: DataFrame, n_metrics: int) -> DataFrame:
     return averaged.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
 
 
-def frames_in_span(frames: DataFrame, wanted: Lookup) -> DataFrame:
-    """Pair each row of ``wanted`` with the frames of its feed that lie in its span."""
-    paired = wanted.attach(frames, ["feed_id"], F.col("shard_no"), F.col("n_shards"))
+def frames_in_span(frames: DataFrame, wanted: Lookup, period_s: int | None = None) -> DataFrame:
+    """Pair each row of ``wanted`` with the frames of its feed that lie in its span.
+
+    With a ``period_s`` that no span exceeds, a frame meets only the rows whose span touches its period.
+    """
+    keys = ["feed_id"]
+    if period_s:
+        periods = F.explode(F.sequence(*(period_number(F.col(end), period_s) for end in SPAN)))
+        wanted = Lookup(wanted.table.withColumn("period", periods), 2 * wanted.max_rows, wanted.extra_bytes)
+        frames, keys = frames.withColumn("period", period_number(F.col("wall_s"), period_s)), [*keys, "period"]
+    paired = wanted.attach(frames, keys, F.col("shard_no"), F.col("n_shards")).drop("period")
     return paired.where("wall_s >= first_wall_s AND wall_s <= last_wall_s")
 
 
@@ -57,7 +65,7 @@ def _mean_of(metric_no: Column, fill: float) -> Column:
     return F.when(metric_no.isNotNull(), F.coalesce(F.try_element_at("means", metric_no), F.lit(fill)))
 
 
-def align_metrics(frames: DataFrame, channels: Lookup, fill: float) -> DataFrame:
+def align_metrics(frames: DataFrame, channels: Lookup, fill: float, period_s: int | None = None) -> DataFrame:
     """One cell per channel and timestamp of its device, with its ``value`` and the device's ``load_rate``.
 
     No timestamp is invented. A metric that is silent while another reports gets ``fill``. If the
@@ -72,7 +80,7 @@ def align_metrics(frames: DataFrame, channels: Lookup, fill: float) -> DataFrame
     }
     if "counts" in frames.columns:
         cell["n_readings"] = F.zeroifnull(F.try_element_at("counts", metric_no))
-    return frames_in_span(frames, channels).withColumns(cell).drop("means", "counts")
+    return frames_in_span(frames, channels, period_s).withColumns(cell).drop("means", "counts")
 
 
 def blank_under_load(value: Column, load_rate: Column, min_load: float) -> Column:

@@ -20,7 +20,7 @@ from tagrhythm.config import Settings
 from tagrhythm.functions.clock import DAY_S
 from tagrhythm.operators.lookup import Lookup, size_measures
 from tagrhythm.schemas import JOB, SERIES, SIGNAL, SPAN
-from tagrhythm.sources.scratch import MAX_BUCKETS, materialize
+from tagrhythm.sources.scratch import MAX_BUCKETS, materialize_measured
 
 # What a job needs to know about a device to find its frames and their load rate.
 DEVICE_COLUMNS = ("feed_id", "n_shards", *SPAN, "load_no")
@@ -31,6 +31,8 @@ _METRIC_LISTS = ("metric_nos", "target_nos")
 _MIN_TASK_CELLS, _MAX_TASK_CELLS = 50_000, 8_000_000
 # Shards are hashed to tasks, which evens out only if each task gets several.
 _SHARDS_PER_TASK = 16
+# Frames are also joined by period once all jobs together cover this many times the longest span.
+_MIN_PERIODS = 8
 
 
 def number_feeds(channels: DataFrame, feed: Sequence[str]) -> DataFrame:
@@ -107,6 +109,7 @@ class ChannelIndex:
         signals: One row per signal. Tables about signals start from this one and keep its columns.
         n_metrics: The highest metric number of any feed.
         n_tasks: How many tasks should share the frames.
+        period_s: The longest span, if spans are so short that a frame lies outside most of them.
     """
 
     channels: Lookup
@@ -114,19 +117,24 @@ class ChannelIndex:
     signals: Lookup
     n_metrics: int
     n_tasks: int
+    period_s: int | None
 
     @classmethod
     def build(cls, channels: DataFrame, feed: Sequence[str], settings: Settings) -> ChannelIndex:
         """Index the result of ``distinct_tag_metrics``. Channels that agree on ``feed`` share their frames."""
         described = describe_devices(number_feeds(channels, feed), feed, settings)
-        table = materialize(number_signals(described, feed), "channels")
+        numbered = number_signals(described, feed)
         leads_signal = F.col("channel_id") == F.col("signal_id")
-        n_metrics, n_cells, n_signal_metrics, n_channels, name_bytes = table.agg(
+        longest_s = F.max(F.col("last_wall_s") - F.col("first_wall_s")) + 1
+        table, (period_s, n_metrics, n_cells, n_signal_metrics, n_channels, name_bytes) = materialize_measured(
+            numbered,
+            "channels",
+            F.when(F.max("last_wall_s") - F.min("first_wall_s") >= _MIN_PERIODS * longest_s, longest_s),
             F.coalesce(F.max("metric_no"), F.lit(1)),
             F.coalesce(F.sum("feed_frames"), F.lit(1.0)),
             F.zeroifnull(F.sum(F.when(leads_signal, F.array_size("metric_nos")))),
-            *size_measures(table.select("metric")),
-        ).first()
+            *size_measures(numbered.select("metric")),
+        )
 
         n_tasks = _count_tasks(table.sparkSession, n_cells)
         share = F.col("feed_frames") * F.col("feed_channels") / n_cells
@@ -141,6 +149,7 @@ class ChannelIndex:
             signals=Lookup(signals, n_signal_metrics),
             n_metrics=n_metrics,
             n_tasks=n_tasks,
+            period_s=period_s,
         )
 
     def of_signals(self, signals: Lookup) -> Lookup:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import DAY_S, MAX_EPOCH_S, epoch_to_wall, floor_to, second_of_day
 from tagrhythm.functions.numeric import is_finite
-from tagrhythm.operators.lookup import Lookup, hash_salt
+from tagrhythm.operators.lookup import SALTS, Lookup, hash_salt
+from tagrhythm.operators.pruning import salts_by_load
 from tagrhythm.operators.tables import top_rows
 
 
@@ -18,16 +19,30 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return readings.where(is_finite(F.col("value")))
 
 
+def _is_datable() -> Column:
+    return F.col("epoch_s").between(-MAX_EPOCH_S, MAX_EPOCH_S)
+
+
+def undatable_readings(readings: DataFrame) -> DataFrame:
+    """The rows whose time no timestamp can hold, such as one sent in microseconds. File statistics find them fast."""
+    return readings.where(~_is_datable())
+
+
 def with_wall_time(readings: DataFrame, zone: str) -> DataFrame:
-    """Add ``wall_s``. A clock so broken that no timestamp can hold its time gives no row."""
-    datable = readings.where(F.col("epoch_s").between(-MAX_EPOCH_S, MAX_EPOCH_S))
+    """Add ``wall_s``. This leaves out the ``undatable_readings``, so a job without a window must report those."""
+    datable = readings.where(_is_datable())
     # It is never null here. Saying so keeps Spark from converting each time twice, once to test for null.
     return datable.withColumn("wall_s", F.coalesce(epoch_to_wall(F.col("epoch_s"), zone), F.lit(0)))
 
 
 def attach_metadata(readings: DataFrame, by_tag: Lookup) -> DataFrame:
-    """Pair each reading with every row that ``by_tag`` has for its tag."""
-    return by_tag.attach(readings, ["tag_id"], hash_salt("epoch_s", "value"))
+    """Pair each reading with every row that ``by_tag`` has for its tag.
+
+    If that takes a shuffle and ``by_tag`` knows each tag's ``n_readings``, only busy tags are salted.
+    """
+    is_measured = "n_readings" in by_tag.table.columns and not by_tag.fits_broadcast()
+    n_salts = salts_by_load(by_tag.table, "tag_id", "n_readings") if is_measured else SALTS
+    return by_tag.attach(readings, ["tag_id"], hash_salt("epoch_s", "value", n_salts=n_salts), n_salts)
 
 
 def _is_requested(requests: DataFrame) -> Column:

@@ -18,26 +18,32 @@ from tagrhythm.functions.clock import DAY_S, period_number, wall_to_text
 # A lot keeps this many hexadecimal digits of a digest, which is all that fits a long.
 _LOT_DIGITS = 15
 _BUCKET_BITS = 6
+# What the tie of a cut takes in a row, at most.
+TIE_BYTES = 64
 
 
 @dataclass(frozen=True)
 class RowOrder:
-    """An order by two integers, ``key`` and then ``tie``. ``bucket`` never falls as ``key`` rises."""
+    """An order by the integer ``key`` and then by ``tie``. ``bucket`` never falls as ``key`` rises."""
 
     key: Column
     tie: Column
     bucket: Column
 
 
+def _digest(seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}|"), wall_to_text(F.col("wall_s"))))
+
+
 def draw_lot(seed: int) -> Column:
     """A random number that depends only on the seed and on ``wall_s``: the first 60 bits of their MD5."""
-    digest = F.md5(F.concat(F.lit(f"{seed}|"), wall_to_text(F.col("wall_s"))))
-    return F.conv(F.substring(digest, 1, _LOT_DIGITS), 16, 10).cast("bigint")
+    return F.conv(F.substring(_digest(seed), 1, _LOT_DIGITS), 16, 10).cast("bigint")
 
 
-def shuffled_order() -> RowOrder:
-    """The random order of rows that have drawn their ``lot``."""
-    return RowOrder(F.col("lot"), F.col("metric_no"), F.shiftright("lot", 4 * _LOT_DIGITS - _BUCKET_BITS))
+def shuffled_order(seed: int) -> RowOrder:
+    """The order of the whole digests, for rows that have drawn their ``lot``. The rest matters only in a tie."""
+    tie = F.struct(_digest(seed).alias("digest"), "metric_no")
+    return RowOrder(F.col("lot"), tie, F.shiftright("lot", 4 * _LOT_DIGITS - _BUCKET_BITS))
 
 
 def newest_first() -> RowOrder:

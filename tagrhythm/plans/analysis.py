@@ -33,7 +33,7 @@ class Analysis:
     def __init__(self, prepared: Preparation, order: split.RowOrder | None = None) -> None:
         self.prepared = prepared
         self.settings = prepared.settings
-        self._order = order or split.shuffled_order()
+        self._order = order or split.shuffled_order(self.settings.seed)
 
     def _complete_rows(self, signals: Lookup, by_series: bool = False) -> DataFrame:
         return self.prepared.observations(signals, by_series).where("NOT is_masked")
@@ -47,7 +47,7 @@ class Analysis:
             lambda table: gate_signals(table, settings.min_device_rows).where("passed")
         )
         cuts = split.find_cuts(self._complete_rows(passed), SIGNAL, self._order)
-        return signals.joined(cuts, SIGNAL).stored("splits")
+        return signals.joined(cuts, SIGNAL, split.TIE_BYTES).stored("splits")
 
     def rows(self, signals: Lookup | None = None, by_series: bool = False) -> DataFrame:
         """The complete rows of ``signals``, by default all of ``splits``, with ``is_train``."""
@@ -69,6 +69,12 @@ class Analysis:
         fitted = regression.with_prediction(self.rows(models, by_series), "fitted")
         return fitted.withColumn("residual", abs_residual(F.col("value"), F.col("fitted")))
 
+    def errors(self, by_series: bool = False) -> DataFrame:
+        """Per regular signal and ``wall_s``, the mean ``error`` of the model where something was really measured."""
+        measured = self.predictions(self.regular_models, by_series).where("NOT is_filled")
+        moments = measured.groupBy(*(SERIES if by_series else SIGNAL), *SHARD, "wall_s")
+        return moments.agg(F.avg(F.col("value") - F.col("fitted")).alias("error")).drop(*SHARD)
+
     def scores(self, models: Lookup) -> DataFrame:
         """Row counts and R² of ``models``, on training rows and on test rows."""
         tested = (

@@ -15,7 +15,8 @@ from tagrhythm.operators import alignment
 from tagrhythm.operators.catalog import metric_catalog, tags_for_buildings
 from tagrhythm.operators.channels import DEVICE_COLUMNS, GATE_COLUMNS, ChannelIndex
 from tagrhythm.operators.jobs import job_windows
-from tagrhythm.operators.lookup import Lookup
+from tagrhythm.operators.lookup import Lookup, size_measures
+from tagrhythm.operators.pruning import may_be_among
 from tagrhythm.operators.readings import (
     distinct_tag_metrics,
     requested_days,
@@ -23,10 +24,10 @@ from tagrhythm.operators.readings import (
     usable_readings,
     with_wall_time,
 )
-from tagrhythm.operators.split import draw_lot
+from tagrhythm.operators.split import draw_lot, gate_series
 from tagrhythm.schemas import DEVICE, JOB, SERIES, SHARD, SIGNAL
 from tagrhythm.sources.inputs import Inputs
-from tagrhythm.sources.scratch import materialize_bucketed
+from tagrhythm.sources.scratch import materialize_bucketed, materialize_measured
 
 
 def with_timestamp(rows: DataFrame) -> DataFrame:
@@ -62,18 +63,28 @@ class Preparation:
         jobs = self.jobs.select(*JOB, "start_s", "end_s", *self._cutoff)
         return tags_for_buildings(catalog, inputs.building_hierarchy, jobs)
 
-    def _requested_days(self, readings: DataFrame) -> DataFrame:
+    @cached_property
+    def _requests_and_span(self) -> tuple[Lookup, Column]:
         start, end = (epoch_to_wall(F.col(bound), self.settings.zone) for bound in ("start_s", "end_s"))
         last = end if self.settings.end_inclusive else end - 1
         requests = self.job_tags.withColumns({"first_wall_s": start, "last_wall_s": last})
-        return requested_days(readings, requests, self.settings.end_inclusive)
+        bounds = F.min("start_s"), F.max("end_s") + self.settings.grid_s
+        table, (start_s, end_s, *size) = materialize_measured(requests, "requests", *bounds, *size_measures(requests))
+        return Lookup(table, *size), F.col("epoch_s").between(start_s, end_s)
+
+    @property
+    def requests(self) -> Lookup:
+        """``job_tags`` with the span of local time that each row wants."""
+        return self._requests_and_span[0]
+
+    def _requested_days(self, readings: DataFrame) -> DataFrame:
+        return requested_days(readings, self.requests.table, self.settings.end_inclusive)
 
     @cached_property
     def _all_readings(self) -> DataFrame:
-        """Readings in the overall span of the jobs. Literal bounds let the scan skip the rest of history."""
-        grid_s = self.settings.grid_s
-        start_s, end_s = self.jobs.agg(F.min("start_s"), F.max("end_s") + grid_s).first()
-        readings = self.inputs.readings.where(F.col("epoch_s").between(start_s, end_s))
+        """Readings of the requested tags in the jobs' overall span. Literal filters let the scan drop the others."""
+        (requests, in_span), grid_s = self._requests_and_span, self.settings.grid_s
+        readings = self.inputs.readings.where(in_span & may_be_among(requests.table, "tag_id", requests.max_rows))
         if grid_s > 1:
             readings = readings.withColumn("epoch_s", floor_to(F.col("epoch_s"), grid_s))
         return with_wall_time(readings, self.settings.zone)
@@ -105,13 +116,14 @@ class Preparation:
 
     def job_readings(self, channels: Lookup | None = None) -> DataFrame:
         """Each usable reading, once for every one of ``channels`` (by default all) that it belongs to."""
-        return scan_readings(self.readings, channels or self.index.channels)
+        return scan_readings(self.readings, channels or self.requests)
 
     def _frames(self, channels: Lookup) -> DataFrame:
         """The frames of some devices, given all their channels. Other readings are dropped before any shuffle."""
         widest = F.min("first_wall_s").alias("first_wall_s"), F.max("last_wall_s").alias("last_wall_s")
+        load = F.max("n_readings").alias("n_readings")
         source = "tag_id", "feed_id", "n_shards", "metric_no", *self._cutoff
-        requests = channels.narrowed(lambda table: table.groupBy(*source).agg(*widest))
+        requests = channels.narrowed(lambda table: table.groupBy(*source).agg(*widest, load))
         return alignment.gather_frames(scan_readings(self.readings, requests), self.index.n_metrics)
 
     def aligned(self, metric: str | None = None) -> DataFrame:
@@ -119,12 +131,13 @@ class Preparation:
         channels = self.index.channels if metric is None else self._channels_of_devices_with([metric])
         wanted = channels if metric is None else channels.where(F.col("metric") == metric)
         once = wanted.distinct(*DEVICE, *DEVICE_COLUMNS, "metric", "metric_no", "is_target")
-        return alignment.align_metrics(self._frames(channels), once, self.settings.fill)
+        return alignment.align_metrics(self._frames(channels), once, self.settings.fill, self.index.period_s)
 
     def masked(self, channels: Lookup | None = None) -> DataFrame:
         """The cells of ``channels``, by default of all, blanked under light load."""
         frames = self._frames(self.index.channels)
-        cells = alignment.align_metrics(frames, channels or self.index.channels, self.settings.fill)
+        wanted = channels or self.index.channels
+        cells = alignment.align_metrics(frames, wanted, self.settings.fill, self.index.period_s)
         return alignment.mask_low_load(cells, self.settings.min_load)
 
     def wide(self, metrics: Mapping[str, str], only_complete: bool = False) -> DataFrame:
@@ -139,25 +152,42 @@ class Preparation:
         """Per job and device, how large its aligned table is and whether that is enough to model."""
         channels = self.index.channels
         devices = channels.distinct(*DEVICE, *DEVICE_COLUMNS, *GATE_COLUMNS)
-        counted = alignment.frames_in_span(self._frames(channels), devices).groupBy(*DEVICE, *GATE_COLUMNS).count()
+        frames = alignment.frames_in_span(self._frames(channels), devices, self.index.period_s)
+        counted = frames.groupBy(*DEVICE, *GATE_COLUMNS).count()
         sized = counted.select(*DEVICE, F.col("count").alias("n_timestamps"), *GATE_COLUMNS)
         return alignment.gate_devices(sized, self.settings.min_device_rows)
 
-    @cached_property
-    def _stored_frames(self) -> DataFrame:
+    def _store_frames(self, **derived: Column) -> DataFrame:
         """The one large table that modelling reads. It is bucketed by shard, so no join moves it again."""
-        derived = calendar_columns(F.col("wall_s")) | {"lot": draw_lot(self.settings.seed)}
         frames = self._frames(self.index.channels).drop("counts").repartition(self.index.n_tasks, *SHARD)
-        return materialize_bucketed(frames.withColumns(derived), "frames", SHARD, self.index.n_tasks)
+        described = frames.withColumns(calendar_columns(F.col("wall_s")) | derived)
+        return materialize_bucketed(described, "frames", SHARD, self.index.n_tasks)
+
+    @cached_property
+    def _frames_with_lots(self) -> DataFrame:
+        return self._store_frames(lot=draw_lot(self.settings.seed))
+
+    def _masked_cells(self, frames: DataFrame, signals: Lookup, by_series: bool = False) -> DataFrame:
+        channels = self.index.of_series(signals) if by_series else self.index.of_signals(signals)
+        cells = alignment.align_metrics(frames, channels, self.settings.fill, self.index.period_s)
+        return alignment.mask_low_load(cells, self.settings.min_load)
 
     def observations(self, signals: Lookup, by_series: bool = False) -> DataFrame:
         """The masked cells of ``signals`` from the stored frames, with their calendar and the signal's columns.
 
         ``by_series`` repeats them for each series of the signal, and adds the series key and ``metric``.
         """
-        channels = self.index.of_series(signals) if by_series else self.index.of_signals(signals)
-        cells = alignment.align_metrics(self._stored_frames, channels, self.settings.fill)
-        return alignment.mask_low_load(cells, self.settings.min_load)
+        return self._masked_cells(self._frames_with_lots, signals, by_series)
+
+    def gated_rows(self, by_series: bool = False) -> DataFrame:
+        """The complete observations of the signals that pass both gates, for work that needs no test rows."""
+        frames, signals = self._store_frames(), self.index.signals
+        counts = F.count("*").alias("n_cells"), F.count("value").alias("n_rows")
+        sizes = gate_series(self._masked_cells(frames, signals).groupBy(*SIGNAL).agg(*counts))
+        passed = signals.joined(sizes.drop("n_rows"), SIGNAL).narrowed(
+            lambda table: alignment.gate_signals(table, self.settings.min_device_rows).where("passed")
+        )
+        return self._masked_cells(frames, passed, by_series).where("NOT is_masked")
 
     def restore_tag_ids(self, results: DataFrame, salt: Column | None = None) -> DataFrame:
         """Hand each signal's results to all of its series. Give a ``salt`` if a signal can have many results."""

@@ -9,14 +9,14 @@ from tagrhythm.config import DEFAULTS, Settings
 from tagrhythm.operators.features import select_best_indicators
 from tagrhythm.plans import transformers
 from tagrhythm.plans.preparation import with_timestamp
-from tagrhythm.queries.common import analyse, prepare
+from tagrhythm.queries.common import prepare
 from tagrhythm.schemas import DEVICE, SIGNAL
 
 
 def best_calendar_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every series, the five calendar indicators that best explain it on their own."""
-    analysis = analyse(spark, data_dir, settings)
-    return analysis.prepared.restore_tag_ids(select_best_indicators(analysis.rows(), SIGNAL))
+    prepared = prepare(spark, data_dir, settings)
+    return prepared.restore_tag_ids(select_best_indicators(prepared.gated_rows(), SIGNAL))
 
 
 def polynomial_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -81,7 +81,7 @@ def model_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def calendar_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each model row's label, its calendar parts and the names of its ``active`` indicators."""
-    rows, wall_s = analyse(spark, data_dir, settings).rows(by_series=True), F.col("wall_s")
+    rows, wall_s = prepare(spark, data_dir, settings).gated_rows(by_series=True), F.col("wall_s")
     active = F.concat_ws(",", *map(indicator_name, one_hot_calendar()))
     features = {"label": F.col("value")} | calendar_parts(wall_s) | weekday_parts(wall_s)
     features |= {"slot": time_slot(wall_s), "active": active}

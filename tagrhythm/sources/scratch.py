@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tagrhythm.sources.files import OwnFolder
 
@@ -61,6 +61,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, list]:
+    """Like ``materialize``, and also gives the values of some aggregates, which are taken during the write."""
+    seen = Observation()
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    table = materialize(rows.observe(seen, *(measure.alias(name) for name, measure in named.items())), label)
+    values = seen.get
+    return table, [values[name] for name in named]
+
+
 def materialize_bucketed(rows: DataFrame, label: str, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Like ``materialize``, but later joins and aggregations on ``keys`` won't shuffle the rows.
 

@@ -7,9 +7,10 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagrhythm.config import TRANSFORMER_METRICS, Settings
-from tagrhythm.operators import jobs
+from tagrhythm.operators import jobs, split
 from tagrhythm.operators.alignment import MAX_PIVOT_WIDTH
 from tagrhythm.operators.tables import cast_columns, drop_incomplete, select_series, union_batches
 from tagrhythm.plans.analysis import Analysis
@@ -139,3 +140,12 @@ def test_what_does_not_cast_becomes_null_and_is_incomplete(spark):
 def test_batches_are_stacked_by_name_with_their_repeats(spark):
     first, second = frame(spark, [(1, 2), (1, 2)], "a int, b int"), frame(spark, [(3, 1)], "c int, a int")
     assert tuples(union_batches(first, second)) == [(1, None, 3), (1, 2, None), (1, 2, None)]
+
+
+def test_rows_with_equal_lots_are_split_by_the_rest_of_their_digests(spark):
+    rows = spark.range(10).toDF("wall_s").withColumns(dict.fromkeys(("key", "lot", "metric_no"), F.lit(1)))
+    order = split.shuffled_order(42)
+    cuts = split.find_cuts(rows.withColumns({"cut_bucket": order.bucket, "cut_rank": F.lit(3)}), ["key"], order)
+    held_out = split.split_train_test(rows.join(cuts, "key"), order).where("NOT is_train")
+    by_digest = sorted(range(10), key=lambda s: hashlib.md5(f"42|1970-01-01 00:00:0{s}".encode()).hexdigest())
+    assert tuples(held_out, "wall_s") == [(second,) for second in sorted(by_digest[:3])]

@@ -6,7 +6,10 @@ import datetime
 from collections.abc import Iterable
 from dataclasses import dataclass, fields
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tagrhythm.schemas import INPUT_SCHEMAS
 
@@ -35,5 +38,6 @@ def read_inputs(spark: SparkSession, data_dir: str, **given: DataFrame) -> Input
 
 def job_table(spark: SparkSession, entries: Iterable[tuple[int, datetime.date, datetime.date]]) -> DataFrame:
     """A job list from ``(building_id, start_date, trigger_date)`` entries, numbered in their order."""
-    rows = [(job_id, *entry) for job_id, entry in enumerate(entries, start=1)]
-    return spark.createDataFrame(rows, INPUT_SCHEMAS["curve_jobs"])
+    schema = to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS["curve_jobs"]))
+    rows = [dict(zip(schema.names, (job_id, *entry))) for job_id, entry in enumerate(entries, start=1)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))

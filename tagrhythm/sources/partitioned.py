@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,50 +11,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagrhythm.functions.clock import WEEK_S, period_number
+from tagrhythm.operators.tables import union_batches
 from tagrhythm.sources.files import OwnFolder, SharedPath, complete_folders
 from tagrhythm.sources.scratch import materialize
 
-# Periods wrap around after this many, so that broken clocks cannot create folders without end.
-_MAX_PERIODS = 4_096
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """The folder of a row: ``<name>=<value>``. The calendar or a modulus must bound the values.
+log = logging.getLogger(__name__)
 
-    Where one folder tends to get most rows, ``n_writers`` tasks share its keys from the outset.
-    """
+PERIOD_S = 4 * WEEK_S
+# Periods wrap around after this many, so that broken clocks cannot create folders without end.
+MAX_PERIODS = 4_096
 
-    name: str
-    value: Column
-    n_writers: int = 1
+# The nested folders of a row, ``<name>=<value>``. The calendar or a modulus must bound the values.
+Partitioning = Mapping[str, Column]
 
 
 def by_day(column: str) -> Partitioning:
-    return Partitioning("day", F.col(column).cast("string"), n_writers=8)
+    return {"day": F.col(column)}
 
 
 def by_month(column: str) -> Partitioning:
-    return Partitioning("month", F.trunc(column, "month").cast("string"))
+    return {"month": F.trunc(column, "month")}
 
 
-def by_period(column: str, period_s: int = 4 * WEEK_S) -> Partitioning:
-    period = F.pmod(period_number(F.col(column), period_s), F.lit(_MAX_PERIODS))
-    return Partitioning("period", period.cast("string"))
+def by_period(column: str) -> Partitioning:
+    return {"period": F.pmod(period_number(F.col(column), PERIOD_S), F.lit(MAX_PERIODS))}
 
 
 def by_hash(column: str, n_buckets: int) -> Partitioning:
-    return Partitioning("bucket", F.pmod(F.xxhash64(column), F.lit(n_buckets)).cast("string"))
+    return {"bucket": F.pmod(F.xxhash64(column), F.lit(n_buckets))}
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one writer at a time, in which a change rewrites only the partitions that it touches.
+    """A table with one writer at a time. Only a partition in which stored keys change is rewritten.
 
     Attributes:
         schema: The columns, as DDL.
         keys: Written rows replace all stored rows with the same values in these columns.
         partitioning: Must put rows with equal keys in the same partition.
+        sorted_by: The order within files, which lets a filter on these columns skip most pages.
     """
 
     spark: SparkSession
@@ -62,10 +58,20 @@ class PartitionedTable:
     keys: Sequence[str]
     partitioning: Partitioning
     format: str = "parquet"
+    sorted_by: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """The stored rows. A table that was never written is empty."""
-        return self._load(list(self._folders().values()))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or only those in the partitions that the rows of ``near`` would fall in.
+
+        A table that was never written is empty, and one whose last writer was stopped is still complete.
+        """
+        folders = self._folders()
+        wanted, pending = None if near is None else self._partitions_of(near), []
+        for journal in self._pending_journals():
+            rows = self.spark.read.schema(self.schema).parquet(journal)
+            folders -= self._partitions_of(rows)
+            pending.append(rows if wanted is None else rows.where(self._is_in(wanted)))
+        return union_batches(self._load(folders if wanted is None else folders & wanted), *pending)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the stored rows with their keys. Other rows stay.
@@ -79,46 +85,60 @@ class PartitionedTable:
         self.merge(rows.select(*self._columns()), without_replaced)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``rows`` fall in as ``combine(their stored rows, rows)``."""
-        self._finish_interrupted_merges()
-        folders, touched = self._folders(), []
-        if folders:
+        """Store ``combine(stored rows, rows)``. It must treat each key by itself, and keep those that ``rows`` lack."""
+        for journal in self._pending_journals():
+            self._apply(journal)
+            log.warning("finished an interrupted write; its journal %s is no longer needed", journal)
+        changed = set()
+        if folders := self._folders():
             rows = materialize(rows, "changes")
-            values = rows.select(self.partitioning.value).distinct().collect()
-            touched = [folders[value] for (value,) in values if value in folders]
-        if not touched:
-            self._overwrite_partitions(combine(self._load([]).limit(0), rows))
-            return
-        # Swapping partitions isn't atomic. Their new content is saved first, so that rows which are
-        # only carried over survive a crash in the middle of the swap.
-        journal = OwnFolder(self.spark, f"{self.location}/_journal", "merge")
-        journal.fill(combine(self._load(touched), rows))
-        self._apply(journal.location)
-        journal.remove()
+            if touched := folders & self._partitions_of(rows):
+                known = self._load(touched).select(self._partition().alias("partition"), *self.keys).distinct()
+                met = known.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+                changed = {partition for (partition,) in met.select("partition").distinct().collect()}
+        if changed:
+            # Swapping partitions isn't atomic. Their new content is saved first, so that rows which are
+            # only carried over survive a crash in the middle of the swap.
+            journal = OwnFolder(self.spark, f"{self.location}/_journal", "merge")
+            journal.fill(combine(self._load(changed), rows.where(self._is_in(changed))))
+            self._apply(journal.location)
+            journal.remove()
+            rows = rows.where(~self._is_in(changed))
+        self._write(combine(self._load([]).limit(0), rows), "append")
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _load(self, folders: list[str]) -> DataFrame:
+    def _partition(self) -> Column:
+        levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitioning.items())
+        return F.concat_ws("/", *levels)
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {partition for (partition,) in rows.select(self._partition()).distinct().collect()}
+
+    def _is_in(self, partitions: set[str]) -> Column:
+        return self._partition().isin(partitions)
+
+    def _load(self, partitions: Iterable[str]) -> DataFrame:
+        folders = [f"{self.location}/{partition}" for partition in sorted(partitions)]
         return self.spark.read.schema(self.schema).format(self.format).load(folders)
 
-    def _folders(self) -> dict[str, str]:
-        found = SharedPath(self.spark, f"{self.location}/{self.partitioning.name}=*").matches()
-        return {folder.rpartition("=")[2]: folder for folder in found}
+    def _folders(self) -> set[str]:
+        pattern = "/".join([self.location, *(f"{name}=*" for name in self.partitioning)])
+        folders = SharedPath(self.spark, pattern).matches()
+        return {"/".join(folder.split("/")[-len(self.partitioning) :]) for folder in folders}
 
-    def _finish_interrupted_merges(self) -> None:
-        for journal in complete_folders(self.spark, f"{self.location}/_journal"):
-            if not SharedPath(self.spark, f"{journal}/_APPLIED").exists():
-                self._apply(journal)
+    def _pending_journals(self) -> list[str]:
+        journals = complete_folders(self.spark, f"{self.location}/_journal")
+        return [journal for journal in journals if not SharedPath(self.spark, f"{journal}/_APPLIED").exists()]
 
     def _apply(self, journal: str) -> None:
-        self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(journal))
+        self._write(self.spark.read.schema(self.schema).parquet(journal), "overwrite")
         SharedPath(self.spark, f"{journal}/_APPLIED").touch()
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        name = self.partitioning.name
-        placed = rows.select(*self._columns(), self.partitioning.value.alias(name))
-        shared = placed.withColumn("writer", F.pmod(F.xxhash64(*self.keys), F.lit(self.partitioning.n_writers)))
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        levels = list(self.partitioning)
         # Rebalancing gives a small partition few files and splits a large one over many tasks.
-        writer = shared.hint("rebalance", name, "writer").drop("writer").write.partitionBy(name).format(self.format)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location)
+        placed = rows.select(*self._columns()).withColumns(dict(self.partitioning)).hint("rebalance", *levels)
+        writer = placed.sortWithinPartitions(*levels, *self.sorted_by).write.partitionBy(*levels).format(self.format)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(self.location)

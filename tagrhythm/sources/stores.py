@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,14 @@ from tagrhythm.operators.curves import (
 )
 from tagrhythm.operators.tables import union_batches
 from tagrhythm.schemas import INPUT_SCHEMAS, JOB, SERIES_SCHEMA
+from tagrhythm.sources.files import SharedPath
 from tagrhythm.sources.partitioned import PartitionedTable, Partitioning, by_day, by_hash, by_month, by_period
 from tagrhythm.sources.payloads import DECODED_SCHEMA, QUARANTINE_SCHEMA
 
 _PUBLISHED_JOB = ("BuildingId", "TriggerTime")
-_BUILDING_BUCKETS = 32
+_READING = ("tag_id", "epoch_s", "received_s")
+# By default a new store gets a bucket for every so many of the session's shuffle partitions.
+_PARTITIONS_PER_BUCKET, _MIN_BUCKETS = 16, 2
 
 
 def _ddl(columns: Mapping[str, str]) -> str:
@@ -31,42 +35,62 @@ def _ddl(columns: Mapping[str, str]) -> str:
 class Store:
     """One output folder. Each table is a subfolder, which appears when it is first written.
 
-    Results are partitioned by trigger date and not by building: a run usually adds one date, so it
-    rewrites nothing, and the number of folders doesn't grow with the fleet.
+    Large tables are partitioned by date or period, and below that into buckets of buildings or tags. New
+    keys are appended, and replacing one building or tag rewrites only its bucket.
 
     Args:
         numbered_runs: Whether the curve tables have a ``Run`` column that says which run wrote a row.
+        n_buckets: For a new store; by default in proportion to the session's shuffle partitions. A store
+            records its number and keeps it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, numbered_runs: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, numbered_runs: bool = False, n_buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self._folder = folder
         self._run_column = {"Run": "int"} if numbered_runs else {}
+        self._wanted_buckets = n_buckets
 
-    def _table(
-        self, name: str, schema: str, keys: Sequence[str], partitioning: Partitioning, format: str = "parquet"
-    ) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self._folder}/{name}", schema, keys, partitioning, format)
+    @cached_property
+    def n_buckets(self) -> int:
+        for marker in SharedPath(self.spark, f"{self._folder}/_buckets-*").matches():
+            if self._wanted_buckets not in (None, recorded := int(marker.rpartition("-")[2])):
+                raise ValueError(f"the store in {self._folder} has {recorded} buckets, not {self._wanted_buckets}")
+            return recorded
+        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        chosen = self._wanted_buckets or max(n_partitions // _PARTITIONS_PER_BUCKET, _MIN_BUCKETS)
+        SharedPath(self.spark, f"{self._folder}/_buckets-{chosen}").touch()
+        return chosen
+
+    def _table(self, name: str, schema: str, keys: Sequence[str], layout: Partitioning, **options) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self._folder}/{name}", schema, keys, layout, **options)
+
+    def _by_job(self, building: str, date: str) -> Partitioning:
+        return {**by_day(date), **by_hash(building, self.n_buckets)}
+
+    def _by_time_and_tag(self) -> Partitioning:
+        return {**by_period("epoch_s"), **by_hash("tag_id", self.n_buckets)}
 
     def curves(self, kind: str) -> PartitionedTable:
         """The daily or the weekly risk curves."""
         schema = _ddl(CURVE_COLUMNS[kind] | self._run_column)
-        return self._table(f"{kind}_curves", schema, _PUBLISHED_JOB, by_day("TriggerTime"))
+        return self._table(f"{kind}_curves", schema, _PUBLISHED_JOB, self._by_job(*_PUBLISHED_JOB))
 
-    def both_curves(self) -> DataFrame:
+    def both_curves(self, near: DataFrame | None = None) -> DataFrame:
         """What both curve tables hold, told apart by ``Curve``; daily rows have ``WeekDay`` -1."""
-        stored = union_batches(*(self.curves(kind).read().withColumn("Curve", F.lit(kind)) for kind in BOTH))
+        stored = union_batches(*(self.curves(kind).read(near).withColumn("Curve", F.lit(kind)) for kind in BOTH))
         return stored.fillna({"WeekDay": EVERY_DAY}).select("Curve", *WEEKLY_COLUMNS, *self._run_column)
 
     def documents(self, kind: str) -> PartitionedTable:
         """The daily or the weekly curves as JSON documents, one per line."""
         schema = _ddl(DOCUMENT_FIELDS[kind])
-        return self._table(f"{kind}_documents", schema, _PUBLISHED_JOB, by_day("TriggerTime"), "json")
+        return self._table(f"{kind}_documents", schema, _PUBLISHED_JOB, self._by_job(*_PUBLISHED_JOB), format="json")
 
     @property
     def current_curves(self) -> PartitionedTable:
         """Each building's newest daily curves."""
-        partitioning = by_hash("BuildingId", _BUILDING_BUCKETS)
+        partitioning = by_hash("BuildingId", self.n_buckets)
         return self._table("current_daily_curves", _ddl(DAILY_COLUMNS), ["BuildingId"], partitioning)
 
     @property
@@ -95,13 +119,13 @@ class Store:
     def models(self) -> PartitionedTable:
         """The calendar model and the two reading thresholds of each regular series."""
         schema = f"{SERIES_SCHEMA}, intercept double, weights array<double>, threshold1 double, threshold2 double"
-        return self._table("models", schema, JOB, by_month("trigger_date"))
+        return self._table("models", schema, JOB, self._by_job(*JOB))
 
     @property
     def robust_models(self) -> PartitionedTable:
         """The robustly fitted calendar model of each series."""
         schema = f"{SERIES_SCHEMA}, intercept double, weights array<double>"
-        return self._table("robust_models", schema, JOB, by_month("trigger_date"))
+        return self._table("robust_models", schema, JOB, self._by_job(*JOB))
 
     @property
     def fetched_readings(self) -> PartitionedTable:
@@ -117,4 +141,20 @@ class Store:
     def history(self) -> PartitionedTable:
         """One value per tag and time, and the ``action`` by which the last merge to reach it settled it."""
         schema = "tag_id bigint, epoch_s bigint, value double, arrived_s bigint, action string"
-        return self._table("history", schema, ["tag_id", "epoch_s"], by_period("epoch_s"))
+        return self._table("history", schema, ["tag_id", "epoch_s"], self._by_time_and_tag())
+
+    @property
+    def gap_free_history(self) -> PartitionedTable:
+        """Each regular series at every quarter hour, measured or estimated."""
+        schema = f"{SERIES_SCHEMA}, ts timestamp_ntz, n_readings bigint, expected double, value double"
+        return self._table("gap_free_history", schema, JOB, self._by_job(*JOB))
+
+    @property
+    def archive(self) -> PartitionedTable:
+        """Readings as they came, repeats included, laid out for fetching by tag and time."""
+        return self._table("archive", INPUT_SCHEMAS["readings"], _READING, self._by_time_and_tag(), sorted_by=_READING)
+
+    @property
+    def undated_readings(self) -> PartitionedTable:
+        """Readings whose time is out of range."""
+        return self._table("undated_readings", INPUT_SCHEMAS["readings"], _READING, by_hash("tag_id", self.n_buckets))

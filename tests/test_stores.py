@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import datetime
 import json
+import math
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tagrhythm.operators.curves import DAILY, DAILY_COLUMNS, DOCUMENT_FIELDS, WEEKLY
-from tagrhythm.plans import ingestion, publishing
+from tagrhythm.plans import archive, ingestion, publishing
 from tagrhythm.schemas import INPUT_SCHEMAS
 from tagrhythm.sources.partitioned import PartitionedTable
 from tagrhythm.sources.stores import Store
 from tests.compare import assert_same_table
-from tests.fleet import Fleet, frame, office_load, tuples
+from tests.fleet import DAY, Fleet, frame, office_load, tuples
 
 JANUARY, FEBRUARY = "2024-01-01", "2024-02-01"
 
@@ -49,18 +51,37 @@ def test_a_write_replaces_only_its_own_buildings_and_dates(spark, store):
     assert table.read().dtypes == list(DAILY_COLUMNS.items())
 
 
-def test_a_stop_in_the_middle_of_a_swap_loses_no_other_buildings_rows(spark, store, monkeypatch):
-    table = store.curves(DAILY)
+def files(table) -> set[Path]:
+    return set(Path(table.location).glob("*=*/**/*.parquet"))
+
+
+def test_replacing_one_building_rewrites_one_bucket_and_a_new_one_rewrites_nothing(spark, tmp_path):
+    table = Store(spark, str(tmp_path), n_buckets=8).curves(DAILY)
+    table.replace(curve_rows(spark, *((str(building), FEBRUARY, 1) for building in range(40))))
+    before = files(table)
+    Store(spark, str(tmp_path)).curves(DAILY).replace(curve_rows(spark, ("7", FEBRUARY, 2)))
+    between = files(table)
+    assert len(before) == 8 and len(before - between) == 1 and not list(Path(table.location).glob("_journal/*"))
+    table.replace(curve_rows(spark, ("40", FEBRUARY, 1)))
+    assert files(table) > between
+    assert held(table) == sorted((str(building), FEBRUARY, 1 + (building == 7)) for building in range(41))
+    with pytest.raises(ValueError, match="has 8 buckets"):
+        Store(spark, str(tmp_path), n_buckets=9).curves(DAILY)
+
+
+def test_a_stop_in_the_middle_of_a_swap_loses_no_other_buildings_rows(spark, tmp_path, monkeypatch):
+    table = Store(spark, str(tmp_path), n_buckets=1).curves(DAILY)
     table.replace(curve_rows(spark, ("1", FEBRUARY, 10), ("2", FEBRUARY, 20)))
 
     def empty_the_partition_and_stop(*_):
-        for file in Path(table.location, f"day={FEBRUARY}").iterdir():
+        for file in files(table):
             file.unlink()
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PartitionedTable, "_overwrite_partitions", empty_the_partition_and_stop)
+        patch.setattr(PartitionedTable, "_write", empty_the_partition_and_stop)
         table.replace(curve_rows(spark, ("1", FEBRUARY, 11)))
+    assert held(table) == [("1", FEBRUARY, 11), ("2", FEBRUARY, 20)]
     table.replace(curve_rows(spark, ("1", FEBRUARY, 12)))
     table.replace(curve_rows(spark, ("3", JANUARY, 30)))
     assert held(table) == [("1", FEBRUARY, 12), ("2", FEBRUARY, 20), ("3", JANUARY, 30)]
@@ -90,6 +111,32 @@ def test_ingesting_payloads_again_doubles_nothing(spark, store):
         ingestion.ingest(frame(spark, answers, INPUT_SCHEMAS["reading_payloads"]), store)
     assert tuples(store.fetched_readings.read()) == [(1, 0, 7, 5, 1.0, 20), (1, 1, 7, 5, None, 20)]
     assert tuples(store.quarantine.read()) == [(2, "malformed", "[{", 20)]
+    before = files(store.fetched_readings)
+    ingestion.ingest(frame(spark, [(3, *answers[0][1:])], INPUT_SCHEMAS["reading_payloads"]), store)
+    assert files(store.fetched_readings) > before
+
+
+def test_undatable_readings_are_counted_and_kept(spark, store, caplog):
+    in_microseconds = (1, 1_700_000_000_000_000, 2.0, 0)
+    readings = frame(spark, [(1, 1_700_000_000, 1.0, 0), in_microseconds], INPUT_SCHEMAS["readings"])
+    assert ingestion.report_undatable(readings, store) == 1 and "1 readings cannot be dated" in caplog.text
+    assert tuples(store.undated_readings.read()) == [in_microseconds]
+
+
+def test_the_archive_keeps_every_row_and_a_fetch_opens_few_files(spark, store):
+    last_s = 253_402_271_999
+    dated = [(tag, day * DAY, float(day), 0) for tag in range(8) for day in range(0, 100, 10)]
+    dated += [dated[0], (1, 5, None, 0), (1, last_s, math.inf, 0)]
+    undated = [(1, -1, 1.0, 0), (1, last_s + 1, 2.0, 0)]
+    for _ in range(2):
+        archive.archive(frame(spark, dated + undated, INPUT_SCHEMAS["readings"]), store, "Asia/Shanghai")
+    assert (tuples(store.archive.read()), tuples(store.undated_readings.read())) == (sorted(dated), undated)
+    assert tuples(archive.inventory(store, "Asia/Shanghai").where("month > '2'")) == [
+        (1, "9999-12", 1, last_s, last_s, 0, None, None),
+        (1, "undated", 2, -1, last_s + 1, 2, 1.0, 2.0),
+    ]
+    fetched = archive.fetch(store, [3], 30 * DAY, 50 * DAY)
+    assert tuples(fetched, "tag_id", "value") == [(3, 30.0), (3, 40.0)] and len(fetched.inputFiles()) == 1
 
 
 @pytest.fixture(scope="module")
@@ -134,10 +181,17 @@ def test_a_restart_redoes_half_written_jobs_and_skips_finished_ones(spark, tmp_p
     assert_same_table(store.both_curves().drop("Run").toArrow(), published.both_curves().toArrow())
 
 
+def test_one_building_is_published_on_demand_beside_the_others(spark, store, inputs, published):
+    store.curves(DAILY).replace(curve_rows(spark, ("1", FEBRUARY, 10), ("2", JANUARY, 20), ("2", FEBRUARY, 21)))
+    curves = publishing.publish_building(inputs, store, 2, *map(datetime.date.fromisoformat, (JANUARY, FEBRUARY)))
+    assert_same_table(curves.toArrow(), published.both_curves().where("BuildingId = '2'").toArrow())
+    assert sorted(set(held(store.curves(DAILY)))) == [("1", FEBRUARY, 10), ("2", JANUARY, 20), ("2", FEBRUARY, 2)]
+
+
 def test_each_exported_line_parses_back_to_its_curve_row(published):
     publishing.export_documents(published.both_curves(), published)
     for kind, fields in DOCUMENT_FIELDS.items():
-        files = Path(published.documents(kind).location).glob("*/*.json")
+        files = Path(published.documents(kind).location).glob("*/*/*.json")
         documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
         assert {tuple(document) for document in documents} == {tuple(fields)}
         assert sorted(tuple(d.values()) for d in documents) == tuples(published.curves(kind).read(), *fields)

@@ -26,7 +26,7 @@ MAX_ACTIVE = 1 + len(_LEVELS)
 
 _OFFSETS = {part: INDICATORS.index(f"{part}_{levels[0]}") - levels[0] for part, levels in _LEVELS.items()}
 
-# The calendar's cycles, each with the positions of the indicators that describe it.
+# The calendar's cycles from the shortest on, each with the positions of the indicators that describe it.
 _CYCLE_PARTS = {"daily": ("hour", "minute"), "weekly": ("workday", "weekday"), "monthly": "day", "yearly": "month"}
 CYCLES = {
     cycle: [position for position, name in enumerate(INDICATORS) if name.startswith(parts)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import second_of_day, time_slot
-from tagrhythm.functions.numeric import abs_residual, risk_index, snap
+from tagrhythm.functions.numeric import abs_residual, exceeds, risk_index, snap
 from tagrhythm.operators.lookup import Lookup, hash_salt
 from tagrhythm.operators.tables import top_rows
 from tagrhythm.schemas import DEVICE
@@ -116,6 +116,11 @@ def is_high_risk() -> Column:
     return F.col("risk_index") == 2
 
 
+def is_beyond_usual() -> Column:
+    """Whether a row's residual is above the upper threshold. An exact fit reaches that threshold, but isn't above."""
+    return exceeds(F.col("residual"), F.col("threshold2"))
+
+
 def curve_name() -> Column:
     """``daily`` or ``weekly``."""
     return F.when(F.col("is_daily"), DAILY).otherwise(WEEKLY)

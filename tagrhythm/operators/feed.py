@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import HOUR_S, QUARTER_HOUR_S, epoch_to_local, floor_to, is_later_by, wall_to_date
+from tagrhythm.functions.clock import (
+    DAY_S,
+    HOUR_S,
+    QUARTER_HOUR_S,
+    epoch_to_local,
+    floor_to,
+    is_later_by,
+    wall_to_date,
+    wall_to_timestamp,
+)
 from tagrhythm.functions.numeric import finite_or_null, is_finite
 from tagrhythm.operators.readings import with_wall_time
 from tagrhythm.operators.tables import top_rows
@@ -62,24 +71,56 @@ def profile_feed(readings: DataFrame, grid_s: int = QUARTER_HOUR_S, late_after_s
     )
 
 
-def frozen_days(readings: DataFrame, zone: str, min_span_s: int = 12 * HOUR_S) -> DataFrame:
-    """The local dates on which a tag that otherwise varies sent one value only, over ``min_span_s`` or more."""
-    days = (
-        with_wall_time(readings, zone)
-        .groupBy("tag_id", wall_to_date(F.col("wall_s")).alias("local_date"))
+def _steady_pieces(readings: DataFrame, max_gap_s: int) -> DataFrame:
+    """The runs of one value within each tag's days, with the range of the whole day. Conflicting readings end a run."""
+    day = ["tag_id", "day_s"]
+    instants = readings.groupBy("tag_id", "wall_s").agg(
+        F.count("*").alias("n_readings"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    value = F.when(F.col("low") == F.col("high"), F.col("low"))
+    timeline, whole = Window.partitionBy(*day).orderBy("wall_s"), Window.partitionBy(*day)
+    goes_on = (value == F.lag(value).over(timeline)) & (F.col("wall_s") - F.lag("wall_s").over(timeline) <= max_gap_s)
+    pieces = (
+        instants.withColumn("day_s", floor_to(F.col("wall_s"), DAY_S))
+        .withColumn("opens", ~F.coalesce(goes_on, F.lit(False)))
+        .withColumn("piece", F.count_if("opens").over(timeline))
+        .groupBy(*day, "piece", "low", "high")
+        .agg(F.min("wall_s").alias("first_s"), F.max("wall_s").alias("last_s"), F.sum("n_readings").alias("n_readings"))
+    )
+    extremes = {"low": F.min("low").over(whole), "high": F.max("high").over(whole)}
+    ends = {"opens_day": F.col("piece") == 1, "closes_day": F.col("piece") == F.max("piece").over(whole)}
+    return pieces.withColumn("value", value).withColumns(extremes | ends)
+
+
+def frozen_days(
+    readings: DataFrame, zone: str, min_span_s: int = 12 * HOUR_S, min_readings: int = 12, max_gap_s: int = 3 * HOUR_S
+) -> DataFrame:
+    """One row for each local date of each run in which a tag that otherwise varies sent one value only.
+
+    A run lasts ``min_span_s`` or more, has ``min_readings`` or more, and no silence of over ``max_gap_s``.
+    It may cross midnight: runs are found day by day, and only those at a day's ends are then joined.
+    """
+    timeline, whole = Window.partitionBy("tag_id").orderBy("first_s"), Window.partitionBy("tag_id")
+    is_long = F.col("last_s") - F.col("first_s") >= min_span_s
+    before = F.lag(F.when(F.col("closes_day"), F.struct("value", "last_s"))).over(timeline)
+    is_near = F.col("first_s") - before["last_s"] <= max_gap_s
+    goes_on = F.col("opens_day") & (before["value"] == F.col("value")) & is_near
+    runs = (
+        _steady_pieces(with_wall_time(readings, zone), max_gap_s)
+        .where(F.col("opens_day") | F.col("closes_day") | is_long)
+        .withColumn("varies", F.min("low").over(whole) < F.max("high").over(whole))
+        .withColumn("opens", ~F.coalesce(goes_on, F.lit(False)))
+        .withColumn("run", F.count_if("opens").over(timeline))
+        .where("varies")
+        .groupBy("tag_id", "run", F.col("value").alias("frozen_value"))
         .agg(
-            F.count("*").alias("n_readings"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            (F.max("epoch_s") - F.min("epoch_s")).alias("span_s"),
+            F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"), F.sum("n_readings").alias("n_readings")
         )
+        .where(is_long & (F.col("n_readings") >= min_readings))
     )
-    all_days = Window.partitionBy("tag_id")
-    return (
-        days.withColumn("varies", F.min("low").over(all_days) < F.max("high").over(all_days))
-        .where(F.col("varies") & (F.col("low") == F.col("high")) & (F.col("span_s") >= min_span_s))
-        .select("tag_id", "local_date", "n_readings", F.col("low").alias("frozen_value"))
-    )
+    dates = F.explode(F.sequence(wall_to_date(F.col("first_s")), wall_to_date(F.col("last_s")))).alias("local_date")
+    bounds = (wall_to_timestamp(F.col(f"{end}_s")).alias(f"{end}_ts") for end in ("first", "last"))
+    return runs.select("tag_id", dates, *bounds, "n_readings", "frozen_value")
 
 
 def _approx_distinct(column: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -85,13 +86,21 @@ def fit_linear_by_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _cycle_shares(moments: Moments) -> Record:
-    whole, *partial = (_training_score(moments, solve(moments, without)[1]) for without in ((), *CYCLES.values()))
-    shares = (None if whole is None else float(_snapped(whole - score)) for score in partial)
-    return {"r2_train": whole, **dict(zip(CYCLES, shares))}
+    cycles = list(CYCLES.values())
+    longer = (list(chain(*cycles[n_used:])) for n_used in range(1, len(cycles) + 1))
+    scores = [_training_score(moments, solve(moments, without)[1]) for without in longer]
+    if None in scores:
+        return dict.fromkeys(["r2_train", *CYCLES])
+    # A constant series is fitted exactly before any cycle is added.
+    gains = np.diff(scores, prepend=_training_score(moments, np.zeros(len(INDICATORS))))
+    return {"r2_train": scores[-1], **dict(zip(CYCLES, _snapped(gains).tolist()))}
 
 
 def cycle_shares(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series, its ``r2_train`` and, for each of the ``CYCLES``, how much of it a fit without that cycle loses."""
+    """Per series, its ``r2_train`` and how much of it each of the ``CYCLES`` adds to the shorter ones.
+
+    In a short window a longer cycle can stand in for a shorter one, so the shorter gets the credit.
+    """
     fields = pa.schema(dict.fromkeys(["r2_train", *CYCLES], pa.float64()))
     return reduce_moments(partial_moments(rows, keys), keys, _cycle_shares, fields)
 

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import hour_of_day, time_slot, wall_to_date
 from tagrhythm.functions.numeric import exceeds, snap
-from tagrhythm.operators.curves import BOTH, DAILY, THRESHOLDS, WEEKLY, curve_name, is_high_risk, slot_salt
+from tagrhythm.operators.curves import (
+    BOTH,
+    DAILY,
+    THRESHOLDS,
+    WEEKLY,
+    curve_name,
+    is_beyond_usual,
+    is_high_risk,
+    slot_salt,
+)
 from tagrhythm.operators.jobs import with_neighbours
 from tagrhythm.operators.lookup import Lookup, hash_salt
 from tagrhythm.operators.periods import high_risk_runs
@@ -70,14 +79,14 @@ def riskiest_series(analysis: Analysis, k: int) -> DataFrame:
     return top_rows(scored, JOB, ranking, k).select(*JOB, "position", "device_id", "tag_id", "score", *SIGNAL)
 
 
-def _risk_by_date(analysis: Analysis, models: Lookup) -> DataFrame:
-    """Per signal and local date, a summary of its single rows and their risk."""
+def _risk_by_date(analysis: Analysis, models: Lookup, is_high: Column) -> DataFrame:
+    """Per signal and local date, a summary of its single rows and how many of them count as high."""
     return (
         analysis.reading_risks(models)
         .groupBy(*SIGNAL, wall_to_date(F.col("wall_s")).alias("local_date"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(is_high_risk()).alias("n_high"),
+            F.count_if(is_high).alias("n_high"),
             snap(F.avg("value")).alias("mean_value"),
             snap(F.avg("fitted")).alias("mean_fitted"),
             F.max("residual").alias("max_residual"),
@@ -89,12 +98,12 @@ def riskiest_history(analysis: Analysis) -> DataFrame:
     """Day by day, the actual and fitted values of each job's riskiest series."""
     chosen = materialize(riskiest_series(analysis, 1).select(*SERIES, *SIGNAL), "riskiest")
     models = analysis.models.narrowed(lambda table: table.join(chosen, list(SIGNAL), "left_semi"))
-    return chosen.join(_risk_by_date(analysis, models), list(SIGNAL)).drop(*SIGNAL)
+    return chosen.join(_risk_by_date(analysis, models, is_high_risk()), list(SIGNAL)).drop(*SIGNAL)
 
 
 def anomalous_days(analysis: Analysis, one_in: int = 3) -> DataFrame:
-    """The dates on which more than ``one_in`` so many of a device's rows are at high risk; one in ten is usual."""
-    days = analysis.prepared.restore_tag_ids(_risk_by_date(analysis, analysis.regular_models))
+    """The dates on which more than ``one_in`` so many of a device's rows stray unusually; one in ten is usual."""
+    days = analysis.prepared.restore_tag_ids(_risk_by_date(analysis, analysis.regular_models, is_beyond_usual()))
     totals = F.count("*").alias("n_series"), F.sum("n_rows").alias("n_rows"), F.sum("n_high").alias("n_high")
     return days.groupBy(*DEVICE, "local_date").agg(*totals).where(F.col("n_high") * one_in > F.col("n_rows"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagrhythm.config import Settings
 from tagrhythm.operators.catalog import metric_catalog
@@ -26,5 +27,12 @@ def analysed_catalog(spark: SparkSession, data_dir: str, settings: Settings) ->
     return metric_catalog(*tables, settings.tag_type)
 
 
+def with_most_tags(prepared: Preparation, owner: str) -> int | None:
+    """The ``building_id`` or ``device_id`` with the most analysed tags, the lowest among equals."""
+    counts = prepared.job_tags.groupBy(owner).agg(F.count_distinct("tag_id").alias("n_tags"))
+    largest = counts.orderBy(F.desc("n_tags"), owner).first()
+    return None if largest is None else largest[owner]
+
+
 def scratch_store(spark: SparkSession, numbered_runs: bool = False) -> Store:
     return Store(spark, scratch_folder(spark, "store"), numbered_runs)

@@ -1,4 +1,7 @@
-"""Summaries of all readings, across the fleet and without regard to jobs."""
+"""Summaries of all readings, across the fleet and without regard to jobs.
+
+Those that need local times set aside, and report, the readings whose time is beyond any calendar.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,13 @@ from pyspark.sql import functions as F
 from tagrhythm.config import DEFAULTS, Settings
 from tagrhythm.functions.clock import QUARTER_HOUR_S, hour_of_day
 from tagrhythm.operators import feed
+from tagrhythm.operators.catalog import filter_tag_type
 from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.quantiles import approx_quantiles
 from tagrhythm.operators.readings import attach_metadata, usable_readings, with_wall_time
 from tagrhythm.operators.shapes import cluster_shapes, daily_shapes
-from tagrhythm.queries.common import analysed_catalog
+from tagrhythm.plans import archive, ingestion
+from tagrhythm.queries.common import analysed_catalog, scratch_store
 from tagrhythm.sources.inputs import read_table
 from tagrhythm.sources.scratch import materialize
 
@@ -21,13 +26,19 @@ NORMAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 N_SHAPES = 6
 
 
+def _checked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = read_table(spark, data_dir, "readings")
+    ingestion.report_undatable(readings, scratch_store(spark))
+    return readings
+
+
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_readings(read_table(spark, data_dir, "readings"))
+    return usable_readings(_checked_readings(spark, data_dir))
 
 
 def quarter_hour_means(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every tag resampled to the 15-minute grid that the curves assume. Empty slots get no row."""
-    return feed.resample(_usable(spark, data_dir), QUARTER_HOUR_S)
+    return feed.resample(usable_readings(read_table(spark, data_dir, "readings")), QUARTER_HOUR_S)
 
 
 def daylight_saving_means(spark: SparkSession, data_dir: str, settings: Settings = IN_BERLIN) -> DataFrame:
@@ -41,8 +52,9 @@ def reading_quality(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def frozen_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The days on which a sensor was stuck. A stuck sensor fits any calendar, so the models cannot tell."""
-    return feed.frozen_days(_usable(spark, data_dir), settings.zone)
+    """The days on which an analysed sensor was stuck on one value, which fits any calendar model."""
+    analysed = filter_tag_type(read_table(spark, data_dir, "sensor_tags"), settings.tag_type).select("tag_id")
+    return feed.frozen_days(attach_metadata(_usable(spark, data_dir), Lookup.measured(analysed)), settings.zone)
 
 
 def approx_daily_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +64,7 @@ def approx_daily_coverage(spark: SparkSession, data_dir: str, settings: Settings
 
 def approx_chatty_tags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The tags that flood the feed in each month, and so inflate the alignment of their devices."""
-    return feed.chatty_tags(read_table(spark, data_dir, "readings"), settings.zone)
+    return feed.chatty_tags(_checked_readings(spark, data_dir), settings.zone)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,3 +80,10 @@ def cluster_daily_shapes(spark: SparkSession, data_dir: str, settings: Settings
     """Tags grouped by the shape of their typical day, such as office hours, evening use or night shift."""
     shapes = daily_shapes(with_wall_time(_usable(spark, data_dir), settings.zone))
     return cluster_shapes(shapes, N_SHAPES, settings.seed)
+
+
+def archive_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store all readings so that a tag's time range is cheap to fetch, and list what is stored per tag and month."""
+    store = scratch_store(spark)
+    archive.archive(read_table(spark, data_dir, "readings"), store, settings.zone)
+    return archive.inventory(store, settings.zone)

@@ -16,13 +16,14 @@ from tagrhythm.operators.alignment import blank_under_load
 from tagrhythm.operators.grouped import Record
 from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.moments import MOMENT_FIELDS, Moments, partial_moments_of_feed, reduce_moments
+from tagrhythm.operators.pruning import may_be_among
 from tagrhythm.operators.readings import attach_metadata, usable_readings, with_wall_time
 from tagrhythm.operators.regression import MODEL_FIELDS, least_squares_model
 from tagrhythm.operators.tables import top_rows
-from tagrhythm.plans.monitoring import raise_alerts
+from tagrhythm.plans.monitoring import ModelsInForce, raise_alerts
 from tagrhythm.schemas import SERIES, SERIES_SCHEMA
-from tagrhythm.sources.scratch import materialize
-from tagrhythm.streaming.base import StreamJob
+from tagrhythm.sources.scratch import materialize, materialize_measured, scratch_scope
+from tagrhythm.streaming.base import CalendarStreamJob, StreamJob
 from tagrhythm.streaming.table import StreamTable
 
 
@@ -79,14 +80,14 @@ class LowLoadMask(StreamJob):
         )
 
 
-class RiskAlerts(StreamJob):
+class RiskAlerts(CalendarStreamJob):
     """Records the readings that stray from their tag's current model by the upper threshold or more.
 
     Args:
         models: The saved models and when each applies, from ``plans.monitoring.models_in_force``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, models: Lookup, settings: Settings = DEFAULTS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, models: ModelsInForce, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self._models = models
 
@@ -97,6 +98,7 @@ class RiskAlerts(StreamJob):
         return self._table("alerts", schema, lambda rows: rows.groupBy(*SERIES, "epoch_s").agg(*worst))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._report_undatable(batch, batch_id)
         self.alerts.upsert(raise_alerts(batch, self._models, self.settings.zone), batch_id)
 
     def result(self) -> DataFrame:
@@ -107,11 +109,12 @@ def _moments_and_model(moments: Moments) -> Record:
     return moments.as_record() | least_squares_model(moments)
 
 
-class ModelRefresh(StreamJob):
+class ModelRefresh(CalendarStreamJob):
     """Keeps one calendar model per tag that equals a fit to all its readings so far.
 
     Each model is stored with its moments. A batch adds its own to those of the tags that it
-    touches and solves again, so no reading is read twice.
+    touches and solves again, so no reading is read twice. The files are sorted by tag, and the scan
+    skips the models of other tags.
     """
 
     _fields = pa.schema([*MOMENT_FIELDS, *MODEL_FIELDS])
@@ -124,11 +127,17 @@ class ModelRefresh(StreamJob):
         return self._table("models", from_arrow_schema(self._fields).add("tag_id", "long"), newest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._report_undatable(batch, batch_id)
         readings = with_wall_time(usable_readings(batch), self.settings.zone)
         added = partial_moments_of_feed(readings, ["tag_id"])
-        stored = self.models.read().join(readings.select("tag_id").distinct(), "tag_id", "left_semi")
-        parts = added.unionByName(stored.select(*added.columns))
-        self.models.upsert(reduce_moments(parts, ["tag_id"], _moments_and_model, self._fields), batch_id)
+        with scratch_scope():
+            parts = added.unionByName(self.models_of(readings).select(*added.columns))
+            self.models.upsert(reduce_moments(parts, ["tag_id"], _moments_and_model, self._fields), batch_id)
+
+    def models_of(self, readings: DataFrame) -> DataFrame:
+        """The stored models of the tags among ``readings``."""
+        tags, (n_tags,) = materialize_measured(readings.select("tag_id").distinct(), "tags", F.count("*"))
+        return self.models.read().where(may_be_among(tags, "tag_id", n_tags)).join(tags, "tag_id", "left_semi")
 
     def result(self) -> DataFrame:
         return (

@@ -2,25 +2,44 @@
 
 Readings may be months late and still count, so no watermark could ever release a stream's state,
 and a single batch can touch all of history. The table therefore is the state, and an upsert doesn't
-rewrite it: each batch is stored as a delta, which readers combine with the last snapshot. Once the
-deltas outweigh the snapshot they are folded into a new one, so the cost per row stays constant.
+rewrite it: each batch is stored as a *part*, and readers combine the parts. Now and then a batch is
+merged with the newest parts, which keeps them few and the cost per row low.
+
+The parts lie in a fixed number of partitions, the *slots*. A slot is written again once its part has
+been merged away and one more merge has passed, so a reader outlives the merge that follows it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagrhythm.sources.files import OwnFolder, SharedPath, complete_folders
+from tagrhythm.sources.files import SharedPath
+
+MAX_PARTS = 12
+
+_MARKER = "_batches"
 
-_SNAPSHOT, _DELTA = "snapshot", "delta"
 
+class _Part(NamedTuple):
+    """The rows of the batches from ``first`` to ``last``. Its marker is made only when all of them are in."""
 
-def _batch_and_kind(folder: str) -> tuple[int, str]:
-    batch_id, kind, _ = folder.rpartition("/")[2].split("-")
-    return int(batch_id), kind
+    first: int
+    last: int
+    slot: int
+
+
+def _current(parts: list[_Part]) -> list[_Part]:
+    """The parts that no other one includes, oldest first."""
+    current: list[_Part] = []
+    for part in sorted(parts, key=lambda part: -part.last):
+        if not current or part.last < current[0].first:
+            current.insert(0, part)
+    return current
 
 
 class StreamTable:
@@ -29,6 +48,7 @@ class StreamTable:
     Args:
         combine: Reduces rows of ``schema`` to one per key, whatever their order and however often
             some were reduced before. Without it the table only appends.
+        max_parts: The most parts that a reader opens. There are at most twice as many slots, and one more.
     """
 
     def __init__(
@@ -37,41 +57,52 @@ class StreamTable:
         location: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        max_parts: int = MAX_PARTS,
     ) -> None:
         self._spark = spark
         self._location = location
         self._schema = schema
         self._combine = combine
-        self._written: list[OwnFolder] = []
+        self._max_parts = max_parts
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        parts = self._parts()
+        parts = _current(self._parts())
         return self._combine(self._load(parts)) if self._combine and len(parts) > 1 else self._load(parts)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, unless it is in already and only replayed after a restart."""
         parts = self._parts()
-        if parts and _batch_and_kind(parts[-1])[0] >= batch_id:
+        if any(part.last >= batch_id for part in parts):
             return
-        folding = self._combine is not None and self._deltas_outweigh_snapshot(parts)
-        if folding:
-            rows = self._load(parts).unionByName(rows)
-        folder = OwnFolder(self._spark, self._location, f"{batch_id:012d}-{_SNAPSHOT if folding else _DELTA}")
-        folder.fill(self._combine(rows) if self._combine else rows)
-        while folding and self._written:
-            self._written.pop().remove()
-        self._written.append(folder)
-
-    def _parts(self) -> list[str]:
-        """The last snapshot and the deltas since. A write that didn't finish is never among them."""
-        folders = complete_folders(self._spark, self._location)
-        snapshots = [place for place, folder in enumerate(folders) if _batch_and_kind(folder)[1] == _SNAPSHOT]
-        return folders[max(snapshots, default=0) :]
-
-    def _deltas_outweigh_snapshot(self, parts: list[str]) -> bool:
-        sizes = [SharedPath(self._spark, part).size() for part in parts]
-        return len(parts) > 1 and sum(sizes[1:]) >= sizes[0]
-
-    def _load(self, parts: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*parts)
+        merged = self._due_for_merging(_current(parts))
+        rows = self._load(merged).unionByName(rows) if merged else rows
+        part = _Part(merged[0].first if merged else batch_id, batch_id, self._free_slot(parts))
+        writer = (self._combine(rows) if self._combine else rows).withColumn("table_slot", F.lit(part.slot)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._location, "overwrite", "table_slot")
+
+        # Without any rows Spark leaves the slot as it was: absent, or under its old marker.
+        markers = SharedPath(self._spark, f"{self._folder(part)}/{_MARKER}-*")
+        if SharedPath(self._spark, self._folder(part)).exists() and not markers.matches():
+            SharedPath(self._spark, f"{self._folder(part)}/{_MARKER}-{'-'.join(map(str, part))}").touch()
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self._location}/table_slot={part.slot}"
+
+    def _parts(self) -> list[_Part]:
+        markers = SharedPath(self._spark, f"{self._location}/table_slot=*/{_MARKER}-*").matches()
+        return [_Part(*map(int, marker.split("-")[-3:])) for marker in markers]
+
+    def _due_for_merging(self, current: list[_Part]) -> list[_Part]:
+        """The longest run of newest parts whose later ones outweigh the first, if it is all or the parts are many."""
+        sizes = [SharedPath(self._spark, self._folder(part)).size() for part in current]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2)
+        return current[start:] if len(current) >= self._max_parts or (self._combine and start == 0) else []
+
+    def _free_slot(self, parts: list[_Part]) -> int:
+        last_merge = max((part.last for part in parts if part.first < part.last), default=0)
+        in_use = _current(parts) + _current([part for part in parts if part.last < last_merge])
+        return min(set(range(len(in_use) + 1)) - {part.slot for part in in_use})
+
+    def _load(self, parts: list[_Part]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, parts))

@@ -122,6 +122,8 @@ def odd_fleet() -> Fleet:
     fleet.tag(13, "负载率", device=7).report(13, [3.0] * 58 + [50.0] * 2).tag(14, "电流谐波", 7).report(14, [1.0, 2.0] * 30)
     fleet.tag(15, "负载率", device=8).report(15, [3.0] * 59 + [15.0]).tag(16, "电流谐波", 8).report(16, [1.0] * 60)
     fleet.tag(big, "温度" * 1_500, device=-big, customer=big).report(big, office_load(400), "1969-12-30")
+    one_odd_day = [value + 9 * (i // 96 == 2) * (-1) ** (i // 4) for i, value in enumerate(office_load(700, 18))]
+    fleet.tag(18, "功率", device=9).report(18, one_odd_day).tag(19, "功率", device=10).report(19, office_load(400, 18))
     fleet.tag(17, "开关", tag_type=None).report(17, [1.0]).report(500, [1.0, None, 2.0], step=HOUR + 1)
     fleet.device_tags += [(None, 1, "温度", 1), (1, None, "温度", 1), (1, 1, None, 1), (1, 1, "温度", None)] * 2
     fleet.device_tags += [(1, 1, "温度", 600), (77, 9, "温度", 2)]
@@ -134,6 +136,7 @@ def odd_fleet() -> Fleet:
     # These faulty answers are made up for the test.
     for payload_id, text in enumerate([None, " ", "[]", "<html>", '[{"TagId":1,"Ti', '[{"TagId":1,"Time":5}]'], 10):
         fleet.reading_payloads.append((payload_id, 1, 0, 10, 20, text))
+    fleet.reading_payloads += [(20, 1, -9 * DAY, 30 * DAY, 21, None), (21, 1, 40, 50, 22, " "), (22, 1, 9, 9, 23, None)]
     return fleet
 
 

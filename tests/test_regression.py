@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tagrhythm.functions.indicators import INDICATORS, MAX_ACTIVE
-from tagrhythm.operators import features, regression
+from tagrhythm.operators import features, regression, robust
 from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.moments import WEEKEND, Moments, total
 from tagrhythm.operators.robust import DELTA_PER_RMS, fit_robust_models
@@ -56,17 +57,26 @@ def test_the_fit_is_the_smallest_least_squares_solution(spark, n_partitions):
         assert model.r2_train == pytest.approx(1 - errors.var() / values.var(), abs=1e-7)
 
 
-def test_a_cycles_share_is_what_a_fit_without_it_loses(spark):
-    parts = {"daily": ("hour", "minute"), "weekly": ("weekday", "workday"), "monthly": "day", "yearly": "month"}
+def test_a_cycles_share_is_what_it_adds_to_the_shorter_ones(spark):
+    parts = {"daily": ("hour", "minute"), "weekly": ("weekday", "workday"), "monthly": ["day"], "yearly": ["month"]}
     lone = {6: ([START], [1.0])}
     found = {row.series: row for row in regression.cycle_shares(rows_of(spark, SERIES | lone), KEYS).collect()}
     assert set(found[6][1:]) == {None} and found[1].daily > 0.9
     for key, (times, values) in SERIES.items():
-        for cycle, names in parts.items():
-            x = design(times)[:, [not name.startswith(names) for name in INDICATORS]]
+        names, explained = (), 0
+        for cycle, more in parts.items():
+            names, explained = (*names, *more), explained + found[key][cycle]
+            x = design(times)[:, [name.startswith(names) for name in INDICATORS]]
             intercept, weights = least_squares(x, values)
             score = 1 - (values - intercept - x @ weights).var() / values.var()
-            assert found[key][cycle] == pytest.approx(found[key].r2_train - score, abs=1e-6)
+            assert explained == pytest.approx(score, abs=1e-6)
+
+
+def test_four_weeks_of_workdays_are_a_weekly_rhythm_and_a_constant_has_none(spark):
+    times = wall("2024-01-01") + HOUR * np.arange(28 * 24)
+    series = {1: (times, np.where(np.arange(28 * 24) // 24 % 7 < 5, 50, 10)), 2: (times, np.full(28 * 24, 7))}
+    found = tuples(regression.cycle_shares(rows_of(spark, series), KEYS), *KEYS, "daily", "weekly", "monthly", "yearly")
+    assert found == [pytest.approx((1, 0, 1, 0, 0)), (2, 0, 0, 0, 0)]
 
 
 def test_a_level_that_training_never_saw_adds_nothing(spark):
@@ -147,6 +157,14 @@ def test_the_robust_fit_minimises_the_huber_loss(spark, max_rows_in_task):
         assert huber_loss(left, model.delta) == pytest.approx(model.final_loss)
 
 
+def test_a_robust_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(robust, "_MAX_STEPS", 1)
+    rows = rows_of(spark, {1: SERIES[1]}).coalesce(1)
+    models = regression.fit_linear_by_group(rows, KEYS)
+    with pytest.raises(PythonException, match="has not converged"):
+        fit_robust_models(regression.predict_by_group(rows, Lookup(models), KEYS), models, KEYS).collect()
+
+
 def test_monomials_come_by_degree_and_include_the_constant(spark):
     terms = frame(spark, [(2, 3)], "x double, y double").select(*features.polynomial_terms(["x", "y"]).values())
     assert list(terms.first()) == [1, 2, 3, 4, 6, 9, 8, 12, 18, 27, 16, 24, 36, 54, 81, 32, 48, 72, 108, 162, 243]

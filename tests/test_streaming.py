@@ -9,7 +9,7 @@ import pytest
 
 from tagrhythm.schemas import INPUT_SCHEMAS
 from tagrhythm.streaming import feed
-from tagrhythm.streaming.analysis import LowLoadMask
+from tagrhythm.streaming.analysis import LowLoadMask, ModelRefresh
 from tagrhythm.streaming.table import StreamTable
 from tests.fleet import DAY, HOUR, arrow_table, epoch, frame, tuples
 
@@ -90,13 +90,34 @@ def test_only_a_new_job_takes_a_history(deliver, tmp_path):
         job.replay(job.result(), str(tmp_path / "landing"))
 
 
-def test_a_table_folds_its_deltas_and_ignores_unfinished_ones(spark, tmp_path):
-    schema = f"tag_id bigint, {feed.SUMS_SCHEMA}"
-    unfinished = tmp_path / f"{3:012d}-delta-stopped"
+def test_a_model_refresh_reads_only_the_touched_tags_and_sets_undatable_readings_aside(spark, deliver):
+    in_microseconds = (1, 1_700_000_000_000_000, 9.0, 0)
+    job = deliver(ModelRefresh, [(1, 0, 1.0, 0), (1, HOUR, 3.0, 0), (2, 0, 5.0, 0), in_microseconds])
+    models = job.models_of(frame(spark, [(1,)], "tag_id bigint"))
+    assert "EqualTo(tag_id,1)" in models._jdf.queryExecution().executedPlan().toString()
+    assert tuples(models, "tag_id", "n_train") == [(1, 2)] and tuples(job.undatable.read()) == [in_microseconds]
+
+
+SUMS = f"tag_id bigint, {feed.SUMS_SCHEMA}"
+
+
+@pytest.mark.parametrize("combine", [feed.add_sums("tag_id"), None])
+def test_a_table_keeps_few_folders_over_many_restarts_and_ignores_unfinished_writes(spark, tmp_path, combine):
+    unfinished = tmp_path / "table_slot=2"
     unfinished.mkdir()
-    pq.write_table(arrow_table([(1, 1, 1e6)], schema), unfinished / "part.parquet")
-    table = StreamTable(spark, str(tmp_path), schema, feed.add_sums("tag_id"))
+    pq.write_table(arrow_table([(1, 1, 1e6)], SUMS), unfinished / "part.parquet")
+    for batch_id in range(50):
+        table = StreamTable(spark, str(tmp_path), SUMS, combine, max_parts=4)
+        table.upsert(frame(spark, [(1, 1, float(batch_id))] * (batch_id % 10 != 9), SUMS), batch_id)
+        assert len(list(tmp_path.glob("*/"))) <= 9
+    assert tuples(feed.add_sums("tag_id")(table.read())) == [(1, 45, 1_080.0)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
+
+
+def test_a_reader_outlives_the_merge_that_follows_it(spark, tmp_path):
+    table, readers = StreamTable(spark, str(tmp_path), SUMS, feed.add_sums("tag_id"), max_parts=2), []
     for batch_id in range(6):
-        table.upsert(frame(spark, [(1, 1, float(batch_id))], schema), batch_id)
-    assert tuples(table.read()) == [(1, 6, 15.0)]
-    assert len(list(tmp_path.glob("*/_SUCCESS"))) <= 3 and unfinished.exists()
+        table.upsert(frame(spark, [(1, 1, 1.0)], SUMS), batch_id)
+        readers.append(table.read())
+        if batch_id >= 2:
+            assert tuples(readers[-3], "n_readings") == [(batch_id - 1,)]

@@ -17,7 +17,8 @@ from tagrhythm.config import DEFAULTS, THRESHOLD_SCOPES, Settings
 from tagrhythm.operators.curves import DAILY, preview_curves
 from tagrhythm.operators.jobs import as_of_trigger, job_windows
 from tagrhythm.operators.tables import select_series
-from tagrhythm.plans import ingestion, monitoring, publishing
+from tagrhythm.plans import archive as archiving
+from tagrhythm.plans import diagnostics, ingestion, monitoring, publishing
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import Preparation
 from tagrhythm.queries import all_queries
@@ -47,6 +48,10 @@ def _settings(args: argparse.Namespace, defaults: Settings = DEFAULTS) -> Settin
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    return Store(spark, args.store, n_buckets=args.buckets)
+
+
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     given = {}
     if args.jobs:
@@ -57,7 +62,7 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
         database = json.loads(args.database.read_text(encoding="utf-8"))
         given |= read_catalog(spark, database["connection"], database.get("tables"))
     if args.fetched:
-        given["readings"] = ingestion.as_readings(Store(spark, args.store).fetched_readings.read())
+        given["readings"] = ingestion.as_readings(_store(spark, args).fetched_readings.read())
     return read_inputs(spark, args.data, **given)
 
 
@@ -70,7 +75,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the jobs and store their regular tags and their daily and weekly curves."""
-    inputs, store, settings = _inputs(spark, args), Store(spark, args.store), _settings(args)
+    inputs, store, settings = _inputs(spark, args), _store(spark, args), _settings(args)
     if args.only == "unfinished":
         publishing.publish_unfinished(inputs, store, settings)
     elif args.only == "late":
@@ -83,15 +88,33 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decode the raw payloads into the store, and quarantine those that cannot be read."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     decoded = ingestion.ingest(read_table(spark, args.data, "reading_payloads"), store)
     if args.merge:
         ingestion.merge_into_history(ingestion.as_readings(decoded), store)
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the readings by time and tag, and list what the archive then holds."""
+    store, zone = _store(spark, args), _settings(args).zone
+    archiving.archive(read_table(spark, args.data, "readings"), store, zone)
+    _deliver(archiving.inventory(store, zone), args.output)
+
+
+def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read some tags' time range from the archive."""
+    _deliver(archiving.fetch(_store(spark, args), args.tag, args.from_s, args.to_s), args.output)
+
+
+def trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow each timestamp of one device from its readings to its risk index."""
+    inputs = read_inputs(spark, args.data)
+    _deliver(diagnostics.drill_down(inputs, args.device, args.tag, _settings(args)), args.output)
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """From the stored curves, write JSON documents and update the table of each building's newest curves."""
-    store = Store(spark, args.store)
+    store = _store(spark, args)
     chosen = {"TriggerTime": args.trigger_date.isoformat()} if args.trigger_date else {}
     publishing.export_documents(select_series(store.both_curves(), **chosen), store)
     publishing.serve_newest(select_series(store.curves(DAILY).read(), **chosen), store)
@@ -99,18 +122,18 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a building's stored curves."""
-    curves = select_series(Store(spark, args.store).both_curves(), BuildingId=str(args.building))
+    curves = select_series(_store(spark, args).both_curves(), BuildingId=str(args.building))
     _deliver(preview_curves(curves).orderBy("Curve", "TriggerTime", "DeviceId", "Position"), args.output)
 
 
 def fit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and store the regular tags' models and thresholds, for scoring and alerting."""
-    monitoring.save_models(Analysis(Preparation(_inputs(spark, args), _settings(args))), Store(spark, args.store))
+    monitoring.save_models(Analysis(Preparation(_inputs(spark, args), _settings(args))), _store(spark, args))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the days after each trigger date by the stored models, without refitting."""
-    inputs, store = _inputs(spark, args), Store(spark, args.store)
+    inputs, store = _inputs(spark, args), _store(spark, args)
     _deliver(monitoring.score_following_days(inputs, store, _settings(args), args.days), args.output)
 
 
@@ -130,7 +153,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         needs.append(analysed_catalog(spark, args.data, settings))
     if kind is RiskAlerts:
         jobs = job_windows(read_table(spark, args.data, "curve_jobs"), settings.zone)
-        needs.append(monitoring.models_in_force(jobs, Store(spark, args.store)))
+        needs.append(monitoring.models_in_force(jobs, _store(spark, args)))
     job = kind(spark, f"{args.store}/streams/{args.name}", *needs, settings)
     if args.history:
         job.replay(spark.read.schema(INPUT_SCHEMAS[job.source]).parquet(args.history), args.landing)
@@ -150,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     data, store, sources, rules, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables, each as <name>.parquet")
     store.add_argument("--store", required=True, help="folder of the stored results")
+    store.add_argument("--buckets", type=int, help="how many buckets a new store splits buildings and tags into")
     output.add_argument("--output", help="new folder for the whole result as Parquet; else 20 rows are printed")
 
     jobs = sources.add_mutually_exclusive_group()
@@ -178,6 +202,14 @@ def _parser() -> argparse.ArgumentParser:
     command(ingest, data, store).add_argument("--merge", action="store_true", help="also upsert into the history")
     command(export, store).add_argument("--trigger-date", type=datetime.date.fromisoformat, help="only this date")
     command(preview, store, output).add_argument("--building", type=int, required=True)
+    command(archive, data, store, rules, output)
+    fetching = command(fetch, store, output)
+    fetching.add_argument("--tag", type=int, action="append", required=True, help="repeatable")
+    fetching.add_argument("--from-s", type=int, required=True, help="first epoch second")
+    fetching.add_argument("--to-s", type=int, required=True, help="epoch second after the last")
+    tracing = command(trace, data, rules, output)
+    tracing.add_argument("--device", type=int, required=True)
+    tracing.add_argument("--tag", type=int, help="only this tag of the device")
     command(fit, data, store, sources, rules)
     command(score, data, store, sources, rules, output).add_argument("--days", type=int, default=7)
     command(query, data, rules, output).add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")

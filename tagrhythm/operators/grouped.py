@@ -60,15 +60,21 @@ def summarise_in_tasks(
 
     Right for rows in any order, and efficient if those of one group mostly lie near each other.
     """
-    lists = {f"{name}_list": name for name in rows.columns if name not in keys}
+    values = [name for name in rows.columns if name not in keys]
     schema = _result_schema(rows, keys, fields)
     arrow_schema = to_arrow_schema(schema)
 
+    def summarise_chunk(chunk: pa.Table) -> Iterator[Record]:
+        columns = {name: chunk[name].to_numpy() for name in values}
+        numbered = chunk.select(list(keys)).append_column("row", pa.array(np.arange(chunk.num_rows)))
+        groups = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "list")])
+        for group in _records(groups.to_batches()):
+            members = group.pop("row_list")
+            yield group | summarise({name: column[members] for name, column in columns.items()})
+
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            grouped = chunk.group_by(list(keys), use_threads=False)
-            groups = grouped.aggregate([(name, "list") for name in lists.values()]).rename_columns(lists)
-            yield from _batches((group | summarise(group) for group in _records(groups.to_batches())), arrow_schema)
+            yield from _batches(summarise_chunk(chunk), arrow_schema)
 
     return rows.mapInArrow(summarise_task, schema)
 

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagrhythm.config import DEFAULTS, Settings
 from tagrhythm.functions.numeric import abs_residual, exceeds
 from tagrhythm.operators.alignment import gate_signals, mask_low_load
+from tagrhythm.operators.curves import THRESHOLDS, with_risk_index
 from tagrhythm.operators.jobs import rejected_entries
 from tagrhythm.operators.readings import mean_readings
-from tagrhythm.operators.regression import fit_linear_by_group
+from tagrhythm.operators.regression import fit_linear_by_group, with_prediction
+from tagrhythm.operators.split import shuffled_order, split_train_test
+from tagrhythm.operators.tables import select_series
 from tagrhythm.plans.analysis import Analysis
-from tagrhythm.plans.preparation import Preparation
+from tagrhythm.plans.preparation import Preparation, series_rows
 from tagrhythm.schemas import DEVICE, JOB, SERIES, SIGNAL
+from tagrhythm.sources.inputs import Inputs
 
 
 def tag_outcomes(analysis: Analysis) -> DataFrame:
@@ -128,3 +135,33 @@ def zero_fill_effect(analysis: Analysis) -> DataFrame:
         (exceeds(r2_filled, min_r2) != exceeds(r2_measured, min_r2)).alias("flips"),
     )
     return analysis.prepared.restore_tag_ids(effects)
+
+
+def drill_down(
+    inputs: Inputs, device_id: int | None, tag_id: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Trace each timestamp of one device, or of one of its tags, from its own readings to its risk index.
+
+    Only that device's tags are read. All of them count in alignment, masking and the gate even if one
+    is chosen. What a row never reached, such as a model or a threshold, is null.
+    """
+    own_tags = select_series(inputs.device_tags, device_id=device_id)
+    prepared = Preparation(replace(inputs, device_tags=own_tags), settings)
+    analysis, signals = Analysis(prepared), prepared.index.signals.table
+    thresholds = analysis.with_reading_thresholds(analysis.regular_models).table.select(*SIGNAL, *THRESHOLDS)
+
+    def for_all_signals(models: DataFrame) -> DataFrame:
+        unmodelled = signals.join(models, list(SIGNAL), "left_anti")
+        return models.join(thresholds, list(SIGNAL), "left").unionByName(unmodelled, allowMissingColumns=True)
+
+    chosen, cell = {} if tag_id is None else {"tag_id": tag_id}, [*SERIES, "metric", "wall_s"]
+    cells = select_series(prepared.observations(analysis.models.narrowed(for_all_signals), by_series=True), **chosen)
+    modelled = with_prediction(split_train_test(cells, shuffled_order(settings.seed)), "fitted")
+    traced = {name: F.when(~F.col("is_masked"), F.col(name)) for name in ("is_train", "fitted")} | {
+        "origin": F.when(F.col("is_masked"), "masked").when(F.col("is_filled"), "filled").otherwise("measured"),
+        "residual": F.when(F.isnotnull("threshold1"), abs_residual(F.col("value"), F.col("fitted"))),
+    }
+    own = mean_readings(select_series(prepared.job_readings(), **chosen), cell)
+    own = own.select(*cell, F.col("n_readings").alias("n_own"), F.col("value").alias("own_value"))
+    rows = with_risk_index(modelled.withColumns(traced)).join(own, cell, "left").fillna({"n_own": 0})
+    return series_rows(rows, "n_own", "own_value", "value", "origin", "is_train", "fitted", "residual", "risk_index")

@@ -10,9 +10,10 @@ from tagrhythm.functions.clock import HOUR_S
 from tagrhythm.functions.numeric import exceeds
 from tagrhythm.operators.catalog import audit_catalog
 from tagrhythm.operators.periods import gaps_in_windows, low_value_runs
+from tagrhythm.operators.shifts import clearest_shifts
 from tagrhythm.plans import diagnostics
-from tagrhythm.queries.common import analyse, prepare
-from tagrhythm.schemas import DEVICE, JOB
+from tagrhythm.queries.common import analyse, prepare, with_most_tags
+from tagrhythm.schemas import DEVICE, JOB, SPAN
 from tagrhythm.sources.inputs import read_table
 
 
@@ -60,3 +61,16 @@ def merged_tag_deviation(spark: SparkSession, data_dir: str, settings: Settings
 def zero_fill_effect(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether filling gaps with zero makes or breaks each series' regularity."""
     return diagnostics.zero_fill_effect(analyse(spark, data_dir, settings))
+
+
+def device_drilldown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each timestamp of the device with the most tags, from its readings through filling and masking to its risk."""
+    prepared = prepare(spark, data_dir, settings)
+    return diagnostics.drill_down(prepared.inputs, with_most_tags(prepared, "device_id"), settings=settings)
+
+
+def level_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per job and tag, the date of the clearest lasting change of level, such as a sensor swap causes."""
+    prepared = prepare(spark, data_dir, settings)
+    shifts = clearest_shifts(prepared.readings, prepared.requests.table.select(*JOB, "tag_id", *SPAN).distinct())
+    return shifts.select(*JOB, "tag_id", "shift_date", "n_before", "n_after", "shift", "share")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagrhythm.config import DEFAULTS, Settings
-from tagrhythm.plans import reports
+from tagrhythm.plans import interplay, reports
 from tagrhythm.queries.common import analyse
 from tagrhythm.schemas import SIGNAL
 
@@ -31,7 +31,7 @@ def riskiest_tag_history(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def anomalous_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The dates on which a device left its usual pattern: over a third of its readings were at high risk."""
+    """The dates on which a device left its usual pattern: over a third of its rows were above their thresholds."""
     return reports.anomalous_days(analyse(spark, data_dir, settings))
 
 
@@ -53,3 +53,13 @@ def risk_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def regularity_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The tags that became regular, stayed so or stopped being so since the previous trigger date."""
     return reports.regularity_changes(analyse(spark, data_dir, settings))
+
+
+def tags_straying_together(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each regular series, the three on the job's other devices whose errors correlate most with its own."""
+    return interplay.straying_together(analyse(spark, data_dir, settings))
+
+
+def device_joint_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How unusual the errors of a device's regular series are at each timestamp, taken as a combination."""
+    return interplay.joint_risk(analyse(spark, data_dir, settings))

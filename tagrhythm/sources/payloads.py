@@ -15,7 +15,6 @@ _ELEMENTS = "array<struct<TagId: bigint, Time: bigint, Value: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BLANK = r"\A[ \t\r\n]*+\z"
 _JSON_NUMBER = r"\A *+-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)? *+\z"
-_UNREADABLE = ("missing", "malformed")
 
 
 def _usable_value(text: Column) -> Column:
@@ -47,6 +46,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return checked.withColumn("elements", F.when(F.col("status") == "ok", elements)).drop("parts")
 
 
+def is_unreadable() -> Column:
+    """Whether a parsed payload answers nothing. An empty array does answer: there were no readings."""
+    return F.col("status").isin("missing", "malformed")
+
+
 def decode_readings(parsed: DataFrame) -> DataFrame:
     """One row of ``DECODED_SCHEMA`` per element. A ``Value`` that is no finite number becomes null."""
     # An inner explode would make Spark add a filter that parses every payload a second time.
@@ -63,12 +67,12 @@ def decode_readings(parsed: DataFrame) -> DataFrame:
 
 def unreadable_payloads(parsed: DataFrame) -> DataFrame:
     """The missing and malformed payloads, in ``QUARANTINE_SCHEMA``."""
-    return parsed.where(F.col("status").isin(*_UNREADABLE)).select("payload_id", "status", "payload", "fetched_s")
+    return parsed.where(is_unreadable()).select("payload_id", "status", "payload", "fetched_s")
 
 
 def without_readable_text(parsed: DataFrame) -> DataFrame:
     """Drop the text that ``elements`` has made redundant, before parsed payloads are kept for two readers."""
-    return parsed.withColumn("payload", F.when(F.col("status").isin(*_UNREADABLE), F.col("payload")))
+    return parsed.withColumn("payload", F.when(is_unreadable(), F.col("payload")))
 
 
 def count_elements(parsed: DataFrame) -> DataFrame:

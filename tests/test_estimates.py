@@ -21,6 +21,7 @@ from tests.fleet import HOUR, Fleet, frame, least_squares, odd_fleet, office_loa
 WITHOUT_SQL = [
     "export_curve_documents",
     "rhythm_strength",
+    "device_joint_risk",
     "robust_calendar_fit",
     "polynomial_temperature_fit",
     "cluster_daily_shapes",
@@ -103,6 +104,22 @@ def test_robust_losses_start_from_the_linear_fit(result, exact):
         assert row.final_loss <= row.start_loss == pytest.approx(losses.mean(), abs=1e-7)
 
 
+def test_joint_risk_is_the_mahalanobis_length_of_a_devices_errors(result, exact):
+    found = dict(iter(result("device_joint_risk").to_pandas().sort_values("ts").groupby(list(DEVICE))))
+    assert found
+    for device, rows in exact("series_errors").groupby(list(DEVICE)):
+        errors = rows.pivot(index="ts", columns="tag_id", values="miss").dropna().sort_index()
+        errors = errors.loc[:, errors.std(ddof=0) > 1e-8]
+        if len(errors) > 100 and errors.shape[1] > 1:
+            scaled = ((errors - errors.mean()) / errors.std(ddof=0)).to_numpy()
+            lengths = np.sqrt((scaled @ np.linalg.pinv(errors.corr(), 1e-10, hermitian=True) * scaled).sum(axis=1))
+            own = found.pop(device)
+            assert own.ts.tolist() == errors.index.tolist() and set(own.n_series) == {errors.shape[1]}
+            assert own.distance.to_numpy() == pytest.approx(lengths, abs=1e-6)
+            assert own.risk_index.tolist() == (np.quantile(lengths, [[0.75], [0.9]]) - lengths < 1e-8).sum(0).tolist()
+    assert not found
+
+
 def test_no_cycle_explains_more_than_the_whole_model(result, exact):
     for row, scores in paired(result("rhythm_strength"), exact("fit_scores"), SERIES):
         shares = row.daily, row.weekly, row.monthly, row.yearly

@@ -7,15 +7,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tagrhythm.operators.jobs import following_days
 from tagrhythm.operators.lookup import Lookup, broadcast_limit, hash_salt
+from tagrhythm.operators.pruning import may_be_among, salts_by_load
 from tagrhythm.plans.analysis import Analysis
+from tagrhythm.plans.diagnostics import drill_down
 from tagrhythm.plans.preparation import Preparation
 from tagrhythm.session import run_together
 from tagrhythm.sources.files import SharedPath
 from tagrhythm.sources.inputs import read_inputs
 from tagrhythm.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.compare import SqlResults, assert_same_table, session_setting, without_broadcasts
-from tests.fleet import Fleet, epoch, office_load
+from tests.fleet import Fleet, epoch, office_load, tuples
 
 BUSY = 0
 
@@ -56,7 +59,7 @@ def steps(analysis):
         return materialize(rows, label)
 
     with pytest.MonkeyPatch.context() as patch:
-        for module in ("operators.channels", "operators.lookup", "plans.analysis"):
+        for module in ("sources.scratch", "operators.lookup", "plans.analysis"):
             patch.setattr(f"tagrhythm.{module}.materialize", recording)
         found["curves"] = analysis.risk_curves()
     return found
@@ -78,8 +81,8 @@ def test_splitting_a_busy_series_changes_no_result(steps, folder):
 
 
 def test_stored_frames_are_not_shuffled_even_without_broadcasts(steps):
-    assert list(steps) == ["channels", "splits", "models", "slots", "thresholds", "curves"]
-    shuffles = [columns for step in list(steps)[1:] for columns in shuffled_columns(steps[step])]
+    assert list(steps) == ["requests", "channels", "splits", "models", "slots", "thresholds", "curves"]
+    shuffles = [columns for step in list(steps)[2:] for columns in shuffled_columns(steps[step])]
     assert not any("wall_s" in columns for columns in shuffles)
     assert sum("second" in columns for columns in shuffles) == 1
 
@@ -96,6 +99,48 @@ def test_the_scan_reads_only_the_jobs_span_and_columns(spark, analysis):
     assert "ReadSchema: struct<tag_id:bigint,epoch_s:bigint,value:double>" in scan
 
 
+def scans_of_readings(rows) -> list[str]:
+    with session_setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", "1000"):
+        return [line for line in plan(rows).splitlines() if "/readings.parquet" in line]
+
+
+def test_job_readings_take_one_scan_of_only_the_requested_tags(analysis):
+    (scan,) = scans_of_readings(analysis.prepared.job_readings())
+    assert "In(tag_id, [0,1,2])" in scan
+
+
+def test_a_drill_down_reads_only_its_devices_tags(analysis):
+    scans = scans_of_readings(drill_down(analysis.prepared.inputs, device_id=2))
+    assert scans and all("EqualTo(tag_id,2)" in scan for scan in scans)
+
+
+def test_too_many_tags_to_list_are_still_filtered_before_any_shuffle(spark):
+    kept = spark.range(100_000).where(may_be_among(spark.range(0, 100_000, 20), "id", 5_000))
+    found = {number for (number,) in kept.collect()}
+    assert found >= set(range(0, 100_000, 20)) and len(found) < 7_500 and "Exchange" not in plan(kept)
+
+
+def test_a_quiet_tag_gets_one_salt_and_a_busy_one_many(analysis):
+    channels = analysis.prepared.index.channels.table
+    salts = dict(channels.select("tag_id", salts_by_load(channels, "tag_id", "n_readings")).collect())
+    assert salts == {BUSY: 16, 1: 1, 2: 1}
+
+
+def test_features_need_no_split(analysis):
+    rows = analysis.prepared.gated_rows()
+    assert "lot" not in rows.columns and "Window" not in plan(rows) and rows.count() == analysis.rows().count()
+
+
+def test_frames_meet_only_the_jobs_of_their_period_where_triggers_are_daily(spark, tmp_path):
+    fleet = Fleet().tag(1, "温度").report(1, [float(hour) for hour in range(24 * 20)], step=3_600)
+    for day in range(2, 20):
+        fleet.job(trigger=f"2024-01-{day:02d}")
+    inputs = fleet.inputs(spark, tmp_path)
+    cells = Preparation(inputs, jobs=following_days(Preparation(inputs).jobs, 1, "Asia/Shanghai")).masked()
+    assert re.search(r"Join \[feed_id#\w+, period#", plan(cells))
+    assert tuples(cells, "value", F.dayofmonth("trigger_date")) == [(h, h // 24 + 1) for h in range(24, 24 * 19)]
+
+
 def test_a_lookup_is_broadcast_only_under_a_proven_bound(spark):
     facts, table = spark.range(10), spark.range(3).withColumn("name", F.lit("x" * 1_000))
 

@@ -22,6 +22,8 @@ _KINDS = _SPACE, _LOWER, _UPPER, _DIGIT, _STOP, _PAUSE, _SIGN = range(7)
 _N_FEATURES = len(_KINDS) + 9
 # Training documents are strung together into chains of this many lines, so that labels change within a chain.
 _CHAIN_LINES = 64
+# Beyond this many words a line's features don't depend on its length, so unwrapped prose looks like any other.
+_STRETCH_WORDS = 32
 
 
 def _kind(character: str) -> int:
@@ -61,12 +63,14 @@ class _Lines:
 
         echoes = np.zeros(len(words.hashes), bool)
         echoes[1:] = (words.hashes[1:] == words.hashes[:-1]) & (np.diff(line_of_word) == 0)
-        repeats = echoes, _is_repeat(words.hashes, line_of_word), _is_repeat(words.ngrams(3), owners_of(words.bounds))
+        places = np.arange(len(echoes))
+        stretches = places - (places - np.repeat(firsts, n_words)) % _STRETCH_WORDS
+        repeats = echoes, _is_repeat(words.hashes, stretches), _is_repeat(words.ngrams(3), owners_of(words.bounds))
         # Roots stretch the small shares, in which prose and junk differ most.
         features = [
             *(np.sqrt(np.add.reduceat(kinds == kind, edges, dtype=np.int32)[::2] / lengths) for kind in _KINDS),
             *(np.add.reduceat(marks, firsts, dtype=np.int32) / n_words for marks in repeats),
-            np.log(lengths),
+            np.log(np.minimum(n_words, _STRETCH_WORDS)),
             np.log(lengths / n_words),
             np.log(np.maximum.reduceat(words.ends - words.starts, firsts)),
             kinds[starts] == _UPPER,

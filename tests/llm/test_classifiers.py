@@ -100,11 +100,11 @@ def test_quality_is_the_mean_of_line_marginals_by_length(spark):
     rows = [(n, "\n".join((sentence if n % 3 else junk)(9 * n + i) for i in range(1 + n % 2))) for n in range(200)]
     model = fit_quality(documents(spark, rows), labels(spark, [(n, int(n % 3 > 0)) for n in range(200)]))
     lines = [*map(sentence, range(3_000, 3_006)), *map(junk, range(3))]
-    rows = [(0, "\n\n".join(lines)), *odd_documents()]
-    mixed, *odd = in_order(model.score(documents(spark, rows)), rows)
+    rows = [(0, "\n\n".join(lines)), (1, " ".join(lines[:6])), *odd_documents()]
+    mixed, unwrapped, *odd = in_order(model.score(documents(spark, rows)), rows)
     assert min(mixed["line_quality"][:5]) > 0.9 and max(mixed["line_quality"][7:]) < 0.1
     assert mixed["quality"] == pytest.approx(np.average(mixed["line_quality"], weights=list(map(len, lines))))
-    assert [row["quality"] for row in odd[:3]] == [0, 0, 0]
+    assert [row["quality"] for row in odd[:3]] == [0, 0, 0] and unwrapped["quality"] > 0.9
 
 
 @pytest.mark.parametrize(("fit", "score"), [(fit_toxicity, "toxicity"), (fit_quality, "quality")])

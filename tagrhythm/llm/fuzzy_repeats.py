@@ -127,7 +127,7 @@ def _chains(docs: DataFrame, passages: Passages) -> DataFrame:
     for others in more:
         matches = matches.unionByName(others)
     pairs = matches.groupBy(*KEY, *_SOURCE).agg(
-        F.collect_list(F.struct("here", "there", "length")).alias("matches"), F.sum("length").alias("seeded")
+        F.collect_set(F.struct("here", "there", "length")).alias("matches"), F.sum("length").alias("seeded")
     )
     fields = f"{KEY_FIELDS}, {_SOURCE_FIELDS}, matches array<int>, start int, end int"
     return map_batches(pairs.where(F.col("seeded") >= passages.min_seeded_words), link, fields)

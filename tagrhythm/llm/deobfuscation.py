@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,8 @@ _ORDER = 4
 _N_STATES = _N_SYMBOLS ** (_ORDER - 1)
 
 # A longer stretch without spaces is decoded in parts of this many characters.
-_LATTICE_LENGTH = 256
+_LATTICE_LENGTH = 128
+_LATTICES_AT_ONCE = 2_048
 _HAS_CHOICES = re.compile(r"(.)\1|[\W\d_].|[" + re.escape("".join(LOOKALIKES)) + "]", re.IGNORECASE)
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -165,7 +166,7 @@ class Deobfuscator:
             if _HAS_CHOICES.search(segment) and _LETTER.search(segment)
             for start in range(0, len(segment), _LATTICE_LENGTH)
         ]
-        decoded, numbers = self.decode([part for _, part in parts]), np.array([number for number, _ in parts])
-        for start, end in pairwise(run_bounds(numbers).tolist()):
+        decoded = [one for some in batched((part for _, part in parts), _LATTICES_AT_ONCE) for one in self.decode(some)]
+        for start, end in pairwise(run_bounds(np.array([number for number, _ in parts])).tolist()):
             distinct[parts[start][0]] = "".join(decoded[start:end])
         return pc.binary_join(to_lists(pa.array(distinct, pa.string()).take(encoded.indices), bounds), " ")

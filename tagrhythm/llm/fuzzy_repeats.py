@@ -194,12 +194,13 @@ def _find_passages(own: np.ndarray, found: pa.StructArray, passages: Passages) -
     covered, spans = np.zeros(len(own), bool), []
     for chain in found:
         seeds = (chain["matches"].values.to_numpy().reshape(-1, 3) - [0, chain["start"].as_py(), 0]).tolist()
-        if covered[seeds[0][0] : seeds[-1][0] + seeds[-1][2]].all():
+        if covered[max(seeds[0][0] - passages.margin, 0) : seeds[-1][0] + seeds[-1][2] + passages.margin].all():
             continue
         aligned = _align_chain(own, np.frombuffer(chain["words"].as_py(), _WORD), seeds, passages.margin)
         for first, after in zip(*_similar_spans(*aligned, passages)):
-            covered[first:after] = True
-            spans.append((first, after, chain["source_doc"].as_py()))
+            if not covered[first:after].all():
+                covered[first:after] = True
+                spans.append((first, after, chain["source_doc"].as_py()))
     return sorted(spans)
 
 

@@ -15,11 +15,14 @@ from tagrhythm.llm.arrays import bounds_of, from_lists, owners_of, to_lists
 from tagrhythm.llm.corpus import Fields, map_texts, valid_text
 
 # Tells whether a tokenizer treats words and their closing marks alike wherever they stand.
-_PROBE = "It's one, two.\n\n  Three  four\tfive. \r\nsix 78 (nine) é, 十."
+_PROBE = "It's one, two.\n\n  Three  four\tfive. \r\nsix 78 (nine)!? É, é; 十."
+_CLOSING_MARKS = r"([A-Za-zß-öø-ÿ])([!-/:;?]+)$"
 # The more text a chunk has, the fewer of its words are new.
 _CHUNK_BYTES = 2**25
 _WORDS_PER_CALL = 512
 _TEXTS_PER_CALL = 64
+# Unicode normalisation never joins two of these, so a word of them is prepared letter by letter.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -31,7 +34,7 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.array(ids, pa.list_(pa.int32()))
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+def _encode_any_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, int)]
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = words.slice(start, _WORDS_PER_CALL).to_pylist()
@@ -41,6 +44,36 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return to_lists(np.concatenate(ids), bounds_of(np.concatenate(counts)))
 
 
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer's own normaliser and pre-tokenizer make of each Latin letter that stays within its word."""
+    if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(map(str.isalpha, _added_tokens(tokenizer))):
+        return {}
+    spellings = {}
+    for letter in _LATIN_LETTERS:
+        match tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a")):
+            case [(piece, _)] if len(piece) > 2 and piece[0] == piece[-1] == "a":
+                spellings[letter] = piece[1:-1]
+    return spellings
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """A word of plain letters goes straight to the tokenizer's model, which takes a fifth of the time."""
+    spellings, tokenize = _spellings(tokenizer), tokenizer.model.tokenize
+    is_plain = pc.and_(pc.equal(pc.utf8_ltrim(words, "".join(spellings)), ""), pc.not_equal(words, ""))
+    pieces = " ".join(words.filter(is_plain).to_numpy(zero_copy_only=False)).translate(str.maketrans(spellings)).split()
+    encoded, ids, bounds = pa.array(pieces, pa.string()).dictionary_encode(), [], [0]
+    for piece in encoded.dictionary.to_numpy(zero_copy_only=False):
+        ids += [token.id for token in tokenize(piece)]
+        bounds.append(len(ids))
+    plain = to_lists(np.array(ids, np.int32), np.array(bounds)).take(encoded.indices)
+    both = pa.concat_arrays([_encode_any_words(tokenizer, words.filter(pc.invert(is_plain))), plain])
+    return both.take(pc.subtract(pc.rank(is_plain, tiebreaker="first"), 1))
+
+
 def _via_distinct_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Split at white space, ``encode`` each distinct part once, and put the texts' ids together."""
     parts = pc.ascii_split_whitespace(texts)
@@ -51,7 +84,7 @@ def _via_distinct_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArr
 
 def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     def encode(words: pa.Array) -> pa.ListArray:
-        unmarked = pc.replace_substring_regex(words, r"([a-z])([.,])$", r"\1 \2")
+        unmarked = pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2")
         return _via_distinct_parts(unmarked, lambda bare: _encode_words(tokenizer, bare))
 
     return _via_distinct_parts(texts, encode)
@@ -59,7 +92,7 @@ def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """Each text's ids without added special tokens. A tokenizer that drops white space sees each word only once."""
-    probe = pa.array([_PROBE])
+    probe = pa.array([_PROBE, *_added_tokens(tokenizer)])
     by_words = _encode_by_words(tokenizer, probe).equals(_encode_whole(tokenizer, probe))
     return (_encode_by_words if by_words else _encode_whole)(tokenizer, texts)
 

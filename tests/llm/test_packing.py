@@ -20,7 +20,7 @@ from tagrhythm.llm.queries import default_tokenizer_file, packed_pieces
 from tagrhythm.llm.tokens import encode_texts
 from tests.llm.samples import as_on_a_cluster, documents, odd_documents, prose
 
-FRAGMENTS = [*"aB.,'sΣİé́  \x1c\x85 \n\t7漢\0", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+FRAGMENTS = [*"aB.,!%'sΣİé́  \x1c\x85 \n\t7漢\0", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -35,6 +35,12 @@ def test_ids_are_the_tokenizers_own(tokenizer, texts):
     assert encode_texts(tokenizer, pa.array(texts)).to_pylist() == expected
 
 
+def test_every_latin_letter_is_tokenized_as_the_tokenizer_does(tokenizer):
+    texts = [f"{letter} x{letter}{letter}. {letter}y," for letter in map(chr, range(1, 0x300))]
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encode_texts(tokenizer, pa.array(texts)).to_pylist() == expected
+
+
 def n_sequences(placed, capacity):
     """Also checks that each sequence is gapless and fits."""
     ends = defaultdict(int)

@@ -97,7 +97,13 @@ def map_batches(
 ) -> DataFrame:
     """Turn the batches of each task into any number of rows, given column by column."""
     schema = to_arrow_schema(StructType.fromDDL(fields))
-    return rows.mapInArrow(lambda task: (pa.RecordBatch.from_pydict(some, schema) for some in compute(task)), fields)
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.RecordBatch.from_pydict(some, schema) for some in compute(batches))
+        # Spark reuses the worker, and NumPy in its next task cannot use what Arrow's pool holds on to.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_task, fields)
 
 
 def map_texts(

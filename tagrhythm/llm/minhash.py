@@ -121,14 +121,33 @@ def _jaccard(both_sizes: np.ndarray, n_differing: np.ndarray) -> np.ndarray:
     return np.where(n_differing == 0, 1.0, (both_sizes - n_differing) / np.maximum(both_sizes + n_differing, 1))
 
 
-@stored
-def _pivot_pairs(nodes: DataFrame) -> DataFrame:
-    """Join the bands: each ``node`` with the ``pivot`` of each bucket that it shares, the earliest text there."""
+def _pivots(nodes: DataFrame) -> DataFrame:
+    """Join the bands: each ``node`` with the ``pivots`` of the buckets that it shares, the earliest text of each."""
     bands = nodes.select("node", "doc", F.explode("buckets").alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min_by("node", "doc").alias("pivot"), F.count("*").alias("n"))
     shared = store(buckets.where(F.col("n") > 1), "buckets")
     pairs = salted_join(bands.drop("doc"), shared.drop("n"), ["bucket"], ["node"], counts=shared)
-    return pairs.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
+    return pairs.where(F.col("node") != F.col("pivot")).groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
+
+
+@stored
+def _candidates(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each key's ``node``, which equal texts share. The first key of a node also has its ``n`` rows and ``pivots``."""
+
+    def compute(chunk: pa.RecordBatch) -> Fields:
+        buckets = minhash.buckets(chunk["text"].to_pylist())
+        return {"buckets": to_lists(buckets.ravel(), np.arange(len(buckets) + 1) * buckets.shape[1])}
+
+    buckets = per_text(compute, "buckets array<long>", "text")["buckets"].alias("buckets")
+    prints = store(keyed_texts(docs).select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"), buckets), "bands")
+    copies = prints.groupBy("digest").agg(F.min(F.struct(*KEY, "buckets")).alias("first"), F.count("*").alias("n"))
+    nodes = store(copies.select("digest", "n", "first.*", F.monotonically_increasing_id().alias("node")), "distinct")
+
+    described = nodes.select("digest", "node", "n", F.col("variant").alias("first"))
+    described = described.join(_pivots(nodes), "node", "left")
+    keys = salted_join(prints.select(*KEY, "digest").distinct(), described, ["digest"], KEY, counts=nodes)
+    is_first = F.col("variant") == F.col("first")
+    return keys.select(*KEY, "node", *(F.when(is_first, F.col(name)).alias(name) for name in ("n", "pivots")))
 
 
 @stored
@@ -145,7 +164,7 @@ def _compare_with_pivots(docs: DataFrame, nodes: DataFrame, minhash: MinHash) ->
         measures = {"jaccard": jaccard, "size": sizes[own], "difference": differences}
         return {name: chunk[name] for name in ("node", "pivot")} | measures
 
-    pairs = _pivot_pairs(nodes)
+    pairs = nodes.select("node", F.explode("pivots").alias("pivot"))
     paired = pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     wanted = nodes.join(paired, "node", "left_semi").select("node", *KEY)
     texts = store(keyed_texts(docs).join(wanted, list(KEY)).dropDuplicates(list(KEY)).drop(*KEY), "candidates")
@@ -212,21 +231,13 @@ def _remaining_links(compared: DataFrame, roots: DataFrame, threshold: float) ->
 
 @stored
 def _groups(docs: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
-    def compute(chunk: pa.RecordBatch) -> Fields:
-        buckets = minhash.buckets(chunk["text"].to_pylist())
-        return {"buckets": to_lists(buckets.ravel(), np.arange(len(buckets) + 1) * buckets.shape[1])}
-
-    buckets = per_text(compute, "buckets array<long>", "text")["buckets"].alias("buckets")
-    prints = store(keyed_texts(docs).select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"), buckets), "bands")
-    copies = prints.groupBy("digest").agg(F.min(F.struct(*KEY, "buckets")).alias("first"), F.count("*").alias("n"))
-    numbers = [F.monotonically_increasing_id().alias("node"), id_of(F.col("first.doc")).alias("first_id")]
-    nodes = store(copies.select("digest", "n", "first.*", *numbers), "distinct")
-
+    keys = _candidates(docs, minhash)
+    nodes = keys.where(F.col("n").isNotNull()).withColumn("first_id", id_of(F.col("doc")))
     compared = _compare_with_pivots(docs, nodes, minhash)
     roots = connected_components(as_links(compared.where(F.col("jaccard") >= threshold), "node", "pivot"))
     roots = connected_components(as_links(roots).union(store(_remaining_links(compared, roots, threshold), "links")))
-    named = name_components(nodes, roots).drop("n").join(nodes.select("node", "digest"), "node").drop("node")
-    return salted_join(prints.select(*KEY, "digest").distinct(), named, ["digest"], KEY, counts=nodes).drop("digest")
+    named = name_components(nodes, roots).drop("n")
+    return salted_join(keys.select(*KEY, "node"), named, ["node"], KEY, counts=nodes)
 
 
 def minhash_groups(docs: DataFrame, threshold: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:

@@ -5,7 +5,7 @@ the least hash, so equal windows have their anchors at equal offsets. That keeps
 
 1. Text can only repeat near an anchor whose next bytes repeat. Those *regions* go on, equal ones once.
 2. The suffixes that start at anchors are sorted by ``suffix_ranks``. The symbol of an anchor is the bytes
-   that decide where the next anchor is, so the order of the symbols is that of the bytes.
+   that decide where the next anchor is, or more, so the order of the symbols is that of the bytes.
 3. Neighbours in that order are compared byte by byte, forwards and backwards, which gives the repeats.
 4. A window can miss its twin only if a third suffix sorts between theirs and differs before the anchor.
    The few windows beside such a break are matched with each other, so the result is exact.
@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tagrhythm.llm.arrays import bounds_of, merge_spans, mix, ranges, run_bounds, to_lists, window_minima
 from tagrhythm.llm.corpus import (
@@ -42,7 +43,11 @@ from tagrhythm.llm.suffix_array import suffix_ranks
 MIN_BYTES = 400
 
 # Neighbours are compared in blocks of this many consecutive suffixes.
-_BLOCK_SUFFIXES = 256
+_BLOCK_SUFFIXES = 1024
+# Any this many consecutive symbols span a window.
+_DEPTH = 9
+
+_FOUND = pa.schema({"sequence": pa.int64(), "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,16 @@ class _Windows:
         """This many bytes are hashed at each place."""
         return min(8, self.length - self.reach)
 
+    @property
+    def seed(self) -> int:
+        """Every window holds this many bytes from its anchor on."""
+        return self.length - self.reach + 1
+
+    def symbol_lengths(self, gaps: np.ndarray) -> np.ndarray:
+        """By the distance to the next anchor. Where anchors crowd, as in periodic text, a symbol is a whole window."""
+        deciding = self.reach + self.gram
+        return np.where(gaps * (_DEPTH - 1) + deciding < self.length, self.length, deciding)
+
     def anchors(self, texts: Sequence[bytes], room: int) -> tuple[np.ndarray, ...]:
         """The anchors of all places with ``room`` bytes left: text, offset, and the first and last place served."""
         lengths = np.array([len(text) for text in texts], np.int64)
@@ -90,15 +105,15 @@ def _runs(spans: pa.ListScalar) -> list[tuple[int, int]]:
 
 
 def _sharing(rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
-    """The rows of a stored table whose value of ``name`` another row has too."""
+    """The rows whose value of ``name`` another row has too."""
     counts = store(rows.groupBy(name).agg(F.count("*").alias("n")).where(F.col("n") > 1), "shared")
     return salted_join(rows, counts.select(name), [name], spread_by, "left_semi", counts=counts).drop(name)
 
 
 @stored
 def _suspect_spans(docs: DataFrame, windows: _Windows) -> DataFrame:
-    """The windows of each anchor whose *seed*, the bytes after it that all of them hold, occurs twice."""
-    seed_bytes = windows.length - windows.reach + 1
+    """The windows of each anchor whose seed occurs twice."""
+    seed_bytes = windows.seed
 
     def sow(chunk: pa.RecordBatch) -> Fields:
         texts = chunk["text"].to_pylist()
@@ -128,28 +143,26 @@ def _regions(docs: DataFrame, windows: _Windows) -> DataFrame:
 
 @stored
 def _sequences(regions: DataFrame, windows: _Windows) -> DataFrame:
-    """Each distinct region with its ``n`` copies, its ``anchors``, and the most symbols that a window spans."""
+    """Each distinct region with its ``n`` copies and its ``anchors``."""
 
     def parse(chunk: pa.RecordBatch) -> Fields:
-        rows, *places = windows.anchors(chunk["text"].to_pylist(), windows.reach + windows.gram - 1)
-        anchors = pa.StructArray.from_arrays([one.astype(np.int32) for one in places], ["offset", "first", "last"])
-        ordered, bounds = rows << 32 | places[0], np.searchsorted(rows, np.arange(len(chunk) + 1))
-        beyond_first_symbol = windows.length - windows.reach - windows.gram
-        depths = np.searchsorted(ordered, ordered + beyond_first_symbol) - np.arange(len(rows)) + 1
-        return {"anchors": to_lists(anchors, bounds), "depth": np.maximum.reduceat(depths, bounds[:-1])}
+        rows, offsets, firsts, lasts = windows.anchors(chunk["text"].to_pylist(), windows.reach + windows.gram - 1)
+        fields = offsets, firsts, lasts, windows.symbol_lengths(np.diff(offsets, append=0))
+        anchors = pa.StructArray.from_arrays([one.astype(np.int32) for one in fields], names)
+        return {"anchors": to_lists(anchors, np.searchsorted(rows, np.arange(len(chunk) + 1)))}
 
+    names = ["offset", "first", "last", "symbol_length"]
     distinct = regions.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("n"))
-    parsed = per_text(parse, "anchors array<struct<offset: int, first: int, last: int>>, depth int", "text")
-    numbered = distinct.withColumns({"sequence": F.monotonically_increasing_id(), "parsed": parsed})
-    return numbered.select("sequence", "digest", "n", "text", "parsed.*")
+    parsed = per_text(parse, f"anchors array<struct<{', '.join(f'{name}: int' for name in names)}>>", "text")
+    return distinct.withColumns({"sequence": F.monotonically_increasing_id(), "anchors": parsed["anchors"]})
 
 
 def _sorted_suffixes(sequences: DataFrame, windows: _Windows) -> DataFrame:
     """Blocks of the suffix array that overlap by one suffix, each suffix with the bytes around its anchor."""
     offset = F.col("anchor.offset")
     anchors = sequences.select("sequence", "text", F.posexplode("anchors").alias("position", "anchor"))
-    symbols = anchors.withColumn("symbol", F.substring("text", offset + 1, windows.reach + windows.gram))
-    ranks = suffix_ranks(symbols, sequences.agg(F.max("depth")).first()[0] or 1)
+    symbol = F.substring("text", offset + 1, F.col("anchor.symbol_length"))
+    ranks = suffix_ranks(anchors.withColumn("symbol", symbol), _DEPTH)
     in_order = F.sort_array(F.collect_list(F.struct("position", "rank")))["rank"]
     ranked = sequences.join(ranks.groupBy("sequence").agg(in_order.alias("rank")), "sequence")
     suffixes = ranked.withColumnRenamed("anchors", "anchor")
@@ -157,7 +170,7 @@ def _sorted_suffixes(sequences: DataFrame, windows: _Windows) -> DataFrame:
 
     start = F.greatest(offset - windows.reach, F.lit(0))
     blocks = F.array_distinct(F.array(*(F.expr(f"(rank + {step}) div {_BLOCK_SUFFIXES}") for step in (0, 1))))
-    placed = suffixes.select(
+    return suffixes.select(
         "sequence",
         "rank",
         "anchor.*",
@@ -165,7 +178,6 @@ def _sorted_suffixes(sequences: DataFrame, windows: _Windows) -> DataFrame:
         F.substring("text", offset + 1, windows.length).alias("after"),
         F.explode(blocks).alias("block"),
     )
-    return placed.repartition("block").sortWithinPartitions("block", "rank")
 
 
 def _common_prefixes(strings: Sequence[bytes], width: int) -> np.ndarray:
@@ -177,49 +189,52 @@ def _common_prefixes(strings: Sequence[bytes], width: int) -> np.ndarray:
     return np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
 
 
-def _compare_neighbours(suffixes: pa.RecordBatch, length: int) -> Iterator[Fields]:
-    """The spans that neighbours share, without a ``digest``, and the windows beside a break, with one."""
-    sequence, block, offset, first, last = (
-        suffixes[name].to_numpy() for name in ("sequence", "block", "offset", "first", "last")
-    )
+def _compare_neighbours(block: pa.Table, windows: _Windows) -> pa.Table:
+    """The repeated spans that a block shows, and with a ``digest`` the windows that may have a twin in another."""
+    suffixes, length = block.sort_by("rank"), windows.length
+    sequence, offset, first, last = (suffixes[name].to_numpy() for name in ("sequence", "offset", "first", "last"))
     before, after = suffixes["before"].to_pylist(), suffixes["after"].to_pylist()
-    forwards = np.where(block[1:] == block[:-1], _common_prefixes(after, length), 0)
-    backwards = _common_prefixes([one[::-1] for one in before], length // 2)
-    matches = np.flatnonzero(backwards + forwards >= length)
-    for side in (0, 1):
-        rows = matches + side
-        spans = {"start": offset[rows] - backwards[matches], "end": offset[rows] + forwards[matches]}
-        yield {"sequence": sequence[rows], "digest": pa.nulls(len(rows), pa.binary())} | spans
-
-        # These windows end within what the two share after the anchor, but start ahead of what they share before it.
-        rows = np.arange(len(forwards)) + side
-        last_open = np.minimum(last[rows], offset[rows] - np.maximum(backwards + 1, length - forwards))
-        counts = np.maximum(last_open - first[rows] + 1, 0)
-        starts, rows = ranges(first[rows], counts), np.repeat(rows, counts)
-        leads = zip(rows.tolist(), (offset[rows] - starts).tolist())
-        digests = [xxhash.xxh3_128_digest(before[row][-lead:] + after[row][: length - lead]) for row, lead in leads]
-        yield {"sequence": sequence[rows], "digest": digests, "start": starts, "end": starts + length}
+    forwards = _common_prefixes(after, length)
+    backwards = _common_prefixes([one[::-1] for one in before], windows.reach)
+    pairs = np.flatnonzero(backwards + forwards >= length)
+    spans = [(rows, offset[rows] - backwards[pairs], offset[rows] + forwards[pairs]) for rows in (pairs, pairs + 1)]
+
+    # A window is beside a break if it ends within what two neighbours share, but starts ahead of that.
+    least_leads = np.pad(np.maximum(backwards + 1, length - forwards), 1, constant_values=length)
+    counts = np.maximum(np.minimum(last, offset - np.minimum(least_leads[:-1], least_leads[1:])) - first + 1, 0)
+    starts, rows = ranges(first, counts), np.repeat(np.arange(len(counts)), counts)
+    leads = zip(rows.tolist(), (offset[rows] - starts).tolist())
+    digests = [xxhash.xxh3_128_digest(before[row][-lead:] + after[row][: length - lead]) for row, lead in leads]
+    kinds = pa.array(digests, pa.binary()).dictionary_encode().indices.to_numpy()
+    has_twin = np.bincount(kinds)[kinds] > 1
+    spans.append((rows[has_twin], starts[has_twin], starts[has_twin] + length))
+
+    # Twins share their seed, so only the block's first and last seed lead out of it.
+    seed_numbers = bounds_of(forwards < windows.seed)
+    leaving = np.flatnonzero(np.isin(seed_numbers[rows], seed_numbers[[0, -1]]))
+    leaving = leaving[np.unique(kinds[leaving], return_index=True)[1]]
+    unsettled = [sequence[rows[leaving]], starts[leaving], starts[leaving] + length, [digests[one] for one in leaving]]
+
+    distinct, numbers = np.unique(sequence, return_inverse=True)
+    rows, *edges = np.concatenate(spans, axis=1)
+    starts, ends = merge_spans(*(numbers[rows] << 32 | edge for edge in edges))
+    settled = [distinct[starts >> 32], starts % 2**32, ends % 2**32, pa.nulls(len(starts), pa.binary())]
+    return pa.concat_tables(pa.table(dict(zip(_FOUND.names, found)), schema=_FOUND) for found in (settled, unsettled))
 
 
-@stored
 def _repeats_in_sequences(sequences: DataFrame, windows: _Windows) -> DataFrame:
     """The merged ``spans`` of repeated windows in each distinct region that has any, by its ``digest``."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-        previous = []
-        for batch in batches:
-            for start in range(0, len(batch), 4 * _BLOCK_SUFFIXES):
-                suffixes = pa.concat_batches([*previous, batch.slice(start, 4 * _BLOCK_SUFFIXES)])
-                yield from _compare_neighbours(suffixes, windows.length)
-                previous = [suffixes[-1:]]
+    def compare(block: pa.Table) -> pa.Table:
+        return _compare_neighbours(block, windows)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         return ({"digest": batch["digest"], "spans": [_runs(one) for one in batch["spans"]]} for batch in batches)
 
-    fields = "sequence long, start int, end int, digest binary"
-    found = store(map_batches(_sorted_suffixes(sequences, windows), compare, fields).distinct(), "compared")
+    blocks = _sorted_suffixes(sequences, windows).groupBy("block")
+    found = store(blocks.applyInArrow(compare, from_arrow_schema(_FOUND)), "compared")
     adjacent = found.where(F.col("digest").isNull()).drop("digest")
-    apart = _sharing(found.where(F.col("digest").isNotNull()), "digest", ["sequence", "start"])
+    apart = _sharing(found.where(F.col("digest").isNotNull()).distinct(), "digest", ["sequence", "start"])
     copied = sequences.where(F.col("n") > 1).select("sequence", F.lit(0).alias("start"), F.length("text").alias("end"))
     gathered = _gather(adjacent.unionByName(apart).unionByName(copied), ["sequence"])
     named = gathered.join(sequences.select("sequence", "digest"), "sequence")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import wraps
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagrhythm.llm.corpus import Fields, map_batches
 from tagrhythm.sources.scratch import scratch_folder, scratch_scope
@@ -85,12 +85,13 @@ def salted_join(
 
 
 def _count_along(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> Iterator[Fields]:
-    """Number one sorted range. Only the first and last row of each batch keep their ``key``."""
+    """Number one sorted range. Only its first and last row keep their ``key``."""
     n_rows, n_keys, n_marked, last_key = 0, 0, 0, None
-    for batch in filter(len, batches):
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
         keys, marked = batch["key"], batch["marked"].to_numpy(zero_copy_only=False)
         is_new, at_edge = np.zeros(len(batch), bool), np.zeros(len(batch), bool)
-        is_new[0], at_edge[[0, -1]] = keys[0].as_py() != last_key, True
+        is_new[0], at_edge[0] = keys[0].as_py() != last_key, n_rows == 0
+        at_edge[-1] |= following is None
         for part in keys.flatten():
             is_new[1:] |= pc.not_equal(part[1:], part[:-1]).to_numpy(zero_copy_only=False)
         yield {name: batch[name] for name in carried} | {
@@ -108,7 +109,7 @@ def _count_along(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> I
 class Numbering:
     """Rows sorted across the cluster, each with counts of what comes before it.
 
-    Every task sorts and counts one range, and a single summary per range gives its offsets. Rows with
+    Every task sorts and counts one range, and the two ends of each range give its offsets. Rows with
     equal keys may span many ranges, so a frequent key fills no task.
 
     Attributes:
@@ -125,30 +126,23 @@ class Numbering:
         ordered = rows.repartitionByRange(*keys, *carried).sortWithinPartitions(*keys, *carried)
         marked = F.col("marked") if "marked" in rows.columns else F.lit(False)
         ordered = ordered.select(*carried, F.struct(*keys).alias("key"), marked.alias("marked"))
-        fields = StructType([*ordered.schema]).toNullable().toDDL()
+        fields = ordered.schema.toNullable().toDDL()
         fields += "".join(f", {name} long" for name in ("range", *self._COUNTS))
-        local = store(map_batches(ordered, lambda batches: _count_along(batches, carried), fields), "numbered")
+        counted, edges = map_batches(ordered, lambda batches: _count_along(batches, carried), fields), Observation()
+        edge = F.when(F.col("key").isNotNull(), F.struct("range", *self._COUNTS, "marked", "key"))
+        local = store(counted.observe(edges, F.collect_list(edge).alias("rows")), "numbered")
 
-        offsets = rows.sparkSession.createDataFrame(self._offsets(local))
+        offsets = rows.sparkSession.createDataFrame(self._offsets(edges.get["rows"]))
         shifted = [(F.col(name) + F.col("offsets")[i]).alias(name) for i, name in enumerate(self._COUNTS)]
         self.rows = local.join(F.broadcast(offsets), "range").select(*carried, "marked", *shifted)
 
-    def _offsets(self, local: DataFrame) -> pa.Table:
-        edges = local.where(F.col("key").isNotNull()).groupBy("range")
-        summaries = edges.agg(
-            F.min_by("key", "rows_before").alias("first_key"),
-            F.max_by("key", "rows_before").alias("last_key"),
-            (F.max("rows_before") + 1).alias("n_rows"),
-            (F.max("keys_before") + 1).alias("n_keys"),
-            F.max(F.col("marked_before") + F.col("marked").cast("long")).alias("n_marked"),
-        )
+    def _offsets(self, edges: list[Row]) -> pa.Table:
         self.n_rows = self.n_keys = self.n_marked = 0
         offsets, last_key = [], None
-        for summary in sorted(summaries.collect(), key=lambda row: row["range"]):
-            self.n_keys -= summary.first_key == last_key
-            offsets.append({"range": summary["range"], "offsets": [self.n_rows, self.n_keys, self.n_marked]})
-            self.n_rows += summary.n_rows
-            self.n_keys += summary.n_keys
-            self.n_marked += summary.n_marked
-            last_key = summary.last_key
+        for edge in sorted(edges):
+            if edge.rows_before == 0:
+                start = [self.n_rows, self.n_keys - (edge.key == last_key), self.n_marked]
+                offsets.append({"range": edge["range"], "offsets": start})
+            self.n_rows, self.n_keys = start[0] + edge.rows_before + 1, start[1] + edge.keys_before + 1
+            self.n_marked, last_key = start[2] + edge.marked_before + edge.marked, edge.key
         return pa.Table.from_pylist(offsets, pa.schema({"range": pa.int64(), "offsets": pa.list_(pa.int64())}))

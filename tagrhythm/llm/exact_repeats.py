@@ -42,6 +42,8 @@ from tagrhythm.llm.suffix_array import suffix_ranks
 
 MIN_BYTES = 400
 
+# A region holds at most this many windows, however long a document or a repeat is.
+_REGION_WINDOWS = 2**13
 # Neighbours are compared in blocks of this many consecutive suffixes.
 _BLOCK_SUFFIXES = 1024
 # Any this many consecutive symbols span a window.
@@ -128,11 +130,16 @@ def _suspect_spans(docs: DataFrame, windows: _Windows) -> DataFrame:
 
 @stored
 def _regions(docs: DataFrame, windows: _Windows) -> DataFrame:
-    """Disjoint stretches of the documents that hold every occurrence of every repeated window."""
+    """Stretches of the documents such that each occurrence of a repeated window lies in exactly one."""
 
     def cut(chunk: pa.RecordBatch) -> Fields:
         texts = chunk["text"].to_pylist()
-        found = [(row, start, end) for row, spans in enumerate(chunk["spans"]) for start, end in _runs(spans)]
+        found = [
+            (row, start, min(start + _REGION_WINDOWS + windows.length - 1, end))
+            for row, spans in enumerate(chunk["spans"])
+            for first, end in _runs(spans)
+            for start in range(first, end - windows.length + 1, _REGION_WINDOWS)
+        ]
         rows, offsets, _ = np.array(found).T
         return keys_at(chunk, rows) | {"offset": offsets, "text": [texts[row][start:end] for row, start, end in found]}
 

@@ -63,6 +63,8 @@ def test_lengths_around_the_limit_overlaps_and_odd_rows(spark):
     exact, short, marked = prose(2, 99)[:400], prose(3, 99)[:399], prose(4, 99)[:420]
     pairs = [f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", f"<{marked}é!", f"({marked}è!"]
     texts = [*pairs, "z" * 400, "y" * 401, *(prose(n, 70) + part + prose(-n, 9) for n, part in enumerate(borrowed, 10))]
+    long = prose(5, 5_000)
+    texts += [long, f"{long[777:]} and more", "very long " * 100_000]
     found = assert_exact(spark, [*enumerate(texts), *odd_documents()], 400)
     assert [row["n_removed"] for row in found[:8]] == [400, 400, 0, 0, 421, 421, 0, 401]
     assert (found[4]["kept_bytes"], found[4]["kept_text"]) == (b"<\xa9!", "<!")

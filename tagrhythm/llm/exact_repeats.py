@@ -95,6 +95,11 @@ def _keyed_bytes(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), whole_text().cast("binary").alias("text"))
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """The spans grow with the corpus, and Spark would judge them fit to broadcast by their far smaller stored size."""
+    return docs.join(spans.hint("merge"), list(KEY), how)
+
+
 def _gather(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spans.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
@@ -143,7 +148,7 @@ def _regions(docs: DataFrame, windows: _Windows) -> DataFrame:
         rows, offsets, _ = np.array(found).T
         return keys_at(chunk, rows) | {"offset": offsets, "text": [texts[row][start:end] for row, start, end in found]}
 
-    suspects = _keyed_bytes(docs).join(_suspect_spans(docs, windows), list(KEY))
+    suspects = _with_spans(_keyed_bytes(docs), _suspect_spans(docs, windows), "inner")
     regions = map_texts(suspects, cut, f"{KEY_FIELDS}, offset int, text binary")
     return regions.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
@@ -283,7 +288,7 @@ def remove_exact_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     """
     if min_bytes < 2:
         raise ValueError("a repeat must have at least two bytes")
-    enclosed = enclose(docs, *key_columns()).join(_repeated_spans(docs, _Windows(min_bytes)), list(KEY), "left")
+    enclosed = _with_spans(enclose(docs, *key_columns()), _repeated_spans(docs, _Windows(min_bytes)), "left")
     fields = "removed_spans array<struct<start: int, end: int>>, n_removed long, kept_bytes binary, kept_text string"
     text = whole_text("row.text").cast("binary").alias("text")
     return with_fields(enclosed, per_text(_cut_out, fields, text, "spans"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagrhythm.config import Settings
@@ -18,32 +18,58 @@ from tagrhythm.functions.clock import period_number, second_of_day
 from tagrhythm.functions.numeric import exceeds
 from tagrhythm.operators.channels import DEVICE_COLUMNS
 from tagrhythm.operators.lookup import Lookup
-from tagrhythm.operators.readings import mean_readings
+from tagrhythm.operators.pruning import may_be_among
+from tagrhythm.operators.readings import mean_readings, scan_readings
 from tagrhythm.schemas import DEVICE, SHARD, SPAN
+from tagrhythm.sources.scratch import materialize_measured
 
 # Spark generates code for aggregations of up to 100 fields, and each metric takes two.
 MAX_PIVOT_WIDTH = 40
 
+_FRAME = (*SHARD, "wall_s")
 
-def gather_frames(readings: DataFrame, n_metrics: int) -> DataFrame:
+
+def _sharded(readings: DataFrame, requests: Lookup) -> DataFrame:
+    shard_no = F.pmod(F.hash(second_of_day(F.col("wall_s"))), "n_shards")
+    return scan_readings(readings, requests).withColumn("shard_no", shard_no)
+
+
+def _dense_frames(sharded: DataFrame, n_metrics: int) -> DataFrame:
+    values = [f"if(metric_no = {number}, value, NULL)" for number in range(1, n_metrics + 1)]
+    means = ", ".join(f"try_divide(sum({value}), count({value}))" for value in values)
+    counts = ", ".join(f"count({value})" for value in values)
+    means, counts = (F.expr(f"slice(array({cells}), 1, max(metric_no))") for cells in (means, counts))
+    return sharded.groupBy(*_FRAME).agg(means.alias("means"), counts.alias("counts"))
+
+
+def _sparse_frames(sharded: DataFrame) -> DataFrame:
+    cells = F.collect_list(F.struct("metric_no", "value", "n_readings"))
+    means, counts = (F.map_from_arrays(cells["metric_no"], cells[name]) for name in ("value", "n_readings"))
+    averaged = mean_readings(sharded, [*_FRAME, "metric_no"])
+    return averaged.groupBy(*_FRAME).agg(means.alias("means"), counts.alias("counts"))
+
+
+def gather_frames(readings: DataFrame, requests: Lookup, n_metrics: int) -> DataFrame:
     """One row per feed and ``wall_s``, whose ``means`` and ``counts`` are looked up by ``metric_no``.
 
-    ``n_metrics`` is the highest metric number of any feed. Up to ``MAX_PIVOT_WIDTH``, one
-    aggregation pivots the readings into arrays. Beyond it, frames are sparse maps and cost one
-    shuffle more. Either way repeats are averaged before the shuffle and never gathered.
+    ``requests`` assign readings to feeds and metrics, and ``n_metrics`` is their highest metric number.
+    One aggregation pivots the feeds of up to ``MAX_PIVOT_WIDTH`` metrics. Only the tags of wider feeds
+    are read apart and cost one shuffle more. Either way repeats are averaged before the shuffle.
     """
-    frame = [*SHARD, "wall_s"]
-    sharded = readings.withColumn("shard_no", F.pmod(F.hash(second_of_day(F.col("wall_s"))), "n_shards"))
     if n_metrics <= MAX_PIVOT_WIDTH:
-        values = [f"if(metric_no = {number}, value, NULL)" for number in range(1, n_metrics + 1)]
-        means = ", ".join(f"try_divide(sum({value}), count({value}))" for value in values)
-        counts = ", ".join(f"count({value})" for value in values)
-        means, counts = (F.expr(f"slice(array({cells}), 1, max(metric_no))") for cells in (means, counts))
-        return sharded.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
-    cells = F.collect_list(F.struct("metric_no", "value", "n_readings"))
-    means, counts = (F.map_from_arrays(cells["metric_no"], cells[name]) for name in ("value", "n_readings"))
-    averaged = mean_readings(sharded, [*frame, "metric_no"])
-    return averaged.groupBy(*frame).agg(means.alias("means"), counts.alias("counts"))
+        return _dense_frames(_sharded(readings, requests), n_metrics)
+
+    width, is_wide = F.max("metric_no").over(Window.partitionBy("feed_id")), F.col("width") > MAX_PIVOT_WIDTH
+    measures = F.coalesce(F.max(F.when(~is_wide, F.col("width"))), F.lit(1)), F.count_if(is_wide)
+    table, (n_narrow_metrics, n_wide) = materialize_measured(
+        requests.table.withColumn("width", width), "widths", *measures
+    )
+    narrow, wide = Lookup(table.where(~is_wide), requests.max_rows), Lookup(table.where(is_wide), n_wide)
+    dense = _dense_frames(_sharded(readings, narrow), n_narrow_metrics)
+    sparse = _sparse_frames(_sharded(readings.where(may_be_among(wide.table, "tag_id", n_wide)), wide))
+    numbers = F.sequence(F.lit(1), F.array_size("means"))
+    as_maps = {name: F.map_from_arrays(numbers, name) for name in ("means", "counts")}
+    return dense.withColumns(as_maps).unionByName(sparse)
 
 
 def frames_in_span(frames: DataFrame, wanted: Lookup, period_s: int | None = None) -> DataFrame:

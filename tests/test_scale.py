@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tagrhythm.operators.alignment import MAX_PIVOT_WIDTH
 from tagrhythm.operators.jobs import following_days
 from tagrhythm.operators.lookup import Lookup, broadcast_limit, hash_salt
 from tagrhythm.operators.pruning import may_be_among, salts_by_load
@@ -141,6 +142,18 @@ def test_frames_meet_only_the_jobs_of_their_period_where_triggers_are_daily(spar
     assert tuples(cells, "value", F.dayofmonth("trigger_date")) == [(h, h // 24 + 1) for h in range(24, 24 * 19)]
 
 
+def test_only_a_very_wide_device_takes_the_extra_shuffle(spark, tmp_path):
+    fleet, wide_tags = Fleet().job(), range(100, 101 + MAX_PIVOT_WIDTH)
+    fleet.tag(1, "负载率").report(1, office_load(300)).tag(2, "电流谐波").report(2, office_load(200))
+    for tag in wide_tags:
+        fleet.tag(tag, chr(ord("一") + tag), device=2).report(tag, office_load(tag))
+    folder = fleet.write(tmp_path)
+    prepared = Preparation(read_inputs(spark, folder))
+    _, apart = scans_of_readings(prepared.masked())
+    assert f"In(tag_id, [{','.join(map(str, wide_tags))}])" in apart
+    assert_same_table(Analysis(prepared).risk_curves().toArrow(), SqlResults(folder)["publish_risk_curves"])
+
+
 def test_a_lookup_is_broadcast_only_under_a_proven_bound(spark):
     facts, table = spark.range(10), spark.range(3).withColumn("name", F.lit("x" * 1_000))
 

@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagrhythm.llm.corpus import valid_text
+from tagrhythm.llm.steps import n_partitions
+
+TURNS_PER_PART = 1024
 
 _ESCAPE = "&"
 
@@ -182,3 +185,16 @@ def format_conversations(
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), F.col("span")))).alias("loss_spans"),
         F.count_if(F.col("level") > 0).alias("n_escaped"),
     )
+
+
+def separate_longest(turns: DataFrame, max_turns: int = TURNS_PER_PART) -> tuple[DataFrame, DataFrame]:
+    """The rows of the longest conversations of over ``max_turns``, which are worth formatting in parts; and the rest.
+
+    At most as many conversations are set apart as there are partitions. That bounds what is broadcast,
+    and any other conversation holds less than one partition's share.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("id")).count().where(F.col("count") > max_turns)
+    ids = sizes.orderBy(F.desc("count"), "id").limit(n_partitions(turns)).select("id").toArrow()
+    longest = F.broadcast(turns.sparkSession.createDataFrame(ids))
+    is_long = turns["conv_id"].eqNullSafe(longest["id"])
+    return turns.join(longest, is_long, "left_semi"), turns.join(longest, is_long, "left_anti")

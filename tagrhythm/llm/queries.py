@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.chat import ChatTemplate, format_conversations
+from tagrhythm.llm.chat import TURNS_PER_PART, ChatTemplate, format_conversations, separate_longest
 from tagrhythm.llm.corpus import whole_text
 from tagrhythm.llm.decontamination import find_contamination
 from tagrhythm.llm.exact_repeats import remove_exact_repeats
@@ -101,21 +101,46 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file(), with_ids=False)
 
 
-def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, and sum up the turns and the text under the loss mask as they read back from the result."""
+def _read_back(turns: DataFrame, template: ChatTemplate, turns_per_part: int | None) -> DataFrame:
+    """What the parser finds in each formatted part: its turns as ``lines``, and the text under the ``loss`` mask."""
     text = F.col("formatted")
     read = F.struct(
         template.parse(text).alias("turns"),
         F.array_join(template.masked_texts(text, F.col("loss_spans")), "").alias("loss"),
     )
-    formatted = format_conversations(turns, template).select("*", F.inline(F.array(read)))
+    formatted = format_conversations(turns, template, turns_per_part=turns_per_part)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return formatted.select(
+    return formatted.select("*", F.inline(F.array(read))).select(
         "conv_id",
+        "part",
+        F.array_join(lines, "").alias("lines"),
+        "loss",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        (F.length(text) - len(template.begin)).cast("long").alias("turn_chars"),
+        "n_escaped",
+    )
+
+
+def conversation_digests(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format conversations, and sum up the turns and the text under the loss mask as they read back from the result.
+
+    The longest conversations are rendered and parsed in parts, across tasks. Only the text that was read
+    back then meets in one row, because SHA-256 cannot be computed in parts.
+    """
+    longest, others = separate_longest(turns, turns_per_part)
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", "lines", "loss")))
+    rejoined = _read_back(longest, template, turns_per_part).groupBy("conv_id").agg(
+        *(F.array_join(in_order[name], "").alias(name) for name in ("lines", "loss")),
+        *(F.sum(name).alias(name) for name in ("n_turns", "turn_chars", "n_escaped")),
+    )
+    return rejoined.unionByName(_read_back(others, template, None).drop("part")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        (F.col("turn_chars") + len(template.begin)).alias("formatted_chars"),
         "n_escaped",
     )

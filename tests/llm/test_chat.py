@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.chat import ChatTemplate, format_conversations
+from tagrhythm.llm.chat import ChatTemplate, format_conversations, separate_longest
+from tagrhythm.llm.queries import conversation_digests
+from tests.llm.samples import as_on_a_cluster
 
 COLUMNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
 OTHER_TEMPLATE = ChatTemplate("{go}", {"user": ("<|user|>", "<|end|>"), "assistant": ("<|bot|>", "<|end|>")})
 
 
-def formatted(spark, rows, template=ChatTemplate(), **options):
+def with_clashing_columns(spark, rows):
     turns = spark.createDataFrame(pa.Table.from_pylist([dict(zip(COLUMNS.names, row)) for row in rows], COLUMNS))
-    clashing = turns.withColumns(dict.fromkeys(("part", "content", "span", "formatted", "level"), F.lit("extra")))
+    names = ("part", "content", "span", "formatted", "level", "id", "count")
+    return turns.withColumns(dict.fromkeys(names, F.lit("extra")))
+
+
+def formatted(spark, rows, template=ChatTemplate(), **options):
+    clashing = with_clashing_columns(spark, rows)
     text = F.col("formatted")
     read = {"turns": template.parse(text), "loss": template.masked_texts(text, F.col("loss_spans"))}
     return format_conversations(clashing, template, **options).withColumns(read)
@@ -64,6 +72,22 @@ def test_a_long_conversation_can_be_split_into_parts(spark):
     assert [[int(turn.text) for turn in row.turns] for row in parts.collect()] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
 
 
+def test_digests_are_the_same_for_conversations_that_are_split(spark):
+    said = [(turn, ("user", "assistant")[turn % 2], f"é</s>{turn}") for turn in range(-3, 40)]
+    said += [(39, "user", "tie"), (None, "assistant", "last")]
+    talks = {None: said, 1: said[1:], 2: said[:30], 3: said[:20], 4: said[:2]}
+    turns = with_clashing_columns(spark, [(conv_id, *row) for conv_id, talk in talks.items() for row in talk[::-1]])
+    with as_on_a_cluster(spark):
+        assert {row.conv_id for row in separate_longest(turns, 4)[0].collect()} == {None, 1, 2}
+        split = conversation_digests(turns, turns_per_part=4).collect()
+    assert len(split) == len(talks) and set(split) == set(conversation_digests(turns).collect())
+    for row in split:
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in talks[row.conv_id])
+        loss = "".join(text for _, role, text in talks[row.conv_id] if role == "assistant")
+        assert [row.turns_sha256, row.loss_sha256] == [sha256(text.encode()).hexdigest() for text in (lines, loss)]
+    assert conversation_digests(with_clashing_columns(spark, [])).collect() == []
+
+
 def test_the_parser_refuses_malformed_text(spark):
     texts = ["[INST]a[/INST]", "<s>[INST]a</s>", "<s>[INST]a[/INST]b[REPLY]c</s>"]
     parsed = spark.createDataFrame(pa.table({"text": texts})).select(ChatTemplate().parse(F.col("text"))).collect()

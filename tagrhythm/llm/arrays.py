@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,6 +13,18 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 _LOW_HALF = np.uint64(2**32 - 1)
 
+# Work that takes many bytes for each character is done on this many at a time, however long a text is.
+BLOCK = 2**16
+
+
+def blocks(length: int) -> Iterator[slice]:
+    return (slice(start, min(start + BLOCK, length)) for start in range(0, length, BLOCK))
+
+
+def within(places: np.ndarray, block: slice) -> slice:
+    """Which of the sorted ``places`` lie in ``block``."""
+    return slice(*np.searchsorted(places, [block.start, block.stop]))
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these lengths start, followed by the end of the last."""
@@ -55,22 +69,28 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values. No two values give the same result."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
-
-
-class RollingHash:
-    """Prefix sums of a polynomial, which give a 64-bit hash of any stretch of ``values`` in constant time."""
-
-    def __init__(self, values: np.ndarray):
-        self._powers = np.cumprod(np.full(len(values) + 1, _BASE, np.uint64))
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self._powers[:-1], out=self._sums[1:])
-        self._unshift = pow(int(self._powers[-1]), -1, 2**64)
-
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._powers[::-1][starts] * self._unshift)
+    values = values ^ (values >> 30)
+    for factor, shift in zip(_MIXERS, (27, 31)):
+        values *= factor
+        values ^= values >> shift
+    return values
+
+
+def rolling_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of unsigned ``values``, from prefix sums of a polynomial. Both edges are sorted."""
+    size = min(len(values) + 1, BLOCK)
+    powers, inverses = (np.cumprod(np.full(size, pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1))
+    sums, totals, shifts = (np.zeros(length, np.uint64) for length in (size + 1, len(starts), len(starts)))
+    for block in blocks(len(values) + 1):
+        some, opened, closed = values[block], within(starts, block), within(ends, block)
+        sums[0] = sums[-1]
+        np.multiply(some, powers[: len(some)], out=sums[1 : len(some) + 1])
+        np.cumsum(sums, out=sums)
+        totals[opened] = -sums[starts[opened] - block.start]
+        totals[closed] += sums[ends[closed] - block.start]
+        shifts[opened] = inverses[starts[opened] - block.start] * pow(_BASE, 1 - block.start, 2**64)
+        powers *= pow(_BASE, size, 2**64)
+    return mix(np.multiply(totals, shifts, out=totals))
 
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -8,18 +8,26 @@ import numpy as np
 
 from tagrhythm.llm.learning import minimise, sigmoid
 
+# A longer chain is swept from this far apart at once.
+_SWEEP_SPACING = 1024
 
-def _messages(evidence: np.ndarray, transitions: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int):
-    """Sweep all chains from ``starts``. Returns the log odds that reach each element, and the log normaliser."""
-    incoming, log_total = np.zeros(len(evidence)), 0.0
-    places, lengths = starts[lengths > 0], lengths[lengths > 0]
-    while len(places):
-        belief, goes_on = evidence[places] + incoming[places], lengths > 1
-        to_zero, to_one = np.logaddexp(transitions[0, :, None], transitions[1, :, None] + belief[goes_on])
-        log_total += to_zero.sum() + np.logaddexp(0, belief[~goes_on]).sum()
-        places, lengths = places[goes_on] + step, lengths[goes_on] - 1
-        incoming[places] = to_one - to_zero
-    return incoming, log_total
+
+def _messages(evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The log odds that reach each element from those before it in its chain.
+
+    Sweeps that start within a chain start from a guess. The sweep behind overwrites their messages until
+    it finds its own value there, so the result is exact and a long chain takes few more steps than a short one.
+    """
+    is_bound, incoming = np.zeros(len(evidence) + 1, bool), np.full(len(evidence), np.nan)
+    is_bound[bounds] = True
+    places = np.union1d(np.flatnonzero(is_bound[:-1]), np.arange(0, len(evidence), _SWEEP_SPACING))
+    incoming[places] = 0
+    while len(places := places[~is_bound[places + 1]]):
+        belief, places = evidence[places] + incoming[places], places + 1
+        to_zero, to_one = np.logaddexp(transitions[0, :, None], transitions[1, :, None] + belief)
+        is_new = incoming[places] != to_one - to_zero
+        incoming[places], places = to_one - to_zero, places[is_new]
+    return incoming
 
 
 @dataclass(frozen=True)
@@ -29,29 +37,36 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def _forward_backward(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        evidence, lengths = features @ self.weights, np.diff(bounds)
-        forward, log_total = _messages(evidence, self.transitions, bounds[:-1], lengths, 1)
-        backward, _ = _messages(evidence, self.transitions.T, bounds[1:] - 1, lengths, -1)
-        return evidence, forward, backward, log_total
+    def _forward_backward(self, evidence: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        backward = _messages(evidence[::-1], self.transitions.T, len(evidence) - bounds)[::-1]
+        return _messages(evidence, self.transitions, bounds), backward
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of ``features``. Chain ``i`` starts at row ``bounds[i]``."""
-        evidence, forward, backward, _ = self._forward_backward(features, bounds)
+        return self.marginals_given(features @ self.weights, bounds)
+
+    def marginals_given(self, evidence: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The same from ``features @ weights``, for features that are too many to hold at once."""
+        forward, backward = self._forward_backward(evidence, bounds)
         return sigmoid(evidence + forward + backward)
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float = 1.0) -> ChainModel:
         """Maximise the conditional likelihood of ``labels``, less ``penalty`` times the squared parameters."""
         later = np.setdiff1d(np.arange(len(labels)), bounds)
+        lasts = np.unique(bounds)[1:] - 1
         seen_pairs = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
 
         def unpack(parameters: np.ndarray) -> ChainModel:
             return cls(parameters[:-4], parameters[-4:].reshape(2, 2))
 
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            evidence, forward, backward, log_total = unpack(parameters)._forward_backward(features, bounds)
+            model = unpack(parameters)
+            evidence = features @ model.weights
+            forward, backward = model._forward_backward(evidence, bounds)
             left, right = (evidence + forward)[later - 1], (evidence + backward)[later]
+            to_zero = np.logaddexp(model.transitions[0, 0], model.transitions[1, 0] + left)
+            log_total = to_zero.sum() + np.logaddexp(0, (evidence + forward)[lasts]).sum()
             pairs = np.stack([np.zeros(len(later)), right, left, left + right]) + parameters[-4:, None]
             pairs = np.exp(pairs - pairs.max(axis=0))
             errors = sigmoid(evidence + forward + backward) - labels

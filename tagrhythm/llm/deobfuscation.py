@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tagrhythm.llm.arrays import bounds_of, owners_of, run_bounds, to_lists
+from tagrhythm.llm.arrays import blocks, bounds_of, owners_of, run_bounds, to_lists
 from tagrhythm.llm.corpus import count_cells
 from tagrhythm.llm.words import Characters, folded, is_word_character
 
@@ -56,12 +56,14 @@ def _symbol(character: str) -> int:
 
 def _ngrams(texts: Sequence[str]) -> np.ndarray:
     """Each letter and each end of a word, with the symbols before it in that word."""
-    symbols = Characters(texts).mapped(_symbol, np.int32)
-    grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
-    for back in range(1, _ORDER):
-        earlier = np.roll(symbols, back)
-        in_word &= earlier != _EDGE
-        grams += earlier * in_word * _N_SYMBOLS**back
+    symbols = np.pad(Characters(texts).mapped(_symbol, np.uint8), (_ORDER - 1, 0), constant_values=_EDGE)
+    grams = symbols[_ORDER - 1 :].astype(np.int32)
+    for block in blocks(len(grams)):
+        in_word = True
+        for back in range(1, _ORDER):
+            earlier = symbols[_ORDER - 1 - back :][block]
+            in_word = in_word & (earlier != _EDGE)
+            grams[block] += earlier * in_word * np.int32(_N_SYMBOLS**back)
     return grams[grams != _EDGE]
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tagrhythm.llm.arrays import bounds_of, merge_spans, mix, ranges, run_bounds, to_lists, window_minima
+from tagrhythm.llm.arrays import blocks, bounds_of, merge_spans, mix, ranges, run_bounds, to_lists, window_minima
 from tagrhythm.llm.corpus import (
     KEY,
     KEY_FIELDS,
@@ -52,6 +52,12 @@ _DEPTH = 9
 _FOUND = pa.schema({"sequence": pa.int64(), "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
 
 
+def _once_per_anchor(anchors: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Join consecutive stretches of places, from ``firsts`` to ``lasts``, that have the same anchor."""
+    runs = run_bounds(anchors)
+    return np.stack([anchors[runs[:-1]], firsts[runs[:-1]], lasts[runs[1:] - 1]])
+
+
 @dataclass(frozen=True)
 class _Windows:
     """Windows of ``length`` bytes, and their anchors."""
@@ -80,13 +86,15 @@ class _Windows:
 
     def anchors(self, texts: Sequence[bytes], room: int) -> tuple[np.ndarray, ...]:
         """The anchors of all places with ``room`` bytes left: text, offset, and the first and last place served."""
-        lengths = np.array([len(text) for text in texts], np.int64)
-        bounds = bounds_of(lengths)
-        grams = np.ndarray(bounds[-1], "<u8", b"".join([*texts, bytes(8)]), strides=1) & (2 ** (8 * self.gram) - 1)
-        places = ranges(bounds[:-1], np.maximum(lengths - room + 1, 0))
-        chosen = window_minima(mix(grams), self.reach)[places]
-        runs = run_bounds(chosen)
-        anchors, firsts, lasts = chosen[runs[:-1]], places[runs[:-1]], places[runs[1:] - 1]
+        bounds = bounds_of([len(text) for text in texts])
+        grams = np.ndarray(bounds[-1], "<u8", b"".join([*texts, bytes(8)]), strides=1)
+        found = [np.zeros((3, 0), np.int64)]
+        for block in blocks(len(grams)):
+            starts, ends = (edges.clip(block.start, block.stop) for edges in (bounds[:-1], bounds[1:] - room + 1))
+            places = ranges(starts - block.start, np.maximum(ends - starts, 0))
+            hashes = mix(grams[block.start : block.stop + self.reach] & (2 ** (8 * self.gram) - 1))
+            found.append(_once_per_anchor(window_minima(hashes, self.reach)[places], places, places) + block.start)
+        anchors, firsts, lasts = _once_per_anchor(*np.concatenate(found, axis=1))
         rows = np.searchsorted(bounds, anchors, "right") - 1
         return rows, anchors - bounds[rows], firsts - bounds[rows], lasts - bounds[rows]
 

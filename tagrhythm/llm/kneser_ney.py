@@ -7,7 +7,7 @@ their contexts up in sorted arrays of hashes.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.arrays import mix, to_lists
+from tagrhythm.llm.arrays import bounds_of, mix, to_lists
 from tagrhythm.llm.corpus import Fields, map_texts, per_text
 from tagrhythm.llm.steps import store
 from tagrhythm.llm.words import Characters, folded
@@ -32,6 +32,7 @@ _ALL_GAPS = sum(_GAP << (_SYMBOL_BITS * place) for place in range(ORDER))
 # No character has these codes, so those beyond 16 bits are folded onto them.
 _SURROGATES = range(0xD800, 0xE000)
 _CHUNK_BYTES = 2**21
+_NGRAMS_AT_ONCE = 5 * _CHUNK_BYTES // 4
 
 
 def _symbol(character: str) -> int:
@@ -45,18 +46,26 @@ def _last_symbols(n: int) -> int:
     return 2 ** (_SYMBOL_BITS * n) - 1
 
 
-def ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each letter and at the gap after each word, and the bounds of each text's."""
+def _padded_symbols(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter and the gap after each word, behind the gaps that fill the first n-gram; and each text's bounds."""
     characters = Characters(texts)
     symbols = characters.mapped(_symbol, np.uint16)
-    kept = np.flatnonzero((symbols != _GAP) | np.roll(symbols != _GAP, 1))
-    bounds = np.searchsorted(kept, characters.bounds)
-    padded = np.concatenate([np.full(ORDER - 1, _GAP), symbols[kept]], dtype=">u2", casting="unsafe")
-    grams = np.ndarray(len(kept), ">u8", padded, strides=padded.itemsize).astype(np.uint64)
-    for n_own in range(1, ORDER):
-        early = bounds[:-1][np.diff(bounds) >= n_own] + n_own - 1
-        grams[early] = grams[early] & _last_symbols(n_own) | _ALL_GAPS & ~_last_symbols(n_own)
-    return grams, bounds
+    kept = (symbols != _GAP) | np.roll(symbols != _GAP, 1)
+    bounds = bounds_of(np.add.reduceat(kept, characters.bounds[:-1], dtype=np.int32))
+    return np.concatenate([np.full(ORDER - 1, _GAP), symbols[kept]], dtype=">u2", casting="unsafe"), bounds
+
+
+def ngrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each symbol, in portions of bounded size, each with the bounds of each text's share."""
+    padded, bounds = _padded_symbols(texts)
+    overlapping = np.ndarray(bounds[-1], ">u8", padded, strides=padded.itemsize)
+    for start in range(0, bounds[-1] + 1, _NGRAMS_AT_ONCE):
+        grams = overlapping[start : start + _NGRAMS_AT_ONCE].astype(np.uint64)
+        for n_own in range(1, ORDER):
+            early = bounds[:-1][np.diff(bounds) >= n_own] + n_own - 1 - start
+            early = early[(early >= 0) & (early < len(grams))]
+            grams[early] = grams[early] & _last_symbols(n_own) | _ALL_GAPS & ~_last_symbols(n_own)
+        yield grams, (bounds - start).clip(0, len(grams))
 
 
 def count_ngrams(rows: DataFrame) -> DataFrame:
@@ -65,9 +74,9 @@ def count_ngrams(rows: DataFrame) -> DataFrame:
 
     def count(chunk: pa.RecordBatch) -> Fields:
         groups = pa.table(chunk).group_by(keys.names, use_threads=False).aggregate([("text", "list")])
-        by_group = (ngrams(texts.as_py())[0].view(np.int64) for texts in groups["text_list"])
-        found = [np.unique(grams, return_counts=True) for grams in by_group]
-        owners = np.repeat(np.arange(len(found)), [len(grams) for grams, _ in found])
+        portions = ((row, grams) for row, texts in enumerate(groups["text_list"]) for grams, _ in ngrams(texts.as_py()))
+        numbers, found = zip(*((row, np.unique(grams.view(np.int64), return_counts=True)) for row, grams in portions))
+        owners = np.repeat(numbers, [len(grams) for grams, _ in found])
         counts = dict(zip(("gram", "n"), np.concatenate(found, axis=1)))
         return {name: groups[name].combine_chunks().take(owners) for name in keys.names} | counts
 
@@ -163,16 +172,16 @@ class LanguageModels:
         models, n_shards = self._load(shard), self._n_shards
 
         def compute(chunk: pa.RecordBatch) -> Fields:
-            grams, bounds = ngrams(chunk["text"].to_pylist())
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, choices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            own = (distinct >> _SYMBOL_BITS) % 2**_SYMBOL_BITS % n_shards == shard
-            terms = np.zeros((1 + len(models), len(distinct)))
-            terms[0, own], terms[1:, own] = 1, _surprisals(models, distinct[own])
-            sums, filled = np.zeros((len(chunk), len(terms))), np.diff(bounds) > 0
-            for column, row in zip(sums.T, terms):
-                column[filled] = np.add.reduceat(row[choices], bounds[:-1][filled])
-            return {"sums": to_lists(sums.ravel(), np.arange(len(chunk) + 1) * len(terms))}
+            sums = np.zeros((len(chunk), 1 + len(models)))
+            for grams, bounds in ngrams(chunk["text"].to_pylist()):
+                encoded = pa.array(grams).dictionary_encode()
+                distinct, choices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+                own = (distinct >> _SYMBOL_BITS) % 2**_SYMBOL_BITS % n_shards == shard
+                terms, filled = np.zeros((1 + len(models), len(distinct))), np.diff(bounds) > 0
+                terms[0, own], terms[1:, own] = 1, _surprisals(models, distinct[own])
+                for column, row in zip(sums.T, terms):
+                    column[filled] += np.add.reduceat(row[choices], bounds[:-1][filled])
+            return {"sums": to_lists(sums.ravel(), np.arange(len(chunk) + 1) * sums.shape[1])}
 
         return per_text(compute, "sums array<double>", "text", chunk_bytes=_CHUNK_BYTES)["sums"]
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.arrays import RollingHash, from_lists, mix, owners_of, ranges, to_lists
+from tagrhythm.llm.arrays import from_lists, mix, owners_of, ranges, rolling_hashes, to_lists
 from tagrhythm.llm.components import as_links, connected_components, name_components, with_roots
 from tagrhythm.llm.corpus import (
     KEY,
@@ -79,9 +79,9 @@ class MinHash:
     def buckets(self, texts: Sequence[str]) -> np.ndarray:
         """A hash of each band of each text's signature, and of the band's number."""
         bands = np.arange(self.n_permutations // self.band_rows)
-        starts = np.arange(len(texts))[:, None] * self.n_permutations + bands * self.band_rows
-        hashes = RollingHash(self.signatures(texts).ravel()).of(starts, starts + self.band_rows)
-        return hashes.view(np.int64) ^ bands
+        starts = np.ravel(np.arange(len(texts))[:, None] * self.n_permutations + bands * self.band_rows)
+        hashes = rolling_hashes(self.signatures(texts).ravel(), starts, starts + self.band_rows)
+        return hashes.view(np.int64).reshape(len(texts), len(bands)) ^ bands
 
 
 def _distinct_texts(chunk: pa.RecordBatch, names: Sequence[str]) -> tuple[list[str], np.ndarray]:

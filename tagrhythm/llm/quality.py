@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tagrhythm.llm.arrays import from_lists, owners_of, run_bounds, to_lists
+from tagrhythm.llm.arrays import blocks, from_lists, owners_of, run_bounds, to_lists
 from tagrhythm.llm.corpus import Fields, enclose, map_texts, per_text, valid_text, with_fields
 from tagrhythm.llm.crf import ChainModel
 from tagrhythm.llm.learning import labelled_sample
@@ -66,26 +66,34 @@ class _Lines:
         places = np.arange(len(echoes))
         stretches = places - (places - np.repeat(firsts, n_words)) % _STRETCH_WORDS
         repeats = echoes, _is_repeat(words.hashes, stretches), _is_repeat(words.ngrams(3), owners_of(words.bounds))
-        # Roots stretch the small shares, in which prose and junk differ most.
-        features = [
-            *(np.sqrt(np.add.reduceat(kinds == kind, edges, dtype=np.int32)[::2] / lengths) for kind in _KINDS),
-            *(np.add.reduceat(marks, firsts, dtype=np.int32) / n_words for marks in repeats),
-            np.log(np.minimum(n_words, _STRETCH_WORDS)),
-            np.log(lengths / n_words),
-            np.log(np.maximum.reduceat(words.ends - words.starts, firsts)),
-            kinds[starts] == _UPPER,
-            kinds[ends - 1] == _STOP,
-            np.ones(len(lengths)),
-        ]
-        return cls(np.stack(features, axis=1, dtype=np.float32), lengths, np.searchsorted(firsts, words.bounds))
-
-
-def _with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each line's features, then those of the lines before and after it, which are zeros at a document's ends."""
-    both = np.zeros((len(features), 3, _N_FEATURES))
-    later = np.setdiff1d(np.arange(len(features)), bounds)
-    both[:, 0], both[later, 1], both[later - 1, 2] = features, features[later - 1], features[later]
-    return both.reshape(len(features), 3 * _N_FEATURES)
+
+        def measures() -> Iterator[np.ndarray]:
+            # Roots stretch the small shares, in which prose and junk differ most.
+            for kind in _KINDS:
+                yield np.sqrt(np.add.reduceat(kinds == kind, edges, dtype=np.int32)[::2] / lengths)
+            for marks in repeats:
+                yield np.add.reduceat(marks, firsts, dtype=np.int32) / n_words
+            yield np.log(np.minimum(n_words, _STRETCH_WORDS))
+            yield np.log(lengths / n_words)
+            yield np.log(np.maximum.reduceat(words.ends - words.starts, firsts))
+            yield kinds[starts] == _UPPER
+            yield kinds[ends - 1] == _STOP
+            yield np.ones(len(lengths))
+
+        features = np.empty((len(lengths), _N_FEATURES), np.float32)
+        for column, measure in zip(features.T, measures(), strict=True):
+            column[:] = measure
+        return cls(features, lengths, np.searchsorted(firsts, words.bounds))
+
+
+def _with_neighbours(features: np.ndarray, bounds: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
+    """The features of ``rows``, then those of the lines before and after each, which are zeros at a document's ends."""
+    lines = np.arange(*rows.indices(len(features)))
+    both = np.zeros((len(lines), 3, _N_FEATURES))
+    follows, leads = ~np.isin(lines, bounds), ~np.isin(lines + 1, bounds)
+    both[:, 0] = features[rows]
+    both[follows, 1], both[leads, 2] = features[lines[follows] - 1], features[lines[leads] + 1]
+    return both.reshape(len(lines), 3 * _N_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -104,8 +112,10 @@ class QualityModel:
 
         def compute(chunk: pa.RecordBatch) -> Fields:
             lines = _Lines.of(chunk["text"].to_pylist())
-            features = _with_neighbours((lines.features - self.centre) / self.scale, lines.bounds)
-            good, owners = self.chain.marginals(features, lines.bounds), owners_of(lines.bounds)
+            features, evidence = (lines.features - self.centre) / self.scale, np.empty(len(lines.lengths))
+            for block in blocks(len(features)):
+                evidence[block] = _with_neighbours(features, lines.bounds, block) @ self.chain.weights
+            good, owners = self.chain.marginals_given(evidence, lines.bounds), owners_of(lines.bounds)
             good_length = np.bincount(owners, good * lines.lengths, len(chunk))
             length = np.bincount(owners, lines.lengths, len(chunk))
             return {"line_quality": to_lists(good, lines.bounds), "quality": good_length / np.maximum(length, 1)}

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.arrays import from_lists, owners_of, run_bounds, to_lists
+from tagrhythm.llm.arrays import from_lists, mix, owners_of, run_bounds, to_lists
 from tagrhythm.llm.corpus import KEY, Fields, enclose, map_texts, per_text, valid_text, with_fields
 from tagrhythm.llm.deobfuscation import Deobfuscator
 from tagrhythm.llm.learning import labelled_sample, minimise, sigmoid
 from tagrhythm.llm.steps import store
-from tagrhythm.llm.words import Words
+from tagrhythm.llm.words import Words, folded
 from tagrhythm.sources.scratch import scratch_scope
 
 MAX_EXAMPLES = 20_000
@@ -36,10 +36,13 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     distinct = np.sort(order[run_bounds(in_text[order])[:-1]])
     starts, lengths, owners = words.starts[distinct], (words.ends - words.starts)[distinct], owners[distinct]
     features, holders = [~words.hashes[distinct]], [owners]
-    for length in _STEM_LENGTHS:
-        starts, owners, lengths = (values[lengths >= length] for values in (starts, owners, lengths))
-        features.append(words.spelling.of(starts, starts + length))
-        holders.append(owners)
+    letters, stems = words.characters.mapped(folded, np.uint32), np.zeros(len(distinct), np.uint64)
+    for length in range(1, _STEM_LENGTHS.stop):
+        starts, owners, lengths, stems = (values[lengths >= length] for values in (starts, owners, lengths, stems))
+        stems = mix(stems + letters[starts + length - 1])
+        if length in _STEM_LENGTHS:
+            features.append(stems)
+            holders.append(owners)
     return np.concatenate(features).view(np.int64), np.concatenate(holders), np.log1p(np.diff(words.bounds))
 
 

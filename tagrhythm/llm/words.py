@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from tagrhythm.llm.arrays import RollingHash, bounds_of, ranges
+from tagrhythm.llm.arrays import blocks, bounds_of, ranges, rolling_hashes
 
 # What a character is to a word.
 _BETWEEN, _WITHIN, _ALONE = 0, 1, 2
@@ -37,21 +37,26 @@ class Characters:
     """The code points of several texts, each followed by a line feed. Text ``i`` starts at ``bounds[i]``."""
 
     def __init__(self, texts: Sequence[str]):
-        self.codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
+        self.codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
         self.bounds = bounds_of([len(text) + 1 for text in texts])
-        self._alphabet = np.flatnonzero(np.bincount(self.codes))
+        occurs = np.zeros(self.codes.max(initial=0) + 1, bool)
+        for block in blocks(len(self.codes)):
+            occurs[self.codes[block].astype(np.intp)] = True
+        self._alphabet = np.flatnonzero(occurs)
 
     def mapped(self, value_of: Callable[[str], int], dtype: type) -> np.ndarray:
         """``value_of`` each character. It is called once for each that occurs."""
-        table = np.zeros(self._alphabet.max(initial=0) + 1, dtype)
+        table, values = np.zeros(self._alphabet.max(initial=0) + 1, dtype), np.empty(len(self.codes), dtype)
         table[self._alphabet] = [value_of(chr(code)) for code in self._alphabet.tolist()]
-        return table[self.codes]
+        for block in blocks(len(self.codes)):
+            table.take(self.codes[block], out=values[block], mode="clip")
+        return values
 
 
 class Words:
     """The words of several texts, hashed without regard to case. Those of text ``i`` start at ``bounds[i]``.
 
-    ``starts`` and ``ends`` are places in ``characters``, and ``spelling`` hashes any stretch of those.
+    ``starts`` and ``ends`` are places in ``characters``.
     """
 
     def __init__(self, texts: Sequence[str], rule: Callable[[str], int] = letters_and_digits):
@@ -62,14 +67,13 @@ class Words:
         self.starts = np.flatnonzero((kinds != _BETWEEN) & ~joined[:-1])
         self.ends = np.flatnonzero((kinds != _BETWEEN) & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.characters.bounds)
-        self.spelling = RollingHash(self.characters.mapped(lambda character: folded(character) + 1, np.uint64))
-        self.hashes = self.spelling.of(self.starts, self.ends)
+        letters = self.characters.mapped(lambda character: folded(character) + 1, np.uint32)
+        self.hashes = rolling_hashes(letters, self.starts, self.ends)
 
     def ngrams(self, n: int) -> np.ndarray:
         """A hash of the ``n`` words from each word on, or of as many as its text still has."""
-        firsts = np.arange(len(self.hashes))
-        text_ends = np.repeat(self.bounds[1:], np.diff(self.bounds))
-        return RollingHash(self.hashes).of(firsts, np.minimum(firsts + n, text_ends))
+        firsts, ends = np.arange(len(self.hashes)), np.repeat(self.bounds[1:], np.diff(self.bounds))
+        return rolling_hashes(self.hashes, firsts, np.minimum(firsts + n, ends, out=ends))
 
     def windows(self, n: int, short_texts: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each run of ``n`` words in one text, and the bounds of each text's runs.

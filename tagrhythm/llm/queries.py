@@ -13,6 +13,7 @@ from tagrhythm.llm.decontamination import find_contamination
 from tagrhythm.llm.exact_repeats import remove_exact_repeats
 from tagrhythm.llm.fuzzy_repeats import remove_fuzzy_repeats
 from tagrhythm.llm.language import fit_languages
+from tagrhythm.llm.minhash import minhash_groups
 from tagrhythm.llm.packing import pack_documents
 from tagrhythm.llm.quality import fit_quality
 from tagrhythm.llm.simhash import simhash_groups
@@ -84,6 +85,12 @@ def exact_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates by Jaccard similarity."""
+    groups = minhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "component_id", "component_size")
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near-duplicates."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
@@ -101,6 +108,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file(), with_ids=False)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text with its loss mask, in parts of 1,024 turns."""
+    return format_conversations(read_table(spark, data_dir, "conversations"), turns_per_part=TURNS_PER_PART)
+
+
 def _read_back(turns: DataFrame, template: ChatTemplate, turns_per_part: int | None) -> DataFrame:
     """What the parser finds in each formatted part: its turns as ``lines``, and the text under the ``loss`` mask."""
     text = F.col("formatted")

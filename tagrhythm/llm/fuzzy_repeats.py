@@ -1,7 +1,7 @@
 """Remove passages that an earlier document already has, word for word or lightly edited.
 
-Documents are sampled into *seeds*, word k-mers chosen by their content. Each occurrence of a seed is
-joined to its first occurrence only, so the matches grow linearly however often a passage repeats. The
+Every word k-mer is a *seed*, and k is so small that no passage can lack one. Each occurrence of a seed is
+matched to its first occurrence, so the matches grow linearly however often a passage repeats. The
 matches between two documents are chained, and each chain is aligned word by word.
 """
 
@@ -10,14 +10,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrhythm.llm.alignment import anchored_matches
-from tagrhythm.llm.arrays import bounds_of, merge_spans, ranges, run_bounds, window_minima
+from tagrhythm.llm.arrays import (
+    bounds_of,
+    from_lists,
+    merge_spans,
+    owners_of,
+    ranges,
+    rolling_hashes,
+    run_bounds,
+    to_lists,
+)
 from tagrhythm.llm.chaining import chains, merge_matches
 from tagrhythm.llm.corpus import (
     KEY,
@@ -28,19 +38,24 @@ from tagrhythm.llm.corpus import (
     id_of,
     key_columns,
     keyed_texts,
-    keys_at,
     map_batches,
     map_texts,
     per_text,
     valid_text,
 )
-from tagrhythm.llm.steps import salted_join, store, stored
+from tagrhythm.llm.steps import Numbering, n_partitions, salted_join, store, stored
 from tagrhythm.llm.words import Words
 
-_SOURCE = ("source_doc", "source_variant")
-_SOURCE_FIELDS = "source_doc long, source_variant long"
 # Words are aligned by this much of their hashes.
 _WORD = np.dtype("<u4")
+# A word's *place* is its document's number, followed by this many bits for its position there.
+_POSITION_BITS = 30
+_POSITION = 2**_POSITION_BITS - 1
+# Seeds are packed, and later sorted, about this many at a time.
+_BUCKET_SEEDS = 2**20
+
+_CHAIN_FIELDS = "number long, source long, matches array<int>"
+_SPAN_FIELDS = "number long, spans array<struct<first: long, after: long, source_doc: long>>"
 
 
 @dataclass(frozen=True)
@@ -50,23 +65,28 @@ class Passages:
     Attributes:
         min_words: Its least length.
         min_identity: The least share of equal words in an alignment of that length.
-        seeds: Pairs of a k-mer's words and of how many consecutive k-mers have a seed among them. Short
-            seeds survive edits. Long ones keep leading to the right source in a corpus so large that
-            most short ones have occurred by chance before.
-        min_seeded_words: A chain with fewer words in seeds is taken for chance.
         gap_cost: What a chain pays for each word between its seeds, where a word in a seed earns one.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seeds: tuple[tuple[int, int], ...] = ((5, 12), (32, 19))
-    min_seeded_words: int = 8
     gap_cost: float = 0.04
 
+    def least_shared(self, k: int) -> int:
+        """The fewest k-mers that the edits leave intact. Each edit splits one run of equal words at most."""
+        lengths = range(self.min_words, self.margin + 1)
+        equal = [next(n for n in range(length + 1) if n / length >= self.min_identity) for length in lengths]
+        return min(n - (k - 1) * (length - n + 1) for n, length in zip(equal, lengths))
+
+    @property
+    def seed_words(self) -> int:
+        """The longest run of equal words that every passage has."""
+        return next(k for k in range(1, self.min_words + 1) if self.least_shared(k + 1) < 1)
+
     @property
     def margin(self) -> int:
-        """How far an alignment may reach beyond a chain's seeds."""
-        return self.min_words + max(width for _, width in self.seeds)
+        """How far an alignment may reach beyond a chain's seeds: the longest stretch that is judged as one."""
+        return int(self.min_words / self.min_identity)
 
     @property
     def max_gap(self) -> int:
@@ -74,82 +94,121 @@ class Passages:
         return 2 * self.margin
 
 
-def _seeds(docs: DataFrame, length: int, width: int) -> DataFrame:
-    def sow(chunk: pa.RecordBatch) -> Fields:
-        words = Words(chunk["text"].to_pylist())
-        grams = words.ngrams(length)
-        chosen = window_minima(grams, width)[words.windows(length + width - 1)[0]]
-        chosen = chosen[run_bounds(chosen)[:-1]]
-        rows = np.searchsorted(words.bounds, chosen, "right") - 1
-        # Periodic text chooses one k-mer over and over. Once per length of the k-mer covers it as well.
-        runs = run_bounds(grams[chosen] + rows.view(np.uint64))
-        run_starts = np.repeat(chosen[runs[:-1]], np.diff(runs))
-        needed = run_bounds(chosen - (chosen - run_starts) % length)[:-1]
-        chosen, rows = chosen[needed], rows[needed]
-        return keys_at(chunk, rows) | {"here": chosen - words.bounds[rows], "seed": grams[chosen].view(np.int64)}
+def _number_at(place: str) -> Column:
+    return F.shiftright(place, _POSITION_BITS)
 
-    return store(map_texts(keyed_texts(docs), sow, f"{KEY_FIELDS}, here int, seed long"), "seeds")
+
+def _words_between(start: Column, end: Column) -> Column:
+    return F.substring("words", start * _WORD.itemsize + 1, (end - start) * _WORD.itemsize).alias("words")
 
 
 @stored
-def _matches(docs: DataFrame, length: int, width: int) -> DataFrame:
-    """Each occurrence of a seed with the first one, if that is in another document."""
-    seeds = _seeds(docs, length, width)
-    counts = store(seeds.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > 1), "counts")
-    shared = store(salted_join(seeds, counts.select("seed"), ["seed"], [*KEY, "here"], "left_semi", counts), "shared")
-    first = F.min(F.struct(*(F.col(own).alias(name) for own, name in zip((*KEY, "here"), (*_SOURCE, "there")))))
-    firsts = shared.groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
-    joined = salted_join(shared, firsts, ["seed"], [*KEY, "here"], counts=counts)
-    return joined.where(F.col("variant") != F.col("source_variant")).drop("seed").withColumn("length", F.lit(length))
+def _numbered_words(docs: DataFrame) -> DataFrame:
+    """Each distinct document's key and ``words``, and its ``number`` in the order of the keys."""
+
+    def spell(chunk: pa.RecordBatch) -> Fields:
+        words = Words(chunk["text"].to_pylist())
+        packed = [some.tobytes() for some in np.split(words.hashes.astype(_WORD), words.bounds[1:-1])]
+        return {name: chunk[name] for name in KEY} | {"words": packed}
+
+    spelled = store(map_texts(keyed_texts(docs), spell, f"{KEY_FIELDS}, words binary"), "words")
+    order = {f"by_{name}": F.col(name) for name in KEY}
+    numbered = Numbering(spelled.select(*KEY).distinct().withColumns(order), list(order)).rows
+    numbers = numbered.select(*KEY, F.col("rows_before").alias("number"))
+    texts = spelled.join(numbers, list(KEY)).dropDuplicates(list(KEY))
+    return texts.withColumn("n_words", (F.length("words") / _WORD.itemsize).cast("long"))
+
+
+def _pack(seeds: np.ndarray, places: np.ndarray, previous: np.ndarray) -> bytes:
+    table = np.stack([seeds << 32 | previous, np.diff(places, prepend=0).view(np.uint64)], axis=1)
+    return pa.compress(table.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    table = np.frombuffer(pa.decompress(packed, 16 * n, "zstd"), np.uint8).reshape(16, n).T.copy().view(np.uint64)
+    return table[:, 0] >> 32, np.cumsum(table[:, 1]).view(np.int64), table[:, 0].astype(_WORD)
 
 
 @stored
-def _chains(docs: DataFrame, passages: Passages) -> DataFrame:
-    """One row per chain: its ``matches`` as flat triples, and the source's words ``start`` to ``end`` around them."""
+def _shared_seeds(texts: DataFrame, n_words: int, length: int) -> DataFrame:
+    """Each seed of several documents: its first place, which names the ``seed``, and its ``later`` ones.
+
+    An ``inner`` seed follows the same word everywhere. Most seeds occur once, so they travel packed by bucket
+    and never become rows. Two k-mers may pass for one seed, which only adds matches that fail to align.
+    """
+    n_buckets = max(ceil(n_words / _BUCKET_SEEDS), n_partitions(texts))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+    def sow(chunk: pa.RecordBatch) -> Fields:
+        words, sizes = np.frombuffer(b"".join(chunk["words"].to_pylist()), _WORD), chunk["n_words"].to_numpy()
+        firsts = ranges(bounds_of(sizes)[:-1], sizes - length + 1)
+        places = ranges(chunk["number"].to_numpy() << _POSITION_BITS, sizes - length + 1)
+        seeds, previous = rolling_hashes(words, firsts, firsts + length), words[firsts - 1] * (places & _POSITION > 0)
+        buckets = ((seeds >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        bounds = run_bounds(buckets[order])
+        packed = [_pack(seeds[some], places[some], previous[some]) for some in np.split(order, bounds[1:-1])]
+        return {"bucket": buckets[order[bounds[:-1]]].astype(int), "n": np.diff(bounds), "packed": packed}
+
+    def sow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         for batch in batches:
-            triples = np.stack([field.to_numpy() for field in batch["matches"].flatten().flatten()], axis=1)
-            found = [
-                (row, chain)
-                for row, (first, after) in enumerate(pairwise(bounds_of(batch["matches"].value_lengths().to_numpy())))
-                for chain in chains(merge_matches(triples[first:after].tolist()), passages.gap_cost, passages.max_gap)
-                if sum(match.length for match in chain) >= passages.min_seeded_words
-            ]
-            rows = np.array([row for row, _ in found], int)
-            yield {name: batch[name].take(rows) for name in (*KEY, *_SOURCE)} | {
-                "matches": [[value for match in chain for value in match] for _, chain in found],
-                "start": [max(chain[0].there - passages.margin, 0) for _, chain in found],
-                "end": [chain[-1].there + chain[-1].length + passages.margin for _, chain in found],
-            }
-
-    matches, *more = (_matches(docs, length, width) for length, width in passages.seeds)
-    for others in more:
-        matches = matches.unionByName(others)
-    pairs = matches.groupBy(*KEY, *_SOURCE).agg(
-        F.collect_set(F.struct("here", "there", "length")).alias("matches"), F.sum("length").alias("seeded")
-    )
-    fields = f"{KEY_FIELDS}, {_SOURCE_FIELDS}, matches array<int>, start int, end int"
-    return map_batches(pairs.where(F.col("seeded") >= passages.min_seeded_words), link, fields)
+            for first, after in pairwise(run_bounds(np.cumsum(batch["n_words"].to_numpy()) // _BUCKET_SEEDS)):
+                yield sow(batch.slice(first, after - first))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        parts = map(_unpack, bucket["packed"].to_pylist(), bucket["n"].to_pylist())
+        seeds, places, previous = map(np.concatenate, zip(*parts))
+        keys = np.sort(seeds << 32 | np.arange(len(seeds), dtype=np.uint64))
+        order, bounds = keys.astype(np.uint32), run_bounds(keys >> 32)
+        places, previous, starts, sizes = places[order], previous[order], bounds[:-1], np.diff(bounds)
+        firsts = np.minimum.reduceat(places, starts)
+        shared = firsts >> _POSITION_BITS != np.maximum.reduceat(places, starts) >> _POSITION_BITS
+        inner = np.minimum.reduceat(previous, starts) == np.maximum.reduceat(previous, starts)
+        later = places[np.repeat(shared, sizes) & (places != np.repeat(firsts, sizes))]
+        lists = to_lists(later, bounds_of(sizes[shared] - 1))
+        return pa.table({"seed": firsts[shared], "later": lists, "inner": inner[shared]})
+
+    long_enough = texts.where(F.col("n_words") >= length).select("number", "n_words", "words")
+    sown = map_batches(long_enough, sow_all, "bucket long, n long, packed binary")
+    return sown.groupBy("bucket").applyInArrow(gather, "seed long, later array<long>, inner boolean")
 
 
 @stored
-def _chains_with_sources(docs: DataFrame, passages: Passages) -> DataFrame:
-    """Each document's ``chains``, each with the ``words`` of its source that the alignment can reach."""
+def _matches(seeds: DataFrame) -> DataFrame:
+    """Each document's seeds that an earlier one has, as lists of ``here``, ``seed`` and ``inner`` in no order."""
+    later = seeds.select("seed", "inner", F.explode("later").alias("place"))
+    later = later.where(_number_at("place") != _number_at("seed")).withColumn("number", _number_at("place"))
+    match = F.struct(F.col("place").bitwiseAND(_POSITION).alias("here"), "seed", "inner")
+    listed = later.repartition("number").groupBy("number").agg(F.collect_list(match).alias("all"))
+    return listed.select("number", "all.here", "all.seed", "all.inner")
 
-    def spell(chunk: pa.RecordBatch) -> Fields:
-        words = Words(chunk["text"].to_pylist())
-        packed = [some.tobytes() for some in np.split(words.hashes.astype(_WORD), words.bounds[1:-1])]
-        return {name: chunk[own] for own, name in zip(KEY, _SOURCE)} | {"words": packed}
 
-    found = _chains(docs, passages)
-    wanted = found.select(*(F.col(name).alias(own) for own, name in zip(KEY, _SOURCE))).distinct()
-    sources = keyed_texts(docs).join(wanted, list(KEY), "left_semi").dropDuplicates(list(KEY))
-    spelled = store(map_texts(sources, spell, f"{_SOURCE_FIELDS}, words binary"), "sources")
-    both = salted_join(found, spelled, _SOURCE, KEY)
-    start, end = (F.col(name) * _WORD.itemsize for name in ("start", "end"))
-    chain = F.struct("source_doc", "matches", "start", F.substring("words", start + 1, end - start).alias("words"))
-    return both.groupBy(*KEY).agg(F.sort_array(F.collect_list(chain)).alias("chains"))
+@stored
+def _first_chains(matches: DataFrame, passages: Passages) -> DataFrame:
+    """The chains to first occurrences, with their ``matches`` as flat triples, where there are enough for a passage."""
+    length = passages.seed_words
+    least = passages.least_shared(length)
+
+    def link(batch: pa.RecordBatch) -> Fields:
+        (here, bounds), (seeds, _) = from_lists(batch["here"]), from_lists(batch["seed"])
+        places = batch["number"].to_numpy()[owners_of(bounds)] << _POSITION_BITS | here
+        order = np.lexsort((places, seeds >> _POSITION_BITS))
+        places, seeds, found = places[order], seeds[order], {"number": [], "source": [], "matches": []}
+        apart = (np.diff(seeds >> _POSITION_BITS) != 0) | (np.diff(places) > passages.max_gap + length)
+        bounds = np.flatnonzero(np.concatenate([[True], apart, [True]]))
+        for group in np.flatnonzero(np.diff(bounds) >= least):
+            first, after = bounds[group : group + 2]
+            here, there = places[first:after] & _POSITION, seeds[first:after] & _POSITION
+            runs = np.flatnonzero(np.r_[True, (np.diff(there - here) != 0) | (np.diff(here) > length), True])
+            triples = np.stack([here[runs[:-1]], there[runs[:-1]], here[runs[1:] - 1] - here[runs[:-1]] + length], 1)
+            # Periodic text gives one match over and over. The margins of a few cover it as well.
+            distinct = {(2 * i // passages.margin, j, n): (i, j, n) for i, j, n in reversed(triples.tolist())}
+            for chain in chains(merge_matches(distinct.values()), passages.gap_cost, passages.max_gap):
+                found["number"].append(places[first] >> _POSITION_BITS)
+                found["source"].append(seeds[first] >> _POSITION_BITS)
+                found["matches"].append([value for match in chain for value in match])
+        return found
+
+    return map_batches(matches.drop("inner"), lambda batches: map(link, batches), _CHAIN_FIELDS)
 
 
 def _equal_prefix(left: np.ndarray, right: np.ndarray) -> int:
@@ -189,9 +248,22 @@ def _similar_spans(here: np.ndarray, there: np.ndarray, passages: Passages) -> t
     return merge_spans(here[firsts[similar]], here[lasts[similar]] + 1)
 
 
-def _find_passages(own: np.ndarray, found: pa.StructArray, passages: Passages) -> list[tuple[int, int, int]]:
+def _covered(spans: list[tuple[int, int, int]], n_words: int) -> np.ndarray:
+    covered = np.zeros(n_words, bool)
+    for first, after, _ in spans:
+        covered[first:after] = True
+    return covered
+
+
+def _spans_in(spans: pa.ListScalar) -> list[tuple[int, int, int]]:
+    return [tuple(span.values()) for span in spans.as_py() or []]
+
+
+def _find_passages(
+    own: np.ndarray, found: pa.StructArray, known: list[tuple[int, int, int]], passages: Passages
+) -> list[tuple[int, int, int]]:
     """The first word, the word after the last and the source of each passage. Earlier sources are tried first."""
-    covered, spans = np.zeros(len(own), bool), []
+    covered, spans = _covered(known, len(own)), list(known)
     for chain in found:
         seeds = (chain["matches"].values.to_numpy().reshape(-1, 3) - [0, chain["start"].as_py(), 0]).tolist()
         if covered[max(seeds[0][0] - passages.margin, 0) : seeds[-1][0] + seeds[-1][2] + passages.margin].all():
@@ -204,6 +276,40 @@ def _find_passages(own: np.ndarray, found: pa.StructArray, passages: Passages) -
     return sorted(spans)
 
 
+@stored
+def _add_spans(known: DataFrame, found: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """Each document's ``spans``: the ``known`` ones, and those that the chains in ``found`` lead to."""
+
+    def align(batch: pa.RecordBatch) -> Fields:
+        spans = [
+            _find_passages(np.frombuffer(words.as_py(), _WORD), some.values, _spans_in(before), passages)
+            for words, some, before in zip(batch["words"], batch["chains"], batch["spans"])
+        ]
+        return {"number": batch["number"], "spans": spans}
+
+    sources = texts.select(F.col("number").alias("source"), F.col("doc").alias("source_doc"), "words")
+    start = F.greatest(F.col("matches")[1] - passages.margin, F.lit(0))
+    end = F.element_at("matches", -2) + F.element_at("matches", -1) + passages.margin
+    chain = F.struct("source", "source_doc", "matches", start.alias("start"), _words_between(start, end))
+    both = salted_join(found, sources, ["source"], ["number"])
+    listed = both.groupBy("number").agg(F.sort_array(F.collect_list(chain)).alias("chains"))
+    ready = listed.join(texts.select("number", "words"), "number").join(known, "number", "left")
+    return map_batches(ready, lambda batches: map(align, batches), _SPAN_FIELDS).unionByName(
+        known.join(found, "number", "left_anti")
+    )
+
+
+@stored
+def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
+    texts = _numbered_words(docs)
+    n_words = texts.agg(F.sum("n_words")).first()[0] or 0
+    seeds = _shared_seeds(texts, n_words, passages.seed_words)
+    matches = _matches(seeds)
+    nothing = docs.sparkSession.createDataFrame([], _SPAN_FIELDS).limit(0)
+    spans = _add_spans(nothing, _first_chains(matches, passages), texts, passages)
+    return spans.where(F.size("spans") > 0).join(texts, "number").select(*KEY, "spans")
+
+
 def remove_fuzzy_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Cut out of each document the passages that it shares with a document that has a smaller ``doc_id``.
 
@@ -216,19 +322,19 @@ def remove_fuzzy_repeats(docs: DataFrame, passages: Passages = Passages()) -> Da
 
     def cut_out(chunk: pa.RecordBatch) -> Fields:
         texts, repeats = chunk["text"].to_pylist(), [[] for _ in range(len(chunk))]
-        rows = np.flatnonzero(chunk["chains"].is_valid().to_numpy(zero_copy_only=False))
+        rows = np.flatnonzero(chunk["spans"].is_valid().to_numpy(zero_copy_only=False))
         words = Words([texts[row] for row in rows])
-        for number, (row, own) in enumerate(zip(rows, np.split(words.hashes.astype(_WORD), words.bounds[1:-1]))):
-            for first, after, source in _find_passages(own, chunk["chains"][row].values, passages):
+        for number, row in enumerate(rows):
+            for first, after, source in _spans_in(chunk["spans"][row]):
                 repeats[row].append((*words.span(number, first, after - 1), after - first, source))
             starts, ends = merge_spans(*np.array(repeats[row], int).reshape(-1, 4).T[:2])
             texts[row] = "".join(texts[row][start:end] for start, end in zip([0, *ends], [*starts, None]))
         return {"repeats": repeats, "kept_text": texts}
 
-    joined = enclose(docs, *key_columns()).join(_chains_with_sources(docs, passages), list(KEY), "left")
+    joined = enclose(docs, *key_columns()).join(_repeated_spans(docs, passages), list(KEY), "left")
     fields = "repeats array<struct<start: long, end: long, n_words: long, source_id: long>>, kept_text string"
     text = valid_text("row.text")
-    cut = joined.withColumn("cut", per_text(cut_out, fields, text.alias("text"), "chains"))
+    cut = joined.withColumn("cut", per_text(cut_out, fields, text.alias("text"), "spans"))
     results = {
         "repeats": F.transform("cut.repeats", lambda one: one.withField("source_id", id_of(one["source_id"]))),
         "kept_text": F.col("cut.kept_text"),

@@ -59,3 +59,25 @@ def anchored_matches(left: np.ndarray, right: np.ndarray, to_the_end: bool) -> l
         else:
             j -= 1
     return pairs[::-1]
+
+
+def extension_lengths(left: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """How many words of ``left`` an open-ended ``anchored_matches`` spans, with each row of ``rights``."""
+    columns, active = np.ascontiguousarray(rights.T), np.arange(len(rights))
+    score = np.min_scalar_type(-MATCH * (max(len(left), len(columns)) + 1)).type
+    row = np.repeat((GAP * np.arange(len(columns) + 1)).astype(score)[:, None], len(rights), axis=1)
+    best, lengths = np.zeros(len(rights), int), np.zeros(len(rights), int)
+    for length, word in enumerate(left, 1):
+        diagonal = row[:-1] + (columns == word) * score(MATCH - MISMATCH) + MISMATCH
+        row += GAP
+        np.maximum(row[1:], diagonal, out=row[1:])
+        for step in (2**power for power in range(len(columns).bit_length())):
+            np.maximum(row[step:], row[:-step] + GAP * step, out=row[step:])
+        reached = row.max(axis=0)
+        lengths[active[reached > best]] = length
+        best = np.maximum(best, reached)
+        if not (going := reached >= best - _DROP_OFF).all():
+            active, best, row, columns = (values.compress(going, axis=-1) for values in (active, best, row, columns))
+            if not len(active):
+                break
+    return lengths

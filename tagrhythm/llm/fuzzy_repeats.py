@@ -3,13 +3,17 @@
 Every word k-mer is a *seed*, and k is so small that no passage can lack one. Each occurrence of a seed is
 matched to its first occurrence, so the matches grow linearly however often a passage repeats. The
 matches between two documents are chained, and each chain is aligned word by word.
+
+A first occurrence may lack the rest of the passage. So the occurrences that lie outside all passages found
+that way are *open*, and are compared with every earlier occurrence of their seed until one gives a passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import batched, groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -17,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.alignment import anchored_matches
+from tagrhythm.llm.alignment import anchored_matches, extension_lengths
 from tagrhythm.llm.arrays import (
     bounds_of,
     from_lists,
@@ -53,6 +57,13 @@ _POSITION_BITS = 30
 _POSITION = 2**_POSITION_BITS - 1
 # Seeds are packed, and later sorted, about this many at a time.
 _BUCKET_SEEDS = 2**20
+# A task holds the words around about twice this many occurrences of a seed.
+_PART_ROWS = 2**14
+# One pass over the open seeds may shuffle this many words, however small the corpus.
+_PASS_WORDS = 2**26
+# Up to this many sources are aligned one by one. More are first extended all at once.
+_FEW_SOURCES = 2
+_PAIR_FACTOR = 0x9E3779B1
 
 _CHAIN_FIELDS = "number long, source long, matches array<int>"
 _SPAN_FIELDS = "number long, spans array<struct<first: long, after: long, source_doc: long>>"
@@ -299,6 +310,178 @@ def _add_spans(known: DataFrame, found: DataFrame, texts: DataFrame, passages: P
     )
 
 
+@stored
+def _open_seeds(matches: DataFrame, spans: DataFrame, passages: Passages) -> DataFrame:
+    """The ``place`` of each matched ``seed`` that lies outside ``spans``, among enough others for a passage.
+
+    Consecutive ones form a run, of which ``run`` are left from this one on. A source is tried at the first
+    seed of the run that it shares, so one that ``follows`` another needs only the sources that join there.
+    """
+    length = passages.seed_words
+    least = passages.least_shared(length)
+
+    def find(batch: pa.RecordBatch) -> Fields:
+        (here, bounds), origins = from_lists(batch["here"]), batch["number"].to_numpy() << _POSITION_BITS
+        places = origins[owners_of(bounds)] | here
+        order = np.argsort(places)
+        places, is_open = places[order], np.zeros(len(order), bool)
+        dense = np.flatnonzero(np.searchsorted(places, places + passages.margin) - np.arange(len(places)) >= least)
+        starts, ends = merge_spans(dense, dense + least)
+        is_open[ranges(starts, ends - starts)] = True
+        for origin, some in zip(origins, batch["spans"]):
+            for first, after, _ in _spans_in(some):
+                is_open[slice(*np.searchsorted(places, [origin + first - length + 1, origin + after]))] = False
+        places, order = places[is_open], order[is_open]
+        steps = np.arange(len(places))
+        runs = run_bounds(places - steps)
+        # Long runs are divided, so that each lies within the margin of its first seed.
+        passed = (steps - np.repeat(runs[:-1], np.diff(runs))) % passages.min_words
+        left = np.minimum(np.repeat(runs[1:], np.diff(runs)) - steps, passages.min_words - passed)
+        needed = (passed == 0) | ~batch["inner"].flatten().to_numpy(zero_copy_only=False)[order]
+        found = {"seed": from_lists(batch["seed"])[0][order], "place": places, "run": left, "follows": passed > 0}
+        return {name: values[needed] for name, values in found.items()}
+
+    fields = "seed long, place long, run long, follows boolean"
+    return map_batches(matches.join(spans, "number", "left"), lambda batches: map(find, batches), fields)
+
+
+class _Contexts:
+    """The words around occurrences of one seed, a row for each. ``sources`` are indexed by their word pairs."""
+
+    def __init__(self, words: np.ndarray, sources: np.ndarray):
+        self._pairs = words[:, :-1] * np.uint32(_PAIR_FACTOR) + words[:, 1:]
+        index = (self._pairs[sources].astype(np.int64) << 31 | sources[:, None]).ravel()
+        index.sort()
+        self._index = index[np.append(True, index[1:] != index[:-1])]
+
+    def like(self, row: int, part: slice, allowed: np.ndarray, least: int) -> np.ndarray:
+        """Those of the first rows that are ``allowed``, and hold ``least`` of the pairs in a ``part`` of ``row``."""
+        if least < 1:
+            return np.flatnonzero(allowed)
+        own = np.sort(self._pairs[row, part.start : part.stop - 1])
+        keys = own.astype(np.int64) << 31
+        starts = self._index.searchsorted(keys)
+        counts = self._index.searchsorted(keys + len(allowed)) - starts
+        if np.count_nonzero(counts) < least:
+            return np.empty(0, int)
+        # The commonest pairs are taken as shared, so the many rows that share only a stock phrase are never listed.
+        granted = least * 5 // 6
+        rare = np.argsort(-counts)[granted:]
+        rows, hits = np.unique(self._index[ranges(starts[rare], counts[rare])] & (2**31 - 1), return_counts=True)
+        rows = rows[(hits >= least - granted) & allowed[rows]]
+        is_own = np.zeros(2**16, bool)
+        is_own[own >> 16] = True
+        return rows[is_own[self._pairs[rows] >> 16].sum(axis=1) >= least]
+
+
+def _match_tile(tile: Fields, passages: Passages, length: int, least_pairs: int) -> Iterator[tuple[int, int, int]]:
+    """Try the earlier occurrences for each open one, until passages settle its run or none is left.
+
+    Gives both places and the length of each match that leads to a passage. ``tile`` is sorted by place.
+    Two repetitions of a single word would match at every shift. They are aligned from where both start and
+    from where both end, and from within one wherever that word alone makes a passage.
+    """
+    places, words, margin, contexts = tile["place"], tile["words"], passages.margin, None
+    n_earlier, settled = np.searchsorted(places, places & ~_POSITION), set()
+    same = words[:, margin - 1 : margin + passages.min_words + 1] == words[:, margin, None]
+    uniform, within, ample = (same[:, some].all(axis=1) for some in np.s_[1 : length + 1, : length + 2, 1:-1])
+    for row in np.flatnonzero((tile["run"] > 0) & (n_earlier > 0) & (ample | ~within)):
+        earlier = slice(n_earlier[row])
+        allowed = (tile["part"][earlier] == tile["other"][row]) & ~within[earlier]
+        if within[row]:
+            allowed &= ample[earlier] & (places[row] not in settled)
+        elif tile["follows"][row] and not uniform[row]:
+            allowed &= words[earlier, margin - 1] != words[row, margin - 1]
+        if not allowed.any():
+            continue
+        contexts = contexts or _Contexts(words, np.flatnonzero(~within))
+        part = slice(tile["start"][row], tile["end"][row])
+        sources = contexts.like(row, part, allowed, least_pairs)
+        if not len(sources):
+            continue
+        own, here, reach = words[row, part], margin - part.start, None
+        waiting = here + np.flatnonzero([places[row] + step not in settled for step in range(tile["run"][row])])
+        while len(sources) and len(waiting):
+            source, sources = sources[0], sources[1:]
+            theirs, there = words[source, tile["start"][source] : tile["end"][source]], margin - tile["start"][source]
+            n_equal, n_waiting = _equal_prefix(own[here:], theirs[there:]), len(waiting)
+            firsts, afters = _similar_spans(*_align_chain(own, theirs, [[here, there, n_equal]], margin), passages)
+            for first, after in zip(firsts, afters):
+                waiting = waiting[(waiting + length <= first) | (waiting >= after)]
+            if len(waiting) < n_waiting:
+                settled.update((places[row] - here + ranges(firsts, afters - firsts)).tolist())
+                yield places[row], places[source], n_equal
+            if len(sources) > _FEW_SOURCES and len(waiting):
+                if reach is None:
+                    reach = np.zeros(len(allowed), int)
+                    forwards = extension_lengths(own[here + length :], words[sources, margin + length :])
+                    backwards = extension_lengths(own[:here][::-1], words[sources, :margin][:, ::-1])
+                    reach[sources] = (here + length + forwards) * (backwards + length + forwards >= passages.min_words)
+                sources = sources[reach[sources] > waiting[0]]
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Fields]:
+    """The columns of each run of rows with one ``seed`` and ``tile``. ``words`` are padded to line up the seeds."""
+
+    def pieces() -> Iterator[Fields]:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+            words, steps = np.zeros((len(batch), width), _WORD), np.arange(width)
+            filled = (steps >= columns["start"][:, None]) & (steps < columns["end"][:, None])
+            words[filled] = np.frombuffer(b"".join(columns["words"]), _WORD)
+            columns["words"] = words
+            for first, after in pairwise(np.union1d(run_bounds(columns["seed"]), run_bounds(columns["tile"]))):
+                yield {name: values[first:after] for name, values in columns.items()}
+
+    for _, group in groupby(pieces(), lambda piece: (piece["seed"][0], piece["tile"][0])):
+        first, *more = group
+        yield {name: np.concatenate([piece[name] for piece in (first, *more)]) for name in first} if more else first
+
+
+@stored
+def _match_open_seeds(seeds: DataFrame, open_seeds: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """Chains of one match each, from the open occurrences of ``seeds`` to any earlier ones.
+
+    The occurrences of a frequent seed are dealt into parts, and every two parts meet in one *tile*.
+    """
+    length, least_pairs, margin = passages.seed_words, passages.least_shared(2), passages.margin
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+        tiles = _tiles(batches, 2 * margin + length)
+        for found in batched((one for tile in tiles for one in _match_tile(tile, passages, length, least_pairs)), 4096):
+            here, there, lengths = np.array(found).T
+            triples = np.stack([here & _POSITION, there & _POSITION, lengths], axis=1)
+            yield {"number": here >> _POSITION_BITS, "source": there >> _POSITION_BITS, "matches": triples.tolist()}
+
+    n_parts = F.ceil((F.size("later") + 1) / _PART_ROWS).alias("n_parts")
+    places = seeds.select("seed", n_parts, F.explode(F.array_append("later", F.col("seed"))).alias("place"))
+    places = places.join(open_seeds.drop("seed"), "place", "left").fillna({"run": 0, "follows": False})
+    worded = places.withColumn("number", _number_at("place")).join(texts, "number")
+    paired = worded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    here, part = F.col("place").bitwiseAND(_POSITION).cast("int"), F.pmod(F.xxhash64("place"), F.col("n_parts"))
+    tiled = paired.select(
+        *("seed", "place", "run", "follows", "other", part.alias("part")),
+        (F.least(part, "other") * F.col("n_parts") + F.greatest(part, "other")).alias("tile"),
+        F.greatest(margin - here, F.lit(0)).alias("start"),
+        (margin + F.least(F.col("n_words") - here, F.lit(length + margin))).alias("end"),
+        _words_between(F.greatest(here - margin, F.lit(0)), here + length + margin),
+    )
+    ordered = tiled.repartition("seed", "tile").sortWithinPartitions("seed", "tile", "place")
+    return map_batches(ordered, match, _CHAIN_FIELDS)
+
+
+@stored
+def _other_chains(
+    seeds: DataFrame, open_seeds: DataFrame, texts: DataFrame, n_words: int, passages: Passages
+) -> DataFrame:
+    """The chains of the open seeds. Each pass shuffles about as many words as the corpus has, to bound the disk."""
+    wanted = store(seeds.join(open_seeds.select("seed").distinct(), "seed", "left_semi"), "wanted")
+    n_places = wanted.agg(F.sum(F.size("later") + 1)).first()[0] or 1
+    n_passes = ceil(n_places * 2 * passages.margin / max(n_words, _PASS_WORDS))
+    shares = (wanted.where(F.pmod(F.xxhash64("seed"), F.lit(n_passes)) == share) for share in range(n_passes))
+    return reduce(DataFrame.unionByName, (_match_open_seeds(some, open_seeds, texts, passages) for some in shares))
+
+
 @stored
 def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     texts = _numbered_words(docs)
@@ -307,6 +490,8 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     matches = _matches(seeds)
     nothing = docs.sparkSession.createDataFrame([], _SPAN_FIELDS).limit(0)
     spans = _add_spans(nothing, _first_chains(matches, passages), texts, passages)
+    others = _other_chains(seeds, _open_seeds(matches, spans, passages), texts, n_words, passages)
+    spans = _add_spans(spans, others, texts, passages)
     return spans.where(F.size("spans") > 0).join(texts, "number").select(*KEY, "spans")
 
 

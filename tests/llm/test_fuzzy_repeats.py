@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from tagrhythm.llm.alignment import anchored_matches
+from tagrhythm.llm import fuzzy_repeats
+from tagrhythm.llm.alignment import anchored_matches, extension_lengths
 from tagrhythm.llm.fuzzy_repeats import Passages, _similar_spans, remove_fuzzy_repeats
 from tagrhythm.llm.words import Words
 from tests.llm.samples import as_on_a_cluster, documents, edit, in_order, prose
@@ -53,3 +55,31 @@ def test_short_passages_go_down_to_the_least_identity(spark):
     kept = kept_words(spark, framed(passages))
     assert kept == kept_by_all_pairs(framed(passages))
     assert [len(words) for words in kept[-6:]] == [54, 4, 54, 54, 68, 4]
+
+
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_earlier_fragments_do_not_hide_the_source_of_a_passage(spark, monkeypatch, in_parts):
+    if in_parts:
+        monkeypatch.setattr(fuzzy_repeats, "_PART_ROWS", 8)
+        monkeypatch.setattr(fuzzy_repeats, "_PASS_WORDS", 2**15)
+    passages = []
+    for seed in range(6):
+        whole = prose(seed, 55)
+        fragments = [" ".join(whole.split()[first : first + 49]) for first in ((0, 6, 3, 3, 3) if seed % 2 else (3,))]
+        passages += [*fragments, *[whole] * 20, edit(whole, 5, seed)]
+    kept = kept_words(spark, framed(passages))
+    assert kept == kept_by_all_pairs(framed(passages))
+    assert sum(len(words) == 4 for words in kept) == 6 * 20
+
+
+def test_a_repeated_word_goes_once_an_earlier_document_has_enough_of_it(spark):
+    kept = kept_words(spark, framed(["la " * n for n in (10, 45, 55, 49, 50, 300)]))
+    assert [words.count("la") for words in kept] == [10, 45, 55, 49, 0, 0]
+
+
+def test_extending_many_at_once_reaches_as_far_as_one_by_one():
+    draw = np.random.default_rng(0)
+    for n_symbols, n_words in ((1, 62), (3, 62), (12, 62), (40, 30), (5, 0)):
+        left, rights = draw.integers(n_symbols, size=n_words), draw.integers(n_symbols, size=(40, 62))
+        expected = [max((i + 1 for i, _ in anchored_matches(left, right, False)), default=0) for right in rights]
+        assert extension_lengths(left, rights).tolist() == expected

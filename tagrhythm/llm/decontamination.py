@@ -60,6 +60,11 @@ class Matching:
     min_similarity: float = 0.5
     min_words: int = 13
 
+    @property
+    def seed_spacing(self) -> int:
+        """With a seed among every so many consecutive n-grams, any ``min_words`` words hold two that don't overlap."""
+        return max(self.min_words // 2 - self.seed_words + 1, 1)
+
 
 @dataclass(frozen=True)
 class _Sieve:
@@ -104,6 +109,7 @@ def _word_cells(words: Words) -> np.ndarray:
 
 @stored
 def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's rare n-grams, and the rarest of every few in a row. An item under ``min_words`` keeps all."""
     counts = count_cells(docs, lambda texts: _word_cells(Words(texts)), _WORD_CELLS)
     word_bits = np.log2((counts.sum() + _WORD_CELLS) / (counts + 1), dtype=np.float32)
 
@@ -114,17 +120,25 @@ def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFr
         return {
             "item": chunk["item"].take(owners),
             "n_words": np.diff(words.bounds)[owners],
+            "position": firsts - words.bounds[owners],
             "seed": words.ngrams(matching.seed_words)[firsts].view(np.int64),
             "bits": sum(bits[firsts + step] for step in range(matching.seed_words)),
         }
 
-    grams = store(map_texts(items, list_grams, "item long, n_words long, seed long, bits float").distinct(), "grams")
-    sharing = grams.groupBy("seed").agg(F.count("*").alias("n"))
+    fields = "item long, n_words long, position long, seed long, bits float"
+    grams = store(map_texts(items, list_grams, fields), "grams")
+    sharing = grams.groupBy("seed").agg(F.count_distinct("item").alias("n"))
     rated = salted_join(grams, sharing, ["seed"], ["item"], counts=sharing)
     rarity = F.col("bits") - F.log2("n")
-    ranked = rated.withColumn("place", F.row_number().over(Window.partitionBy("item").orderBy(rarity.desc(), "seed")))
-    rare = ranked.where((rarity >= matching.rare_bits) | (F.col("place") <= matching.min_seeds))
-    return rare.select("seed", "item", "n_words")
+    ranked = rated.withColumn("place", F.dense_rank().over(Window.partitionBy("item").orderBy(rarity.desc(), "seed")))
+
+    along, further = Window.partitionBy("item").orderBy("position"), matching.seed_spacing - 1
+    fits = F.col("position") + further + matching.seed_words <= F.col("n_words")
+    ranked = ranked.withColumn("best_ahead", F.when(fits, F.min("place").over(along.rowsBetween(0, further))))
+    ranked = ranked.withColumn("leads", F.max("best_ahead").over(along.rowsBetween(-further, 0)) == F.col("place"))
+    is_rare = (rarity >= matching.rare_bits) | (F.col("place") <= matching.min_seeds)
+    chosen = ranked.where(is_rare | F.col("leads") | (F.col("n_words") < matching.min_words))
+    return chosen.select("seed", "item", "n_words").distinct()
 
 
 def _passages(docs: DataFrame, sieve: _Sieve, seed_words: int, reach: int) -> DataFrame:

@@ -114,6 +114,18 @@ def test_verbatim_edited_and_partial_copies_are_found_and_others_left_alone(spar
     assert sorted(row.place for row in kept) == [place for place, leaks in enumerate(expected) if not leaks]
 
 
+def test_an_item_of_common_words_is_found_by_any_excerpt_and_without_its_rarest_word(spark):
+    # The item and its altered copies are made up for the test.
+    common = prose(1, 40).split()
+    words = [*common[:5], "zyzzyva", *common[5:]]
+    excerpts = [" ".join(words[first : first + 13]) for first in range(6, len(words) - 12)]
+    copies = [" ".join(words).replace("zyzzyva", "other"), *excerpts]
+    rows = list(enumerate([" ".join(common[::-1] * 3_000), *copies]))
+    tests = benchmark(spark, [{"item_id": 1, "text": " ".join(words)}])
+    found = in_order(find_contamination(documents(spark, rows), tests), rows)
+    assert [row["contaminated"] for row in found] == [False, *[True] * len(copies)]
+
+
 def test_no_documents_or_no_items(spark):
     assert remove_fuzzy_repeats(documents(spark, [])).collect() == []
     assert find_contamination(documents(spark, []), benchmark(spark, [{"item_id": 1, "text": "a b c"}])).collect() == []

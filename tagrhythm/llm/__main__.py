@@ -19,6 +19,9 @@ COMMANDS = {
     "language": queries.document_languages,
     "chat": queries.formatted_conversations,
     "packing": queries.packed_pieces,
+    "token-counts": queries.token_counts,
+    "infilling": queries.infilling_examples,
+    "vector-codes": queries.embedding_codes,
 }
 
 

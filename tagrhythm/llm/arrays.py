@@ -67,6 +67,19 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, not copied, and each text's bounds in them."""
+    wide = texts.cast(pa.large_string())
+    _, offsets, data = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def starts_character(data: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes are the first of a code point."""
+    return data & 0xC0 != 0x80
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values. No two values give the same result."""
     values = values ^ (values >> 30)

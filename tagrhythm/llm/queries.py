@@ -12,15 +12,43 @@ from tagrhythm.llm.corpus import whole_text
 from tagrhythm.llm.decontamination import find_contamination
 from tagrhythm.llm.exact_repeats import remove_exact_repeats
 from tagrhythm.llm.fuzzy_repeats import remove_fuzzy_repeats
+from tagrhythm.llm.infilling import Infilling, fill_in_middle
 from tagrhythm.llm.language import fit_languages
 from tagrhythm.llm.minhash import minhash_groups
 from tagrhythm.llm.packing import pack_documents
 from tagrhythm.llm.quality import fit_quality
 from tagrhythm.llm.simhash import simhash_groups
+from tagrhythm.llm.steps import salted_join, store
+from tagrhythm.llm.token_counts import count_tokens
 from tagrhythm.llm.toxicity import fit_toxicity
+from tagrhythm.llm.vector_codes import fit_codebooks
 
 # A classifier predicts label 1 from this score on.
 MIN_SCORE = 0.3
+# The length of a training sequence.
+MAX_TOKENS = 2048
+
+# What ``infilling_digests`` computes, in DuckDB's SQL.
+INFILLING_DIGESTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        '<P>' || substr(whole, 1, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m, '<S>' || substr(whole, b + 1) AS s,
+        CASE
+            WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm'
+            ELSE 'psm'
+        END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,6 +136,43 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer_file(), with_ids=False)
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in bytes and in tokens, and whether it is too long for one training sequence."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), default_tokenizer_file())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document laid out for training a model to fill in the middle."""
+    return fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for filling in the middle, with digests of the result and of what it restores to."""
+    return infilling_examples(spark, data_dir).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(Infilling().restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes, the error that it makes, and the total error of its label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings)
+    # Within a struct, null labels join each other.
+    results = "vec_id", F.struct("label").alias("label"), F.lower(F.hex("code")).alias("code"), "error"
+    codes = store(codebooks.encode(embeddings).select(*results), "codes")
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error"))
+    totals = store(codes.groupBy("label").agg(total.alias("label_error"), F.count("*").alias("n")), "label-errors")
+    joined = salted_join(codes, totals.drop("n"), ["label"], ["vec_id"], counts=totals)
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebooks.digest()).alias("codebooks_sha256"))
+
+
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as training text with its loss mask, in parts of 1,024 turns."""
     return format_conversations(read_table(spark, data_dir, "conversations"), turns_per_part=TURNS_PER_PART)

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+# The copies of one row are made this many at a time, each portion wherever a task is free.
+_PORTION_ROWS = 2**16
+
 
 def select_series(rows: DataFrame, **key_values: object) -> DataFrame:
     """Slice out one building, device or tag, as in ``select_series(curves, TagId=7)``."""
@@ -34,6 +37,21 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def surplus_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Each of ``rows`` as many times as it occurs more often than in ``known``.
+
+    Unlike ``exceptAll``, this tells -0.0 from 0.0, and spreads the copies of a very frequent row over many tasks.
+    """
+    kinds = dict(rows.dtypes)
+    exact = [F.col(name).cast("string" if kind == "double" else kind).alias(name) for name, kind in kinds.items()]
+    both = rows.select(*exact, F.lit(1).alias("_n")).unionByName(known.select(*exact, F.lit(-1).alias("_n")))
+    counts = both.groupBy(*kinds).agg(F.sum("_n").alias("_n")).where("_n > 0")
+    portions = counts.withColumn("_n", F.explode(F.sequence("_n", F.lit(1), F.lit(-_PORTION_ROWS))))
+    copies = F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(_PORTION_ROWS))))
+    repeated = portions.repartition(*portions.columns).withColumn("_n", copies)
+    return repeated.select(*(F.col(name).cast(kind) for name, kind in kinds.items()))
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 

@@ -19,12 +19,13 @@ from tagrhythm.sources.stores import Store
 def archive(readings: DataFrame, store: Store, zone: str) -> None:
     """Store every row unchanged; those dated before 1970 or after the local year 9999 go to quarantine.
 
-    Rows replace the stored ones with their tag, time and arrival, so archiving a table again changes nothing.
+    A row is stored as often as the delivery that had most copies of it. So archiving a table again changes
+    nothing, and a correction is kept beside the row that it corrects, even under the same time of arrival.
     """
     end_s = date_to_epoch(F.date_add(F.lit(datetime.date.max), 1), zone)
     in_range = (F.col("epoch_s") >= 0) & (F.col("epoch_s") < end_s)
-    store.archive.replace(readings.where(in_range))
-    store.undated_readings.replace(readings.where(~in_range))
+    store.archive.add(readings.where(in_range))
+    store.undated_readings.add(readings.where(~in_range))
 
 
 def fetch(store: Store, tag_ids: Collection[int], from_s: int, to_s: int) -> DataFrame:

@@ -1,19 +1,25 @@
-"""A folder of result files in which rows can be replaced by key."""
+"""A folder of result files in which rows can be replaced by key.
+
+The keys of a row name its partition. A write or a lookup asks the file system about those partitions alone, so
+it costs the same however many dates the table holds. Only a read of the whole table lists it, and Spark does that.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagrhythm.functions.clock import WEEK_S, period_number
-from tagrhythm.operators.tables import union_batches
+from tagrhythm.operators.tables import select_series, surplus_rows, union_batches
 from tagrhythm.sources.files import OwnFolder, SharedPath, complete_folders
-from tagrhythm.sources.scratch import materialize
+from tagrhythm.sources.scratch import materialize_measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -21,24 +27,37 @@ PERIOD_S = 4 * WEEK_S
 # Periods wrap around after this many, so that broken clocks cannot create folders without end.
 MAX_PERIODS = 4_096
 
-# The nested folders of a row, ``<name>=<value>``. The calendar or a modulus must bound the values.
-Partitioning = Mapping[str, Column]
+# Up to this many partitions of one folder are looked for one by one. For more, one listing of it is cheaper.
+_MAX_PROBES = 16
+# What Spark calls the partition of a null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Level(NamedTuple):
+    """One level of folders: the ``value`` that it derives from a ``column``. The calendar or a modulus must bound it."""
+
+    column: str
+    value: Column
+
+
+# The nested folders of a row, ``<name>=<value>``.
+Partitioning = Mapping[str, Level]
 
 
 def by_day(column: str) -> Partitioning:
-    return {"day": F.col(column)}
+    return {"day": Level(column, F.col(column))}
 
 
 def by_month(column: str) -> Partitioning:
-    return {"month": F.trunc(column, "month")}
+    return {"month": Level(column, F.trunc(column, "month"))}
 
 
-def by_period(column: str) -> Partitioning:
-    return {"period": F.pmod(period_number(F.col(column), PERIOD_S), F.lit(MAX_PERIODS))}
+def by_period(column: str, period_s: int = PERIOD_S) -> Partitioning:
+    return {"period": Level(column, F.pmod(period_number(F.col(column), period_s), F.lit(MAX_PERIODS)))}
 
 
 def by_hash(column: str, n_buckets: int) -> Partitioning:
-    return {"bucket": F.pmod(F.xxhash64(column), F.lit(n_buckets))}
+    return {"bucket": Level(column, F.pmod(F.xxhash64(column), F.lit(n_buckets)))}
 
 
 @dataclass(frozen=True)
@@ -63,15 +82,26 @@ class PartitionedTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The stored rows, or only those in the partitions that the rows of ``near`` would fall in.
 
+        A level whose column ``near`` lacks is left open: a building alone names its bucket under every date.
         A table that was never written is empty, and one whose last writer was stopped is still complete.
         """
-        folders = self._folders()
-        wanted, pending = None if near is None else self._partitions_of(near), []
+        if not SharedPath(self.spark, self.location).exists():
+            return self._load([])
+        known = [name for name, level in self.partitioning.items() if near is not None and level.column in near.columns]
+        wanted = self._partitions_of(self._typed(near), known) if known else None
+        stored, pending = self._load([""] if wanted is None else self._existing(wanted)), []
         for journal in self._pending_journals():
             rows = self.spark.read.schema(self.schema).parquet(journal)
-            folders -= self._partitions_of(rows)
-            pending.append(rows if wanted is None else rows.where(self._is_in(wanted)))
-        return union_batches(self._load(folders if wanted is None else folders & wanted), *pending)
+            stored = stored.where(~self._is_in(self._partitions_of(rows)))
+            pending.append(rows if wanted is None else rows.where(self._is_in(wanted, known)))
+        return union_batches(stored, *pending)
+
+    def find(self, **values: object) -> DataFrame:
+        """The rows with these values, as in ``find(BuildingId="7")``, from the partitions that can hold them."""
+        if not values:
+            return self.read()
+        near = self._typed(self.spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items())))
+        return select_series(self.read(near), **near.first().asDict())
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the stored rows with their keys. Other rows stay.
@@ -84,49 +114,79 @@ class PartitionedTable:
 
         self.merge(rows.select(*self._columns()), without_replaced)
 
+    def add(self, rows: DataFrame) -> None:
+        """Append the rows that the table lacks, counting repeats. Nothing is rewritten, and a rerun adds nothing."""
+        with scratch_scope():
+            rows, touched = self._arrive(rows.select(*self._columns()))
+            self._write(surplus_rows(rows, self._load(touched)) if touched else rows, "append")
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored rows, rows)``. It must treat each key by itself, and keep those that ``rows`` lack."""
+        with scratch_scope():
+            rows, touched = self._arrive(rows)
+            if changed := touched and self._holding_keys_of(rows, touched):
+                # Swapping partitions isn't atomic. Their new content is saved first, so that rows which are
+                # only carried over survive a crash in the middle of the swap.
+                journal = OwnFolder(self.spark, f"{self.location}/_journal", "merge")
+                journal.fill(combine(self._load(changed), rows.where(self._is_in(changed))))
+                self._apply(journal.location)
+                journal.remove()
+                rows = rows.where(~self._is_in(changed))
+            self._write(combine(self._load([]).limit(0), rows), "append")
+
+    def _arrive(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        """The rows to write, computed only once, and the stored partitions that they fall in."""
+        if not SharedPath(self.spark, self.location).exists():
+            return self._typed(rows), set()
         for journal in self._pending_journals():
             self._apply(journal)
             log.warning("finished an interrupted write; its journal %s is no longer needed", journal)
-        changed = set()
-        if folders := self._folders():
-            rows = materialize(rows, "changes")
-            if touched := folders & self._partitions_of(rows):
-                known = self._load(touched).select(self._partition().alias("partition"), *self.keys).distinct()
-                met = known.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
-                changed = {partition for (partition,) in met.select("partition").distinct().collect()}
-        if changed:
-            # Swapping partitions isn't atomic. Their new content is saved first, so that rows which are
-            # only carried over survive a crash in the middle of the swap.
-            journal = OwnFolder(self.spark, f"{self.location}/_journal", "merge")
-            journal.fill(combine(self._load(changed), rows.where(self._is_in(changed))))
-            self._apply(journal.location)
-            journal.remove()
-            rows = rows.where(~self._is_in(changed))
-        self._write(combine(self._load([]).limit(0), rows), "append")
+        rows, (partitions,) = materialize_measured(self._typed(rows), "changes", F.collect_set(self._partition()))
+        return rows, self._existing(partitions)
+
+    def _holding_keys_of(self, rows: DataFrame, partitions: set[str]) -> set[str]:
+        known = self._load(partitions).select(self._partition().alias("partition"), *self.keys).distinct()
+        met = known.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return {partition for (partition,) in met.select("partition").distinct().collect()}
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _partition(self) -> Column:
-        levels = (F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in self.partitioning.items())
-        return F.concat_ws("/", *levels)
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return {partition for (partition,) in rows.select(self._partition()).distinct().collect()}
-
-    def _is_in(self, partitions: set[str]) -> Column:
-        return self._partition().isin(partitions)
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """A value names its bucket only in the table's own type."""
+        sources = {level.column for level in self.partitioning.values()} & set(rows.columns)
+        fields = StructType.fromDDL(self.schema)
+        return rows.withColumns({name: F.col(name).cast(fields[name].dataType) for name in sources})
+
+    def _partition(self, known: Sequence[str] | None = None) -> Column:
+        """A row's folder below the table, with ``*`` at the levels that aren't ``known``."""
+        folders = []
+        for name, level in self.partitioning.items():
+            value = F.coalesce(level.value.cast("string"), F.lit(_NULL_PARTITION))
+            folders.append(F.concat(F.lit(f"{name}="), value if known is None or name in known else F.lit("*")))
+        return F.concat_ws("/", *folders)
+
+    def _partitions_of(self, rows: DataFrame, known: Sequence[str] | None = None) -> set[str]:
+        return {partition for (partition,) in rows.select(self._partition(known)).distinct().collect()}
+
+    def _is_in(self, partitions: set[str], known: Sequence[str] | None = None) -> Column:
+        return self._partition(known).isin(partitions)
+
+    def _existing(self, partitions: Iterable[str]) -> set[str]:
+        """The stored ones among ``partitions``. A folder is listed only for a ``*``, or for many names at once."""
+        siblings, found = defaultdict(set), set()
+        for partition in partitions:
+            siblings[partition.rpartition("=")[0]].add(partition)
+        for stem, named in siblings.items():
+            for pattern in named if len(named) <= _MAX_PROBES else [f"{stem}=*"]:
+                for folder in SharedPath(self.spark, f"{self.location}/{pattern}").matches():
+                    if pattern in named or f"{stem}={folder.rpartition('=')[2]}" in named:
+                        found.add("/".join(folder.split("/")[-len(self.partitioning) :]))
+        return found
 
     def _load(self, partitions: Iterable[str]) -> DataFrame:
         folders = [f"{self.location}/{partition}" for partition in sorted(partitions)]
-        return self.spark.read.schema(self.schema).format(self.format).load(folders)
-
-    def _folders(self) -> set[str]:
-        pattern = "/".join([self.location, *(f"{name}=*" for name in self.partitioning)])
-        folders = SharedPath(self.spark, pattern).matches()
-        return {"/".join(folder.split("/")[-len(self.partitioning) :]) for folder in folders}
+        return self.spark.read.schema(self.schema).format(self.format).load(folders, recursiveFileLookup=True)
 
     def _pending_journals(self) -> list[str]:
         journals = complete_folders(self.spark, f"{self.location}/_journal")
@@ -137,8 +197,8 @@ class PartitionedTable:
         SharedPath(self.spark, f"{journal}/_APPLIED").touch()
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        levels = list(self.partitioning)
+        levels = {name: level.value for name, level in self.partitioning.items()}
         # Rebalancing gives a small partition few files and splits a large one over many tasks.
-        placed = rows.select(*self._columns()).withColumns(dict(self.partitioning)).hint("rebalance", *levels)
+        placed = rows.select(*self._columns()).withColumns(levels).hint("rebalance", *levels)
         writer = placed.sortWithinPartitions(*levels, *self.sorted_by).write.partitionBy(*levels).format(self.format)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(self.location)

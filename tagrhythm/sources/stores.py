@@ -16,6 +16,7 @@ from tagrhythm.operators.curves import (
     EVERY_DAY,
     WEEKLY_COLUMNS,
 )
+from tagrhythm.operators.spikes import JUDGED_SCHEMA
 from tagrhythm.operators.tables import union_batches
 from tagrhythm.schemas import INPUT_SCHEMAS, JOB, SERIES_SCHEMA
 from tagrhythm.sources.files import SharedPath
@@ -77,9 +78,9 @@ class Store:
         schema = _ddl(CURVE_COLUMNS[kind] | self._run_column)
         return self._table(f"{kind}_curves", schema, _PUBLISHED_JOB, self._by_job(*_PUBLISHED_JOB))
 
-    def both_curves(self, near: DataFrame | None = None) -> DataFrame:
-        """What both curve tables hold, told apart by ``Curve``; daily rows have ``WeekDay`` -1."""
-        stored = union_batches(*(self.curves(kind).read(near).withColumn("Curve", F.lit(kind)) for kind in BOTH))
+    def both_curves(self, **values: object) -> DataFrame:
+        """What both curve tables hold, or the rows with some ``values``. Daily rows have ``WeekDay`` -1."""
+        stored = union_batches(*(self.curves(kind).find(**values).withColumn("Curve", F.lit(kind)) for kind in BOTH))
         return stored.fillna({"WeekDay": EVERY_DAY}).select("Curve", *WEEKLY_COLUMNS, *self._run_column)
 
     def documents(self, kind: str) -> PartitionedTable:
@@ -97,7 +98,7 @@ class Store:
     def regular_tags(self) -> PartitionedTable:
         """Each job's list of regular tags."""
         schema = f"{SERIES_SCHEMA}, r2_train double, r2_test double"
-        return self._table("regular_tags", schema, JOB, by_month("trigger_date"))
+        return self._table("regular_tags", schema, JOB, self._by_job(*JOB))
 
     @property
     def job_status(self) -> PartitionedTable:
@@ -105,9 +106,9 @@ class Store:
         schema = f"{INPUT_SCHEMAS['curve_jobs']}, is_finished boolean"
         return self._table("job_status", schema, JOB, by_month("trigger_date"))
 
-    def finished_jobs(self) -> DataFrame:
-        """The jobs whose results are completely stored."""
-        return self.job_status.read().where("is_finished")
+    def finished_jobs(self, near: DataFrame | None = None) -> DataFrame:
+        """The jobs whose results are completely stored, or those in the months of the jobs ``near``."""
+        return self.job_status.read(near).where("is_finished")
 
     @property
     def rejected_entries(self) -> PartitionedTable:
@@ -149,6 +150,17 @@ class Store:
         schema = f"{SERIES_SCHEMA}, ts timestamp_ntz, n_readings bigint, expected double, value double"
         return self._table("gap_free_history", schema, JOB, self._by_job(*JOB))
 
+    @property
+    def clean_readings(self) -> PartitionedTable:
+        """Each tag's history without spikes."""
+        layout = by_hash("tag_id", self.n_buckets)
+        return self._table("clean_readings", JUDGED_SCHEMA, ["tag_id"], layout, sorted_by=["tag_id", "epoch_s"])
+
+    @property
+    def spikes(self) -> PartitionedTable:
+        """The readings that were ever quarantined as spikes, and whether each still ``is_spike``."""
+        return self._table("spikes", JUDGED_SCHEMA, ["tag_id", "epoch_s"], by_hash("tag_id", self.n_buckets))
+
     @property
     def archive(self) -> PartitionedTable:
         """Readings as they came, repeats included, laid out for fetching by tag and time."""

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime
 import json
 import math
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tagrhythm.operators.curves import DAILY, DAILY_COLUMNS, DOCUMENT_FIELDS, WEEKLY
+from tagrhythm.operators import tables
+from tagrhythm.operators.curves import BOTH, DAILY, DAILY_COLUMNS, DOCUMENT_FIELDS, WEEKLY, WEEKLY_COLUMNS
 from tagrhythm.plans import archive, ingestion, publishing
 from tagrhythm.schemas import INPUT_SCHEMAS
+from tagrhythm.sources.files import SharedPath
 from tagrhythm.sources.partitioned import PartitionedTable
 from tagrhythm.sources.stores import Store
 from tests.compare import assert_same_table
@@ -31,9 +34,9 @@ def store(spark, tmp_path):
 
 
 def curve_rows(spark, *rows):
-    """A daily curve of one slot for each ``(BuildingId, TriggerTime, TagId)``."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in DAILY_COLUMNS.items())
-    slots = [(tag, "00:00:00", 1.0, 1.0, 0.0, 0.0, 0.0, 2, 1.0, date, building, 1) for building, date, tag in rows]
+    """A curve of one slot for each ``(BuildingId, TriggerTime, TagId)``."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in WEEKLY_COLUMNS.items())
+    slots = [(tag, 0, "00:00:00", 1.0, 1.0, 0.0, 0.0, 0.0, 2, 1.0, date, building, 1) for building, date, tag in rows]
     return frame(spark, slots, schema)
 
 
@@ -69,6 +72,59 @@ def test_replacing_one_building_rewrites_one_bucket_and_a_new_one_rewrites_nothi
         Store(spark, str(tmp_path), n_buckets=9).curves(DAILY)
 
 
+def add_old_dates(table, n_dates: int) -> list[Path]:
+    """Folders for more dates. They count as last listed in 1970, so a later listing by anyone shows."""
+    dates = [Path(table.location, f"day={datetime.date(2020, 1, 1) + datetime.timedelta(n)}") for n in range(n_dates)]
+    folders = [folder for date in dates for folder in (date / "bucket=0", date / "bucket=1", date)]
+    for folder in folders:
+        folder.mkdir(parents=True, exist_ok=True)
+        os.utime(folder, (0, folder.stat().st_mtime))
+    return folders
+
+
+def were_listed(folders: list[Path]) -> bool:
+    return any(folder.stat().st_atime for folder in folders)
+
+
+@pytest.fixture
+def lookups(monkeypatch):
+    """Every pattern that is put to the file system, with the number of folders that came back."""
+    asked, matches = [], SharedPath.matches
+
+    def recording(path):
+        asked.append((path.location, len(found := matches(path))))
+        return found
+
+    monkeypatch.setattr(SharedPath, "matches", recording)
+    return asked
+
+
+@pytest.mark.parametrize("kind", BOTH)
+def test_one_building_costs_as_many_lookups_among_1000_dates_as_among_2(spark, store, lookups, kind):
+    table, costs = store.curves(kind), []
+    table.replace(curve_rows(spark, *((str(building), day, 0) for building in range(6) for day in (JANUARY, FEBRUARY))))
+    for tag, n_more_dates in ((1, 0), (2, 998)):
+        others = add_old_dates(table, n_more_dates)
+        lookups.clear()
+        table.replace(curve_rows(spark, ("3", FEBRUARY, tag)))
+        found = table.find(BuildingId=3, TriggerTime=FEBRUARY)
+        assert tuples(found, "TagId") == [(tag,)] and len(found.inputFiles()) == 1
+        costs.append(list(lookups))
+    assert costs[0] == costs[1] and len(costs[0]) == 4 and not were_listed(others)
+
+
+def test_a_whole_date_takes_one_listing_and_part_of_a_key_opens_only_its_folders(spark, tmp_path, lookups):
+    table, buildings = Store(spark, str(tmp_path), n_buckets=20).curves(WEEKLY), list(map(str, range(200)))
+    table.replace(curve_rows(spark, *((building, day, 0) for building in buildings for day in (JANUARY, FEBRUARY))))
+    lookups.clear()
+    table.replace(curve_rows(spark, *((building, FEBRUARY, 1) for building in buildings)))
+    assert [(Path(pattern).name, n) for pattern, n in lookups] == [("_SUCCESS", 0), ("bucket=*", 20)]
+    building, day = table.find(BuildingId=7), table.find(TriggerTime=datetime.date(2024, 1, 1))
+    assert tuples(building, "TriggerTime", "TagId") == [(JANUARY, 0), (FEBRUARY, 1)] and day.count() == 200
+    assert (len(building.inputFiles()), len(day.inputFiles()), len(table.find(TagId=1).inputFiles())) == (2, 20, 40)
+    assert table.find(TriggerTime="1999-01-01").count() == 0
+
+
 def test_a_stop_in_the_middle_of_a_swap_loses_no_other_buildings_rows(spark, tmp_path, monkeypatch):
     table = Store(spark, str(tmp_path), n_buckets=1).curves(DAILY)
     table.replace(curve_rows(spark, ("1", FEBRUARY, 10), ("2", FEBRUARY, 20)))
@@ -82,6 +138,7 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_other_buildings_rows(spark, tmp
         patch.setattr(PartitionedTable, "_write", empty_the_partition_and_stop)
         table.replace(curve_rows(spark, ("1", FEBRUARY, 11)))
     assert held(table) == [("1", FEBRUARY, 11), ("2", FEBRUARY, 20)]
+    assert tuples(table.find(BuildingId=2), "TagId") == [(20,)]
     table.replace(curve_rows(spark, ("1", FEBRUARY, 12)))
     table.replace(curve_rows(spark, ("3", JANUARY, 30)))
     assert held(table) == [("1", FEBRUARY, 12), ("2", FEBRUARY, 20), ("3", JANUARY, 30)]
@@ -139,6 +196,16 @@ def test_the_archive_keeps_every_row_and_a_fetch_opens_few_files(spark, store):
     assert tuples(fetched, "tag_id", "value") == [(3, 30.0), (3, 40.0)] and len(fetched.inputFiles()) == 1
 
 
+def test_later_deliveries_only_add_to_the_archive(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "_PORTION_ROWS", 2)
+    deliveries, seen = [[1.0, 1.0, 0.0, math.nan, None], [2.0, 1.0, -0.0, math.nan, *[None] * 6], [1.0]], set()
+    for values in deliveries:
+        archive.archive(frame(spark, [(1, 5, value, 9) for value in values], INPUT_SCHEMAS["readings"]), store, "UTC")
+        assert seen <= (seen := files(store.archive))
+    stored = sorted(repr(value) for (value,) in store.archive.read().select("value").collect())
+    assert stored == ["-0.0", "0.0", "1.0", "1.0", "2.0", *["None"] * 6, "nan"]
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
     fleet = Fleet().job().job(building=2, customer=2).job(building=3, customer=3).job(FEBRUARY, building=4)
@@ -183,8 +250,10 @@ def test_a_restart_redoes_half_written_jobs_and_skips_finished_ones(spark, tmp_p
 
 def test_one_building_is_published_on_demand_beside_the_others(spark, store, inputs, published):
     store.curves(DAILY).replace(curve_rows(spark, ("1", FEBRUARY, 10), ("2", JANUARY, 20), ("2", FEBRUARY, 21)))
+    others = [old for table in (*map(store.curves, BOTH), store.regular_tags) for old in add_old_dates(table, 10)]
     curves = publishing.publish_building(inputs, store, 2, *map(datetime.date.fromisoformat, (JANUARY, FEBRUARY)))
     assert_same_table(curves.toArrow(), published.both_curves().where("BuildingId = '2'").toArrow())
+    assert not were_listed(others)
     assert sorted(set(held(store.curves(DAILY)))) == [("1", FEBRUARY, 10), ("2", JANUARY, 20), ("2", FEBRUARY, 2)]
 
 

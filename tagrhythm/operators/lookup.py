@@ -30,7 +30,7 @@ def week_salt() -> Column:
     return F.pmod(period_number(F.col("wall_s"), WEEK_S), F.lit(SALTS)).cast("int")
 
 
-def hash_salt(*columns: str, n_salts: Column | int = SALTS) -> Column:
+def hash_salt(*columns: Column | str, n_salts: Column | int = SALTS) -> Column:
     """Spread rows by a hash of ``columns``, which a retried task reproduces."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_salts)).cast("int")
 

@@ -8,12 +8,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagrhythm.sources.scratch import materialize, scratch_scope
+
 # Up to this many keys are listed, and Parquet skips the row groups and pages that hold none of them.
 MAX_LISTED_KEYS = 1_000
 # Any more are hashed into a bitmap with a 64-bit word for each, up to 2 MB.
 _MAX_BITMAP_WORDS = 2**18
 # A salt carries at most about this share of an even partition's rows, but no fewer rows than this.
 _SALTS_PER_PARTITION, _MIN_SALT_ROWS = 4, 10_000
+# One row in so many is counted. A key that fills a salt then shows a hundred times, give or take a tenth.
+_SAMPLING_PERIOD = 100
 
 
 def _is_listed(key: str, values: Iterable[int]) -> Column:
@@ -48,3 +52,14 @@ def salts_by_load(table: DataFrame, key: str, load: str) -> Column:
     for level, keys in levels.groupBy("level").agg(F.collect_list(key)).collect():
         n_salts = F.when(_is_listed(key, keys), 2**level).otherwise(n_salts)
     return n_salts
+
+
+def salts_by_sample(facts: DataFrame, key: str) -> Column:
+    """``salts_by_load`` where nobody has counted the ``facts`` yet. It costs a scan, and shuffles a hundredth of a column.
+
+    Any number of salts gives a join the same result, so an unlucky sample can only make it slower.
+    """
+    sample = facts.select(key).sample(1 / _SAMPLING_PERIOD, seed=0)
+    with scratch_scope():
+        loads = materialize(sample.groupBy(key).agg((F.count("*") * _SAMPLING_PERIOD).alias("load")), "loads")
+        return salts_by_load(loads, key, "load")

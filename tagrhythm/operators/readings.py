@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tagrhythm.functions.clock import DAY_S, MAX_EPOCH_S, epoch_to_wall, floor_to, second_of_day
 from tagrhythm.functions.numeric import is_finite
-from tagrhythm.operators.lookup import SALTS, Lookup, hash_salt
-from tagrhythm.operators.pruning import salts_by_load
+from tagrhythm.operators.lookup import Lookup, hash_salt
+from tagrhythm.operators.pruning import may_be_among, salts_by_load, salts_by_sample
 from tagrhythm.operators.tables import top_rows
 
 
@@ -35,14 +35,24 @@ def with_wall_time(readings: DataFrame, zone: str) -> DataFrame:
     return datable.withColumn("wall_s", F.coalesce(epoch_to_wall(F.col("epoch_s"), zone), F.lit(0)))
 
 
-def attach_metadata(readings: DataFrame, by_tag: Lookup) -> DataFrame:
-    """Pair each reading with every row that ``by_tag`` has for its tag.
+def attach_metadata(readings: DataFrame, by_tag: Lookup, also_on: Sequence[str] = ()) -> DataFrame:
+    """Pair each reading with every row that ``by_tag`` has for its tag, and for its values of ``also_on``.
 
-    If that takes a shuffle and ``by_tag`` knows each tag's ``n_readings``, only busy tags are salted.
+    If that takes a shuffle, the readings of other tags are dropped before it, and each tag gets as many salts
+    as it needs: one if it is quiet, as nearly all are. That goes by ``n_readings`` where ``by_tag`` has such a
+    column, and otherwise by a sample of the readings.
     """
-    is_measured = "n_readings" in by_tag.table.columns and not by_tag.fits_broadcast()
-    n_salts = salts_by_load(by_tag.table, "tag_id", "n_readings") if is_measured else SALTS
-    return by_tag.attach(readings, ["tag_id"], hash_salt("epoch_s", "value", n_salts=n_salts), n_salts)
+    keys = ["tag_id", *also_on]
+    if by_tag.fits_broadcast():
+        return by_tag.attach(readings, keys, F.lit(0))
+    if by_tag.max_rows is not None:
+        readings = readings.where(may_be_among(by_tag.table, "tag_id", by_tag.max_rows))
+    if "n_readings" in by_tag.table.columns:
+        n_salts = salts_by_load(by_tag.table, "tag_id", "n_readings")
+    else:
+        n_salts = salts_by_sample(readings, "tag_id")
+    # The number of the task that reads a row spreads even its exact copies, and is the same in a retry.
+    return by_tag.attach(readings, keys, hash_salt("epoch_s", F.spark_partition_id(), n_salts=n_salts), n_salts)
 
 
 def _is_requested(requests: DataFrame) -> Column:

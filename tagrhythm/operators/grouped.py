@@ -23,7 +23,8 @@ def _result_schema(rows: DataFrame, keys: Sequence[str], fields: pa.Schema) -> S
     return StructType([*(rows.schema[key] for key in keys), *from_arrow_schema(fields)])
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows, a bounded number at a time."""
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
@@ -49,8 +50,8 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
             yield dict(zip(names, cells))
 
 
-def _batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(some, schema) for some in batched(records, _BATCH_RECORDS))
+def _batches(records: Iterable[Record], schema: pa.Schema, size: int = _BATCH_RECORDS) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(some, schema) for some in batched(records, size))
 
 
 def summarise_in_tasks(
@@ -73,7 +74,7 @@ def summarise_in_tasks(
             yield group | summarise({name: column[members] for name, column in columns.items()})
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in chunks(batches):
             yield from _batches(summarise_chunk(chunk), arrow_schema)
 
     return rows.mapInArrow(summarise_task, schema)
@@ -94,9 +95,14 @@ def summarise_groups(
 
 
 def reduce_groups(
-    summaries: DataFrame, keys: Sequence[str], reduce: Callable[[Iterator[Record]], Record], fields: pa.Schema
+    summaries: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[Iterator[Record]], Record],
+    fields: pa.Schema,
+    order: Sequence[str] = (),
+    results_at_once: int = _BATCH_RECORDS,
 ) -> DataFrame:
-    """Shuffle by ``keys`` and stream each group's summaries through ``reduce``, giving one row of ``fields``.
+    """Shuffle by ``keys`` and stream each group's summaries in ``order`` through ``reduce``, giving a row of ``fields``.
 
     Most groups have a single summary, so many of them share an Arrow batch. ``applyInArrow`` would
     open a stream for each, which takes longer than the arithmetic.
@@ -106,6 +112,6 @@ def reduce_groups(
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(_records(batches), lambda record: {key: record[key] for key in keys})
-        return _batches((key | reduce(group) for key, group in groups), arrow_schema)
+        return _batches((key | reduce(group) for key, group in groups), arrow_schema, results_at_once)
 
-    return summaries.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(reduce_task, schema)
+    return summaries.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(reduce_task, schema)

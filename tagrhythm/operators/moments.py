@@ -8,19 +8,18 @@ NumPy spares Spark from exploding each row into 21.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import MINUTE_S, floor_to
 from tagrhythm.functions.indicators import INDICATORS, MAX_ACTIVE, calendar_columns, one_hot_calendar
-from tagrhythm.operators.grouped import Columns, Record, reduce_groups, summarise_in_tasks
-from tagrhythm.operators.lookup import week_salt
+from tagrhythm.operators.grouped import Columns, Record, chunks, reduce_groups, summarise_in_tasks
 
 # One position more than there are indicators: it stands for "not a workday", so that every row has
 # the same number of positions. It is never a term of a model.
@@ -41,6 +40,8 @@ MOMENT_FIELDS = pa.schema(
 )
 
 _FIRST, _SECOND = np.triu_indices(MAX_ACTIVE)
+# From this many rows on, their moments take less room than they do.
+_BUSY_ROWS = 512
 
 
 def packed_positions() -> Column:
@@ -108,6 +109,17 @@ class Moments:
         cells = np.flatnonzero(pairs > 0)
         return record | {"pair_cells": cells.astype(np.int16), "pair_counts": pairs[cells]}
 
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Moments:
+        """The reverse of ``as_bytes``."""
+        scalars, level_sums, pairs = np.split(np.frombuffer(packed, "<f8"), [5, 5 + WIDTH])
+        cells, counts = pairs.reshape(2, -1)
+        return cls.from_record(dict(zip(MOMENT_FIELDS.names, [*scalars, level_sums, cells.astype(int), counts])))
+
+    def as_bytes(self) -> bytes:
+        """The values of ``as_record`` as one run of doubles."""
+        return np.hstack(list(self.as_record().values()), dtype="<f8").tobytes()
+
     def __add__(self, other: Moments) -> Moments:
         n_rows = self.n_rows + other.n_rows
         gap = other.mean - self.mean
@@ -154,24 +166,32 @@ def partial_moments(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarise_in_tasks(rows.select(*keys, packed_positions(), "value"), keys, summarise, MOMENT_FIELDS)
 
 
-def partial_moments_of_feed(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``partial_moments``, for raw readings, in which tags are interleaved and may flood a minute."""
+def condense_busy_tags(readings: DataFrame) -> DataFrame:
+    """Prepare interleaved readings for a shuffle by tag: each task replaces those of a busy tag by their ``moments``.
 
-    def summarise(group: Columns) -> Record:
-        between = Moments.of(unpack_positions(group["positions"]), group["mean"], group["n_rows"])
-        extremes = {"low": group["low"].min(), "high": group["high"].max()}
-        return between.as_record() | extremes | {"squares": between.squares + group["squares"].sum()}
-
-    minutes = readings.groupBy(*keys, floor_to(F.col("wall_s"), MINUTE_S).alias("wall_s")).agg(
-        F.count("*").alias("n_rows"),
-        F.avg("value").alias("mean"),
-        (F.var_pop("value") * F.count("*")).alias("squares"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    )
-    together = minutes.repartition(*keys, week_salt()).sortWithinPartitions(*keys)
-    packed = together.withColumns(calendar_columns(F.col("wall_s"))).select(*together.columns, packed_positions())
-    return summarise_in_tasks(packed.drop("wall_s"), keys, summarise, MOMENT_FIELDS)
+    The others stay single rows of ``positions`` and ``value``. This needs no state, so it works on streams too.
+    """
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            tags, positions, values = (chunk[name].to_numpy() for name in ("tag_id", "positions", "value"))
+            distinct, counts = np.unique(tags, return_counts=True)
+            yield from chunk.filter(np.isin(tags, distinct[counts < _BUSY_ROWS])).to_batches()
+            for tag in distinct[counts >= _BUSY_ROWS]:
+                moments = Moments.of(unpack_positions(positions[tags == tag]), values[tags == tag])
+                row = {"tag_id": tag, "positions": 0, "value": 0.0, "moments": moments.as_bytes()}
+                yield pa.RecordBatch.from_pylist([row], chunk.schema)
+
+    described = readings.withColumns(calendar_columns(F.col("wall_s")))
+    rows = described.select("tag_id", packed_positions(), "value", F.lit(None).cast("binary").alias("moments"))
+    return rows.mapInArrow(condense, rows.schema)
+
+
+def moments_of_condensed(rows: pd.DataFrame) -> Iterator[Moments]:
+    """Moments that add up to those of the readings behind some rows of ``condense_busy_tags``."""
+    yield from map(Moments.from_bytes, rows["moments"].dropna())
+    if len(single := rows[rows["moments"].isna()]):
+        yield Moments.of(unpack_positions(single["positions"].to_numpy()), single["value"].to_numpy())
 
 
 def reduce_moments(

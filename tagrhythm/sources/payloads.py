@@ -51,20 +51,31 @@ def is_unreadable() -> Column:
     return F.col("status").isin("missing", "malformed")
 
 
-def decode_readings(parsed: DataFrame) -> DataFrame:
-    """One row of ``DECODED_SCHEMA`` per element. A ``Value`` that is no finite number becomes null."""
+def _elements(parsed: DataFrame, *carried: str) -> DataFrame:
     # An inner explode would make Spark add a filter that parses every payload a second time.
-    elements = parsed.select("payload_id", "fetched_s", F.posexplode_outer("elements").alias("element_no", "e"))
-    return elements.where(F.col("element_no").isNotNull()).select(
+    elements = F.posexplode_outer("elements").alias("element_no", "e")
+    return parsed.select("payload_id", "fetched_s", *carried, elements).select(
         "payload_id",
         "element_no",
         F.col("e.TagId").alias("tag_id"),
         F.col("e.Time").alias("epoch_s"),
         _usable_value(F.col("e.Value")).alias("value"),
         "fetched_s",
+        *carried,
     )
 
 
+def decode_readings(parsed: DataFrame) -> DataFrame:
+    """One row of ``DECODED_SCHEMA`` per element. A ``Value`` that is no finite number becomes null."""
+    return _elements(parsed).where(F.isnotnull("element_no"))
+
+
+def decoded_or_unreadable(parsed: DataFrame) -> DataFrame:
+    """The rows of ``decode_readings`` and of ``unreadable_payloads`` from one pass, told apart by ``status``."""
+    rows = _elements(without_readable_text(parsed), "payload", "status")
+    return rows.where(F.isnotnull("element_no") | is_unreadable())
+
+
 def unreadable_payloads(parsed: DataFrame) -> DataFrame:
     """The missing and malformed payloads, in ``QUARANTINE_SCHEMA``."""
     return parsed.where(is_unreadable()).select("payload_id", "status", "payload", "fetched_s")

@@ -2,79 +2,75 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagrhythm.config import DEFAULTS, Settings
 from tagrhythm.functions.indicators import WORKDAY
 from tagrhythm.functions.numeric import exceeds
 from tagrhythm.operators.alignment import blank_under_load
-from tagrhythm.operators.grouped import Record
 from tagrhythm.operators.lookup import Lookup
-from tagrhythm.operators.moments import MOMENT_FIELDS, Moments, partial_moments_of_feed, reduce_moments
+from tagrhythm.operators.moments import Moments, condense_busy_tags, moments_of_condensed, total
 from tagrhythm.operators.pruning import may_be_among
 from tagrhythm.operators.readings import attach_metadata, usable_readings, with_wall_time
 from tagrhythm.operators.regression import MODEL_FIELDS, least_squares_model
-from tagrhythm.operators.tables import top_rows
 from tagrhythm.plans.monitoring import ModelsInForce, raise_alerts
 from tagrhythm.schemas import SERIES, SERIES_SCHEMA
-from tagrhythm.sources.scratch import materialize, materialize_measured, scratch_scope
-from tagrhythm.streaming.base import CalendarStreamJob, StreamJob
-from tagrhythm.streaming.table import StreamTable
+from tagrhythm.sources.partitioned import PartitionedTable, by_period
+from tagrhythm.sources.scratch import materialize
+from tagrhythm.streaming.base import CalendarStreamJob, Outputs, StreamJob
+from tagrhythm.streaming.sinks import upserting
 
 
 class LowLoadMask(StreamJob):
     """Matches power-quality readings with their device's load rate and blanks them under light load.
 
-    The stored row of a device and time has a count and a sum for the load and for each mask target.
-    A reading adds to it whenever it arrives, so a late load revises the targets that came before it.
+    The state has a count and a sum per tag and time, and the table has them by device and metric. A reading
+    adds to them whenever it arrives, so a late load revises the targets that came before it.
 
     Args:
         catalog: The devices' tags and metrics, from ``operators.catalog.metric_catalog``.
     """
 
-    _keys = ("device_id", "epoch_s")
-
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self._targets = {f"target{number}": metric for number, metric in enumerate(settings.mask_targets)}
-        self._metrics = {"load": settings.load_metric} | self._targets
-        watched = catalog.where(F.col("metric").isin(*self._metrics.values())).select("device_id", "tag_id", "metric")
+        is_watched = F.col("metric").isin(settings.load_metric, *settings.mask_targets)
+        watched = catalog.where(is_watched).select("device_id", "tag_id", "metric")
         loads = watched.groupBy("device_id").agg(F.bool_or(F.col("metric") == settings.load_metric).alias("has_load"))
         self._channels = Lookup.measured(materialize(watched.distinct().join(loads, "device_id"), "channels"))
 
-    @cached_property
-    def sums(self) -> StreamTable:
-        columns = {f"{name}_n": "bigint" for name in self._metrics}
-        columns |= {f"{name}_sum": "double" for name in self._metrics}
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        totals = [F.bool_or("has_load").alias("has_load"), *(F.sum(name).alias(name) for name in columns)]
-        return self._table(
-            "sums",
-            f"device_id bigint, epoch_s bigint, has_load boolean, {schema}",
-            lambda rows: rows.groupBy(*self._keys).agg(*totals),
-        )
+    @property
+    def sums(self) -> PartitionedTable:
+        schema = "device_id bigint, epoch_s bigint, tag_id bigint, metric string, has_load boolean, n bigint, sum double"
+        layout = {**by_period("epoch_s", self.partition_s), **self._by_hash("device_id")}
+        return self._keyed("sums", schema, ["device_id", "epoch_s", "tag_id", "metric"], layout)
+
+    def outputs(self, stream: DataFrame) -> Outputs:
+        def upsert(changed: DataFrame) -> None:
+            self.sums.replace(attach_metadata(materialize(changed, "sums"), self._channels))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        shares = []
-        for name, metric in self._metrics.items():
-            matches = F.col("metric") == metric
-            shares += [matches.cast("bigint").alias(f"{name}_n"), F.when(matches, F.col("value")).alias(f"{name}_sum")]
-        labelled = attach_metadata(usable_readings(batch), self._channels)
-        self.sums.upsert(labelled.select(*self._keys, "has_load", *shares), batch_id)
+        watched = usable_readings(stream).where(may_be_among(self._channels.table, "tag_id", self._channels.max_rows))
+        sums = watched.groupBy("tag_id", "epoch_s").agg(F.count("*").alias("n"), F.sum("value").alias("sum"))
+        return {"sums": upserting(sums, upsert)}
 
     def result(self) -> DataFrame:
-        means = {name: F.try_divide(f"{name}_sum", f"{name}_n") for name in self._metrics}
-        load_rate = F.when(F.col("has_load"), F.coalesce(means["load"], F.lit(self.settings.fill)))
-        targets = (F.struct(F.lit(m).alias("metric"), means[name].alias("mean")) for name, m in self._targets.items())
-        value = blank_under_load(F.col("mean"), F.col("load_rate"), self.settings.min_load)
+        def mean_of(metric: str) -> Column:
+            return F.try_divide(*(F.sum(F.when(F.col("metric") == metric, F.col(name))) for name in ("sum", "n")))
+
+        settings = self.settings
+        load_rate = F.when(F.bool_or("has_load"), F.coalesce(mean_of(settings.load_metric), F.lit(settings.fill)))
+        targets = (F.struct(F.lit(name).alias("metric"), mean_of(name).alias("mean")) for name in settings.mask_targets)
+        value = blank_under_load(F.col("mean"), F.col("load_rate"), settings.min_load)
         return (
             self.sums.read()
-            .select(*self._keys, load_rate.alias("load_rate"), F.inline(F.array(*targets)))
+            .groupBy("device_id", "epoch_s")
+            .agg(load_rate.alias("load_rate"), F.array(*targets).alias("targets"))
+            .select("*", F.inline("targets"))
             .where(F.isnotnull("mean"))
             .select("device_id", "metric", "epoch_s", "load_rate", value.alias("value"))
         )
@@ -83,6 +79,8 @@ class LowLoadMask(StreamJob):
 class RiskAlerts(CalendarStreamJob):
     """Records the readings that stray from their tag's current model by the upper threshold or more.
 
+    The worst reading of a time wins whenever it comes, so the job needs no state besides its table.
+
     Args:
         models: The saved models and when each applies, from ``plans.monitoring.models_in_force``.
     """
@@ -91,53 +89,53 @@ class RiskAlerts(CalendarStreamJob):
         super().__init__(spark, folder, settings)
         self._models = models
 
-    @cached_property
-    def alerts(self) -> StreamTable:
-        worst = [F.max(name).alias(name) for name in ("expected", "residual", "threshold2")]
+    @property
+    def alerts(self) -> PartitionedTable:
         schema = f"{SERIES_SCHEMA}, epoch_s bigint, expected double, residual double, threshold2 double"
-        return self._table("alerts", schema, lambda rows: rows.groupBy(*SERIES, "epoch_s").agg(*worst))
+        layout = {**by_period("epoch_s", self.partition_s), **self._by_hash("building_id")}
+        return self._keyed("alerts", schema, [*SERIES, "epoch_s"], layout)
+
+    def outputs(self, stream: DataFrame) -> Outputs:
+        def worst(stored: DataFrame, new: DataFrame) -> DataFrame:
+            measures = (F.max(name).alias(name) for name in ("expected", "residual", "threshold2"))
+            return stored.unionByName(new).groupBy(*SERIES, "epoch_s").agg(*measures)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._report_undatable(batch, batch_id)
-        self.alerts.upsert(raise_alerts(batch, self._models, self.settings.zone), batch_id)
+        def upsert(batch: DataFrame) -> None:
+            self.alerts.merge(raise_alerts(batch, self._models, self.settings.zone), worst)
+
+        return super().outputs(stream) | {"alerts": upserting(stream, upsert)}
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-def _moments_and_model(moments: Moments) -> Record:
-    return moments.as_record() | least_squares_model(moments)
+def _refit(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    moments = total(part for rows in arrivals for part in moments_of_condensed(rows))
+    if state.exists:
+        moments = Moments.from_bytes(*state.get) + moments
+    state.update((moments.as_bytes(),))
+    yield pd.DataFrame([{"tag_id": key[0], **least_squares_model(moments)}])
 
 
 class ModelRefresh(CalendarStreamJob):
     """Keeps one calendar model per tag that equals a fit to all its readings so far.
 
-    Each model is stored with its moments. A batch adds its own to those of the tags that it
-    touches and solves again, so no reading is read twice. The files are sorted by tag, and the scan
-    skips the models of other tags.
+    A tag's state is its moments, which have a fixed size. A batch adds its own to those of the tags that
+    it touches and solves again, so no reading is read twice.
     """
 
-    _fields = pa.schema([*MOMENT_FIELDS, *MODEL_FIELDS])
-
-    @cached_property
-    def models(self) -> StreamTable:
-        def newest(models: DataFrame) -> DataFrame:
-            return top_rows(models, ["tag_id"], [F.desc("n_train")], 1).drop("position")
-
-        return self._table("models", from_arrow_schema(self._fields).add("tag_id", "long"), newest)
+    @property
+    def models(self) -> PartitionedTable:
+        schema = f"tag_id bigint, {from_arrow_schema(MODEL_FIELDS).toDDL()}"
+        return self._keyed("models", schema, ["tag_id"], self._by_hash("tag_id"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._report_undatable(batch, batch_id)
-        readings = with_wall_time(usable_readings(batch), self.settings.zone)
-        added = partial_moments_of_feed(readings, ["tag_id"])
-        with scratch_scope():
-            parts = added.unionByName(self.models_of(readings).select(*added.columns))
-            self.models.upsert(reduce_moments(parts, ["tag_id"], _moments_and_model, self._fields), batch_id)
-
-    def models_of(self, readings: DataFrame) -> DataFrame:
-        """The stored models of the tags among ``readings``."""
-        tags, (n_tags,) = materialize_measured(readings.select("tag_id").distinct(), "tags", F.count("*"))
-        return self.models.read().where(may_be_among(tags, "tag_id", n_tags)).join(tags, "tag_id", "left_semi")
+    def outputs(self, stream: DataFrame) -> Outputs:
+        by_tag = condense_busy_tags(with_wall_time(usable_readings(stream), self.settings.zone)).groupBy("tag_id")
+        table = self.models
+        refits = by_tag.applyInPandasWithState(
+            _refit, table.schema, "moments binary", "update", GroupStateTimeout.NoTimeout
+        )
+        return super().outputs(stream) | {"models": upserting(refits, table.replace)}
 
     def result(self) -> DataFrame:
         return (

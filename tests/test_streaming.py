@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tagrhythm.operators.moments import condense_busy_tags
 from tagrhythm.schemas import INPUT_SCHEMAS
+from tagrhythm.sources.partitioned import PartitionedTable
 from tagrhythm.streaming import feed
 from tagrhythm.streaming.analysis import LowLoadMask, ModelRefresh
-from tagrhythm.streaming.table import StreamTable
-from tests.fleet import DAY, HOUR, arrow_table, epoch, frame, tuples
+from tests.fleet import DAY, HOUR, arrow_table, design, epoch, frame, least_squares, office_load, tuples
 
 
 @pytest.fixture
@@ -31,10 +34,11 @@ def deliver(spark, tmp_path):
 
 def forget_last_commit(tmp_path) -> None:
     """Leave the checkpoint as if the job had stopped after its writes but before it could record them."""
-    commits = tmp_path / "job" / "checkpoint" / "commits"
-    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-    last.unlink()
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    assert (folders := list(tmp_path.glob("job/checkpoint/*/commits")))
+    for commits in folders:
+        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+        last.unlink()
+        (commits / f".{last.name}.crc").unlink(missing_ok=True)
 
 
 def test_an_older_row_does_not_undo_a_correction(deliver):
@@ -80,7 +84,7 @@ def test_an_unreadable_payload_is_quarantined_once(deliver, tmp_path):
     deliver(feed.PayloadIngest, [(1, 7, 0, 10, 20, "<html>")])
     forget_last_commit(tmp_path)
     job = deliver(feed.PayloadIngest, [(2, 7, 0, 10, 20, '[{"TagId":7,"Time":5}]')])
-    assert tuples(job.quarantine.read()) == [(1, "malformed", "<html>", 20)]
+    assert tuples(job.quarantine()) == [(1, "malformed", "<html>", 20)]
     assert tuples(job.result()) == [(2, 0, 7, 5, None, 20)]
 
 
@@ -90,34 +94,33 @@ def test_only_a_new_job_takes_a_history(deliver, tmp_path):
         job.replay(job.result(), str(tmp_path / "landing"))
 
 
-def test_a_model_refresh_reads_only_the_touched_tags_and_sets_undatable_readings_aside(spark, deliver):
+def test_a_refreshed_model_equals_one_fit_and_undatable_readings_are_set_aside(spark, deliver, tmp_path, caplog):
     in_microseconds = (1, 1_700_000_000_000_000, 9.0, 0)
-    job = deliver(ModelRefresh, [(1, 0, 1.0, 0), (1, HOUR, 3.0, 0), (2, 0, 5.0, 0), in_microseconds])
-    models = job.models_of(frame(spark, [(1,)], "tag_id bigint"))
-    assert "EqualTo(tag_id,1)" in models._jdf.queryExecution().executedPlan().toString()
-    assert tuples(models, "tag_id", "n_train") == [(1, 2)] and tuples(job.undatable.read()) == [in_microseconds]
-
-
-SUMS = f"tag_id bigint, {feed.SUMS_SCHEMA}"
-
-
-@pytest.mark.parametrize("combine", [feed.add_sums("tag_id"), None])
-def test_a_table_keeps_few_folders_over_many_restarts_and_ignores_unfinished_writes(spark, tmp_path, combine):
-    unfinished = tmp_path / "table_slot=2"
-    unfinished.mkdir()
-    pq.write_table(arrow_table([(1, 1, 1e6)], SUMS), unfinished / "part.parquet")
-    for batch_id in range(50):
-        table = StreamTable(spark, str(tmp_path), SUMS, combine, max_parts=4)
-        table.upsert(frame(spark, [(1, 1, float(batch_id))] * (batch_id % 10 != 9), SUMS), batch_id)
-        assert len(list(tmp_path.glob("*/"))) <= 9
-    assert tuples(feed.add_sums("tag_id")(table.read())) == [(1, 45, 1_080.0)]
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 4
-
-
-def test_a_reader_outlives_the_merge_that_follows_it(spark, tmp_path):
-    table, readers = StreamTable(spark, str(tmp_path), SUMS, feed.add_sums("tag_id"), max_parts=2), []
-    for batch_id in range(6):
-        table.upsert(frame(spark, [(1, 1, 1.0)], SUMS), batch_id)
-        readers.append(table.read())
-        if batch_id >= 2:
-            assert tuples(readers[-3], "n_readings") == [(batch_id - 1,)]
+    rows = [(1, step * 900, value, 0) for step, value in enumerate(office_load(700))]
+    deliver(ModelRefresh, [*rows[:600], (2, 0, 5.0, 0), in_microseconds])
+    deliver(ModelRefresh, rows[600:650])
+    forget_last_commit(tmp_path)
+    job = deliver(ModelRefresh, rows[650:])
+    _, times, values, _ = np.array(rows).T
+    intercept, _ = least_squares(design(times + 8 * HOUR), values)
+    assert tuples(job.result(), "tag_id", "n_readings", "intercept") == [(1, 700, pytest.approx(intercept))]
+    assert tuples(job.undatable.read()) == [in_microseconds] and "1 readings cannot be dated" in caplog.text
+
+
+def test_a_busy_tag_reaches_its_state_as_one_row_per_task(spark):
+    readings = spark.range(0, 10_000, 1, 2).selectExpr("if(id % 1000 = 0, 2L, 1L) tag_id", "id wall_s", "1D value")
+    assert tuples(condense_busy_tags(readings).groupBy("tag_id").count()) == [(1, 2), (2, 10)]
+
+
+def test_a_stop_within_an_upsert_loses_nothing_and_a_late_reading_rewrites_only_its_week(deliver, tmp_path, monkeypatch):
+    def files() -> set:
+        return set(tmp_path.glob("job/means/period=*/*/*.parquet"))
+
+    deliver(feed.QuarterHourMeans, [(1, week * 7 * DAY, 1.0, week * 7 * DAY) for week in range(3)])
+    before = files()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(PartitionedTable, "_write", lambda *_: 1 / 0)
+        deliver(feed.QuarterHourMeans, [(1, 5, 3.0, 5), (1, 21 * DAY, 7.0, 21 * DAY)])
+    job = deliver(feed.QuarterHourMeans, [])
+    assert tuples(job.result(), "n_readings", "mean_value") == [(1, 1.0), (1, 1.0), (1, 7.0), (2, 2.0)]
+    assert (len(before), len(before - files()), len(files())) == (3, 1, 4)

@@ -1,4 +1,4 @@
-"""Correlations between series, from sums that each task computes by matrix products and Spark adds up."""
+"""The joint spread of several series, from sums that each task computes by matrix products and Spark adds up."""
 
 from __future__ import annotations
 
@@ -8,69 +8,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tagrhythm.functions.clock import WEEK_S, period_number
-from tagrhythm.functions.numeric import TOLERANCE, snap
+from tagrhythm.functions.numeric import TOLERANCE
 from tagrhythm.operators.grouped import Columns, Record, reduce_groups, summarise_in_tasks
 
-# The members of a group meet for this much time at once, which bounds the rows of each.
-_BLOCK_S = 2 * WEEK_S
-_TIMES_AT_ONCE = 4_096
-# A variance under this share of the mean square is rounding noise.
-_NOISE = 1e-13
 # A direction whose eigenvalue is under this share of the largest carries no information of its own.
 _MIN_EIGENVALUE = 1e-10
 
-_PAIR_SUMS = ("n", "sum_own", "sum_other", "squares_own", "squares_other", "products")
 _VECTOR = pa.list_(pa.float64())
 _SCATTER = pa.schema({"n_rows": pa.int64(), "centre": _VECTOR, "scatter": _VECTOR})
 _WHITENING = pa.schema({"n_rows": pa.int64(), "n_varying": pa.int32(), "centre": _VECTOR, "axes": _VECTOR})
 
 
-def _pair_sums(times: np.ndarray, members: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The ``_PAIR_SUMS`` of every two members over the times that both have. Members are numbered from 0."""
-    width = members.max() + 1
-    stretches, places = np.divmod(np.unique(times, return_inverse=True)[1], _TIMES_AT_ONCE)
-    sums, order = np.zeros((len(_PAIR_SUMS), width, width)), np.argsort(stretches)
-    for rows in np.split(order, np.flatnonzero(np.diff(stretches[order])) + 1):
-        cells, present = np.zeros((2, width, places[rows].max() + 1))
-        cells[members[rows], places[rows]], present[members[rows], places[rows]] = values[rows], 1
-        totals, squares = cells @ present.T, cells**2 @ present.T
-        sums += [present @ present.T, totals, totals.T, squares, squares.T, cells @ cells.T]
-    return sums
-
-
-def pairwise_correlations(rows: DataFrame, keys: Sequence[str], member: str, value: str) -> DataFrame:
-    """For each ``member`` and ``other_<member>`` of a group, their ``correlation`` over ``n_common`` shared times.
-
-    Only pairs of members are ever listed, never pairs of rows. A pair in which either is constant is left out.
-    """
-    other = f"other_{member}"
-    schema = rows.select(*keys, member, F.col(member).alias(other), *(F.lit(0.0).alias(n) for n in _PAIR_SUMS)).schema
-    fields = to_arrow_schema(schema.toNullable())
-
-    def sum_block(key: tuple, block: pa.Table) -> pa.Table:
-        names, members = np.unique(block[member].to_numpy(), return_inverse=True)
-        sums = _pair_sums(block["wall_s"].to_numpy(), members, block[value].to_numpy())
-        left, right = np.nonzero(np.triu(sums[0], 1))
-        group = [pa.repeat(part, len(left)) for part in key[:-1]]
-        return pa.table([*group, names[left], names[right], *sums[:, left, right]], schema=fields)
-
-    blocks = rows.select(*keys, member, value, "wall_s", period_number(F.col("wall_s"), _BLOCK_S).alias("block"))
-    partial = blocks.groupBy(*keys, "block").applyInArrow(sum_block, schema.toNullable())
-    means = ((F.sum(name) / F.sum("n")).alias(name) for name in _PAIR_SUMS[1:])
-    pairs = partial.groupBy(*keys, member, other).agg(F.sum("n").cast("bigint").alias("n_common"), *means)
-    spreads = []
-    for side in ("own", "other"):
-        variance = F.col(f"squares_{side}") - F.col(f"sum_{side}") ** 2
-        pairs = pairs.where(variance > F.greatest(F.lit(TOLERANCE**2), _NOISE * F.col(f"squares_{side}")))
-        spreads.append(F.sqrt(variance))
-    correlation = snap((F.col("products") - F.col("sum_own") * F.col("sum_other")) / (spreads[0] * spreads[1]))
-    both_ways = F.array(F.struct(member, other), F.struct(F.col(other).alias(member), F.col(member).alias(other)))
-    return pairs.select(*keys, F.inline(both_ways), "n_common", correlation.alias("correlation"))
-
-
 def _scatter(group: Columns) -> Record:
     vectors = np.stack(group["vector"])
     deviations = vectors - vectors.mean(axis=0)

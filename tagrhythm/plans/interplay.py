@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from tagrhythm.functions.numeric import snap
 from tagrhythm.operators import covariance, curves, quantiles
 from tagrhythm.operators.lookup import Lookup, week_salt
-from tagrhythm.operators.tables import top_rows
+from tagrhythm.operators.partners import closest_partners
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import with_timestamp
-from tagrhythm.schemas import DEVICE, JOB, SERIES, SIGNAL
+from tagrhythm.schemas import DEVICE, SIGNAL
 from tagrhythm.sources.scratch import materialize
 
-# Correlations are ranked at this many decimals, so that equal ones tie.
-_RANKING_DECIMALS = 6
-
 
 def _regular_series(analysis: Analysis) -> Lookup:
     return analysis.prepared.index.series.joined(analysis.regular_models.table.select(*SIGNAL), SIGNAL)
@@ -27,18 +24,7 @@ def straying_together(analysis: Analysis, k: int = 3, more_than: int = 100) -> D
 
     Two series are compared on the timestamps at which both were measured, if those are ``more_than`` so many.
     """
-    series = _regular_series(analysis)
-    errors = series.distinct(*SIGNAL, *JOB).attach(analysis.errors(), SIGNAL, week_salt())
-    pairs = covariance.pairwise_correlations(errors, JOB, "signal_id", "error").where(F.col("n_common") > more_than)
-    others = series.table.withColumnsRenamed({name: f"other_{name}" for name in ("signal_id", "device_id", "tag_id")})
-    candidates = (
-        pairs.join(series.table, [*JOB, "signal_id"])
-        .join(others, [*JOB, "other_signal_id"])
-        .where("device_id != other_device_id AND tag_id != other_tag_id")
-    )
-    ranking = [F.round(F.abs("correlation"), _RANKING_DECIMALS).desc(), "other_tag_id", "other_device_id"]
-    closest = top_rows(candidates, SERIES, ranking, k)
-    return closest.select(*SERIES, "position", "other_device_id", "other_tag_id", "n_common", "correlation")
+    return closest_partners(analysis.errors(by_series=True), _regular_series(analysis), "error", k, more_than)
 
 
 def joint_risk(analysis: Analysis, more_than: int = 100) -> DataFrame:

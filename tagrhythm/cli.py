@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tagrhythm.config import DEFAULTS, THRESHOLD_SCOPES, Settings
 from tagrhythm.operators.curves import DAILY, preview_curves
 from tagrhythm.operators.jobs import as_of_trigger, job_windows
-from tagrhythm.operators.tables import select_series
+from tagrhythm.operators.spikes import FACTOR, REACH
 from tagrhythm.plans import archive as archiving
-from tagrhythm.plans import diagnostics, ingestion, monitoring, publishing
+from tagrhythm.plans import cleaning, diagnostics, ingestion, monitoring, publishing
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import Preparation
 from tagrhythm.queries import all_queries
-from tagrhythm.queries.common import analysed_catalog
+from tagrhythm.queries.common import analysed_catalog, analysed_readings
 from tagrhythm.schemas import INPUT_SCHEMAS
 from tagrhythm.session import build_session
 from tagrhythm.sources.database import read_catalog
@@ -66,6 +66,10 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     return read_inputs(spark, args.data, **given)
 
 
+def _chosen_date(args: argparse.Namespace) -> dict[str, datetime.date]:
+    return {"TriggerTime": args.trigger_date} if args.trigger_date else {}
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -106,6 +110,13 @@ def fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(archiving.fetch(_store(spark, args), args.tag, args.from_s, args.to_s), args.output)
 
 
+def despike(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the analysed tags' plausible readings, and quarantine and list their spikes."""
+    store = _store(spark, args)
+    cleaning.despike(analysed_readings(spark, args.data, DEFAULTS), store, args.reach, args.factor)
+    _deliver(store.spikes.read().where("is_spike"), args.output)
+
+
 def trace(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow each timestamp of one device from its readings to its risk index."""
     inputs = read_inputs(spark, args.data)
@@ -115,14 +126,13 @@ def trace(spark: SparkSession, args: argparse.Namespace) -> None:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """From the stored curves, write JSON documents and update the table of each building's newest curves."""
     store = _store(spark, args)
-    chosen = {"TriggerTime": args.trigger_date.isoformat()} if args.trigger_date else {}
-    publishing.export_documents(select_series(store.both_curves(), **chosen), store)
-    publishing.serve_newest(select_series(store.curves(DAILY).read(), **chosen), store)
+    publishing.export_documents(store.both_curves(**_chosen_date(args)), store)
+    publishing.serve_newest(store.curves(DAILY).find(**_chosen_date(args)), store)
 
 
 def preview(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a building's stored curves."""
-    curves = select_series(_store(spark, args).both_curves(), BuildingId=str(args.building))
+    curves = _store(spark, args).both_curves(BuildingId=args.building, **_chosen_date(args))
     _deliver(preview_curves(curves).orderBy("Curve", "TriggerTime", "DeviceId", "Position"), args.output)
 
 
@@ -158,7 +168,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.history:
         job.replay(spark.read.schema(INPUT_SCHEMAS[job.source]).parquet(args.history), args.landing)
     if args.every:
-        job.follow(args.landing, processingTime=args.every).awaitTermination()
+        job.follow(args.landing, processingTime=args.every)
+        spark.streams.awaitAnyTermination()
     else:
         job.catch_up(args.landing)
         _deliver(job.result(), args.output)
@@ -170,11 +181,12 @@ def job_entry(text: str) -> tuple[int, datetime.date, datetime.date]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, store, sources, rules, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data, store, sources, rules, output, date = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of the input tables, each as <name>.parquet")
     store.add_argument("--store", required=True, help="folder of the stored results")
     store.add_argument("--buckets", type=int, help="how many buckets a new store splits buildings and tags into")
     output.add_argument("--output", help="new folder for the whole result as Parquet; else 20 rows are printed")
+    date.add_argument("--trigger-date", type=datetime.date.fromisoformat, help="only this date")
 
     jobs = sources.add_mutually_exclusive_group()
     jobs.add_argument("--jobs", help="Parquet job list to use instead of curve_jobs")
@@ -200,13 +212,16 @@ def _parser() -> argparse.ArgumentParser:
     scope.add_argument("--only", choices=["unfinished", "late"], help="resume a run, or redo jobs with late readings")
     scope.add_argument("--as-of-trigger", action="store_true", help="ignore readings received after the trigger")
     command(ingest, data, store).add_argument("--merge", action="store_true", help="also upsert into the history")
-    command(export, store).add_argument("--trigger-date", type=datetime.date.fromisoformat, help="only this date")
-    command(preview, store, output).add_argument("--building", type=int, required=True)
+    command(export, store, date)
+    command(preview, store, date, output).add_argument("--building", type=int, required=True)
     command(archive, data, store, rules, output)
     fetching = command(fetch, store, output)
     fetching.add_argument("--tag", type=int, action="append", required=True, help="repeatable")
     fetching.add_argument("--from-s", type=int, required=True, help="first epoch second")
     fetching.add_argument("--to-s", type=int, required=True, help="epoch second after the last")
+    despiking = command(despike, data, store, output)
+    despiking.add_argument("--reach", type=int, default=REACH, help="neighbours to either side (default %(default)s)")
+    despiking.add_argument("--factor", type=float, default=FACTOR, help="spreads that make a spike (default %(default)s)")
     tracing = command(trace, data, rules, output)
     tracing.add_argument("--device", type=int, required=True)
     tracing.add_argument("--tag", type=int, help="only this tag of the device")

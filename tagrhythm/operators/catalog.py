@@ -30,6 +30,14 @@ def metric_catalog(device_tags: DataFrame, sensor_tags: DataFrame, tag_type: int
     return analysed.select("customer_id", "device_id", "tag_id", metric).distinct()
 
 
+def listed_metrics(device_tags: DataFrame) -> DataFrame:
+    """Each tag's ``listed_metric``, if its names agree on one. Names that are nothing but codes don't count."""
+    metric = F.nullif(normalize_metric_name(F.col("tag_name")), F.lit(""))
+    named = device_tags.select("tag_id", metric.alias("metric")).dropna()
+    bounds = named.groupBy("tag_id").agg(F.min("metric").alias("listed_metric"), F.max("metric").alias("last"))
+    return bounds.where("listed_metric = last").drop("last")
+
+
 def tags_for_buildings(catalog: DataFrame, hierarchy: DataFrame, jobs: DataFrame) -> DataFrame:
     """Give each job all catalog rows of its building's owner: devices belong to customers."""
     return jobs.join(hierarchy, "building_id").join(catalog, "customer_id")

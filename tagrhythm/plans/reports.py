@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.functions.clock import hour_of_day, time_slot, wall_to_date
+from tagrhythm.functions.clock import hour_of_day, second_of_day, time_slot, wall_to_date
 from tagrhythm.functions.numeric import exceeds, snap
 from tagrhythm.operators.curves import (
     BOTH,
@@ -25,9 +25,10 @@ from tagrhythm.operators.curves import (
 from tagrhythm.operators.jobs import with_neighbours
 from tagrhythm.operators.lookup import Lookup, hash_salt
 from tagrhythm.operators.periods import high_risk_runs
+from tagrhythm.operators.significance import with_significance
 from tagrhythm.operators.tables import top_rows
 from tagrhythm.plans.analysis import Analysis
-from tagrhythm.schemas import DEVICE, JOB, SERIES, SIGNAL
+from tagrhythm.schemas import DEVICE, JOB, SERIES, SHARD, SIGNAL
 from tagrhythm.sources.scratch import materialize
 
 _BANDS = ("n_low", "n_medium", "n_high")
@@ -114,6 +115,29 @@ def high_risk_periods(analysis: Analysis) -> DataFrame:
     return analysis.prepared.restore_tag_ids(runs, hash_salt("first_time"))
 
 
+def confirmed_slots(analysis: Analysis, false_discovery_rate: float = 0.05) -> DataFrame:
+    """Each daily slot with a sign test of its rows against the model, and whether that ``confirmed`` its risk.
+
+    The risk index flags a quarter of any curve. A flagged slot is confirmed if its rows lie on one side of the
+    model so steadily that, among all slots of its job, at most about ``false_discovery_rate`` of such are chance.
+    """
+    value, fitted, second = F.col("value"), F.col("fitted"), second_of_day(F.col("wall_s")).alias("second")
+    sides = F.count_if(exceeds(value, fitted)).alias("n_above"), F.count_if(exceeds(fitted, value)).alias("n_below")
+    counts = analysis.predictions(analysis.regular_models).groupBy(*SIGNAL, *SHARD, second).agg(*sides).drop(*SHARD)
+    slots = analysis.slots([DAILY]).select(*SIGNAL, "second", "risk_index").join(counts, [*SIGNAL, "second"])
+    by_series = materialize(analysis.prepared.restore_tag_ids(slots, slot_salt()), "sides")
+    confirmed = (F.col("risk_index") > 0) & ~exceeds(F.col("q_value"), false_discovery_rate)
+    return with_significance(by_series, JOB, slot_salt()).select(
+        *SERIES,
+        time_slot(F.col("second")).alias("slot"),
+        "risk_index",
+        "n_above",
+        "n_below",
+        *(snap(F.col(name)).alias(name) for name in ("p_value", "q_value")),
+        confirmed.alias("confirmed"),
+    )
+
+
 def heatmap(analysis: Analysis) -> DataFrame:
     """Per job and hour of the week, how many series report and how many of them are at high risk."""
     hour = ["weekday", "hour"]

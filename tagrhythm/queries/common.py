@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagrhythm.config import Settings
-from tagrhythm.operators.catalog import metric_catalog
+from tagrhythm.operators.catalog import filter_tag_type, metric_catalog
+from tagrhythm.operators.lookup import Lookup
+from tagrhythm.operators.readings import attach_metadata, usable_readings
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import Preparation
 from tagrhythm.sources.inputs import read_inputs, read_table
@@ -27,6 +29,12 @@ def analysed_catalog(spark: SparkSession, data_dir: str, settings: Settings) ->
     return metric_catalog(*tables, settings.tag_type)
 
 
+def analysed_readings(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The finite readings of all tags of the analysed type, whether or not a job wants them."""
+    tags = filter_tag_type(read_table(spark, data_dir, "sensor_tags"), settings.tag_type).select("tag_id")
+    return attach_metadata(usable_readings(read_table(spark, data_dir, "readings")), Lookup.measured(tags))
+
+
 def with_most_tags(prepared: Preparation, owner: str) -> int | None:
     """The ``building_id`` or ``device_id`` with the most analysed tags, the lowest among equals."""
     counts = prepared.job_tags.groupBy(owner).agg(F.count_distinct("tag_id").alias("n_tags"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tagrhythm.config import DEFAULTS, Settings
 from tagrhythm.functions.clock import HOUR_S
 from tagrhythm.functions.numeric import exceeds
-from tagrhythm.operators.catalog import audit_catalog
+from tagrhythm.operators import discords, recognition
+from tagrhythm.operators.catalog import audit_catalog, listed_metrics
 from tagrhythm.operators.periods import gaps_in_windows, low_value_runs
 from tagrhythm.operators.shifts import clearest_shifts
 from tagrhythm.plans import diagnostics
-from tagrhythm.queries.common import analyse, prepare, with_most_tags
+from tagrhythm.queries.common import analyse, analysed_readings, prepare, with_most_tags
 from tagrhythm.schemas import DEVICE, JOB, SPAN
 from tagrhythm.sources.inputs import read_table
 
@@ -74,3 +75,16 @@ def level_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     prepared = prepare(spark, data_dir, settings)
     shifts = clearest_shifts(prepared.readings, prepared.requests.table.select(*JOB, "tag_id", *SPAN).distinct())
     return shifts.select(*JOB, "tag_id", "shift_date", "n_before", "n_after", "shift", "share")
+
+
+def unusual_stretches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per job and tag, regular or not, the three stretches of 24 hours that are least like any other of its own."""
+    prepared = prepare(spark, data_dir, settings)
+    windows = prepared.requests.table.select(*JOB, "tag_id", *SPAN).distinct()
+    return discords.unusual_stretches(prepared.readings, windows).drop(*SPAN)
+
+
+def suggest_tag_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each analysed tag seems to measure by its readings, beside what the catalog says, to repair its name."""
+    described = recognition.describe_tags(analysed_readings(spark, data_dir, settings), settings.zone)
+    return recognition.suggest_metrics(described, listed_metrics(read_table(spark, data_dir, "device_tags")))

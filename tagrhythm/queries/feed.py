@@ -16,8 +16,8 @@ from tagrhythm.operators.lookup import Lookup
 from tagrhythm.operators.quantiles import approx_quantiles
 from tagrhythm.operators.readings import attach_metadata, usable_readings, with_wall_time
 from tagrhythm.operators.shapes import cluster_shapes, daily_shapes
-from tagrhythm.plans import archive, ingestion
-from tagrhythm.queries.common import analysed_catalog, scratch_store
+from tagrhythm.plans import archive, cleaning, ingestion
+from tagrhythm.queries.common import analysed_catalog, analysed_readings, scratch_store
 from tagrhythm.sources.inputs import read_table
 from tagrhythm.sources.scratch import materialize
 
@@ -87,3 +87,10 @@ def archive_readings(spark: SparkSession, data_dir: str, settings: Settings = DE
     store = scratch_store(spark)
     archive.archive(read_table(spark, data_dir, "readings"), store, settings.zone)
     return archive.inventory(store, settings.zone)
+
+
+def despike_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the analysed tags' plausible readings, quarantine their spikes and error codes, and return both."""
+    store = scratch_store(spark)
+    cleaning.despike(analysed_readings(spark, data_dir, settings), store)
+    return cleaning.judged_readings(store)

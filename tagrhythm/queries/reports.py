@@ -40,6 +40,11 @@ def high_risk_periods(spark: SparkSession, data_dir: str, settings: Settings = D
     return reports.high_risk_periods(analyse(spark, data_dir, settings))
 
 
+def confirmed_risk_slots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each daily slot strays from the model consistently, or could have got its risk index by chance."""
+    return reports.confirmed_slots(analyse(spark, data_dir, settings))
+
+
 def building_risk_heatmap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The hours of the week at which many tags of a building are at high risk together."""
     return reports.heatmap(analyse(spark, data_dir, settings))

@@ -44,6 +44,11 @@ def test_ingest_and_query(spark, data, tmp_path):
     assert pq.read_table(tmp_path / "outcomes")["status"].to_pylist() == ["ok"]
 
 
+def test_despiking_lists_the_quarantined_readings(data, tmp_path):
+    main(["despike", "--data", data, "--store", str(tmp_path), "--factor", "50", "--output", str(tmp_path / "found")])
+    assert pq.read_table(tmp_path / "found")["value"].to_pylist() == [500]
+
+
 @pytest.mark.parametrize("wrong", [["--job", "1:2024-01-01"], ["--zone", "Atlantis"], ["--grid-s", "0"]])
 def test_wrong_arguments_end_with_a_usage_message(wrong, capsys):
     with pytest.raises(SystemExit):

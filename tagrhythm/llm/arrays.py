@@ -69,10 +69,23 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, not copied, and each text's bounds in them."""
-    wide = texts.cast(pa.large_string())
+    return from_binary(texts, np.dtype(np.uint8))
+
+
+def from_binary(cells: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values whose bytes fill cells without nulls, not copied, and each cell's bounds in them."""
+    if not len(cells):
+        return np.zeros(0, dtype), bounds_of([])
+    wide = cells.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
     bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    return np.frombuffer((data or b"")[bounds[0] : bounds[-1]], dtype), (bounds - bounds[0]) // dtype.itemsize
+
+
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each group of contiguous ``values``."""
+    offsets = (bounds * values[:1].nbytes).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (offsets, values))])
 
 
 def starts_character(data: np.ndarray) -> np.ndarray:

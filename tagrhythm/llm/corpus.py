@@ -70,7 +70,8 @@ def with_fields(enclosed: DataFrame, struct: Column) -> DataFrame:
     return disclose(computed, {name: F.col("result")[name] for name in computed.schema["result"].dataType.names})
 
 
-def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def text_chunks(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about so many bytes of ``text``."""
     ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1))
     return (batch.slice(start, end - start) for start, end in pairwise([*cuts, batch.num_rows]))
@@ -84,7 +85,7 @@ def per_text(
     schema = to_arrow_schema(struct)
 
     def compute_batch(rows: pa.Array) -> pa.Array:
-        chunks = _chunks(pa.RecordBatch.from_struct_array(rows), chunk_bytes)
+        chunks = text_chunks(pa.RecordBatch.from_struct_array(rows), chunk_bytes)
         results = [pa.RecordBatch.from_pydict(compute(chunk), schema).to_struct_array() for chunk in chunks]
         return pa.chunked_array(results, pa.struct(schema)).combine_chunks()
 
@@ -111,7 +112,7 @@ def map_texts(
 ) -> DataFrame:
     """Turn each chunk of rows with a ``text`` into any number of rows."""
     return map_batches(
-        rows, lambda task: (compute(chunk) for batch in task for chunk in _chunks(batch, chunk_bytes)), fields
+        rows, lambda task: (compute(chunk) for batch in task for chunk in text_chunks(batch, chunk_bytes)), fields
     )
 
 
@@ -125,7 +126,7 @@ def count_cells(docs: DataFrame, cells_of: Callable[[list[str]], np.ndarray], n_
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         counts = np.zeros(n_cells, np.int64)
         for batch in batches:
-            for chunk in _chunks(batch, CHUNK_BYTES):
+            for chunk in text_chunks(batch, CHUNK_BYTES):
                 np.add.at(counts, cells_of(chunk["text"].to_pylist()), 1)
         yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
 

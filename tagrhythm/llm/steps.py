@@ -84,6 +84,20 @@ def salted_join(
     return dealt.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that ascend by a column anew, so that rows with equal values of it are in the same one."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        values = batch[name].to_numpy()
+        last_start = values.searchsorted(values[-1])
+        if last_start or (held and held[0][name][0].as_py() != values[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _count_along(batches: Iterator[pa.RecordBatch], carried: Sequence[str]) -> Iterator[Fields]:
     """Number one sorted range. Only its first and last row keep their ``key``."""
     n_rows, n_keys, n_marked, last_key = 0, 0, 0, None

@@ -1,12 +1,13 @@
 """Find training documents that hold a benchmark's test items, verbatim or edited.
 
-The rare word n-grams of the items are *seeds*. Only passages with a seed leave the scan of the corpus.
-They are joined to the items by their seeds, and Smith-Waterman alignment scores each pair.
+The rare word trigrams of the items are *seeds*. Their words may have another between them, on either side, so that
+evenly spread edits leave seeds too. Only passages with a seed leave the scan of the corpus. They are joined to the
+items by their seeds, and Smith-Waterman alignment scores each pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,10 +30,12 @@ from tagrhythm.llm.corpus import (
     keys_at,
     map_batches,
     map_texts,
+    text_chunks,
     valid_text,
 )
 from tagrhythm.llm.steps import salted_join, store, stored
 from tagrhythm.llm.words import Words
+from tagrhythm.operators.pruning import may_be_among
 
 # Words are counted by their hashes in this many cells.
 _WORD_CELLS = 2**18
@@ -40,30 +43,38 @@ _WORD_CELLS = 2**18
 _SIEVE_CELLS = 2**22
 _SIEVE_PROBES = 5
 
+# Where the words of a seed lie, counted from its first. An item of one or two words is a seed as a whole.
+_SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 2, 4))
+_SHORT_SHAPES = {1: (0,), 2: (0, 1)}
+_SEED_WORDS = 3
+_SEED_FACTOR = 0x9E3779B97F4A7C15
+
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as a copy of an item. Words are compared without case and punctuation.
 
     Attributes:
-        seed_words: The words in a seed. A shorter item can't be told from chance, and matches nothing.
         rare_bits: How surprising a seed must be, by the corpus's word frequencies and the items that share it.
-        min_seeds: An item with too few such seeds still gets this many, its rarest.
+        min_seeds: An item with too few such seeds still gets this many, its rarest. One of up to three words
+            doesn't: unless it is rare, it can't be told from chance, and matches nothing.
         min_similarity: The least alignment score, as a share of the item's score against itself. One half
             allows a third of the words to be replaced.
-        min_words: An alignment that scores as much as this many equal words suffices, however long the item.
+        min_bits: Unless such a copy is verbatim, the words that it has of the item must be this surprising in
+            all. A stock phrase isn't, though it may be half of a short item.
+        min_words: An alignment that scores as much as this many equal words suffices, whatever the item.
     """
 
-    seed_words: int = 3
     rare_bits: float = 28.0
     min_seeds: int = 3
     min_similarity: float = 0.5
+    min_bits: float = 64.0
     min_words: int = 13
 
     @property
     def seed_spacing(self) -> int:
-        """With a seed among every so many consecutive n-grams, any ``min_words`` words hold two that don't overlap."""
-        return max(self.min_words // 2 - self.seed_words + 1, 1)
+        """With a seed among every so many consecutive trigrams, any ``min_words`` words hold two that don't overlap."""
+        return max(self.min_words // 2 - _SEED_WORDS + 1, 1)
 
 
 @dataclass(frozen=True)
@@ -107,48 +118,63 @@ def _word_cells(words: Words) -> np.ndarray:
     return (words.hashes & (_WORD_CELLS - 1)).view(np.int64)
 
 
+def _grams(words: Words, shape: tuple[int, ...]) -> np.ndarray:
+    """A hash of the words at ``shape`` from each word on, which doesn't depend on the gaps between them."""
+    grams = np.zeros_like(words.hashes)
+    for offset in shape:
+        grams *= _SEED_FACTOR
+        grams[: len(words.hashes[offset:])] += words.hashes[offset:]
+    return grams
+
+
 @stored
-def _rare_seeds(items: DataFrame, docs: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's rare n-grams, and the rarest of every few in a row. An item under ``min_words`` keeps all."""
-    counts = count_cells(docs, lambda texts: _word_cells(Words(texts)), _WORD_CELLS)
+def _rare_seeds(items: DataFrame, counts: np.ndarray, matching: Matching) -> DataFrame:
+    """Each item's rare seeds, and in an item of ``min_words`` the rarest of every few plain trigrams in a row."""
+    # A word that a small corpus lacks may be very rare, and gets the benefit of the doubt here.
     word_bits = np.log2((counts.sum() + _WORD_CELLS) / (counts + 1), dtype=np.float32)
 
-    def list_grams(chunk: pa.RecordBatch) -> Fields:
-        words = Words(chunk["text"].to_pylist())
-        firsts, bounds = words.windows(matching.seed_words)
-        bits, owners = word_bits[_word_cells(words)], owners_of(bounds)
-        return {
-            "item": chunk["item"].take(owners),
-            "n_words": np.diff(words.bounds)[owners],
-            "position": firsts - words.bounds[owners],
-            "seed": words.ngrams(matching.seed_words)[firsts].view(np.int64),
-            "bits": sum(bits[firsts + step] for step in range(matching.seed_words)),
-        }
-
-    fields = "item long, n_words long, position long, seed long, bits float"
-    grams = store(map_texts(items, list_grams, fields), "grams")
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+        for chunk in (chunk for batch in batches for chunk in text_chunks(batch)):
+            words = Words(chunk["text"].to_pylist())
+            bits, sizes = word_bits[_word_cells(words)], np.diff(words.bounds)
+            for number, shape in enumerate([*_SHAPES, *_SHORT_SHAPES.values()]):
+                firsts, bounds = words.windows(shape[-1] + 1)
+                fits = np.minimum(sizes[owners := owners_of(bounds)], _SEED_WORDS) == len(shape)
+                firsts, owners = firsts[fits], owners[fits]
+                yield {
+                    "item": chunk["item"].take(owners),
+                    "n_words": sizes[owners],
+                    "shape": np.full(len(owners), number),
+                    "position": firsts - words.bounds[owners],
+                    "seed": _grams(words, shape)[firsts].view(np.int64),
+                    "bits": sum(bits[firsts + offset] for offset in shape),
+                }
+
+    fields = "item long, n_words long, shape long, position long, seed long, bits float"
+    grams = store(map_batches(items, list_grams, fields), "grams")
     sharing = grams.groupBy("seed").agg(F.count_distinct("item").alias("n"))
     rated = salted_join(grams, sharing, ["seed"], ["item"], counts=sharing)
-    rarity = F.col("bits") - F.log2("n")
+    rarity, n_words = F.col("bits") - F.log2("n"), F.col("n_words")
     ranked = rated.withColumn("place", F.dense_rank().over(Window.partitionBy("item").orderBy(rarity.desc(), "seed")))
 
-    along, further = Window.partitionBy("item").orderBy("position"), matching.seed_spacing - 1
-    fits = F.col("position") + further + matching.seed_words <= F.col("n_words")
+    along, further = Window.partitionBy("item", "shape").orderBy("position"), matching.seed_spacing - 1
+    fits = (F.col("shape") == 0) & (n_words >= F.greatest(F.col("position") + further + _SEED_WORDS, F.lit(matching.min_words)))
     ranked = ranked.withColumn("best_ahead", F.when(fits, F.min("place").over(along.rowsBetween(0, further))))
     ranked = ranked.withColumn("leads", F.max("best_ahead").over(along.rowsBetween(-further, 0)) == F.col("place"))
-    is_rare = (rarity >= matching.rare_bits) | (F.col("place") <= matching.min_seeds)
-    chosen = ranked.where(is_rare | F.col("leads") | (F.col("n_words") < matching.min_words))
+    is_rarest = (F.col("place") <= matching.min_seeds) & (n_words > _SEED_WORDS)
+    chosen = ranked.where((rarity >= matching.rare_bits) | is_rarest | F.col("leads"))
     return chosen.select("seed", "item", "n_words").distinct()
 
 
-def _passages(docs: DataFrame, sieve: _Sieve, seed_words: int, reach: int) -> DataFrame:
+def _passages(texts: DataFrame, sieve: _Sieve, shapes: Iterable[tuple[int, ...]], reach: int) -> DataFrame:
     """Each stretch of ``reach`` words in which ``seeds`` start, with as many words on either side."""
 
     def cut(chunk: pa.RecordBatch) -> Fields:
         texts = chunk["text"].to_pylist()
-        words = Words(texts)
-        grams = words.ngrams(seed_words)
-        hits = sieve.passing(grams)
+        words, found = Words(texts), []
+        for grams in (_grams(words, shape) for shape in shapes):
+            found.append([passing := sieve.passing(grams), grams[passing].view(np.int64)])
+        hits, seeds = (found := np.hstack(found))[:, np.argsort(found[0])]
         rows = np.searchsorted(words.bounds, hits, "right") - 1
         places = hits - words.bounds[rows]
         runs, spans = run_bounds(rows << 32 | places // reach), []
@@ -158,55 +184,83 @@ def _passages(docs: DataFrame, sieve: _Sieve, seed_words: int, reach: int) -> Da
         return keys_at(chunk, rows[runs[:-1]]) | {
             "origin": [start for _, start, _ in spans],
             "text": [texts[row][start:end] for row, start, end in spans],
-            "seeds": to_lists(grams[hits].view(np.int64), runs),
+            "seeds": to_lists(seeds, runs),
         }
 
-    passages = map_texts(keyed_texts(docs), cut, f"{KEY_FIELDS}, origin long, text string, seeds array<long>")
+    passages = map_texts(texts, cut, f"{KEY_FIELDS}, origin long, text string, seeds array<long>")
     return store(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
 
 
-def _align(chunk: pa.RecordBatch) -> Fields:
+def _align(chunk: pa.RecordBatch, word_bits: np.ndarray) -> Fields:
     passages, items = Words(chunk["text"].to_pylist()), Words(chunk["item_text"].to_pylist())
-    pairs = zip(np.split(items.hashes, items.bounds[1:-1]), np.split(passages.hashes, passages.bounds[1:-1]))
-    scores, firsts, afters = np.array([smith_waterman(item, passage) for item, passage in pairs]).T
-    spans = np.array([passages.span(row, firsts[row], afters[row] - 1) for row in range(len(chunk))])
-    starts, ends = spans.T + chunk["origin"].to_numpy()
-    measures = {"score": scores, "similarity": scores / (MATCH * np.diff(items.bounds)), "start": starts, "end": ends}
-    return {name: chunk[name] for name in (*KEY, "item", "item_id")} | measures
+    scores, spans, bits = [], [], []
+    for row, (item, passage) in enumerate(zip(*(np.split(side.hashes, side.bounds[1:-1]) for side in (items, passages)))):
+        score, first, after = smith_waterman(item, passage)
+        scores.append(score)
+        spans.append(passages.span(row, first, after - 1))
+        bits.append(sum(float(word_bits[word % _WORD_CELLS]) for word in set(item) & set(passage[first:after])))
+    starts, ends = np.array(spans).T + chunk["origin"].to_numpy()
+    measures = {"score": scores, "similarity": scores / (MATCH * np.diff(items.bounds)), "bits": bits}
+    return {name: chunk[name] for name in (*KEY, "item", "item_id")} | measures | {"start": starts, "end": ends}
 
 
 @stored
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _leaks(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     distinct = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     items = store(distinct.withColumn("item", F.monotonically_increasing_id()), "items")
-    seeds = _rare_seeds(items, docs, matching)
-    n_seeds, longest = seeds.agg(F.count("*"), F.max("n_words")).first()
-    passages = _passages(docs, _Sieve.of(seeds, n_seeds), matching.seed_words, reach=2 * (longest or 1))
+    word_counts = count_cells(texts, lambda some: _word_cells(Words(some)), _WORD_CELLS)
+    seeds = _rare_seeds(items, word_counts, matching)
+    sizes = F.collect_set(F.when(F.col("n_words") < _SEED_WORDS, F.col("n_words")))
+    n_seeds, longest, short_sizes = seeds.agg(F.count("*"), F.max("n_words"), sizes).first()
+    shapes = [*_SHAPES, *map(_SHORT_SHAPES.get, short_sizes)]
+    passages = _passages(texts, _Sieve.of(seeds, n_seeds), shapes, reach=2 * (longest or 1))
 
     hits = passages.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
     pairs = store(salted_join(hits, seeds, ["seed"], ["passage"]).select("passage", "item").distinct(), "pairs")
     counts = pairs.groupBy("item").agg(F.count("*").alias("n"))
     item_texts = items.withColumnRenamed("text", "item_text")
     both = salted_join(pairs.join(passages.drop("seeds"), "passage"), item_texts, ["item"], ["passage"], counts=counts)
-    fields = f"{KEY_FIELDS}, item long, item_id long, score long, similarity double, start long, end long"
-    is_copy = (F.col("similarity") >= matching.min_similarity) | (F.col("score") >= MATCH * matching.min_words)
+    # As evidence, a word is only as rare as the corpus shows it to be.
+    word_bits = np.log2((word_counts.sum() + 1) / (word_counts + 1), dtype=np.float32)
+    fields = f"{KEY_FIELDS}, item long, item_id long, score long, similarity double, bits double, start long, end long"
+    is_telling = (F.col("similarity") == 1) | (F.col("bits") >= matching.min_bits)
+    is_copy = (F.col("similarity") >= matching.min_similarity) & is_telling | (F.col("score") >= MATCH * matching.min_words)
+    copies = map_texts(both, lambda chunk: _align(chunk, word_bits), fields).where(is_copy)
 
     leak, merit = F.struct("similarity", "item_id", "start", "end"), F.struct("score", -F.col("start"), -F.col("end"))
-    best = map_texts(both, _align, fields).where(is_copy).groupBy(*KEY, "item").agg(F.max_by(leak, merit).alias("leak"))
-    return best.groupBy(*KEY).agg(F.sort_array(F.collect_list("leak"), asc=False).alias("leaks"))
+    best = copies.groupBy(*KEY, "item").agg(F.max_by(leak, merit).alias("leak"))
+    closest_first = F.sort_array(F.collect_list(F.struct(-F.col("leak.similarity"), "leak")))["leak"]
+    return best.groupBy(*KEY).agg(closest_first.alias("leaks"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``contaminated``, and ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that a document holds.
 
-    A leak has the ``similarity``, the ``item_id``, and the ``start`` and ``end`` of the best copy in code
-    points; the closest comes first. Items with equal texts go by their least id. Null and empty items
-    match nothing, and null and empty documents are clean.
+    A leak has the ``similarity``, the ``item_id``, and the ``start`` and ``end`` in code points of the best copy,
+    the earliest among equals. The closest leak comes first, and among equally close ones the least id. Items
+    with equal texts go by their least id. Null and empty items match nothing, and null and empty documents are
+    clean. A text must fit in a task, which takes about 20 times its size.
     """
-    joined = enclose(docs, *key_columns()).join(_leaks(docs, benchmark, matching), list(KEY), "left")
+    joined = enclose(docs, *key_columns()).join(_leaks(keyed_texts(docs), benchmark, matching), list(KEY), "left")
     return disclose(joined, {"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows that ``find_contamination`` finds clean, with their columns unchanged."""
-    return disclose(enclose(docs, *key_columns()).join(_leaks(docs, benchmark, matching), list(KEY), "left_anti"), {})
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean, with their columns unchanged.
+
+    Args:
+        originals: The documents before earlier steps edited them. Cutting an item out leaves its answers behind,
+            so an edited document also goes if an original with its ``doc_id`` holds an item.
+    """
+    texts = keyed_texts(docs)
+    if originals is None:
+        leaking = _leaks(texts, benchmark, matching)
+    else:
+        earlier = keyed_texts(originals)
+        edited = store(texts.select(*KEY).distinct().join(earlier.select(*KEY).distinct(), list(KEY), "anti"), "edited")
+        edited_ids = may_be_among(edited, "doc", edited.count())
+        leaks = _leaks(texts.unionByName(earlier.where(edited_ids)), benchmark, matching).select(*KEY)
+        leaking = leaks.unionByName(edited.join(leaks.select("doc").distinct(), "doc"))
+    return disclose(enclose(docs, *key_columns()).join(leaking, list(KEY), "left_anti"), {})

@@ -8,7 +8,7 @@ and the cost of the restored text under a character model of the corpus. All cos
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
@@ -32,15 +32,19 @@ _LOOKALIKE_COST = 3.0
 _DOUBLE_COST, _STRETCH_COST = 6.0, 1.0
 # Dropping a sign within a word, and one of several gaps between single characters.
 _SIGN_COST, _SPACING_COST = 4.0, 0.5
+# Dropping any other space. That is tried where the symbols after it would then cost at most this much each.
+_SPLIT_COST, _FLUENT_COST = 6.0, 3.0
 
 # The model's symbols: the edge of a word, a to z, any digit, and four classes of other letters.
 _EDGE, _DIGIT, _OTHER_LETTERS, _N_SYMBOLS = 0, 27, 28, 32
 _ORDER = 4
 _N_STATES = _N_SYMBOLS ** (_ORDER - 1)
 
-# A longer stretch without spaces is decoded in parts of this many characters.
+# A longer stretch without spaces is decoded in parts of about this many characters, which overlap by three letters.
 _LATTICE_LENGTH = 128
 _LATTICES_AT_ONCE = 2_048
+# Three letters that each differ from the character before have one reading, so all paths meet in one state there.
+_ONE_READING = re.compile(r"(.)(?!\1)([^\W\d_])(?!\2)([^\W\d_])(?!\3)[^\W\d_]", re.IGNORECASE | re.DOTALL)
 _HAS_CHOICES = re.compile(r"(.)\1|[\W\d_].|[" + re.escape("".join(LOOKALIKES)) + "]", re.IGNORECASE)
 _LETTER = re.compile(r"[^\W\d_]")
 
@@ -86,14 +90,15 @@ def _lattice(characters: Characters) -> tuple[np.ndarray, np.ndarray, np.ndarray
     lower = characters.mapped(folded, int)
     repeats = lower == beside(lower, -1)
     lone_gap = ~in_word & (codes != ord("\n")) & ~beside(in_word, -2) & ~beside(in_word, 2)
-    reasons = {
-        _SPACING_COST: lone_gap & (beside(lone_gap, -2) | beside(lone_gap, 2)),
-        np.inf: is_space,
-        _STRETCH_COST: repeats & (beside(repeats, -1) | beside(repeats, 1)),
-        _SIGN_COST: ~in_word,
-        _DOUBLE_COST: repeats,
-    }
-    costs[:, 3] = np.select(list(reasons.values()), list(reasons), np.inf)
+    reasons, drop_costs = zip(
+        (lone_gap & (beside(lone_gap, -2) | beside(lone_gap, 2)), _SPACING_COST),
+        (codes == ord(" "), _SPLIT_COST),
+        (is_space, np.inf),
+        (repeats & (beside(repeats, -1) | beside(repeats, 1)), _STRETCH_COST),
+        (~in_word, _SIGN_COST),
+        (repeats, _DOUBLE_COST),
+    )
+    costs[:, 3] = np.select(reasons, drop_costs, np.inf)
     return costs, readings, symbols
 
 
@@ -110,6 +115,15 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.binary_join(to_lists(tokens, starts), " "), np.searchsorted(starts, bounds)
 
 
+def _parts(segment: str) -> Iterator[str]:
+    """Cut a segment where all paths meet. The best paths of the parts then join up to the best path of the whole."""
+    start = 0
+    while meeting := _ONE_READING.search(segment, start + _LATTICE_LENGTH):
+        yield segment[start : meeting.end()]
+        start = meeting.end() - (_ORDER - 1)
+    yield segment[start:]
+
+
 @dataclass(frozen=True)
 class Deobfuscator:
     """``costs[state, symbol]`` is what a symbol costs after the three before it. Its size is fixed, at 4 MB."""
@@ -157,18 +171,56 @@ class Deobfuscator:
         text = restored[restored >= 0].astype("<u4").tobytes().decode("utf-32-le")
         return [text[start : end - 1] for start, end in pairwise(bounds_of(restored >= 0)[characters.bounds].tolist())]
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """The likeliest plain form of each text. Each distinct segment with a letter and a choice is decoded once."""
-        segments, bounds = _segments(texts)
-        encoded = segments.dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
+    def _plain_forms(self, segments: pa.Array) -> list[str]:
+        """Decode the segments that have a letter and a choice."""
+        plain = segments.to_pylist()
         parts = [
-            (number, segment[start : start + _LATTICE_LENGTH])
-            for number, segment in enumerate(distinct)
+            (number, part)
+            for number, segment in enumerate(plain)
             if _HAS_CHOICES.search(segment) and _LETTER.search(segment)
-            for start in range(0, len(segment), _LATTICE_LENGTH)
+            for part in (_parts(segment) if len(segment) > _LATTICE_LENGTH else (segment,))
         ]
         decoded = [one for some in batched((part for _, part in parts), _LATTICES_AT_ONCE) for one in self.decode(some)]
         for start, end in pairwise(run_bounds(np.array([number for number, _ in parts])).tolist()):
-            distinct[parts[start][0]] = "".join(decoded[start:end])
-        return pc.binary_join(to_lists(pa.array(distinct, pa.string()).take(encoded.indices), bounds), " ")
+            plain[parts[start][0]] = decoded[start] + "".join([one[_ORDER - 1 :] for one in decoded[start + 1 : end]])
+        return plain
+
+    def _may_be_split(self, distinct: Sequence[str], choices: np.ndarray) -> np.ndarray:
+        """Whether each segment and the next, ``choices`` among ``distinct`` ones, read better as parts of one word."""
+        characters, steps = Characters(distinct), np.arange(_ORDER - 1)[:, None]
+        symbols = np.pad(characters.mapped(_symbol, np.uint8), (0, _ORDER), constant_values=_EDGE)
+        # From each end of a segment inwards, as far as its word reaches.
+        heads, tails = (
+            (ends := symbols[places].astype(np.int32)) * np.logical_and.accumulate(ends != _EDGE)
+            for places in (characters.bounds[:-1] + steps, characters.bounds[1:] - 2 - steps)
+        )
+
+        def cost_of(states: np.ndarray, following: np.ndarray) -> np.ndarray:
+            total = np.zeros(len(states), np.float32)
+            for symbol in following:
+                total += self.costs.take(cells := states * _N_SYMBOLS + symbol) * (symbol != _EDGE)
+                states = cells & (_N_STATES - 1)
+            return total
+
+        states, left, right = (tails * _N_SYMBOLS**steps).sum(axis=0), choices[:-1], choices[1:]
+        ending = np.where(states == _EDGE, -np.inf, self.costs[states, _EDGE])
+        starting = np.where(heads[0] == _EDGE, -np.inf, cost_of(np.zeros_like(states), heads))
+        joined, limit = cost_of(states[left], heads[:, right]), _FLUENT_COST * np.count_nonzero(heads, axis=0)
+        return (joined + _SPLIT_COST < ending[left] + starting[right]) & (joined <= limit[right])
+
+    def restore(self, texts: pa.Array) -> pa.Array:
+        """The likeliest plain form of each text.
+
+        Each distinct segment is decoded once. Neighbours that then look like a split word are decoded again as one.
+        """
+        segments, bounds = _segments(texts)
+        encoded = segments.dictionary_encode()
+        plain, choices = self._plain_forms(encoded.dictionary), encoded.indices.to_numpy().astype(np.intp)
+        is_start = np.ones(len(segments) + 1, bool)
+        is_start[1:-1] = ~self._may_be_split(plain, choices)
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start)
+        choices, several = choices[starts[:-1]], np.flatnonzero(np.diff(starts) > 1)
+        choices[several] = len(plain) + np.arange(len(several))
+        plain += self._plain_forms(pc.binary_join(to_lists(segments, starts).take(several), " "))
+        return pc.binary_join(to_lists(pa.array(plain, pa.string()).take(choices), np.searchsorted(starts, bounds)), " ")

@@ -18,7 +18,6 @@ from tagrhythm.llm.words import Words, folded
 from tagrhythm.sources.scratch import scratch_scope
 
 MAX_EXAMPLES = 20_000
-MAX_MARKERS = 2_000
 
 # Besides a whole word, its beginnings of these lengths are features, so that inflected forms share evidence.
 _STEM_LENGTHS = range(3, 9)
@@ -49,11 +48,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _evidence(texts: pa.Array, markers: np.ndarray) -> tuple[np.ndarray, ...]:
     """The text, marker and strength of every marker that a text has, by text; and the texts' log sizes."""
     features, holders, sizes = _features(texts)
-    may_be_marker = np.zeros(2**18, bool)
-    may_be_marker[markers & (2**18 - 1)] = True
-    found = np.flatnonzero(may_be_marker[features & (2**18 - 1)])
-    found = found[np.isin(features[found], markers)]
-    cells, n_words = np.unique(holders[found] << 32 | np.searchsorted(markers, features[found]), return_counts=True)
+    may_be_marker = np.zeros(32 << len(markers).bit_length(), bool)
+    may_be_marker[markers & (len(may_be_marker) - 1)] = True
+    found = np.flatnonzero(may_be_marker[features & (len(may_be_marker) - 1)])
+    numbers = np.searchsorted(markers[:-1], features[found])
+    cells, n_words = np.unique((holders[found] << 32 | numbers)[markers[numbers] == features[found]], return_counts=True)
     return cells >> 32, cells & (2**32 - 1), np.log2(1 + n_words), sizes
 
 
@@ -66,18 +65,15 @@ def _tally(chunk: pa.RecordBatch) -> Fields:
     return {"feature": distinct, "n_toxic": n_toxic, "n": n_all}
 
 
-def _select_markers(examples: DataFrame, max_markers: int) -> np.ndarray:
-    """The features that lean most surely towards toxic documents, by the likelihood ratio of their counts."""
+def _select_markers(examples: DataFrame) -> np.ndarray:
+    """All features that recur and lean towards toxic documents. The examples bound their number."""
     length = F.length("text")
     toxic_size, size = examples.agg(F.sum(length * F.col("label").cast("long")), F.sum(length)).first()
     expected = ((toxic_size or 0) + 1) / ((size or 0) + 2)
     tallies = map_texts(examples, _tally, "feature long, n_toxic long, n long", _CHUNK_BYTES)
     counts = tallies.groupBy("feature").agg(F.sum("n").alias("n"), (F.sum("n_toxic") / F.sum("n")).alias("share"))
-    share = F.col("share")
-    divergence = share * F.log(share / expected) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - expected)))
-    leaning = counts.where((F.col("n") > 1) & (share > expected**0.5))
-    best = leaning.orderBy(F.desc(F.col("n") * divergence), "feature").limit(max_markers)
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    leaning = counts.where((F.col("n") > 1) & (F.col("share") > expected**0.5))
+    return np.sort(leaning.select("feature").toArrow()["feature"].to_numpy())
 
 
 @dataclass(frozen=True)
@@ -91,7 +87,11 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``restored_text`` and its ``toxicity`` from 0 to 1. A null or empty text has no markers."""
+        """Add ``restored_text`` and its ``toxicity`` from 0 to 1. A null or empty text has no markers.
+
+        A text must fit in a task, which takes about 20 times its size for prose. A stretch without any three
+        different letters in a row is one lattice, and takes some 500 bytes for each of its characters.
+        """
 
         def compute(chunk: pa.RecordBatch) -> Fields:
             restored = self.deobfuscator.restore(chunk["text"])
@@ -123,14 +123,11 @@ def _fit_weights(examples: pa.RecordBatch, n_markers: int) -> tuple[np.ndarray,
     return fitted[:n_markers] ** 2, *fitted[n_markers:]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_markers: int = MAX_MARKERS
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxicity from ``labels`` (``doc_id``, and ``label`` 1 for toxic).
 
     Args:
         max_examples: The most labelled documents to learn from. Without any, every text scores one half.
-        max_markers: The most words and stems that the model weighs.
     """
     deobfuscator = Deobfuscator.fit(docs)
 
@@ -146,7 +143,7 @@ def fit_toxicity(
     with scratch_scope():
         sample = labelled_sample(docs, labels, max_examples)
         examples = store(map_texts(sample, restore, sample.schema.toNullable().toDDL(), _CHUNK_BYTES), "examples")
-        markers = _select_markers(examples, max_markers)
+        markers = _select_markers(examples)
         fields = "variant long, label boolean, size double, markers array<long>, strengths array<double>"
         described = map_texts(examples, describe, fields).orderBy("variant").limit(max_examples).toArrow()
     columns = {name: described[name].combine_chunks() for name in described.column_names}

@@ -29,7 +29,7 @@ def sentence(seed: int, n_words: int = 25) -> str:
 def toxicity(spark):
     rows = [(n, f"{sentence(n)} {INSULTS[n % 3] * (n % 4 == 0)} {sentence(n + 500)}") for n in range(240)]
     marks = [*((n, int(n % 4 == 0)) for n in range(240)), (0, 1), (3, None), (None, 1), (9_999, 1)]
-    return fit_toxicity(documents(spark, [*rows, (1, None), (None, "")]), labels(spark, marks))
+    return fit_toxicity(documents(spark, [*rows, (1, None), (None, ""), (None, "a house, " * 100)]), labels(spark, marks))
 
 
 @pytest.mark.parametrize(
@@ -43,6 +43,8 @@ def toxicity(spark):
         ("looooser and l0000s3r", "loser and loser"),
         ("stuupid, goooood", "stupid, good"),
         ("People tell  good stories, well! 2000 漢字\n", "People tell  good stories, well! 2000 漢字\n"),
+        ("the id iot and the st up id l0 s3r", "the idiot and the stupid loser"),
+        ("a l o s e r", "a loser"),
         ("", ""),
     ],
 )
@@ -50,7 +52,7 @@ def test_spellings_are_restored(toxicity, written, restored):
     assert toxicity.deobfuscator.restore(pa.array([written, "it", written])).to_pylist() == [restored, "it", restored]
 
 
-@pytest.mark.parametrize("segment", ["1d!0tt", "we11-a", "g 0 o d", "$$t|"])
+@pytest.mark.parametrize("segment", ["1d!0tt", "we11-a", "g 0 o d", "$$t|", "id i0t"])
 def test_viterbi_takes_the_cheapest_path(toxicity, segment):
     costs, readings, symbols = deobfuscation._lattice(Characters([segment]))
     totals = {}
@@ -65,6 +67,14 @@ def test_viterbi_takes_the_cheapest_path(toxicity, segment):
     assert totals[toxicity.deobfuscator.decode(["a", segment, "abcdefghij"])[1]] == pytest.approx(min(totals.values()))
 
 
+@pytest.mark.parametrize(("written", "restored"), [("1d10t", "idiot"), ("s.t.u.p.i.d", "stupid"), ("looooser", "loser")])
+def test_a_disguise_is_undone_at_every_offset_of_a_stretch_without_spaces(toxicity, written, restored):
+    leads = [("house," * 60)[360 - offset :] for offset in range(301)]
+    texts = [f"{lead}{written},{'house,' * 30}" for lead in leads]
+    in_parts = toxicity.deobfuscator.restore(pa.array(texts)).to_pylist()
+    assert in_parts == toxicity.deobfuscator.decode(texts) and all(f"{restored}," in text for text in in_parts)
+
+
 def test_disguised_insults_score_like_plain_ones(spark, toxicity):
     disguised = ["idiot", "1d10t", "s t u p i d", "l.o.s.e.r", "STUUUPID"]
     rows = [*enumerate(f"{sentence(7)} {word} {sentence(8)}" for word in [*disguised, "house"]), *odd_documents()[:5]]

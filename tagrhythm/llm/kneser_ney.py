@@ -1,7 +1,8 @@
 """Interpolated Kneser-Ney models of characters, one per language, estimated from all counts in Spark.
 
-An n-gram is a long of four 16-bit symbols with the latest in the lowest bits. Tasks look n-grams and
-their contexts up in sorted arrays of hashes.
+An n-gram is a long of four 16-bit symbols with the latest in the lowest bits. The bits of its last symbol are a
+sum of *terms*: at each order, one for its context and one for its own end, each zero unless training saw it.
+Tasks look the frequent terms up in sorted arrays of hashes, and Spark joins the others, so nothing is pruned.
 """
 
 from __future__ import annotations
@@ -14,17 +15,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.arrays import bounds_of, mix, to_lists
-from tagrhythm.llm.corpus import Fields, map_texts, per_text
-from tagrhythm.llm.steps import store
+from tagrhythm.llm.arrays import bounds_of, mix, owners_of, to_lists
+from tagrhythm.llm.corpus import Fields, map_batches, map_texts, per_text, text_chunks
+from tagrhythm.llm.steps import salted_join, store, stored
 from tagrhythm.llm.words import Characters, folded
 
 ORDER = 4
-# About this many n-grams, of all languages together, are in memory at once.
-SHARD_NGRAMS = 2_000_000
+# A task holds at most this many numbers: one for each language and frequent term.
+RESIDENT_CELLS = 8_000_000
 
 _SYMBOL_BITS = 16
 _GAP = ord(" ")
@@ -84,111 +85,147 @@ def count_ngrams(rows: DataFrame) -> DataFrame:
     return counted.groupBy(*keys.names, "gram").agg(F.sum("n").alias("n"))
 
 
-@dataclass(frozen=True)
-class _HashArray:
-    """Rows of numbers under sorted hashes. The last row is zeros, for what is absent."""
+def _term_keys(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each ``slot``, what ``grams`` are looked up by: at an order their end, and at its negative their context."""
+    for order in range(1, ORDER + 1):
+        yield order, (ends := grams & _last_symbols(order))
+        yield -order, ends >> _SYMBOL_BITS
 
-    hashes: np.ndarray
-    rows: np.ndarray
 
-    @classmethod
-    def of(cls, entries: pa.Table, *names: str) -> _HashArray:
-        hashes = mix(entries["gram"].to_numpy().view(np.uint64))
-        order = np.argsort(hashes)
-        rows = np.stack([np.append(entries[name].to_numpy()[order], 0) for name in names], axis=1, dtype=np.float32)
-        return cls(np.append(hashes[order], np.uint64(2**64 - 1)), rows)
+@stored
+def _terms(counts: DataFrame) -> DataFrame:
+    """For each ``lang``, the ``bits`` of the term with each ``slot`` and ``key``, and how often it was ``seen``.
 
-    def get(self, hashes: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.hashes, hashes)
-        return self.rows[np.where(self.hashes[places] == hashes, places, -1)].T
+    A context's term is the cost of passing on to the order below. An n-gram's is what its own count saves of that.
+    """
+    levels = [counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("n").alias("seen"))]
+    for order in range(ORDER - 1, 0, -1):
+        # A shorter n-gram counts the different symbols that it follows.
+        shorter = levels[0].groupBy("lang", F.col("gram").bitwiseAND(_last_symbols(order)).alias("gram"))
+        levels.insert(0, shorter.agg(F.count("*").alias("n"), F.sum("seen").alias("seen")))
+    numbered = (level.withColumn("order", F.lit(order)) for order, level in enumerate(levels, 1))
+    grams = store(reduce(DataFrame.unionByName, numbered), "ngrams")
+
+    once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
+    discounts = grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"))
+    # The alphabet bounds both the continuations of a context and the n-grams that end alike.
+    alike, discount = Window.partitionBy("lang", "order", "context"), F.col("discount")
+    shares = {
+        "own": (F.col("n") - discount) / F.sum("n").over(alike),
+        "passed": discount * F.count("*").over(alike) / F.sum("n").over(alike),
+        "context_seen": F.when(F.col("gram") == F.min("gram").over(alike), F.sum("seen").over(alike)),
+    }
+    discounted = grams.join(F.broadcast(discounts), ["lang", "order"])
+    grams = store(discounted.withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS)).withColumns(shares), "shares")
+
+    names, passed = ("lang", "slot", "key", "seen", "bits"), F.col("passed") * F.col("lower")
+    terms = grams.select("lang", -F.col("order"), "context", "context_seen", -F.log2("passed")).toDF(*names).dropna()
+    level = grams.where("order = 1").withColumn("lower", F.lit(2.0**-_SYMBOL_BITS))
+    for order in range(1, ORDER + 1):
+        terms = terms.union(level.select("lang", "order", "gram", "seen", -F.log2(1 + F.col("own") / passed)))
+        if order < ORDER:
+            chances = level.select("lang", F.col("gram").alias("end"), (F.col("own") + passed).alias("lower"))
+            longer = grams.where(F.col("order") == order + 1)
+            level = longer.withColumn("end", F.col("gram").bitwiseAND(_last_symbols(order))).join(chances, ["lang", "end"])
+    return terms
 
 
 @dataclass(frozen=True)
-class _Level:
-    """One order of one language: each n-gram's count, and each context's total and kinds of continuation."""
-
-    discount: float
-    grams: _HashArray
-    contexts: _HashArray
+class _HashArray:
+    """The terms of one slot under sorted hashes, a column for each language. The last row is zeros, for the absent."""
 
-    def interpolate(self, grams: np.ndarray, contexts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        (count,), (total, kinds) = self.grams.get(grams), self.contexts.get(contexts)
-        mass = np.maximum(count - self.discount, 0) + self.discount * kinds * lower
-        return np.divide(mass, total, out=lower, where=total > 0)
+    hashes: np.ndarray
+    bits: np.ndarray
 
+    @classmethod
+    def of(cls, terms: pa.Table, n_languages: int) -> _HashArray:
+        hashes, rows = np.unique(mix(terms["key"].to_numpy().view(np.uint64)), return_inverse=True)
+        bits = np.zeros((len(hashes) + 1, n_languages), np.float32)
+        bits[rows, terms["number"].to_numpy()] = terms["bits"].to_numpy()
+        return cls(np.append(hashes, np.uint64(2**64 - 1)), bits)
 
-def _surprisals(models: Sequence[Sequence[_Level]], grams: np.ndarray) -> np.ndarray:
-    """The bits ``[language, gram]`` of each n-gram's last symbol. Shared shorter n-grams are looked up once."""
+    def rows_of(self, keys: np.ndarray) -> np.ndarray:
+        encoded = pa.array(keys).dictionary_encode()
+        places = np.searchsorted(self.hashes, hashes := mix(encoded.dictionary.to_numpy()))
+        return np.where(self.hashes[places] == hashes, places, -1)[encoded.indices.to_numpy()]
 
-    def chances(order: int, own: np.ndarray) -> np.ndarray:
-        if not order:
-            return np.full((len(models), len(own)), 2.0**-_SYMBOL_BITS)
-        shorter, choices = np.unique(own & _last_symbols(order - 1), return_inverse=True)
-        result, hashes = chances(order - 1, shorter)[:, choices], (mix(own), mix(own >> _SYMBOL_BITS))
-        for row, levels in zip(result, models):
-            row[:] = levels[order - 1].interpolate(*hashes, row)
-        return result
 
-    return -np.log2(chances(ORDER, grams))
+def _distinct_ngrams(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for grams, bounds in ngrams(chunk["text"].to_pylist()):
+        encoded = pa.array(grams).dictionary_encode()
+        yield encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp), bounds
 
 
 class LanguageModels:
-    """The models of all ``languages``, kept as a stored table. Nothing is pruned.
+    """The models of all ``languages``, kept as a stored table of terms.
 
-    Models too large for memory are applied shard by shard. A shard has all the n-grams and contexts that
-    follow certain symbols, which is all that the probabilities after those symbols depend on.
+    The most frequent terms are sent to the tasks, as many as ``resident_cells`` allows. If there are others,
+    one more scan lists those that each text may need, and a join adds them up. The scores are the same.
     """
 
-    def __init__(self, counts: DataFrame, shard_ngrams: int = SHARD_NGRAMS):
+    def __init__(self, counts: DataFrame, resident_cells: int = RESIDENT_CELLS):
         """``counts`` has ``lang``, ``gram`` and ``n``, in any number of rows for each n-gram."""
-        levels = [counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.lit(ORDER).alias("order"))]
-        for order in range(ORDER - 1, 0, -1):
-            # A shorter n-gram counts the different symbols that it follows.
-            shorter = levels[-1].groupBy("lang", F.col("gram").bitwiseAND(_last_symbols(order)).alias("gram"))
-            levels.append(shorter.agg(F.count("*").alias("n"), F.lit(order).alias("order")))
-        self._levels = store(reduce(DataFrame.unionByName, levels), "ngrams")
-
-        once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
-        sizes = self._levels.groupBy("lang", "order").agg(once / (once + 2 * twice), F.count("*")).collect()
-        self._discounts = {(lang, order): discount for lang, order, discount, _ in sizes}
-        self._n_shards = sum(size for *_, size in sizes) // shard_ngrams + 1
-        self.languages = sorted({lang for lang, _ in self._discounts})
-
-    def _load(self, shard: int) -> list[list[_Level]]:
-        context = F.shiftrightunsigned("gram", _SYMBOL_BITS)
-        own = self._levels.where((F.col("order") == 1) | (context % 2**_SYMBOL_BITS % self._n_shards == shard))
-        by_context = own.groupBy("lang", "order", context.alias("gram"))
-        totals = by_context.agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-        grams, contexts = own.toArrow(), totals.toArrow()
-
-        def level(lang: str, order: int) -> _Level:
-            wanted = (pc.field("lang") == lang) & (pc.field("order") == order)
-            arrays = _HashArray.of(grams.filter(wanted), "n"), _HashArray.of(contexts.filter(wanted), "n", "kinds")
-            return _Level(self._discounts[lang, order], *arrays)
-
-        return [[level(lang, order) for order in range(1, ORDER + 1)] for lang in self.languages]
-
-    def _shard_sums(self, shard: int) -> Column:
-        models, n_shards = self._load(shard), self._n_shards
+        # A term is as frequent as in the language that has it most, so all languages agree on what is resident.
+        tier = F.floor(F.log2(F.max("seen").over(Window.partitionBy("slot", "key"))))
+        terms = _terms(counts).withColumn("tier", tier)
+        tiers = terms.groupBy("tier").agg(F.count_distinct("slot", "key"), F.collect_set("lang")).collect()
+        self.languages = sorted({lang for *_, languages in tiers for lang in languages})
+        sizes = np.cumsum([n_terms * len(self.languages) for _, n_terms, _ in sorted(tiers, reverse=True)])
+        resident = [tier for (tier, *_), size in zip(sorted(tiers, reverse=True), sizes) if size <= resident_cells]
+
+        number = F.array_position(F.lit(self.languages).cast("array<string>"), F.col("lang")) - 1
+        columns = "slot", "key", number.cast("int").alias("number"), F.col("bits").cast("float")
+        self._rare = terms.where(~F.col("tier").isin(resident)).select(*columns) if len(resident) < len(tiers) else None
+        table = terms.where(F.col("tier").isin(resident)).select(*columns).toArrow()
+        slots = (slot for slot in range(-ORDER, ORDER + 1) if slot)
+        self._arrays = {slot: _HashArray.of(table.filter(pc.field("slot") == slot), len(self.languages)) for slot in slots}
+
+    def _resident_sums(self) -> Column:
+        arrays, n_languages = self._arrays, len(self.languages)
 
         def compute(chunk: pa.RecordBatch) -> Fields:
-            sums = np.zeros((len(chunk), 1 + len(models)))
-            for grams, bounds in ngrams(chunk["text"].to_pylist()):
-                encoded = pa.array(grams).dictionary_encode()
-                distinct, choices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-                own = (distinct >> _SYMBOL_BITS) % 2**_SYMBOL_BITS % n_shards == shard
-                terms, filled = np.zeros((1 + len(models), len(distinct))), np.diff(bounds) > 0
-                terms[0, own], terms[1:, own] = 1, _surprisals(models, distinct[own])
-                for column, row in zip(sums.T, terms):
-                    column[filled] += np.add.reduceat(row[choices], bounds[:-1][filled])
-            return {"sums": to_lists(sums.ravel(), np.arange(len(chunk) + 1) * sums.shape[1])}
-
-        return per_text(compute, "sums array<double>", "text", chunk_bytes=_CHUNK_BYTES)["sums"]
+            n_symbols, sums = np.zeros(len(chunk)), np.zeros((len(chunk), n_languages))
+            for distinct, choices, bounds in _distinct_ngrams(chunk):
+                bits, filled = np.full((len(distinct), n_languages), float(_SYMBOL_BITS)), np.diff(bounds) > 0
+                for slot, keys in _term_keys(distinct):
+                    bits += arrays[slot].bits[arrays[slot].rows_of(keys)]
+                for total, own in zip(sums.T, bits.T.copy()):
+                    total[filled] += np.add.reduceat(own[choices], bounds[:-1][filled])
+                n_symbols += np.diff(bounds)
+            return {"n_symbols": n_symbols, "bits": to_lists(sums.ravel(), np.arange(len(chunk) + 1) * n_languages)}
+
+        return per_text(compute, "n_symbols double, bits array<double>", "text", chunk_bytes=_CHUNK_BYTES)
+
+    def _rare_sums(self, texts: DataFrame) -> DataFrame:
+        """For each ``digest`` of a text, the ``rare_bits`` that the terms outside the arrays add in each language."""
+        arrays = self._arrays
+
+        def list_missing(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+            for chunk in (chunk for batch in batches for chunk in text_chunks(batch, _CHUNK_BYTES)):
+                missing = []
+                for distinct, choices, bounds in _distinct_ngrams(chunk):
+                    owners = owners_of(bounds)
+                    for slot, keys in _term_keys(distinct):
+                        places = np.flatnonzero((arrays[slot].rows_of(keys) < 0)[choices])
+                        found = owners[places], np.full(len(places), slot, np.int32), keys[choices[places]].view(np.int64)
+                        missing.append(pa.table(found, names=["row", "slot", "key"]))
+                uses = pa.concat_tables(missing).group_by(["row", "slot", "key"], use_threads=False)
+                for some in uses.aggregate([([], "count_all")]).to_batches():
+                    yield {name: some[name] for name in some.schema.names} | {"digest": chunk["digest"].take(some["row"])}
+
+        wanted = map_batches(texts, list_missing, "digest binary, slot int, key long, count_all long")
+        found = salted_join(store(wanted.distinct(), "rare-terms"), self._rare, ["slot", "key"], ["digest"])
+        bits = (F.when(F.col("number") == number, F.col("bits")).otherwise(0.0) for number in range(len(self.languages)))
+        return found.groupBy("digest").agg(F.array(*(F.sum(own * F.col("count_all")) for own in bits)).alias("rare_bits"))
 
     def with_bits(self, rows: DataFrame) -> DataFrame:
         """Add ``n_symbols``, the length of ``text`` as the models see it, and its total ``bits`` in each language."""
-        rows = rows.withColumn("sums", self._shard_sums(0))
-        for shard in range(1, self._n_shards):
-            rows = store(rows, "partly-scored").withColumn("more", self._shard_sums(shard))
-            rows = rows.withColumn("sums", F.zip_with("sums", "more", lambda a, b: a + b)).drop("more")
-        return rows.withColumns({"n_symbols": F.col("sums")[0], "bits": F.slice("sums", 2, len(self.languages))})
+        bits = F.col("sums.bits")
+        if self._rare is not None:
+            rows = rows.withColumn("digest", F.unhex(F.md5("text")))
+            rare = self._rare_sums(rows.select("digest", "text"))
+            rows = salted_join(rows.withColumn("task", F.spark_partition_id()), rare, ["digest"], ["task"], "left")
+            bits = F.coalesce(F.zip_with(bits, "rare_bits", lambda resident, more: resident + more), bits)
+        summed = rows.withColumn("sums", self._resident_sums())
+        results = {"n_symbols": F.col("sums.n_symbols"), "bits": bits}
+        return summed.withColumns(results).drop("sums", "digest", "task", "rare_bits")

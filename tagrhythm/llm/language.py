@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagrhythm.llm.corpus import disclose, enclose, valid_text
-from tagrhythm.llm.kneser_ney import SHARD_NGRAMS, LanguageModels, count_ngrams
+from tagrhythm.llm.kneser_ney import RESIDENT_CELLS, LanguageModels, count_ngrams
 from tagrhythm.llm.steps import store
 from tagrhythm.sources.scratch import scratch_scope
 
@@ -19,6 +19,8 @@ _CALIBRATION_PERIOD = 10
 _TEMPERATURES = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0, 128.0)
 # Below about this many symbols, chance moves a text's cross-entropy more than its topic does.
 _STEADY_SYMBOLS = 200
+# What counts as usual, and how much more is accepted, if training had no text to calibrate by. In bits per symbol.
+_PRIOR_ENTROPY, _PRIOR_EXCESS = 8.0, 2.0
 
 
 def _compare(models: LanguageModels, rows: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def _of_best(values: list, kind: str = "double") -> Column:
     return F.get(F.lit(values).cast(f"array<{kind}>"), F.col("best"))
 
 
-def _excess(usual_entropies: list[float | None]) -> Column:
+def _excess(usual_entropies: list[float]) -> Column:
     """How far the entropy is above its language's usual one, damped for short texts."""
     steadiness = F.sqrt(F.col("n_symbols") / (F.col("n_symbols") + _STEADY_SYMBOLS))
     return (F.col("entropy") - _of_best(usual_entropies)) * steadiness
@@ -46,64 +48,70 @@ def _excess(usual_entropies: list[float | None]) -> Column:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Language models with their calibration. The lists have ``None`` for a language that had too little text."""
+    """Language models with their calibration: each one's usual entropy, and how far above that any text may be."""
 
     models: LanguageModels
     temperature: float
-    usual_entropies: list[float | None]
-    max_excesses: list[float | None]
+    usual_entropies: list[float]
+    max_excess: float
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add these columns; ties go to the language whose name sorts first.
+        """Add these columns; ties go to the language whose name sorts first. A text must fit in a task.
 
         - ``nearest_lang``: the language with the lowest ``cross_entropy``, in bits per symbol. It is ``und``
           for a text that is null or has no letter, and if no language was learned.
-        - ``confidence``: that language's probability among the learned ones, and 0 for ``und``.
+        - ``confidence``: that language's probability among the learned ones, halved for each bit per symbol
+          by which the text is too strange to be accepted, and 0 for ``und``.
         - ``accepted_lang``: the same, or ``und`` if the text is stranger than nearly all texts in that language.
         """
         compared = _compare(self.models, enclose(docs, valid_text().alias("text")))
         known = F.col("text").rlike(r"\p{L}") & F.col("entropy").isNotNull()
-        accepted = known & F.coalesce(_excess(self.usual_entropies) <= _of_best(self.max_excesses), F.lit(True))
+        beyond = F.greatest(_excess(self.usual_entropies) - self.max_excess, F.lit(0.0))
+        confidence = F.pow(2.0, _log2_posterior(F.col("best"), self.temperature) - beyond)
         nearest = _of_best(self.models.languages, "string")
         results = {
             "nearest_lang": F.when(known, nearest).otherwise(UNDETERMINED),
             "cross_entropy": F.when(known, F.col("entropy")),
-            "confidence": F.when(known, F.pow(2.0, _log2_posterior(F.col("best"), self.temperature))).otherwise(0.0),
-            "accepted_lang": F.when(accepted, nearest).otherwise(UNDETERMINED),
+            "confidence": F.when(known, confidence).otherwise(0.0),
+            "accepted_lang": F.when(known & (beyond == 0), nearest).otherwise(UNDETERMINED),
         }
         return disclose(compared, results)
 
 
-def _calibrate(models: LanguageModels, unseen: DataFrame, rejection_rate: float) -> tuple[float, dict, dict]:
-    """The likeliest temperature, and each language's usual entropy and highest accepted excess, by its name."""
+def _calibrate(models: LanguageModels, unseen: DataFrame, rejection_rate: float) -> tuple[float, dict, float]:
+    """The likeliest temperature, each language's usual entropy by its name, and the highest accepted excess.
+
+    The excesses of all languages are pooled, so that one with few texts has as good a limit as the others.
+    """
     truth = F.array_position(F.lit(models.languages).cast("array<string>"), F.col("lang")) - 1
     compared = _compare(models, unseen.withColumn("truth", truth.cast("int")).where(F.col("truth") >= 0))
-    scored = store(compared.drop("text", "sums").where(F.col("entropy").isNotNull()), "calibration")
+    scored = store(compared.drop("text").where(F.col("entropy").isNotNull()), "calibration")
     fits = scored.agg(*(F.zeroifnull(F.sum(_log2_posterior(F.col("truth"), one))) for one in _TEMPERATURES)).first()
 
-    right = scored.where(F.col("best") == F.col("truth")).groupBy("lang")
-    usual = dict(right.agg(F.percentile_approx("entropy", 0.5)).collect())
-    excess = _excess([usual.get(lang) for lang in models.languages])
-    limit = F.when(F.count("*") * rejection_rate >= 1, F.percentile_approx(excess, 1 - rejection_rate))
-    return _TEMPERATURES[fits.index(max(fits))], usual, dict(right.agg(limit).collect())
+    right = scored.where(F.col("best") == F.col("truth"))
+    usual = dict(right.groupBy("lang").agg(F.percentile_approx("entropy", 0.5)).collect())
+    excess = _excess([usual.get(lang, _PRIOR_ENTROPY) for lang in models.languages])
+    # The limit starts from the prior, which weighs as much as one text, so a handful of texts cannot make it tight.
+    total = F.zeroifnull(F.percentile_approx(excess, 1 - rejection_rate)) * F.count("*") + _PRIOR_EXCESS
+    return _TEMPERATURES[fits.index(max(fits))], usual, right.agg(total / (F.count("*") + 1)).first()[0]
 
 
 def fit_languages(
-    docs: DataFrame, rejection_rate: float = 0.01, shard_ngrams: int = SHARD_NGRAMS
+    docs: DataFrame, rejection_rate: float = 0.01, resident_cells: int = RESIDENT_CELLS
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of all documents whose ``lang`` is not null.
 
     Args:
-        rejection_rate: The share of genuine texts that may be rejected. A language rejects nothing unless
-            it has enough texts to measure that share.
-        shard_ngrams: About how many n-grams a task holds. Larger models take several passes, with the same result.
+        rejection_rate: The share of genuine texts that may be rejected. A language of which no text was set
+            aside counts as being as hard to predict as the hardest other one.
+        resident_cells: How many numbers of the models a task holds. It has no effect on the result.
     """
     is_aside = F.pmod(F.xxhash64(valid_text()), F.lit(_CALIBRATION_PERIOD)) == 0
     texts = docs.select(F.col("lang").cast("string"), is_aside.alias("is_aside"), valid_text().alias("text")).dropna()
     counts = store(count_ngrams(texts), "counts")
-    models = LanguageModels(counts, shard_ngrams)
+    models = LanguageModels(counts, resident_cells)
     with scratch_scope():
-        trial = LanguageModels(counts.where(~F.col("is_aside")), shard_ngrams)
-        temperature, *by_name = _calibrate(trial, texts.where("is_aside"), rejection_rate)
-    usual_entropies, max_excesses = ([values.get(lang) for lang in models.languages] for values in by_name)
-    return LanguageIdentifier(models, temperature, usual_entropies, max_excesses)
+        trial = LanguageModels(counts.where(~F.col("is_aside")), resident_cells)
+        temperature, usual, max_excess = _calibrate(trial, texts.where("is_aside"), rejection_rate)
+    highest = max(usual.values(), default=_PRIOR_ENTROPY)
+    return LanguageIdentifier(models, temperature, [usual.get(lang, highest) for lang in models.languages], max_excess)

@@ -39,12 +39,12 @@ def formula_bits(training, text):
     return -sum(math.log2(chance(gram)) for gram in four_grams(text))
 
 
-@pytest.mark.parametrize("shard_ngrams", [10**6, 700])
-def test_bits_follow_the_formula_in_any_number_of_shards(spark, shard_ngrams):
+@pytest.mark.parametrize("resident_cells", [10**6, 300])
+def test_bits_follow_the_formula_however_few_terms_the_tasks_hold(spark, resident_cells):
     training = {"one": [prose(n, 40, "abcd") for n in range(3)], "two": [prose(n, 40, "cdeé") for n in range(3)]}
     table = pa.Table.from_pylist([{"lang": lang, "text": text} for lang, texts in training.items() for text in texts])
-    models = LanguageModels(count_ngrams(spark.createDataFrame(table).coalesce(2)), shard_ngrams)
-    texts = pa.table({"text": [prose(8, 20, "abcd"), "a", prose(9, 20, "deéz")]})
+    models = LanguageModels(count_ngrams(spark.createDataFrame(table).coalesce(2)), resident_cells)
+    texts = pa.table({"text": [*[prose(8, 20, "abcd")] * 2, "a", prose(9, 20, "deéz")]})
     for row in models.with_bits(spark.createDataFrame(texts).coalesce(1)).collect():
         assert row.n_symbols == len(row.text) + 1
         expected = [formula_bits(training[lang], row.text) for lang in models.languages]
@@ -67,6 +67,16 @@ def test_known_languages_are_accepted_and_a_strange_one_is_rejected(spark):
         assert (row["nearest_lang"] in ALPHABETS, 0 < row["confidence"] <= 1) == (has_letter, has_letter)
 
 
+def test_a_few_texts_suffice_to_reject_other_scripts_and_ties_go_to_the_first_name(spark):
+    table = [{"lang": lang, "text": prose(n, 60)} for lang in ("second", "first") for n in range(30)]
+    identifier = fit_languages(spark.createDataFrame(pa.Table.from_pylist(table)).coalesce(1))
+    rows = [*enumerate([prose(99, 60), "Это короткий текст на русском языке.", "这是一段用中文写的简短文字。"])]
+    own, *foreign = in_order(identifier.identify(documents(spark, rows)), rows)
+    assert (own["accepted_lang"], own["confidence"]) == ("first", pytest.approx(0.5))
+    assert [(row["nearest_lang"], row["accepted_lang"]) for row in foreign] == [("first", "und")] * 2
+    assert max(row["confidence"] for row in foreign) < 0.1
+
+
 def test_nothing_learned_and_no_documents(spark):
     identifier = fit_languages(documents(spark, []).withColumn("lang", F.lit("soft")))
     assert identifier.identify(documents(spark, [])).collect() == []

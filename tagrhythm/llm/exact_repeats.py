@@ -1,19 +1,21 @@
 """Remove every byte of every long string that occurs twice in a corpus, by a suffix array.
 
-A *window* is a string of ``min_bytes`` within one text. Its *anchor* is the place in its first half with
-the least hash, so equal windows have their anchors at equal offsets. That keeps the suffix array small:
+A *window* is a string of ``min_bytes`` within one text. Its *anchor* is the place in its first four fifths
+with the least hash, so equal windows have their anchors at equal offsets. That keeps the suffix array small:
 
-1. Text can only repeat near an anchor whose next bytes repeat. Those *regions* go on, equal ones once.
+1. Text can only repeat near an anchor whose next bytes repeat. Those *regions* go on, and of equal ones two.
 2. The suffixes that start at anchors are sorted by ``suffix_ranks``. The symbol of an anchor is the bytes
    that decide where the next anchor is, or more, so the order of the symbols is that of the bytes.
 3. Neighbours in that order are compared byte by byte, forwards and backwards, which gives the repeats.
 4. A window can miss its twin only if a third suffix sorts between theirs and differs before the anchor.
    The few windows beside such a break are matched with each other, so the result is exact.
+
+One suffix array serves windows of several lengths. They all have the anchors of the shortest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +30,7 @@ from tagrhythm.llm.corpus import (
     KEY,
     KEY_FIELDS,
     Fields,
+    disclose,
     enclose,
     key_columns,
     keys_at,
@@ -35,12 +38,13 @@ from tagrhythm.llm.corpus import (
     map_texts,
     per_text,
     whole_text,
-    with_fields,
 )
 from tagrhythm.llm.steps import salted_join, store, stored
 from tagrhythm.llm.suffix_array import suffix_ranks
 
 MIN_BYTES = 400
+# Fifty words of four letters, each with its space. Prose has longer words, so its passages of 50 words have more bytes.
+PASSAGE_BYTES = 250
 
 # A region holds at most this many windows, however long a document or a repeat is.
 _REGION_WINDOWS = 2**13
@@ -49,7 +53,9 @@ _BLOCK_SUFFIXES = 1024
 # Any this many consecutive symbols span a window.
 _DEPTH = 9
 
-_FOUND = pa.schema({"sequence": pa.int64(), "start": pa.int32(), "end": pa.int32(), "digest": pa.binary()})
+_SPAN = ("length", "start", "end")
+_FOUND = pa.schema({"sequence": pa.int64(), **dict.fromkeys(_SPAN, pa.int32()), "digest": pa.binary()})
+_RUNS = "array<struct<start: int, end: int>>"
 
 
 def _once_per_anchor(anchors: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -60,29 +66,37 @@ def _once_per_anchor(anchors: np.ndarray, firsts: np.ndarray, lasts: np.ndarray)
 
 @dataclass(frozen=True)
 class _Windows:
-    """Windows of ``length`` bytes, and their anchors."""
+    """Windows of each of some ``lengths`` in bytes, and their anchors."""
+
+    lengths: frozenset[int]
 
-    length: int
+    @property
+    def shortest(self) -> int:
+        return min(self.lengths)
+
+    @property
+    def longest(self) -> int:
+        return max(self.lengths)
 
     @property
     def reach(self) -> int:
         """The anchor is one of this many first places."""
-        return self.length // 2
+        return 4 * self.shortest // 5
 
     @property
     def gram(self) -> int:
         """This many bytes are hashed at each place."""
-        return min(8, self.length - self.reach)
+        return min(8, self.shortest - self.reach)
 
     @property
     def seed(self) -> int:
         """Every window holds this many bytes from its anchor on."""
-        return self.length - self.reach + 1
+        return self.shortest - self.reach + 1
 
     def symbol_lengths(self, gaps: np.ndarray) -> np.ndarray:
         """By the distance to the next anchor. Where anchors crowd, as in periodic text, a symbol is a whole window."""
         deciding = self.reach + self.gram
-        return np.where(gaps * (_DEPTH - 1) + deciding < self.length, self.length, deciding)
+        return np.where(gaps * (_DEPTH - 1) + deciding < self.longest, self.longest, deciding)
 
     def anchors(self, texts: Sequence[bytes], room: int) -> tuple[np.ndarray, ...]:
         """The anchors of all places with ``room`` bytes left: text, offset, and the first and last place served."""
@@ -109,13 +123,15 @@ def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 
 def _gather(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return spans.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy(*keys).agg(F.collect_set(F.struct(*_SPAN)).alias("spans"))
 
 
-def _runs(spans: pa.ListScalar) -> list[tuple[int, int]]:
+def _runs(spans: pa.ListScalar, length: int) -> list[tuple[int, int]]:
+    """The maximal runs that the spans of windows of one length cover."""
     if not spans.is_valid:
         return []
-    starts, ends = merge_spans(*(spans.values.field(name).to_numpy() for name in ("start", "end")))
+    lengths, starts, ends = (field.to_numpy() for field in spans.values.flatten())
+    starts, ends = merge_spans(starts[lengths == length], ends[lengths == length])
     return list(zip(starts.tolist(), ends.tolist()))
 
 
@@ -127,31 +143,31 @@ def _sharing(rows: DataFrame, name: str, spread_by: Sequence[str]) -> DataFrame:
 
 @stored
 def _suspect_spans(docs: DataFrame, windows: _Windows) -> DataFrame:
-    """The windows of each anchor whose seed occurs twice."""
+    """The shortest windows of each anchor whose seed occurs twice."""
     seed_bytes = windows.seed
 
     def sow(chunk: pa.RecordBatch) -> Fields:
         texts = chunk["text"].to_pylist()
-        rows, offsets, firsts, lasts = windows.anchors(texts, windows.length)
+        rows, offsets, firsts, lasts = windows.anchors(texts, windows.shortest)
         seeds = (texts[row][offset : offset + seed_bytes] for row, offset in zip(rows.tolist(), offsets.tolist()))
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, seeds), np.uint64).view(np.int64)
-        return keys_at(chunk, rows) | {"seed": hashes, "start": firsts, "end": lasts + windows.length}
+        return keys_at(chunk, rows) | {"seed": hashes, "start": firsts, "end": lasts + windows.shortest}
 
     seeds = store(map_texts(_keyed_bytes(docs), sow, f"{KEY_FIELDS}, seed long, start int, end int"), "seeds")
-    return _gather(_sharing(seeds, "seed", [*KEY, "start"]), KEY)
+    return _gather(_sharing(seeds, "seed", [*KEY, "start"]).withColumn("length", F.lit(windows.shortest)), KEY)
 
 
 @stored
 def _regions(docs: DataFrame, windows: _Windows) -> DataFrame:
-    """Stretches of the documents such that each occurrence of a repeated window lies in exactly one."""
+    """Stretches of the documents such that each occurrence of a repeated window starts early in exactly one."""
 
     def cut(chunk: pa.RecordBatch) -> Fields:
         texts = chunk["text"].to_pylist()
         found = [
-            (row, start, min(start + _REGION_WINDOWS + windows.length - 1, end))
+            (row, start, min(start + _REGION_WINDOWS + windows.longest - 1, end))
             for row, spans in enumerate(chunk["spans"])
-            for first, end in _runs(spans)
-            for start in range(first, end - windows.length + 1, _REGION_WINDOWS)
+            for first, end in _runs(spans, windows.shortest)
+            for start in range(first, end - windows.shortest + 1, _REGION_WINDOWS)
         ]
         rows, offsets, _ = np.array(found).T
         return keys_at(chunk, rows) | {"offset": offsets, "text": [texts[row][start:end] for row, start, end in found]}
@@ -163,7 +179,7 @@ def _regions(docs: DataFrame, windows: _Windows) -> DataFrame:
 
 @stored
 def _sequences(regions: DataFrame, windows: _Windows) -> DataFrame:
-    """Each distinct region with its ``n`` copies and its ``anchors``."""
+    """Each distinct region with its ``anchors``, and a second ``copy`` if there are more: ``n`` in all."""
 
     def parse(chunk: pa.RecordBatch) -> Fields:
         rows, offsets, firsts, lasts = windows.anchors(chunk["text"].to_pylist(), windows.reach + windows.gram - 1)
@@ -174,7 +190,9 @@ def _sequences(regions: DataFrame, windows: _Windows) -> DataFrame:
     names = ["offset", "first", "last", "symbol_length"]
     distinct = regions.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("n"))
     parsed = per_text(parse, f"anchors array<struct<{', '.join(f'{name}: int' for name in names)}>>", "text")
-    return distinct.withColumns({"sequence": F.monotonically_increasing_id(), "anchors": parsed["anchors"]})
+    copies = F.explode(F.sequence(F.lit(1), F.least("n", F.lit(2)))).alias("copy")
+    anchored = distinct.withColumn("anchors", parsed["anchors"]).select("*", copies)
+    return anchored.withColumn("sequence", F.monotonically_increasing_id())
 
 
 def _sorted_suffixes(sequences: DataFrame, windows: _Windows) -> DataFrame:
@@ -195,7 +213,7 @@ def _sorted_suffixes(sequences: DataFrame, windows: _Windows) -> DataFrame:
         "rank",
         "anchor.*",
         F.substring("text", start + 1, offset - start).alias("before"),
-        F.substring("text", offset + 1, windows.length).alias("after"),
+        F.substring("text", offset + 1, windows.longest).alias("after"),
         F.explode(blocks).alias("block"),
     )
 
@@ -209,94 +227,123 @@ def _common_prefixes(strings: Sequence[bytes], width: int) -> np.ndarray:
     return np.minimum(differs.argmax(axis=1), np.minimum(lengths[1:], lengths[:-1]))
 
 
-def _compare_neighbours(block: pa.Table, windows: _Windows) -> pa.Table:
-    """The repeated spans that a block shows, and with a ``digest`` the windows that may have a twin in another."""
-    suffixes, length = block.sort_by("rank"), windows.length
-    sequence, offset, first, last = (suffixes[name].to_numpy() for name in ("sequence", "offset", "first", "last"))
-    before, after = suffixes["before"].to_pylist(), suffixes["after"].to_pylist()
-    forwards = _common_prefixes(after, length)
-    backwards = _common_prefixes([one[::-1] for one in before], windows.reach)
-    pairs = np.flatnonzero(backwards + forwards >= length)
-    spans = [(rows, offset[rows] - backwards[pairs], offset[rows] + forwards[pairs]) for rows in (pairs, pairs + 1)]
-
-    # A window is beside a break if it ends within what two neighbours share, but starts ahead of that.
-    least_leads = np.pad(np.maximum(backwards + 1, length - forwards), 1, constant_values=length)
-    counts = np.maximum(np.minimum(last, offset - np.minimum(least_leads[:-1], least_leads[1:])) - first + 1, 0)
-    starts, rows = ranges(first, counts), np.repeat(np.arange(len(counts)), counts)
-    leads = zip(rows.tolist(), (offset[rows] - starts).tolist())
-    digests = [xxhash.xxh3_128_digest(before[row][-lead:] + after[row][: length - lead]) for row, lead in leads]
-    kinds = pa.array(digests, pa.binary()).dictionary_encode().indices.to_numpy()
-    has_twin = np.bincount(kinds)[kinds] > 1
-    spans.append((rows[has_twin], starts[has_twin], starts[has_twin] + length))
-
-    # Twins share their seed, so only the block's first and last seed lead out of it.
-    seed_numbers = bounds_of(forwards < windows.seed)
-    leaving = np.flatnonzero(np.isin(seed_numbers[rows], seed_numbers[[0, -1]]))
-    leaving = leaving[np.unique(kinds[leaving], return_index=True)[1]]
-    unsettled = [sequence[rows[leaving]], starts[leaving], starts[leaving] + length, [digests[one] for one in leaving]]
-
-    distinct, numbers = np.unique(sequence, return_inverse=True)
-    rows, *edges = np.concatenate(spans, axis=1)
-    starts, ends = merge_spans(*(numbers[rows] << 32 | edge for edge in edges))
-    settled = [distinct[starts >> 32], starts % 2**32, ends % 2**32, pa.nulls(len(starts), pa.binary())]
-    return pa.concat_tables(pa.table(dict(zip(_FOUND.names, found)), schema=_FOUND) for found in (settled, unsettled))
+class _Neighbours:
+    """A block of the suffix array, with how far each suffix agrees with the next, forwards and backwards."""
+
+    def __init__(self, block: pa.Table, windows: _Windows):
+        suffixes, self._reach = block.sort_by("rank"), windows.reach
+        self._anchors = [suffixes[name].to_numpy() for name in ("sequence", "offset", "first", "last")]
+        self._before, self._after = suffixes["before"].to_pylist(), suffixes["after"].to_pylist()
+        self._forwards = _common_prefixes(self._after, windows.longest)
+        self._backwards = _common_prefixes([one[::-1] for one in self._before], windows.reach)
+        # Where a region overlaps the next, two suffixes may be the same place. A break on both sides keeps them apart.
+        overlaps = suffixes["offset"].to_numpy() >= _REGION_WINDOWS
+        self._backwards[overlaps[:-1] | overlaps[1:]] = -1
+
+    def _digests(self, rows: np.ndarray, leads: np.ndarray, length: int) -> list[bytes]:
+        around = {row: self._before[row].rjust(self._reach) + self._after[row] for row in np.unique(rows).tolist()}
+        windows = zip(rows.tolist(), (self._reach - leads).tolist())
+        return [xxhash.xxh3_128_digest(around[row][start : start + length]) for row, start in windows]
+
+    def repeats(self, length: int) -> Iterator[pa.Table]:
+        """The spans of repeated windows, and with a ``digest`` the windows that may have a twin in another block."""
+        (sequence, offset, first, last), forwards, backwards = self._anchors, self._forwards, self._backwards
+        pairs = np.flatnonzero((backwards >= 0) & (backwards + forwards >= length))
+        spans = [(rows, offset[rows] - backwards[pairs], offset[rows] + forwards[pairs]) for rows in (pairs, pairs + 1)]
+
+        # A window is beside a break if it ends within what two neighbours share, but starts ahead of that.
+        least_leads = np.pad(np.maximum(backwards + 1, length - forwards), 1, constant_values=length)
+        latest = np.minimum(last, offset - np.minimum(least_leads[:-1], least_leads[1:]))
+        counts = np.maximum(np.minimum(latest + 1, _REGION_WINDOWS) - first, 0)
+        starts, rows = ranges(first, counts), np.repeat(np.arange(len(counts)), counts)
+        digests = pa.array(self._digests(rows, offset[rows] - starts, length), pa.binary())
+        kinds = digests.dictionary_encode().indices.to_numpy()
+        has_twin = np.bincount(kinds)[kinds] > 1
+        spans.append((rows[has_twin], starts[has_twin], starts[has_twin] + length))
+
+        # Twins agree from their anchor to their end, so only what agrees with the block's edges leads out of it.
+        kin = bounds_of(forwards <= length - self._reach)
+        leaving = np.flatnonzero(np.isin(kin[rows], kin[[0, -1]]))
+        leaving = leaving[np.unique(kinds[leaving], return_index=True)[1]]
+        unsettled = sequence[rows[leaving]], starts[leaving], starts[leaving] + length, digests.take(leaving)
+
+        distinct, numbers = np.unique(sequence, return_inverse=True)
+        rows, *edges = np.concatenate(spans, axis=1)
+        starts, ends = merge_spans(*(numbers[rows] << 32 | edge for edge in edges))
+        settled = distinct[starts >> 32], starts % 2**32, ends % 2**32, pa.nulls(len(starts), pa.binary())
+        for owners, *rest in (settled, unsettled):
+            yield pa.table(dict(zip(_FOUND.names, [owners, np.full(len(owners), length), *rest])), schema=_FOUND)
 
 
 def _repeats_in_sequences(sequences: DataFrame, windows: _Windows) -> DataFrame:
     """The merged ``spans`` of repeated windows in each distinct region that has any, by its ``digest``."""
 
     def compare(block: pa.Table) -> pa.Table:
-        return _compare_neighbours(block, windows)
+        neighbours = _Neighbours(block, windows)
+        return pa.concat_tables(table for length in windows.lengths for table in neighbours.repeats(length))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-        return ({"digest": batch["digest"], "spans": [_runs(one) for one in batch["spans"]]} for batch in batches)
+        for batch in batches:
+            merged = [[(n, *run) for n in windows.lengths for run in _runs(spans, n)] for spans in batch["spans"]]
+            yield {"digest": batch["digest"], "spans": merged}
 
     blocks = _sorted_suffixes(sequences, windows).groupBy("block")
     found = store(blocks.applyInArrow(compare, from_arrow_schema(_FOUND)), "compared")
     adjacent = found.where(F.col("digest").isNull()).drop("digest")
     apart = _sharing(found.where(F.col("digest").isNotNull()).distinct(), "digest", ["sequence", "start"])
-    copied = sequences.where(F.col("n") > 1).select("sequence", F.lit(0).alias("start"), F.length("text").alias("end"))
-    gathered = _gather(adjacent.unionByName(apart).unionByName(copied), ["sequence"])
-    named = gathered.join(sequences.select("sequence", "digest"), "sequence")
-    return map_batches(named, merge, "digest binary, spans array<struct<start: int, end: int>>")
+    first_copies = sequences.where("copy = 1").select("sequence", "digest")
+    named = _gather(adjacent.unionByName(apart), ["sequence"]).join(first_copies, "sequence")
+    return map_batches(named, merge, "digest binary, spans array<struct<length: int, start: int, end: int>>")
 
 
 @stored
 def _repeated_spans(docs: DataFrame, windows: _Windows) -> DataFrame:
     regions = _regions(docs, windows)
     sequences = _sequences(regions, windows)
-    repeats = _repeats_in_sequences(sequences, windows)
-    placed = salted_join(regions.drop("text"), repeats, ["digest"], [*KEY, "offset"], counts=sequences)
+    repeats, counts = _repeats_in_sequences(sequences, windows), sequences.where("copy = 1")
+    placed = salted_join(regions.drop("text"), repeats, ["digest"], [*KEY, "offset"], counts=counts)
     spans = placed.select(*KEY, "offset", F.inline("spans"))
     return _gather(spans.withColumns({name: F.col(name) + F.col("offset") for name in ("start", "end")}), KEY)
 
 
-def _cut_out(chunk: pa.RecordBatch) -> Fields:
-    results = {name: [] for name in ("removed_spans", "n_removed", "kept_bytes", "kept_text")}
-    for text, spans in zip(chunk["text"].to_pylist(), chunk["spans"]):
-        runs = _runs(spans)
-        edges = [0, *(edge for run in runs for edge in run), len(text)]
-        kept = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        results["removed_spans"].append(runs)
-        results["n_removed"].append(sum(end - start for start, end in runs))
-        results["kept_bytes"].append(b"".join(kept))
-        results["kept_text"].append("".join(part.decode(errors="ignore") for part in kept))
-    return results
-
-
-def remove_exact_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_exact_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, also_report: Mapping[str, int] | None = None
+) -> DataFrame:
     """Remove each UTF-8 byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, also those that overlap or lie in one document, and those in repeated rows. No
-    string reaches across documents, so a shorter text stays as it is. Adds:
+    string reaches across documents, so a shorter text stays as it is. A text must fit in a task. Adds:
 
     - ``removed_spans``: the maximal removed runs as byte offsets ``start`` and ``end``, and ``n_removed`` bytes;
     - ``kept_bytes``: the remaining bytes, which may hold parts of characters;
     - ``kept_text``: the same without the characters that lost a byte.
+
+    Args:
+        also_report: More columns to add, each with the runs that would be removed at some other length.
     """
-    if min_bytes < 2:
+    lengths = {"removed_spans": min_bytes, **(also_report or {})}
+    if min(lengths.values()) < 2:
         raise ValueError("a repeat must have at least two bytes")
-    enclosed = _with_spans(enclose(docs, *key_columns()), _repeated_spans(docs, _Windows(min_bytes)), "left")
-    fields = "removed_spans array<struct<start: int, end: int>>, n_removed long, kept_bytes binary, kept_text string"
-    text = whole_text("row.text").cast("binary").alias("text")
-    return with_fields(enclosed, per_text(_cut_out, fields, text, "spans"))
+
+    def cut_out(chunk: pa.RecordBatch) -> Fields:
+        found = {name: [_runs(spans, length) for spans in chunk["spans"]] for name, length in lengths.items()}
+        kept = []
+        for text, runs in zip(chunk["text"].to_pylist(), found["removed_spans"]):
+            edges = [0, *(edge for run in runs for edge in run), len(text)]
+            kept.append([text[start:end] for start, end in zip(edges[::2], edges[1::2])])
+        return found | {
+            "n_removed": [sum(end - start for start, end in runs) for runs in found["removed_spans"]],
+            "kept_bytes": [b"".join(parts) for parts in kept],
+            "kept_text": ["".join(part.decode(errors="ignore") for part in parts) for parts in kept],
+        }
+
+    spans = _repeated_spans(docs, _Windows(frozenset(lengths.values())))
+    fields = "".join(f"{name} {_RUNS}, " for name in lengths) + "n_removed long, kept_bytes binary, kept_text string"
+    # Only the texts that may change leave the JVM.
+    text = whole_text("row.text")
+    stays = F.isnull("spans") & F.is_valid_utf8(text)
+    cut = per_text(cut_out, fields, F.when(stays, "").otherwise(text).cast("binary").alias("text"), "spans")
+    results = {name: F.col("cut")[name] for name in (*lengths, "n_removed")}
+    for name, kind in (("kept_bytes", "binary"), ("kept_text", "string")):
+        results[name] = F.when(stays, text.cast(kind)).otherwise(F.col("cut")[name])
+    return disclose(_with_spans(enclose(docs, *key_columns()), spans, "left").withColumn("cut", cut), results)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagrhythm.llm.chat import TURNS_PER_PART, ChatTemplate, format_conversations, separate_longest
 from tagrhythm.llm.corpus import whole_text
 from tagrhythm.llm.decontamination import find_contamination
-from tagrhythm.llm.exact_repeats import remove_exact_repeats
+from tagrhythm.llm.exact_repeats import PASSAGE_BYTES, remove_exact_repeats
 from tagrhythm.llm.fuzzy_repeats import remove_fuzzy_repeats
 from tagrhythm.llm.infilling import Infilling, fill_in_middle
 from tagrhythm.llm.language import fit_languages
@@ -103,13 +103,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that occur twice, with a digest of what is left."""
-    return remove_exact_repeats(read_table(spark, data_dir, "documents")).select(
+    """What each document loses to strings of 400 bytes that occur twice, with a digest of what is left.
+
+    ``n_passages`` and ``n_passage_bytes`` say what repeats at 250 bytes, which covers passages of 50 words.
+    """
+    cut = remove_exact_repeats(read_table(spark, data_dir, "documents"), also_report={"passages": PASSAGE_BYTES})
+    passage_bytes = F.aggregate("passages", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        passage_bytes.alias("n_passage_bytes"),
     )
 
 

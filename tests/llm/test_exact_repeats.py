@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tagrhythm.llm import exact_repeats
 from tagrhythm.llm.exact_repeats import remove_exact_repeats
 from tagrhythm.llm.queries import exact_repeat_removal
 from tagrhythm.llm.suffix_array import suffix_ranks
@@ -30,10 +31,12 @@ def brute_force(texts, length):
         yield [run.span() for run in re.finditer(b"\1+", removed)], kept
 
 
-def assert_exact(spark, rows, length):
-    found = in_order(remove_exact_repeats(documents(spark, rows), length), rows)
-    for row, (runs, kept) in zip(found, brute_force([text for _, text in rows], length)):
+def assert_exact(spark, rows, length, shorter):
+    found = in_order(remove_exact_repeats(documents(spark, rows), length, {"shorter_spans": shorter}), rows)
+    texts = [text for _, text in rows]
+    for row, (runs, kept), (shorter_runs, _) in zip(found, brute_force(texts, length), brute_force(texts, shorter)):
         assert [(span["start"], span["end"]) for span in row["removed_spans"]] == runs
+        assert [(span["start"], span["end"]) for span in row["shorter_spans"]] == shorter_runs
         assert (row["kept_bytes"], row["n_removed"]) == (kept, sum(end - start for start, end in runs))
     return found
 
@@ -49,11 +52,12 @@ def test_suffixes_are_fully_sorted(spark):
     assert suffixes == sorted(suffixes)
 
 
-def test_dense_short_repeats_over_two_letters(spark):
+def test_dense_short_repeats_over_two_letters_in_overlapping_regions(spark, monkeypatch):
+    monkeypatch.setattr(exact_repeats, "_REGION_WINDOWS", 50)
     draw = random.Random(2)
     rows = [(number, "".join(draw.choices("ab", k=draw.randint(0, 400)))) for number in range(60)]
     with as_on_a_cluster(spark):
-        found = assert_exact(spark, rows, 18)
+        found = assert_exact(spark, rows, 18, 14)
     assert 0.1 < sum(row["n_removed"] for row in found) / sum(len(text) for _, text in rows) < 0.9
 
 
@@ -65,16 +69,18 @@ def test_lengths_around_the_limit_overlaps_and_odd_rows(spark):
     texts = [*pairs, "z" * 400, "y" * 401, *(prose(n, 70) + part + prose(-n, 9) for n, part in enumerate(borrowed, 10))]
     long = prose(5, 5_000)
     texts += [long, f"{long[777:]} and more", "very long " * 100_000]
-    found = assert_exact(spark, [*enumerate(texts), *odd_documents()], 400)
+    found = assert_exact(spark, [*enumerate(texts), *odd_documents()], 400, 250)
     assert [row["n_removed"] for row in found[:8]] == [400, 400, 0, 0, 421, 421, 0, 401]
     assert (found[4]["kept_bytes"], found[4]["kept_text"]) == (b"<\xa9!", "<!")
 
 
 def test_the_query_on_the_sample_tables(spark, tiny_data_dir):
     table = pq.read_table(f"{tiny_data_dir}/documents.parquet").to_pydict()
+    at_both_lengths = [brute_force(table["text"], length) for length in (400, 250)]
     expected = {
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, text, (runs, kept) in zip(table["doc_id"], table["text"], brute_force(table["text"], 400))
+        + (len(passages), len(text.encode()) - len(rest))
+        for doc_id, text, (runs, kept), (passages, rest) in zip(table["doc_id"], table["text"], *at_both_lengths)
     }
     assert set(map(tuple, exact_repeat_removal(spark, tiny_data_dir).collect())) == expected
 

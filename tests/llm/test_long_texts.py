@@ -19,7 +19,7 @@ def line_features(texts):
 
 
 def anchors(texts):
-    return np.stack(exact_repeats._Windows(400).anchors([text.encode() for text in texts], 400))
+    return np.stack(exact_repeats._Windows(frozenset([400])).anchors([text.encode() for text in texts], 400))
 
 
 def ngram_sums(texts):

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # An extension gives up once it has fallen this far below its best score.
 _DROP_OFF = 12
+# The tables of the alignments that advance together have this many cells in all.
+_CELLS_AT_ONCE = 2**23
+# Counted from the score of gaps alone, a gap adds nothing, and a pair of words adds one of these.
+_EQUAL_GAIN, _UNEQUAL_GAIN = MATCH - 2 * GAP, MISMATCH - 2 * GAP
 
 
 def _next_row(row: np.ndarray, matches: np.ndarray, slope: np.ndarray, unit: int, floor: np.ndarray | None = None):
@@ -34,50 +40,69 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return *divmod(int(best[end]), unit), end
 
 
-def anchored_matches(left: np.ndarray, right: np.ndarray, to_the_end: bool) -> list[tuple[int, int]]:
-    """The places of equal words in the best alignment that starts where both sequences do.
+def _fill(left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The tables ``[i, j, pair]`` of the best gain of ``i`` words of a column of ``left`` with ``j`` of ``right``."""
+    gain = np.min_scalar_type(_EQUAL_GAIN * min(len(left), len(right))).type
+    tables = np.zeros((len(left) + 1, len(right) + 1, left.shape[1]), gain)
+    in_left, in_right = (np.arange(len(words))[:, None] < length for words, length in zip((left, right), lengths))
+    for above, row, words, is_word in zip(tables, tables[1:], left, in_left):
+        gains = ((right == words) & in_right & is_word) * gain(_EQUAL_GAIN - _UNEQUAL_GAIN) + gain(_UNEQUAL_GAIN)
+        np.maximum(above[1:], above[:-1] + gains, out=row[1:])
+        for step in (2**power for power in range(len(right).bit_length())):
+            row[step:] = np.maximum(row[step:], row[:-step])
+    return tables
 
-    It runs ``to_the_end`` of both, or else stops where its score is highest.
-    """
-    slope = GAP * np.arange(len(right) + 1)
-    rows, equal, best = [slope], left[:, None] == right, 0
-    if not equal.any():
-        return []
-    for matches in equal:
-        rows.append(_next_row(rows[-1], matches, slope, 1))
-        best = max(best, reached := rows[-1].max())
-        if not to_the_end and reached < best - _DROP_OFF:
+
+def _best_ends(tables: np.ndarray) -> np.ndarray:
+    """The first cell of each table with the highest score, before any row that lies too far below it."""
+    gaps = (GAP * np.arange(tables.shape[1], dtype=np.int16))[:, None]
+    pairs, best = np.arange(tables.shape[2]), np.zeros(tables.shape[2], int)
+    ends = np.zeros((2, len(pairs)), int)
+    for i in range(1, len(tables)):
+        scores = tables[i][:, pairs] + (gaps + GAP * i)
+        reached = scores.max(axis=0)
+        ends[0, pairs[reached > best]], ends[1, pairs[reached > best]] = i, scores[:, reached > best].argmax(axis=0)
+        if not (going := reached >= best - _DROP_OFF).any():
             break
-    i, j = (len(left), len(right)) if to_the_end else divmod(int(np.argmax(rows)), len(slope))
-    pairs = []
-    while i and j:
-        if rows[i][j] == rows[i - 1][j - 1] + (MATCH if equal[i - 1, j - 1] else MISMATCH):
-            i, j = i - 1, j - 1
-            pairs += [(i, j)] * bool(equal[i, j])
-        elif rows[i][j] == rows[i - 1][j] + GAP:
-            i -= 1
-        else:
-            j -= 1
-    return pairs[::-1]
-
-
-def extension_lengths(left: np.ndarray, rights: np.ndarray) -> np.ndarray:
-    """How many words of ``left`` an open-ended ``anchored_matches`` spans, with each row of ``rights``."""
-    columns, active = np.ascontiguousarray(rights.T), np.arange(len(rights))
-    score = np.min_scalar_type(-MATCH * (max(len(left), len(columns)) + 1)).type
-    row = np.repeat((GAP * np.arange(len(columns) + 1)).astype(score)[:, None], len(rights), axis=1)
-    best, lengths = np.zeros(len(rights), int), np.zeros(len(rights), int)
-    for length, word in enumerate(left, 1):
-        diagonal = row[:-1] + (columns == word) * score(MATCH - MISMATCH) + MISMATCH
-        row += GAP
-        np.maximum(row[1:], diagonal, out=row[1:])
-        for step in (2**power for power in range(len(columns).bit_length())):
-            np.maximum(row[step:], row[:-step] + GAP * step, out=row[step:])
-        reached = row.max(axis=0)
-        lengths[active[reached > best]] = length
-        best = np.maximum(best, reached)
-        if not (going := reached >= best - _DROP_OFF).all():
-            active, best, row, columns = (values.compress(going, axis=-1) for values in (active, best, row, columns))
-            if not len(active):
-                break
-    return lengths
+        pairs, best = pairs[going], np.maximum(best, reached)[going]
+    return ends
+
+
+def _trace_back(tables: np.ndarray, left: np.ndarray, right: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The pair and the two places of all equal words on the way from ``ends`` to the start."""
+    cells, found = np.vstack([np.arange(tables.shape[2]), ends]), [np.zeros((3, 0), int)]
+    while (cells := cells[:, cells[1:].all(axis=0)]).size:
+        pairs, i, j = cells
+        equal, reached = left[i - 1, pairs] == right[j - 1, pairs], tables[i, j, pairs]
+        diagonal = reached == tables[i - 1, j - 1, pairs] + np.where(equal, _EQUAL_GAIN, _UNEQUAL_GAIN)
+        upwards = reached == tables[i - 1, j, pairs]
+        cells[1:] -= [diagonal | upwards, diagonal | ~upwards]
+        found.append(cells[:, diagonal & equal])
+    return np.hstack(found)
+
+
+def anchored_matches(
+    words: Sequence[np.ndarray], origins: np.ndarray, lengths: np.ndarray, step: int, to_the_end: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Align many pairs of stretches from where both start, and give the pair and the two places of all equal words.
+
+    Args:
+        words: The two sequences that the stretches lie in.
+        origins, lengths: ``[side, pair]``, the first word of each stretch and how many it has.
+        step: 1 if the stretches run forwards, and -1 if backwards.
+        to_the_end: Whether an alignment takes in both stretches whole, or stops where its score is highest.
+    """
+    found = [np.zeros((3, 0), int)]
+    size_classes = np.where(lengths.all(axis=0), (np.frexp(lengths.max(axis=0))[1] + 1) // 2 * 2, 0).astype(int)
+    for bits in np.unique(size_classes[size_classes > 0]):
+        alike = np.flatnonzero(size_classes == bits)
+        for some in np.array_split(alike, min(len(alike) * 4**bits // _CELLS_AT_ONCE + 1, len(alike))):
+            left, right = (
+                side.take(origin + step * np.arange(length.max())[:, None], mode="clip")
+                for side, origin, length in zip(words, origins[:, some], lengths[:, some])
+            )
+            tables = _fill(left, right, lengths[:, some])
+            cells = _trace_back(tables, left, right, lengths[:, some] if to_the_end else _best_ends(tables))
+            found.append(np.vstack([some[cells[0]], origins[:, some[cells[0]]] + step * cells[1:]]))
+    pairs, *places = np.hstack(found)
+    return pairs, np.stack(places)

@@ -1,38 +1,28 @@
 """Remove passages that an earlier document already has, word for word or lightly edited.
 
-Every word k-mer is a *seed*, and k is so small that no passage can lack one. Each occurrence of a seed is
-matched to its first occurrence, so the matches grow linearly however often a passage repeats. The
-matches between two documents are chained, and each chain is aligned word by word.
-
-A first occurrence may lack the rest of the passage. So the occurrences that lie outside all passages found
-that way are *open*, and are compared with every earlier occurrence of their seed until one gives a passage.
+Every word k-mer is a *seed*, and k is so small that no passage can lack several. Seeds are joined to earlier
+occurrences, the matches between two documents are chained, and each chain is aligned word by word. The joins
+never list all pairs of occurrences. There are three, and each works on what those before it left:
+
+1. Each seed is matched to its first occurrence, which finds nearly every passage.
+2. That may lie in a mere fragment of the passage, so each seed is also matched to its latest earlier occurrence.
+3. Both may. So each *window*, a stretch of the length of a passage that starts and ends with a shared seed,
+   is compared with the earlier windows that have the same two ends, until one is similar or none is left.
+   A phrase that is too short for a passage holds no window, and costs nothing here however often it occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from itertools import batched, groupby, pairwise
-from math import ceil
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagrhythm.llm.alignment import anchored_matches, extension_lengths
-from tagrhythm.llm.arrays import (
-    bounds_of,
-    from_lists,
-    merge_spans,
-    owners_of,
-    ranges,
-    rolling_hashes,
-    run_bounds,
-    to_lists,
-)
-from tagrhythm.llm.chaining import chains, merge_matches
+from tagrhythm.llm.arrays import bounds_of, from_binary, from_lists, merge_spans, mix, ranges, run_bounds, to_binary
 from tagrhythm.llm.corpus import (
     KEY,
     KEY_FIELDS,
@@ -42,487 +32,343 @@ from tagrhythm.llm.corpus import (
     id_of,
     key_columns,
     keyed_texts,
+    keys_at,
     map_batches,
     map_texts,
     per_text,
+    text_chunks,
     valid_text,
 )
-from tagrhythm.llm.steps import Numbering, n_partitions, salted_join, store, stored
+from tagrhythm.llm.occurrences import (
+    BLOCK_NUMBERS,
+    NUMBER_WORDS,
+    PAIR,
+    PAIR_FIELDS,
+    POSITION,
+    POSITION_BITS,
+    Block,
+    Kind,
+    find_repeats,
+    map_blocks,
+    pair_rows,
+)
+from tagrhythm.llm.passages import CHAIN_FIELDS, Passages, chain_ends, chain_seeds, similar_spans
+from tagrhythm.llm.steps import n_partitions, salted_join, store, stored, whole_groups
 from tagrhythm.llm.words import Words
+from tagrhythm.operators.pruning import may_be_among
 
 # Words are aligned by this much of their hashes.
 _WORD = np.dtype("<u4")
-# A word's *place* is its document's number, followed by this many bits for its position there.
-_POSITION_BITS = 30
-_POSITION = 2**_POSITION_BITS - 1
-# Seeds are packed, and later sorted, about this many at a time.
-_BUCKET_SEEDS = 2**20
-# A task holds the words around about twice this many occurrences of a seed.
-_PART_ROWS = 2**14
-# One pass over the open seeds may shuffle this many words, however small the corpus.
-_PASS_WORDS = 2**26
-# Up to this many sources are aligned one by one. More are first extended all at once.
-_FEW_SOURCES = 2
-_PAIR_FACTOR = 0x9E3779B1
-
-_CHAIN_FIELDS = "number long, source long, matches array<int>"
-_SPAN_FIELDS = "number long, spans array<struct<first: long, after: long, source_doc: long>>"
-
-
-@dataclass(frozen=True)
-class Passages:
-    """What counts as a repeated passage. Words are compared without case and punctuation.
-
-    Attributes:
-        min_words: Its least length.
-        min_identity: The least share of equal words in an alignment of that length.
-        gap_cost: What a chain pays for each word between its seeds, where a word in a seed earns one.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    gap_cost: float = 0.04
-
-    def least_shared(self, k: int) -> int:
-        """The fewest k-mers that the edits leave intact. Each edit splits one run of equal words at most."""
-        lengths = range(self.min_words, self.margin + 1)
-        equal = [next(n for n in range(length + 1) if n / length >= self.min_identity) for length in lengths]
-        return min(n - (k - 1) * (length - n + 1) for n, length in zip(equal, lengths))
-
-    @property
-    def seed_words(self) -> int:
-        """The longest run of equal words that every passage has."""
-        return next(k for k in range(1, self.min_words + 1) if self.least_shared(k + 1) < 1)
-
-    @property
-    def margin(self) -> int:
-        """How far an alignment may reach beyond a chain's seeds: the longest stretch that is judged as one."""
-        return int(self.min_words / self.min_identity)
+_SEED_FACTOR = 0x9E3779B97F4A7C15
+_ALIGNED_BYTES = 2**21
+# The documents that a join needs are picked out before its shuffle, by a bitmap of at most this many words.
+_BITMAP_WORDS = 2**14
+# A task holds about twice this many windows with the same ends, and compares this many pairs of windows at once.
+_PART_ROWS, _PAIRS_AT_ONCE = 2**14, 2**15
+# The words of a window are summed up in this many bits.
+_SKETCH_BITS = 512
 
-    @property
-    def max_gap(self) -> int:
-        """A chain ends at a gap that the margins on its two sides could not close."""
-        return 2 * self.margin
+_PASSAGE_FIELDS = f"{KEY_FIELDS}, start long, end long, source_doc long"
 
 
-def _number_at(place: str) -> Column:
-    return F.shiftright(place, _POSITION_BITS)
+def _words_between(start: Column, end: Column) -> Column:
+    return F.substring("words", start * _WORD.itemsize + 1, (end - start) * _WORD.itemsize)
 
 
-def _words_between(start: Column, end: Column) -> Column:
-    return F.substring("words", start * _WORD.itemsize + 1, (end - start) * _WORD.itemsize).alias("words")
+def _among(texts: DataFrame, numbers: DataFrame) -> DataFrame:
+    return texts.where(may_be_among(numbers.toDF("number"), "number", _BITMAP_WORDS))
 
 
 @stored
 def _numbered_words(docs: DataFrame) -> DataFrame:
-    """Each distinct document's key and ``words``, and its ``number`` in the order of the keys."""
+    """Each distinct document's key and ``words``, and a ``number`` that rises with the keys."""
+    numbers_per_task = 2 ** (63 - POSITION_BITS) // BLOCK_NUMBERS // n_partitions(docs) * BLOCK_NUMBERS
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+        origin, n_used, last_key = TaskContext.get().partitionId() * numbers_per_task, 0, None
+        for chunk in (chunk for batch in batches for chunk in text_chunks(batch)):
+            keys = np.column_stack([chunk[name] for name in KEY])
+            rows = np.flatnonzero(np.append(keys[0].tolist() != last_key, (keys[1:] != keys[:-1]).any(axis=1)))
+            words = Words(chunk["text"].take(rows).to_pylist())
+            n_words = np.diff(words.bounds)
+            numbers = n_used + bounds_of(n_words // NUMBER_WORDS + 1)
+            n_used, last_key = numbers[-1], keys[-1].tolist()
+            if n_words.max() > POSITION - NUMBER_WORDS or n_used > numbers_per_task:
+                raise OverflowError("a text has over 67 million words, or the corpus over 100 billion documents")
+            spelled = to_binary(words.hashes.astype(_WORD), words.bounds)
+            yield keys_at(chunk, rows) | {"number": origin + numbers[:-1], "n_words": n_words, "words": spelled}
+
+    ordered = keyed_texts(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    return map_batches(ordered, spell, f"{KEY_FIELDS}, number long, n_words long, words binary")
+
+
+def _first_occurrences(texts: DataFrame, length: int) -> DataFrame:
+    def sow(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        numbers = batch["number"].to_numpy()
+        for first, after in pairwise(run_bounds(numbers // BLOCK_NUMBERS)):
+            words, bounds = from_binary(batch["words"][first:after], _WORD)
+            seeds, counts = np.zeros(len(words), np.uint64), np.maximum(np.diff(bounds) - length + 1, 0)
+            for step in range(length):
+                seeds *= _SEED_FACTOR
+                seeds[: len(words[step:])] += words[step:]
+            yield mix(seeds[ranges(bounds[:-1], counts)]), ranges(numbers[first:after] << POSITION_BITS, counts)
 
-    def spell(chunk: pa.RecordBatch) -> Fields:
-        words = Words(chunk["text"].to_pylist())
-        packed = [some.tobytes() for some in np.split(words.hashes.astype(_WORD), words.bounds[1:-1])]
-        return {name: chunk[name] for name in KEY} | {"words": packed}
+    n_words = texts.agg(F.sum("n_words")).first()[0] or 0
+    return find_repeats(texts.select("number", "words"), sow, n_words, n_passes=2)
 
-    spelled = store(map_texts(keyed_texts(docs), spell, f"{KEY_FIELDS}, words binary"), "words")
-    order = {f"by_{name}": F.col(name) for name in KEY}
-    numbered = Numbering(spelled.select(*KEY).distinct().withColumns(order), list(order)).rows
-    numbers = numbered.select(*KEY, F.col("rows_before").alias("number"))
-    texts = spelled.join(numbers, list(KEY)).dropDuplicates(list(KEY))
-    return texts.withColumn("n_words", (F.length("words") / _WORD.itemsize).cast("long"))
 
+@stored
+def _passages_of(chains: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """Fetch the words around each chain and align them. Gives each passage's places ``start`` and ``end``."""
+
+    def align(chunk: pa.RecordBatch) -> Fields:
+        words, bounds = zip(*(from_binary(chunk[name], _WORD) for name in ("text", "source_text")))
+        (triples, sizes), edges = from_lists(chunk["matches"]), np.stack([[b[:-1], b[1:]] for b in bounds], axis=1)
+        matches, sizes = triples.reshape(-1, 3).T.astype(np.int64), sizes // 3
+        origins = edges[0] - np.maximum(matches[:2, sizes[:-1]] - passages.margin, 0)
+        matches[:2] += np.repeat(origins, np.diff(sizes), axis=1)
+        rows, *span = similar_spans(words, edges, matches, sizes, passages)
+        start, end = span - origins[0, rows] + (chunk["number"].to_numpy()[rows] << POSITION_BITS)
+        return keys_at(chunk, rows) | {"start": start, "end": end, "source_doc": chunk["source_doc"].take(rows)}
+
+    def around(side: int) -> Column:
+        end = F.element_at("matches", side - 3) + F.element_at("matches", -1) + passages.margin
+        return _words_between(F.greatest(F.col("matches")[side] - passages.margin, F.lit(0)), end)
+
+    chains = store(chains, "chains")
+    needed = _among(texts, chains.select(F.explode(F.array("number", "source"))))
+    own = chains.join(needed, "number").withColumn("text", around(0))
+    sources = needed.selectExpr("number AS source", "doc AS source_doc", "words")
+    counts = chains.groupBy("source").agg(F.count("*").alias("n"))
+    both = salted_join(own.drop("words", "n_words"), sources, ["source"], ["number"], counts=counts)
+    ready = both.withColumn("source_text", around(1)).drop("words")
+    return map_texts(ready, align, _PASSAGE_FIELDS, _ALIGNED_BYTES)
+
+
+def _seeded_passages(repeats: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    chains = map_blocks([repeats], lambda block: chain_seeds(*block.repeats(), passages), CHAIN_FIELDS)
+    return _passages_of(chains, texts, passages)
 
-def _pack(seeds: np.ndarray, places: np.ndarray, previous: np.ndarray) -> bytes:
-    table = np.stack([seeds << 32 | previous, np.diff(places, prepend=0).view(np.uint64)], axis=1)
-    return pa.compress(table.view(np.uint8).T.tobytes(), "zstd", asbytes=True)
 
+@stored
+def _remaining_seeds(repeats: DataFrame, found: DataFrame, passages: Passages, *named: DataFrame) -> DataFrame:
+    """The repeated seeds that aren't wholly in a passage ``found``, ``NAMED`` by their first place or as in ``named``.
 
-def _unpack(packed: bytes, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    table = np.frombuffer(pa.decompress(packed, 16 * n, "zstd"), np.uint8).reshape(16, n).T.copy().view(np.uint64)
-    return table[:, 0] >> 32, np.cumsum(table[:, 1]).view(np.int64), table[:, 0].astype(_WORD)
+    Where one reaches into a passage, the seeds within a margin of it stay too, so that a window can reach out of
+    the passage. They have the complement of their name.
+    """
+    length, margin = passages.seed_words, passages.margin
 
+    def keep(block: Block) -> Fields:
+        (places, names), (known, known_names) = block.repeats(), block.pairs(Kind.NAMED)
+        if len(known):
+            names = np.maximum(known_names, ~known_names)[np.searchsorted(known, places)]
+        spans = block.rows.select(["start", "end"]).drop_null()
+        edges = np.column_stack(merge_spans(spans["start"].to_numpy(), spans["end"].to_numpy())).ravel()
+        opens, closes = (np.searchsorted(edges, places + step, "right") % 2 == 1 for step in (0, length - 1))
+        reaching, inside = places[opens != closes], opens & closes
+        kept = ~inside | (reaching.searchsorted(places - margin) < reaching.searchsorted(places + margin))
+        return pair_rows(Kind.NAMED, places[kept], np.where(inside, ~names, names)[kept])
 
-@stored
-def _shared_seeds(texts: DataFrame, n_words: int, length: int) -> DataFrame:
-    """Each seed of several documents: its first place, which names the ``seed``, and its ``later`` ones.
+    return map_blocks([repeats, found.select("start", "end"), *named], keep, PAIR_FIELDS)
 
-    An ``inner`` seed follows the same word everywhere. Most seeds occur once, so they travel packed by bucket
-    and never become rows. Two k-mers may pass for one seed, which only adds matches that fail to align.
-    """
-    n_buckets = max(ceil(n_words / _BUCKET_SEEDS), n_partitions(texts))
-
-    def sow(chunk: pa.RecordBatch) -> Fields:
-        words, sizes = np.frombuffer(b"".join(chunk["words"].to_pylist()), _WORD), chunk["n_words"].to_numpy()
-        firsts = ranges(bounds_of(sizes)[:-1], sizes - length + 1)
-        places = ranges(chunk["number"].to_numpy() << _POSITION_BITS, sizes - length + 1)
-        seeds, previous = rolling_hashes(words, firsts, firsts + length), words[firsts - 1] * (places & _POSITION > 0)
-        buckets = ((seeds >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        bounds = run_bounds(buckets[order])
-        packed = [_pack(seeds[some], places[some], previous[some]) for some in np.split(order, bounds[1:-1])]
-        return {"bucket": buckets[order[bounds[:-1]]].astype(int), "n": np.diff(bounds), "packed": packed}
-
-    def sow_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-        for batch in batches:
-            for first, after in pairwise(run_bounds(np.cumsum(batch["n_words"].to_numpy()) // _BUCKET_SEEDS)):
-                yield sow(batch.slice(first, after - first))
-
-    def gather(bucket: pa.Table) -> pa.Table:
-        parts = map(_unpack, bucket["packed"].to_pylist(), bucket["n"].to_pylist())
-        seeds, places, previous = map(np.concatenate, zip(*parts))
-        keys = np.sort(seeds << 32 | np.arange(len(seeds), dtype=np.uint64))
-        order, bounds = keys.astype(np.uint32), run_bounds(keys >> 32)
-        places, previous, starts, sizes = places[order], previous[order], bounds[:-1], np.diff(bounds)
-        firsts = np.minimum.reduceat(places, starts)
-        shared = firsts >> _POSITION_BITS != np.maximum.reduceat(places, starts) >> _POSITION_BITS
-        inner = np.minimum.reduceat(previous, starts) == np.maximum.reduceat(previous, starts)
-        later = places[np.repeat(shared, sizes) & (places != np.repeat(firsts, sizes))]
-        lists = to_lists(later, bounds_of(sizes[shared] - 1))
-        return pa.table({"seed": firsts[shared], "later": lists, "inner": inner[shared]})
-
-    long_enough = texts.where(F.col("n_words") >= length).select("number", "n_words", "words")
-    sown = map_batches(long_enough, sow_all, "bucket long, n long, packed binary")
-    return sown.groupBy("bucket").applyInArrow(gather, "seed long, later array<long>, inner boolean")
 
+def _count_seeds(seeds: DataFrame) -> int:
+    return (seeds.agg(F.sum(F.length("packed"))).first()[0] or 0) // PAIR.itemsize
 
-@stored
-def _matches(seeds: DataFrame) -> DataFrame:
-    """Each document's seeds that an earlier one has, as lists of ``here``, ``seed`` and ``inner`` in no order."""
-    later = seeds.select("seed", "inner", F.explode("later").alias("place"))
-    later = later.where(_number_at("place") != _number_at("seed")).withColumn("number", _number_at("place"))
-    match = F.struct(F.col("place").bitwiseAND(_POSITION).alias("here"), "seed", "inner")
-    listed = later.repartition("number").groupBy("number").agg(F.collect_list(match).alias("all"))
-    return listed.select("number", "all.here", "all.seed", "all.inner")
 
+def _in_runs(places: np.ndarray, names: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """How often each seed recurs directly ahead and behind, as far as a passage reaches, and its key with each count.
 
-@stored
-def _first_chains(matches: DataFrame, passages: Passages) -> DataFrame:
-    """The chains to first occurrences, with their ``matches`` as flat triples, where there are enough for a passage."""
-    length = passages.seed_words
-    least = passages.least_shared(length)
-
-    def link(batch: pa.RecordBatch) -> Fields:
-        (here, bounds), (seeds, _) = from_lists(batch["here"]), from_lists(batch["seed"])
-        places = batch["number"].to_numpy()[owners_of(bounds)] << _POSITION_BITS | here
-        order = np.lexsort((places, seeds >> _POSITION_BITS))
-        places, seeds, found = places[order], seeds[order], {"number": [], "source": [], "matches": []}
-        apart = (np.diff(seeds >> _POSITION_BITS) != 0) | (np.diff(places) > passages.max_gap + length)
-        bounds = np.flatnonzero(np.concatenate([[True], apart, [True]]))
-        for group in np.flatnonzero(np.diff(bounds) >= least):
-            first, after = bounds[group : group + 2]
-            here, there = places[first:after] & _POSITION, seeds[first:after] & _POSITION
-            runs = np.flatnonzero(np.r_[True, (np.diff(there - here) != 0) | (np.diff(here) > length), True])
-            triples = np.stack([here[runs[:-1]], there[runs[:-1]], here[runs[1:] - 1] - here[runs[:-1]] + length], 1)
-            # Periodic text gives one match over and over. The margins of a few cover it as well.
-            distinct = {(2 * i // passages.margin, j, n): (i, j, n) for i, j, n in reversed(triples.tolist())}
-            for chain in chains(merge_matches(distinct.values()), passages.gap_cost, passages.max_gap):
-                found["number"].append(places[first] >> _POSITION_BITS)
-                found["source"].append(seeds[first] >> _POSITION_BITS)
-                found["matches"].append([value for match in chain for value in match])
-        return found
-
-    return map_batches(matches.drop("inner"), lambda batches: map(link, batches), _CHAIN_FIELDS)
-
-
-def _equal_prefix(left: np.ndarray, right: np.ndarray) -> int:
-    length = min(len(left), len(right))
-    return int(np.append(left[:length] != right[:length], True).argmax())
-
-
-def _align_from(left: np.ndarray, right: np.ndarray, to_the_end: bool) -> list[tuple[int, int, int]]:
-    """An anchored alignment as matches. Equal words at the anchored ends need no table."""
-    head = _equal_prefix(left, right)
-    tail = _equal_prefix(left[head:][::-1], right[head:][::-1]) if to_the_end else 0
-    middle = anchored_matches(left[head : len(left) - tail], right[head : len(right) - tail], to_the_end)
-    return [(0, 0, head), *((head + i, head + j, 1) for i, j in middle), (len(left) - tail, len(right) - tail, tail)]
-
-
-def _align_chain(own: np.ndarray, source: np.ndarray, seeds: list[list[int]], margin: int) -> np.ndarray:
-    """The places in both texts of all equal words in an alignment through the chain's seeds and beyond its ends."""
-    here, there, _ = seeds[0]
-    backwards = _align_from(own[:here][::-1][:margin], source[:there][::-1], False)
-    matches = [(here - i - length, there - j - length, length) for i, j, length in reversed(backwards)]
-    for (here, there, length), following in zip(seeds, [*seeds[1:], None]):
-        left = own[here : following[0] if following else here + length + margin]
-        right = source[there : following[1] if following else None]
-        found = [(0, 0, len(left))] if left.tobytes() == right.tobytes() else _align_from(left, right, bool(following))
-        matches += [(here + i, there + j, length) for i, j, length in found]
-    here, there, lengths = np.array(matches).T
-    return np.stack([ranges(here, lengths), ranges(there, lengths)])
-
-
-def _similar_spans(here: np.ndarray, there: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of words covered by stretches of the alignment that are just long enough and similar enough."""
-    lasts = np.searchsorted(here, here + passages.min_words - 1)
-    firsts = np.flatnonzero(lasts < len(here))
-    lasts = lasts[firsts]
-    lengths = np.maximum(here[lasts] - here[firsts], there[lasts] - there[firsts]) + 1
-    similar = (lasts - firsts + 1) / lengths >= passages.min_identity
-    return merge_spans(here[firsts[similar]], here[lasts[similar]] + 1)
-
-
-def _covered(spans: list[tuple[int, int, int]], n_words: int) -> np.ndarray:
-    covered = np.zeros(n_words, bool)
-    for first, after, _ in spans:
-        covered[first:after] = True
-    return covered
-
-
-def _spans_in(spans: pa.ListScalar) -> list[tuple[int, int, int]]:
-    return [tuple(span.values()) for span in spans.as_py() or []]
-
-
-def _find_passages(
-    own: np.ndarray, found: pa.StructArray, known: list[tuple[int, int, int]], passages: Passages
-) -> list[tuple[int, int, int]]:
-    """The first word, the word after the last and the source of each passage. Earlier sources are tried first."""
-    covered, spans = _covered(known, len(own)), list(known)
-    for chain in found:
-        seeds = (chain["matches"].values.to_numpy().reshape(-1, 3) - [0, chain["start"].as_py(), 0]).tolist()
-        if covered[max(seeds[0][0] - passages.margin, 0) : seeds[-1][0] + seeds[-1][2] + passages.margin].all():
-            continue
-        aligned = _align_chain(own, np.frombuffer(chain["words"].as_py(), _WORD), seeds, passages.margin)
-        for first, after in zip(*_similar_spans(*aligned, passages)):
-            if not covered[first:after].all():
-                covered[first:after] = True
-                spans.append((first, after, chain["source_doc"].as_py()))
-    return sorted(spans)
+    Two runs of one repeated word would match at every shift. These keys match them by their ends or their starts.
+    """
+    names, steps = np.maximum(names, ~names), np.arange(len(places))
+    runs = run_bounds(mix(names.view(np.uint64)) + (places - steps).view(np.uint64))
+    ends, starts = np.repeat([runs[1:] - 1, runs[:-1]], np.diff(runs), axis=1)
+    counts = np.minimum([ends - steps, steps - starts], passages.min_words - passages.seed_words)
+    return counts, mix(mix(names.view(np.uint64)) + counts.view(np.uint64))
 
 
-@stored
-def _add_spans(known: DataFrame, found: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
-    """Each document's ``spans``: the ``known`` ones, and those that the chains in ``found`` lead to."""
-
-    def align(batch: pa.RecordBatch) -> Fields:
-        spans = [
-            _find_passages(np.frombuffer(words.as_py(), _WORD), some.values, _spans_in(before), passages)
-            for words, some, before in zip(batch["words"], batch["chains"], batch["spans"])
-        ]
-        return {"number": batch["number"], "spans": spans}
-
-    sources = texts.select(F.col("number").alias("source"), F.col("doc").alias("source_doc"), "words")
-    start = F.greatest(F.col("matches")[1] - passages.margin, F.lit(0))
-    end = F.element_at("matches", -2) + F.element_at("matches", -1) + passages.margin
-    chain = F.struct("source", "source_doc", "matches", start.alias("start"), _words_between(start, end))
-    both = salted_join(found, sources, ["source"], ["number"])
-    listed = both.groupBy("number").agg(F.sort_array(F.collect_list(chain)).alias("chains"))
-    ready = listed.join(texts.select("number", "words"), "number").join(known, "number", "left")
-    return map_batches(ready, lambda batches: map(align, batches), _SPAN_FIELDS).unionByName(
-        known.join(found, "number", "left_anti")
-    )
+def _latest_occurrences(seeds: DataFrame, passages: Passages) -> DataFrame:
+    def sow(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for places, names in (Block(batch.slice(row, 1)).pairs(Kind.NAMED) for row in range(len(batch))):
+            _, (keys_ahead, _) = _in_runs(places, names, passages)
+            yield keys_ahead, places
 
+    return find_repeats(seeds, sow, _count_seeds(seeds), nearest=True)
 
-@stored
-def _open_seeds(matches: DataFrame, spans: DataFrame, passages: Passages) -> DataFrame:
-    """The ``place`` of each matched ``seed`` that lies outside ``spans``, among enough others for a passage.
 
-    Consecutive ones form a run, of which ``run`` are left from this one on. A source is tried at the first
-    seed of the run that it shares, so one that ``follows`` another needs only the sources that join there.
-    """
-    length = passages.seed_words
-    least = passages.least_shared(length)
-
-    def find(batch: pa.RecordBatch) -> Fields:
-        (here, bounds), origins = from_lists(batch["here"]), batch["number"].to_numpy() << _POSITION_BITS
-        places = origins[owners_of(bounds)] | here
-        order = np.argsort(places)
-        places, is_open = places[order], np.zeros(len(order), bool)
-        dense = np.flatnonzero(np.searchsorted(places, places + passages.margin) - np.arange(len(places)) >= least)
-        starts, ends = merge_spans(dense, dense + least)
-        is_open[ranges(starts, ends - starts)] = True
-        for origin, some in zip(origins, batch["spans"]):
-            for first, after, _ in _spans_in(some):
-                is_open[slice(*np.searchsorted(places, [origin + first - length + 1, origin + after]))] = False
-        places, order = places[is_open], order[is_open]
-        steps = np.arange(len(places))
-        runs = run_bounds(places - steps)
-        # Long runs are divided, so that each lies within the margin of its first seed.
-        passed = (steps - np.repeat(runs[:-1], np.diff(runs))) % passages.min_words
-        left = np.minimum(np.repeat(runs[1:], np.diff(runs)) - steps, passages.min_words - passed)
-        needed = (passed == 0) | ~batch["inner"].flatten().to_numpy(zero_copy_only=False)[order]
-        found = {"seed": from_lists(batch["seed"])[0][order], "place": places, "run": left, "follows": passed > 0}
-        return {name: values[needed] for name, values in found.items()}
-
-    fields = "seed long, place long, run long, follows boolean"
-    return map_batches(matches.join(spans, "number", "left"), lambda batches: map(find, batches), fields)
-
-
-class _Contexts:
-    """The words around occurrences of one seed, a row for each. ``sources`` are indexed by their word pairs."""
-
-    def __init__(self, words: np.ndarray, sources: np.ndarray):
-        self._pairs = words[:, :-1] * np.uint32(_PAIR_FACTOR) + words[:, 1:]
-        index = (self._pairs[sources].astype(np.int64) << 31 | sources[:, None]).ravel()
-        index.sort()
-        self._index = index[np.append(True, index[1:] != index[:-1])]
-
-    def like(self, row: int, part: slice, allowed: np.ndarray, least: int) -> np.ndarray:
-        """Those of the first rows that are ``allowed``, and hold ``least`` of the pairs in a ``part`` of ``row``."""
-        if least < 1:
-            return np.flatnonzero(allowed)
-        own = np.sort(self._pairs[row, part.start : part.stop - 1])
-        keys = own.astype(np.int64) << 31
-        starts = self._index.searchsorted(keys)
-        counts = self._index.searchsorted(keys + len(allowed)) - starts
-        if np.count_nonzero(counts) < least:
-            return np.empty(0, int)
-        # The commonest pairs are taken as shared, so the many rows that share only a stock phrase are never listed.
-        granted = least * 5 // 6
-        rare = np.argsort(-counts)[granted:]
-        rows, hits = np.unique(self._index[ranges(starts[rare], counts[rare])] & (2**31 - 1), return_counts=True)
-        rows = rows[(hits >= least - granted) & allowed[rows]]
-        is_own = np.zeros(2**16, bool)
-        is_own[own >> 16] = True
-        return rows[is_own[self._pairs[rows] >> 16].sum(axis=1) >= least]
-
-
-def _match_tile(tile: Fields, passages: Passages, length: int, least_pairs: int) -> Iterator[tuple[int, int, int]]:
-    """Try the earlier occurrences for each open one, until passages settle its run or none is left.
-
-    Gives both places and the length of each match that leads to a passage. ``tile`` is sorted by place.
-    Two repetitions of a single word would match at every shift. They are aligned from where both start and
-    from where both end, and from within one wherever that word alone makes a passage.
+def _windows(block: Block, passages: Passages) -> Iterator[np.ndarray]:
+    """The key of the two ends, the start and the end of each window with enough seeds for a passage, in portions.
+
+    Last comes a place that tells a window from the others of its document.
     """
-    places, words, margin, contexts = tile["place"], tile["words"], passages.margin, None
-    n_earlier, settled = np.searchsorted(places, places & ~_POSITION), set()
-    same = words[:, margin - 1 : margin + passages.min_words + 1] == words[:, margin, None]
-    uniform, within, ample = (same[:, some].all(axis=1) for some in np.s_[1 : length + 1, : length + 2, 1:-1])
-    for row in np.flatnonzero((tile["run"] > 0) & (n_earlier > 0) & (ample | ~within)):
-        earlier = slice(n_earlier[row])
-        allowed = (tile["part"][earlier] == tile["other"][row]) & ~within[earlier]
-        if within[row]:
-            allowed &= ample[earlier] & (places[row] not in settled)
-        elif tile["follows"][row] and not uniform[row]:
-            allowed &= words[earlier, margin - 1] != words[row, margin - 1]
-        if not allowed.any():
-            continue
-        contexts = contexts or _Contexts(words, np.flatnonzero(~within))
-        part = slice(tile["start"][row], tile["end"][row])
-        sources = contexts.like(row, part, allowed, least_pairs)
-        if not len(sources):
-            continue
-        own, here, reach = words[row, part], margin - part.start, None
-        waiting = here + np.flatnonzero([places[row] + step not in settled for step in range(tile["run"][row])])
-        while len(sources) and len(waiting):
-            source, sources = sources[0], sources[1:]
-            theirs, there = words[source, tile["start"][source] : tile["end"][source]], margin - tile["start"][source]
-            n_equal, n_waiting = _equal_prefix(own[here:], theirs[there:]), len(waiting)
-            firsts, afters = _similar_spans(*_align_chain(own, theirs, [[here, there, n_equal]], margin), passages)
-            for first, after in zip(firsts, afters):
-                waiting = waiting[(waiting + length <= first) | (waiting >= after)]
-            if len(waiting) < n_waiting:
-                settled.update((places[row] - here + ranges(firsts, afters - firsts)).tolist())
-                yield places[row], places[source], n_equal
-            if len(sources) > _FEW_SOURCES and len(waiting):
-                if reach is None:
-                    reach = np.zeros(len(allowed), int)
-                    forwards = extension_lengths(own[here + length :], words[sources, margin + length :])
-                    backwards = extension_lengths(own[:here][::-1], words[sources, :margin][:, ::-1])
-                    reach[sources] = (here + length + forwards) * (backwards + length + forwards >= passages.min_words)
-                sources = sources[reach[sources] > waiting[0]]
-
-
-def _tiles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Fields]:
-    """The columns of each run of rows with one ``seed`` and ``tile``. ``words`` are padded to line up the seeds."""
-
-    def pieces() -> Iterator[Fields]:
-        for batch in batches:
-            columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            words, steps = np.zeros((len(batch), width), _WORD), np.arange(width)
-            filled = (steps >= columns["start"][:, None]) & (steps < columns["end"][:, None])
-            words[filled] = np.frombuffer(b"".join(columns["words"]), _WORD)
-            columns["words"] = words
-            for first, after in pairwise(np.union1d(run_bounds(columns["seed"]), run_bounds(columns["tile"]))):
-                yield {name: values[first:after] for name, values in columns.items()}
-
-    for _, group in groupby(pieces(), lambda piece: (piece["seed"][0], piece["tile"][0])):
-        first, *more = group
-        yield {name: np.concatenate([piece[name] for piece in (first, *more)]) for name in first} if more else first
+    (places, names), length = block.pairs(Kind.NAMED), passages.seed_words
+    ((ahead, behind), keys), numbers = _in_runs(places, names, passages), np.arange(len(places))
+    shortest, longest = places + (passages.min_words - length), places + (passages.margin - length)
+    nearest = np.maximum(places.searchsorted(shortest), numbers + passages.least_shared(length) - 1)
+    # A window takes no more than it needs of a run at its end, or of a passage that was found already.
+    opens_any, closes_any = (ahead == 0) & (names >= 0), (behind == 0) & (names >= 0)
+    counts = np.maximum(places.searchsorted(np.where(opens_any, longest, shortest), "right") - nearest, 0)
+    # The windows within a long run are all the same, and a few of them cover it.
+    fills = np.pad(ahead == passages.min_words - length, 1)
+    counts[fills[:-2] & fills[1:-1] & fills[2:] & ((places & POSITION) % passages.min_words > 0)] = 0
+    before = bounds_of(counts)
+    for some in (slice(*edges) for edges in pairwise(run_bounds(before[:-1] // (BLOCK_NUMBERS * NUMBER_WORDS)))):
+        first, last = np.repeat(numbers[some], counts[some]), ranges(nearest[some], counts[some])
+        labels = places[first] & ~POSITION | np.arange(before[some.start], before[some.stop]) & POSITION
+        stays = ((names[first] >= 0) | (names[last] >= 0)) & (closes_any[last] | (places[last] == shortest[first]))
+        first, last = first[stays], last[stays]
+        ends = mix(keys[0, first] * _SEED_FACTOR + keys[1, last]).view(np.int64)
+        yield np.stack([ends, places[first], places[last] + length, labels[stays]])
 
 
 @stored
-def _match_open_seeds(seeds: DataFrame, open_seeds: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
-    """Chains of one match each, from the open occurrences of ``seeds`` to any earlier ones.
-
-    The occurrences of a frequent seed are dealt into parts, and every two parts meet in one *tile*.
-    """
-    length, least_pairs, margin = passages.seed_words, passages.least_shared(2), passages.margin
+def _shared_windows(seeds: DataFrame, passages: Passages) -> DataFrame:
+    """The ``start`` and ``end`` of each window whose two ``ends`` a window of another document has too."""
+
+    def sow(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for row in range(len(batch)):
+            yield from ((some[0].view(np.uint64), some[3]) for some in _windows(Block(batch.slice(row, 1)), passages))
+
+    def pick(block: Block) -> Fields:
+        shared, _ = block.repeats()
+        picked = [some[:3, np.isin(some[3], shared)] for some in _windows(block, passages)]
+        return dict(zip(("ends", "start", "end"), np.hstack(picked)))
+
+    n_lengths = passages.margin - passages.min_words + 1
+    repeats = find_repeats(seeds, sow, n_lengths * _count_seeds(seeds), nearest=True)
+    return map_blocks([repeats, seeds], pick, "ends long, start long, end long")
+
+
+def _sketches(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    present = np.zeros((len(starts), _SKETCH_BITS), bool)
+    present[np.repeat(np.arange(len(starts)), lengths), words[ranges(starts, lengths)] % _SKETCH_BITS] = True
+    return np.packbits(present, axis=1).view(np.uint64)
+
+
+def _match_tiles(tiles: pa.RecordBatch, passages: Passages) -> Iterator[Fields]:
+    """The windows that an earlier one in their ``tile`` makes a passage from end to end. They are sorted by place."""
+    words, bounds = from_binary(tiles["words"], _WORD)
+    tile, start, end, part, other = (tiles[name].to_numpy() for name in ("tile", "start", "end", "part", "other"))
+    heads = _sketches(words, bounds[:-1], np.full(len(tiles), passages.min_words))
+    lacking, n_edits = ~_sketches(words, bounds[:-1], np.diff(bounds)), passages.min_words - passages.least_shared(1)
+    tile_runs = run_bounds(tile)
+    document_runs = np.union1d(tile_runs, run_bounds(start >> POSITION_BITS))
+    untried, own_first = (np.repeat(runs[:-1], np.diff(runs)) for runs in (tile_runs, document_runs))
+
+    n_tries = 1
+    while len(waiting := np.flatnonzero(untried < own_first)):
+        counts = np.minimum((own_first - untried)[waiting], min(n_tries, _PAIRS_AT_ONCE // len(waiting) + 1))
+        pairs = np.stack([np.repeat(waiting, counts), ranges(untried[waiting], counts)])
+        untried[waiting], n_tries = untried[waiting] + counts, min(4 * n_tries, _PAIRS_AT_ONCE)
+        # Each word that the earlier window lacks altogether costs an edit.
+        may_align = np.bitwise_count(heads[pairs[0]] & lacking[pairs[1]]).sum(axis=1) <= n_edits
+        pairs = pairs[:, may_align & (other[pairs[0]] == part[pairs[1]])]
+        if pairs.size:
+            chained, *chains = chain_ends(np.stack([bounds[pairs], bounds[pairs + 1]]), passages)
+            edges = np.stack([bounds[pairs[:, chained]], bounds[pairs[:, chained] + 1]])
+            rows, *span = similar_spans((words, words), edges, *chains, passages)
+            whole = pairs[:, chained[rows[(edges[:, 0, rows] == span).all(axis=0)]]]
+            own, source = whole[:, run_bounds(whole[0])[:-1]]
+            untried[own] = own_first[own]
+            yield keys_at(tiles, own) | {"start": start[own], "end": end[own], "source_doc": tiles["doc"].take(source)}
+
+
+def _window_passages(windows: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
+    """Very many windows with the same ends are dealt into parts, and every two parts meet in one *tile*."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-        tiles = _tiles(batches, 2 * margin + length)
-        for found in batched((one for tile in tiles for one in _match_tile(tile, passages, length, least_pairs)), 4096):
-            here, there, lengths = np.array(found).T
-            triples = np.stack([here & _POSITION, there & _POSITION, lengths], axis=1)
-            yield {"number": here >> _POSITION_BITS, "source": there >> _POSITION_BITS, "matches": triples.tolist()}
-
-    n_parts = F.ceil((F.size("later") + 1) / _PART_ROWS).alias("n_parts")
-    places = seeds.select("seed", n_parts, F.explode(F.array_append("later", F.col("seed"))).alias("place"))
-    places = places.join(open_seeds.drop("seed"), "place", "left").fillna({"run": 0, "follows": False})
-    worded = places.withColumn("number", _number_at("place")).join(texts, "number")
-    paired = worded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-    here, part = F.col("place").bitwiseAND(_POSITION).cast("int"), F.pmod(F.xxhash64("place"), F.col("n_parts"))
-    tiled = paired.select(
-        *("seed", "place", "run", "follows", "other", part.alias("part")),
-        (F.least(part, "other") * F.col("n_parts") + F.greatest(part, "other")).alias("tile"),
-        F.greatest(margin - here, F.lit(0)).alias("start"),
-        (margin + F.least(F.col("n_words") - here, F.lit(length + margin))).alias("end"),
-        _words_between(F.greatest(here - margin, F.lit(0)), here + length + margin),
+        return (found for tiles in whole_groups(batches, "tile") for found in _match_tiles(tiles, passages))
+
+    crowded = store(windows.groupBy("ends").agg(F.count("*").alias("n")).where(F.col("n") > _PART_ROWS), "crowded")
+    number, position = F.shiftright("start", POSITION_BITS), F.col("start").bitwiseAND(POSITION)
+    n_parts = F.coalesce(F.ceil(F.col("n") / _PART_ROWS), F.lit(1))
+    tiled = (
+        salted_join(windows, crowded, ["ends"], ["start"], "left", counts=crowded)
+        .withColumn("number", number)
+        .join(_among(texts, windows.select(number)), "number")
+        .withColumn("words", _words_between(position, position + F.col("end") - F.col("start")))
+        .withColumn("part", F.pmod(F.xxhash64("start"), n_parts))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .withColumn("tile", F.xxhash64("ends", F.least("part", "other"), F.greatest("part", "other")))
+        .select("tile", *KEY, "start", "end", "part", "other", "words")
     )
-    ordered = tiled.repartition("seed", "tile").sortWithinPartitions("seed", "tile", "place")
-    return map_batches(ordered, match, _CHAIN_FIELDS)
-
-
-@stored
-def _other_chains(
-    seeds: DataFrame, open_seeds: DataFrame, texts: DataFrame, n_words: int, passages: Passages
-) -> DataFrame:
-    """The chains of the open seeds. Each pass shuffles about as many words as the corpus has, to bound the disk."""
-    wanted = store(seeds.join(open_seeds.select("seed").distinct(), "seed", "left_semi"), "wanted")
-    n_places = wanted.agg(F.sum(F.size("later") + 1)).first()[0] or 1
-    n_passes = ceil(n_places * 2 * passages.margin / max(n_words, _PASS_WORDS))
-    shares = (wanted.where(F.pmod(F.xxhash64("seed"), F.lit(n_passes)) == share) for share in range(n_passes))
-    return reduce(DataFrame.unionByName, (_match_open_seeds(some, open_seeds, texts, passages) for some in shares))
+    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "start", "end")
+    return map_batches(ordered, match, _PASSAGE_FIELDS)
 
 
 @stored
 def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     texts = _numbered_words(docs)
-    n_words = texts.agg(F.sum("n_words")).first()[0] or 0
-    seeds = _shared_seeds(texts, n_words, passages.seed_words)
-    matches = _matches(seeds)
-    nothing = docs.sparkSession.createDataFrame([], _SPAN_FIELDS).limit(0)
-    spans = _add_spans(nothing, _first_chains(matches, passages), texts, passages)
-    others = _other_chains(seeds, _open_seeds(matches, spans, passages), texts, n_words, passages)
-    spans = _add_spans(spans, others, texts, passages)
-    return spans.where(F.size("spans") > 0).join(texts, "number").select(*KEY, "spans")
+    firsts = _first_occurrences(texts, passages.seed_words)
+    found = _seeded_passages(firsts, texts, passages)
+
+    seeds = _remaining_seeds(firsts, found, passages)
+    latest = _latest_occurrences(seeds, passages)
+    found = found.unionByName(_seeded_passages(latest, texts, passages))
+
+    windows = _shared_windows(_remaining_seeds(latest, found, passages, seeds), passages)
+    found = found.unionByName(_window_passages(windows, texts, passages))
+    span = F.array("source_doc", *(F.col(name).bitwiseAND(POSITION) for name in ("start", "end")))
+    return found.groupBy(*KEY).agg(F.flatten(F.collect_set(span)).alias("spans"))
+
+
+def _attributed(spans: list[list[int]]) -> list[list[int]]:
+    """Join the overlapping spans of each source, and drop those that the earlier sources cover anyway."""
+    joined: list[list[int]] = []
+    for source, first, after in sorted(spans):
+        if joined and joined[-1][2] == source and first <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], after)
+        else:
+            joined.append([first, after, source])
+    covered, kept = bytearray(max(after for _, after, _ in joined)), []
+    for first, after, source in joined:
+        if covered.find(0, first, after) >= 0:
+            covered[first:after] = b"\1" * (after - first)
+            kept.append([first, after, source])
+    return sorted(kept)
+
+
+def _cut_out(chunk: pa.RecordBatch) -> Fields:
+    texts, (spans, bounds) = chunk["text"].to_pylist(), from_lists(chunk["spans"])
+    words, repeats = Words(texts), [[] for _ in texts]
+    for row in np.flatnonzero(np.diff(bounds)).tolist():
+        kept, reached = [], 0
+        for first, after, source in _attributed(spans[bounds[row] : bounds[row + 1]].reshape(-1, 3).tolist()):
+            start, end = words.span(row, first, after - 1)
+            repeats[row].append((start, end, after - first, source))
+            kept.append(texts[row][reached:start])
+            reached = max(reached, end)
+        texts[row] = "".join([*kept, texts[row][reached:]])
+    n_removed = np.diff(words.characters.bounds) - 1 - list(map(len, texts))
+    return {"repeats": repeats, "kept_text": texts, "n_removed": n_removed}
 
 
 def remove_fuzzy_repeats(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
     """Cut out of each document the passages that it shares with a document that has a smaller ``doc_id``.
 
+    No passage stays in two documents if it has 50 to 62 words in both and starts and ends with four equal words,
+    other than one word four times. Longer passages consist of such. One that is long enough only by its edited
+    ends is found if its source is the first or the latest earlier document to have seven of its seeds.
+
     The first occurrence stays, and so do repeats within one document. Rows with equal ids and texts are
-    one document here, and get the same result. Null and short texts have no passages. Adds:
+    one document here, and get the same result; other rows with one id go by a hash of their texts, and rows
+    without an id come last. Null and short texts have no passages. A text must fit in a task, which takes
+    up to 30 times its size. Adds:
 
-    - ``repeats``: each passage's ``start`` and ``end`` in code points, its ``n_words`` and its ``source_id``;
+    - ``repeats``: each passage's ``start`` and ``end`` in code points, its ``n_words`` and its ``source_id``,
+      which is the least of the sources that were found;
     - ``kept_text``: the text without them, and ``n_removed``, the code points that it lost.
     """
-
-    def cut_out(chunk: pa.RecordBatch) -> Fields:
-        texts, repeats = chunk["text"].to_pylist(), [[] for _ in range(len(chunk))]
-        rows = np.flatnonzero(chunk["spans"].is_valid().to_numpy(zero_copy_only=False))
-        words = Words([texts[row] for row in rows])
-        for number, row in enumerate(rows):
-            for first, after, source in _spans_in(chunk["spans"][row]):
-                repeats[row].append((*words.span(number, first, after - 1), after - first, source))
-            starts, ends = merge_spans(*np.array(repeats[row], int).reshape(-1, 4).T[:2])
-            texts[row] = "".join(texts[row][start:end] for start, end in zip([0, *ends], [*starts, None]))
-        return {"repeats": repeats, "kept_text": texts}
-
-    joined = enclose(docs, *key_columns()).join(_repeated_spans(docs, passages), list(KEY), "left")
-    fields = "repeats array<struct<start: long, end: long, n_words: long, source_id: long>>, kept_text string"
-    text = valid_text("row.text")
-    cut = joined.withColumn("cut", per_text(cut_out, fields, text.alias("text"), "spans"))
+    joined = enclose(docs, *key_columns()).join(_repeated_spans(docs, passages).hint("merge"), list(KEY), "left")
+    text, is_cut = valid_text("row.text"), F.isnotnull("spans")
+    fields = "repeats array<struct<start: long, end: long, n_words: long, source_id: long>>"
+    inputs = F.when(is_cut, text).otherwise("").alias("text"), "spans"
+    cut = joined.withColumn("cut", per_text(_cut_out, f"{fields}, kept_text string, n_removed long", *inputs))
     results = {
         "repeats": F.transform("cut.repeats", lambda one: one.withField("source_id", id_of(one["source_id"]))),
-        "kept_text": F.col("cut.kept_text"),
-        "n_removed": (F.length(text) - F.length("cut.kept_text")).cast("long"),
+        "kept_text": F.when(is_cut, F.col("cut.kept_text")).otherwise(text),
+        "n_removed": F.col("cut.n_removed"),
     }
     return disclose(cut, results)

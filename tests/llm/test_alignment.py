@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +15,7 @@ from tagrhythm.llm.alignment import GAP, MATCH, MISMATCH, anchored_matches, smit
 from tagrhythm.llm.chaining import Match, chain_scores, chains, merge_matches
 from tagrhythm.llm.decontamination import drop_contaminated, find_contamination
 from tagrhythm.llm.fuzzy_repeats import remove_fuzzy_repeats
+from tagrhythm.llm.words import Words
 from tests.llm.samples import as_on_a_cluster, documents, edit, in_order, odd_documents, prose
 
 WORDS = st.lists(st.integers(0, 3), max_size=12)
@@ -34,9 +38,12 @@ def test_smith_waterman_finds_the_best_score_and_where_it_lies(item, passage):
 
 
 def test_anchored_alignment_bridges_edits_and_stops_at_its_best():
-    left, right = np.array([1, 2, 9, 3, 4, 10, 11, 12, 5]), np.array([1, 2, 3, 4, 20, 21, 22, 5])
-    assert anchored_matches(left, right, False) == [(0, 0), (1, 1), (3, 2), (4, 3)]
-    assert anchored_matches(left, right, True) == [(0, 0), (1, 1), (3, 2), (4, 3), (8, 7)]
+    words, equal = (np.array([1, 2, 9, 3, 4, 10, 11, 12, 5]), np.array([1, 2, 3, 4, 20, 21, 22, 5])), {}
+    for to_the_end in (False, True):
+        _, places = anchored_matches(words, np.zeros((2, 1), int), np.array([[9], [8]]), 1, to_the_end)
+        equal[to_the_end] = sorted(zip(*places))
+    assert equal[False] == [(0, 0), (1, 1), (3, 2), (4, 3)]
+    assert equal[True] == [(0, 0), (1, 1), (3, 2), (4, 3), (8, 7)]
 
 
 @settings(deadline=None)
@@ -60,11 +67,14 @@ def test_a_chain_skips_matches_out_of_order():
 
 
 def test_fuzzy_passages_go_from_all_but_their_first_document(spark):
+    def framed(n: int, passage: str) -> str:
+        return f"{prose(n, 30)} a{n} [{passage}] z{n} {prose(n + 500, 30)}"
+
     source = prose(1, 900).split()
     exact, short, long = (" ".join(source[a:b]) for a, b in ((10, 60), (100, 149), (200, 500)))
     shifted = " ".join([*source[600:640], "an", "insertion", *source[640:680], *source[683:720]])
     passages = [exact, short, edit(long, 15), edit(long, 3), shifted.upper(), *[exact] * 300]
-    texts = [" ".join(source), *(f"{prose(n, 30)} [{one}] {prose(n + 500, 30)}" for n, one in enumerate(passages, 10))]
+    texts = [" ".join(source), *(framed(n, one) for n, one in enumerate(passages, 10))]
     rows = [*enumerate(texts), (500, texts[0]), *odd_documents(), (None, long)]
     with as_on_a_cluster(spark):
         found = in_order(remove_fuzzy_repeats(documents(spark, rows)), rows)
@@ -72,7 +82,7 @@ def test_fuzzy_passages_go_from_all_but_their_first_document(spark):
     assert cut == [False, True, False, True, False, *[True] * 302, *[False] * len(odd_documents()), True]
     for row in found[1 : len(texts)]:
         if row["repeats"]:
-            assert row["kept_text"] == f"{prose(row['place'] + 9, 30)} [] {prose(row['place'] + 509, 30)}"
+            assert row["kept_text"] == framed(row["place"] + 9, "")
     assert [(one["n_words"], one["source_id"]) for one in found[1]["repeats"]] == [(50, 0)]
     assert found[len(texts)]["kept_text"] == ""
     assert all(len(row["kept_text"]) + row["n_removed"] == len(row["text"] or "") for row in found)
@@ -126,6 +136,51 @@ def test_an_item_of_common_words_is_found_by_any_excerpt_and_without_its_rarest_
     assert [row["contaminated"] for row in found] == [False, *[True] * len(copies)]
 
 
+def test_a_stock_phrase_flags_nothing_but_a_verbatim_short_item_does(spark):
+    # The questions and the texts around them are made up for the test.
+    items = ["What is the capital of France?", "Who wrote the little book?", "zyzzyva quokka", "the"]
+    texts = [
+        "I never knew what is the best way to bake bread at home.",
+        "Lima is the capital of Peru, and what is the capital of Chile?",
+        "Who wrote the little book? And what is the capital of France?",
+        "A zyzzyva quokka is neither a quokka nor a zyzzyva.",
+    ]
+    tests, rows = benchmark(spark, [{"item_id": n, "text": text} for n, text in enumerate(items)]), [*enumerate(texts)]
+    found = in_order(find_contamination(documents(spark, rows), tests), rows)
+    assert [[leak["item_id"] for leak in row["leaks"]] for row in found] == [[], [], [0, 1], [2]]
+
+
+# These edits are made up for the test.
+EDITS = {
+    "every third replaced": lambda n, word, draw: f"x{n}" if n % 3 == 2 else word,
+    "every third deleted": lambda n, word, draw: "" if n % 3 == 2 else word,
+    "inserted after every second": lambda n, word, draw: f"{word} x{n}" if n % 2 else word,
+    "every second replaced": lambda n, word, draw: f"x{n}" if n % 2 else word,
+    "three in ten at random": lambda n, word, draw: draw.choice([word] * 7 + ["", f"x{n}", f"{word} x{n}"]),
+}
+
+
+def test_seeds_lead_to_the_copies_that_aligning_all_documents_with_all_items_accepts(spark, data_dir):
+    draw, items = random.Random(0), pq.read_table(f"{data_dir}/benchmark.parquet")["text"].to_pylist()[:20]
+    numbered = [list(enumerate(item.split())) for item in items]
+    edited = [" ".join(alter(*word, draw) for word in words) for alter in EDITS.values() for words in numbered]
+    rows = [*enumerate([*edited, *pq.read_table(f"{data_dir}/documents.parquet")["text"].to_pylist()[:100]])]
+    tests = benchmark(spark, [{"item_id": number, "text": text} for number, text in enumerate(items)])
+    found = in_order(find_contamination(documents(spark, rows), tests), rows)
+    found = {(row["doc_id"], leak["item_id"]) for row in found for leak in row["leaks"]}
+    texts, items = ([Words([text]).hashes for text in side] for side in ([text for _, text in rows], items))
+    accepted = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if smith_waterman(item, text)[0] >= min(len(item), 26)
+    }
+    assert found <= accepted and len(accepted) > 70
+    for number in range(len(EDITS)):
+        alike = {pair for pair in accepted if pair[0] // len(items) == number}
+        assert len(alike & found) >= 0.9 * len(alike)
+
+
 def test_no_documents_or_no_items(spark):
     assert remove_fuzzy_repeats(documents(spark, [])).collect() == []
     assert find_contamination(documents(spark, []), benchmark(spark, [{"item_id": 1, "text": "a b c"}])).collect() == []

@@ -3,27 +3,56 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-
-from tagrhythm.llm import fuzzy_repeats
-from tagrhythm.llm.alignment import anchored_matches, extension_lengths
-from tagrhythm.llm.fuzzy_repeats import Passages, _similar_spans, remove_fuzzy_repeats
-from tagrhythm.llm.words import Words
+from pyspark.sql import functions as F
+
+from tagrhythm.llm import fuzzy_repeats, steps
+from tagrhythm.llm.alignment import anchored_matches
+from tagrhythm.llm.arrays import mix
+from tagrhythm.llm.fuzzy_repeats import remove_fuzzy_repeats
+from tagrhythm.llm.occurrences import POSITION_BITS, Kind, find_repeats, map_blocks
+from tagrhythm.llm.passages import Passages, similar_spans
 from tests.llm.samples import as_on_a_cluster, documents, edit, in_order, prose
 
 
+def aligned_columns(left, right, to_the_end=True):
+    """The textbook alignment: for each column its two places, or None where it isn't two equal words."""
+    table = [[-j for j in range(len(right) + 1)]]
+    for i, word in enumerate(left):
+        row = [-i - 1]
+        for j, other in enumerate(right):
+            row.append(max(table[i][j] + (2 if word == other else -1), table[i][j + 1] - 1, row[j] - 1))
+        if not to_the_end and max(row) < max(map(max, table)) - 12:
+            break
+        table.append(row)
+    i, j = (len(left), len(right)) if to_the_end else divmod(int(np.argmax(table)), len(right) + 1)
+    columns = []
+    while i and j:
+        equal = left[i - 1] == right[j - 1]
+        diagonal = table[i][j] == table[i - 1][j - 1] + (2 if equal else -1)
+        upwards = table[i][j] == table[i - 1][j] - 1
+        i, j = i - (diagonal or upwards), j - (diagonal or not upwards)
+        columns.append((i, j) if diagonal and equal else None)
+    return columns[::-1]
+
+
 def kept_by_all_pairs(texts):
-    """The words that stay if each text is aligned in full with every earlier one, without seeds."""
-    hashes, kept = [Words([text]).hashes for text in texts], []
-    for number, own in enumerate(hashes):
-        stays = np.ones(len(own), bool)
-        for source in hashes[:number]:
-            pairs = np.array(anchored_matches(own, source, True), int).reshape(-1, 2)
-            for first, after in zip(*_similar_spans(*pairs.T, Passages())):
-                stays[first:after] = False
-        kept.append(np.array(texts[number].split())[stays].tolist())
+    """The words that stay if each text is aligned in full with every earlier one, without seeds or chains."""
+    spelled, kept = [text.split() for text in texts], []
+    for number, own in enumerate(spelled):
+        gone = set()
+        for source in (source for source in spelled[:number] if (Counter(own) & Counter(source)).total() >= 40):
+            equal = [(column, pair[0]) for column, pair in enumerate(aligned_columns(own, source)) if pair]
+            for first, (first_column, first_word) in enumerate(equal):
+                last = next((n for n, (_, word) in enumerate(equal) if word >= first_word + 49), None)
+                if last and (last - first + 1) / (equal[last][0] - first_column + 1) >= 0.8:
+                    gone.update(range(first_word, equal[last][1] + 1))
+        kept.append([word for place, word in enumerate(own) if place not in gone])
     return kept
 
 
@@ -41,6 +70,15 @@ def replaced(text, places):
     return " ".join(f"{word}0" if place in places else word for place, word in enumerate(text.split()))
 
 
+def shuffled_in_and_out(text, every, draw):
+    """Delete one word and insert another in every so many, away from the ends."""
+    words = text.split()
+    for start in range(4, len(words) - every - 3, every):
+        del words[start + draw.randrange(every)]
+        words.insert(start + draw.randrange(every), f"new{start}")
+    return " ".join(words)
+
+
 def test_short_passages_go_down_to_the_least_identity(spark):
     draw, passages = random.Random(0), []
     for n_words in (50, 55, 60, 80, 100):
@@ -48,6 +86,9 @@ def test_short_passages_go_down_to_the_least_identity(spark):
             even, uneven = (prose(len(passages) + n, n_words) for n in range(2))
             places = draw.sample(range(4, n_words - 4), n_words // every)
             passages += [even, edit(even, every, len(passages)), uneven, replaced(uneven, places)]
+    for every in (6, 7, 9, 10, 12):
+        for seed in range(600 + 10 * every, 604 + 10 * every):
+            passages += [prose(seed, 60), shuffled_in_and_out(prose(seed, 60), every, random.Random(seed))]
     # Ten edits that leave the fewest seeds, and then one edit too many.
     passages += [prose(500, 50), replaced(prose(500, 50), range(3, 40, 4))]
     passages += [prose(501, 50), replaced(prose(501, 50), range(3, 44, 4))]
@@ -61,15 +102,20 @@ def test_short_passages_go_down_to_the_least_identity(spark):
 def test_earlier_fragments_do_not_hide_the_source_of_a_passage(spark, monkeypatch, in_parts):
     if in_parts:
         monkeypatch.setattr(fuzzy_repeats, "_PART_ROWS", 8)
-        monkeypatch.setattr(fuzzy_repeats, "_PASS_WORDS", 2**15)
     passages = []
     for seed in range(6):
         whole = prose(seed, 55)
         fragments = [" ".join(whole.split()[first : first + 49]) for first in ((0, 6, 3, 3, 3) if seed % 2 else (3,))]
         passages += [*fragments, *[whole] * 20, edit(whole, 5, seed)]
+    # Here fragments also lie between all copies, and so do texts with the same two ends and another middle.
+    whole = prose(6, 58).split()
+    for seed in range(12):
+        copy = replaced(" ".join(whole), random.Random(seed).sample(range(4, 54), 9 * (seed > 0)))
+        decoys = [*whole[:15], prose(seed + 50, 28), *whole[-15:]], whole[:49], whole[9:]
+        passages += [*map(" ".join, decoys), copy]
     kept = kept_words(spark, framed(passages))
     assert kept == kept_by_all_pairs(framed(passages))
-    assert sum(len(words) == 4 for words in kept) == 6 * 20
+    assert sum(len(words) == 4 for words in kept) == 6 * 20 + 9
 
 
 def test_a_repeated_word_goes_once_an_earlier_document_has_enough_of_it(spark):
@@ -77,9 +123,69 @@ def test_a_repeated_word_goes_once_an_earlier_document_has_enough_of_it(spark):
     assert [words.count("la") for words in kept] == [10, 45, 55, 49, 0, 0]
 
 
-def test_extending_many_at_once_reaches_as_far_as_one_by_one():
+@pytest.mark.parametrize("to_the_end", [False, True])
+def test_aligning_many_at_once_gives_the_textbook_alignments(to_the_end):
+    draw = np.random.default_rng(0)
+    for n_symbols, step in ((1, 1), (3, -1), (12, 1), (40, -1)):
+        words, lengths = draw.integers(n_symbols, size=(2, 400)), draw.choice([0, 1, 5, 30, 62, 70], (2, 40))
+        origins = draw.integers(100, 300, (2, 40))
+        expected = []
+        for pair in range(40):
+            places = [origins[side, pair] + step * np.arange(lengths[side, pair]) for side in (0, 1)]
+            columns = aligned_columns(words[0, places[0]].tolist(), words[1, places[1]].tolist(), to_the_end)
+            expected += [(pair, places[0][i], places[1][j]) for i, j in filter(None, columns)]
+        pairs, places = anchored_matches(words, origins, lengths, step, to_the_end)
+        assert sorted(zip(pairs, *places)) == sorted(expected)
+
+
+@pytest.mark.parametrize("nearest", [False, True])
+def test_occurrences_find_their_partners_and_a_busy_key_sends_one_delegate_per_chunk(spark, nearest):
     draw = np.random.default_rng(0)
-    for n_symbols, n_words in ((1, 62), (3, 62), (12, 62), (40, 30), (5, 0)):
-        left, rights = draw.integers(n_symbols, size=n_words), draw.integers(n_symbols, size=(40, 62))
-        expected = [max((i + 1 for i, _ in anchored_matches(left, right, False)), default=0) for right in rights]
-        assert extension_lengths(left, rights).tolist() == expected
+    places = (np.arange(60)[:, None] * 100 << POSITION_BITS | np.arange(50)).ravel()
+    keys = draw.integers(1, 2_000, len(places)) * (draw.random(len(places)) > 1 / 3)
+    cuts = 50 * np.array([5, 11, 21, 31, 41, 52])
+    chunks = np.hsplit(np.stack([mix(keys.view(np.uint64)).view(np.int64), places]), cuts)
+    rows = spark.createDataFrame(pa.table({"chunk": [chunk.tolist() for chunk in chunks]}))
+
+    def sow(batch):
+        return ((np.array(keys).view(np.uint64), np.array(places)) for keys, places in batch["chunk"].to_pylist())
+
+    repeats = find_repeats(rows, sow, len(keys), nearest, n_passes=2)
+    found = dict(map_blocks([repeats], lambda block: dict(zip("ab", block.repeats())), "a long, b long").collect())
+    numbers = places >> POSITION_BITS
+    assert sorted(found) == [place for place, key in zip(places, keys) if len(set(numbers[keys == key])) > 1]
+    for place, key, number in zip(places, keys, numbers):
+        if len(earlier := places[(keys == key) & (numbers < number)]):
+            assert found[place] == earlier[-1 if nearest else 0]
+        else:
+            assert found.get(place, place) >> POSITION_BITS >= number
+    n_answers = repeats.where(F.col("kind") == int(Kind.ANSWER)).agg(F.sum(F.length("packed") / 16)).first()[0]
+    assert n_answers <= len(found) - (keys == 0).sum() + len(chunks)
+
+
+def test_a_phrase_of_40_words_costs_rows_in_proportion_to_its_documents(spark, monkeypatch):
+    write, sizes = steps._write, []
+
+    def counting(rows, location):
+        written = write(rows, location)
+        sizes[-1][location.split("-")[-2]] += written.count()
+        return written
+
+    monkeypatch.setattr(steps, "_write", counting)
+    for n_docs in (500, 2_000):
+        sizes.append(Counter())
+        rows = [(n, f"{prose(n, 30)} {prose(-1, 40, 'xyz')} {prose(n + 5_000, 30)}") for n in range(n_docs)]
+        remove_fuzzy_repeats(documents(spark, rows))
+        assert n_docs <= sizes[-1]["chains"] <= 2 * n_docs and sizes[-1]["shared_windows"] == 0
+    assert sizes[1].total() < 4.1 * sizes[0].total() and sizes[1]["repeated_spans"] == 0
+
+
+def test_aligning_a_copy_of_a_million_words_takes_under_30_times_its_size():
+    words = np.random.default_rng(0).integers(2**32, size=10**6, dtype=np.uint32)
+    edges, match = np.array([[[0], [0]], [[10**6], [10**6]]]), np.array([[9], [9], [10**6 - 20]])
+    tracemalloc.start()
+    try:
+        spans = similar_spans((words, words), edges, match, np.arange(2), Passages())
+        assert np.ravel(spans).tolist() == [0, 0, 10**6] and tracemalloc.get_traced_memory()[1] < 30 * 6 * 10**6
+    finally:
+        tracemalloc.stop()

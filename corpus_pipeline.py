@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir`` is the
 folder with the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return the
-columns that they got, whatever their names, and a table without rows passes through every stage.
+columns that they got, whatever their names, and a table without rows passes through every stage. Every stage
+works on a very long text whole, in one task, which takes up to about 20 times its size.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagrhythm.llm.corpus import disclose, enclose
 from tagrhythm.llm.decontamination import drop_contaminated
-from tagrhythm.llm.exact_repeats import remove_exact_repeats
+from tagrhythm.llm.exact_repeats import PASSAGE_BYTES, remove_exact_repeats
 from tagrhythm.llm.packing import pack_documents
 from tagrhythm.llm.quality import fit_quality
 from tagrhythm.llm.queries import MIN_SCORE, default_tokenizer_file, read_labels, read_table
@@ -23,25 +24,32 @@ from tagrhythm.llm.steps import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. That includes null, empty and blank texts."""
+    """Drop what the quality classifier rejects. That includes null, empty and blank texts.
+
+    All lines of a very long text count, a score at the threshold passes, and repeated rows stay or go together.
+    """
     model = fit_quality(docs, read_labels(spark, sf_dir, "quality"))
     return disclose(model.score(enclose(docs, F.col("text"))).where(F.col("quality") >= MIN_SCORE), {})
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group. Of repeated rows, one stays."""
+    """Keep the document with the least id of each SimHash group; one without an id comes last.
+
+    Of repeated rows, one stays. Null, empty and blank texts are one group, and all words of a very long text count.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and count ``n_chars`` anew.
+    """Cut out every string of 250 bytes that occurs twice, as a passage of 50 words has, and recount ``n_chars``.
 
-    A document goes if the cuts leave nothing but white space. One without cuts stays exactly as it is.
+    A document goes if the cuts leave nothing but white space, as they do of repeated rows of that length. One
+    without cuts stays exactly as it is, also with a null or empty text. A very long text also loses its own repeats.
     """
     # The text travels once, beside the row rather than also in it.
     without_text = F.col("row").withField("text", F.lit(""))
     enclosed = enclose(docs, F.col("doc_id"), F.col("text")).withColumn("row", without_text)
-    cut = remove_exact_repeats(enclosed)
+    cut = remove_exact_repeats(enclosed, PASSAGE_BYTES)
     is_whole = F.col("n_removed") == 0
     changes = {"text": F.when(is_whole, F.col("text")).otherwise(F.col("kept_text"))}
     if "n_chars" in docs.columns:
@@ -50,12 +58,19 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or held one until it was cut out as a repeat.
+
+    Null and empty texts hold none, a very long text goes for one item anywhere, and repeated rows go together.
+    """
+    benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return drop_contaminated(docs, benchmark, originals=originals)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is the end token alone, a very long one has many pieces, and each repeated row is packed.
+    """
     return pack_documents(docs, default_tokenizer_file())
 
 

@@ -158,7 +158,8 @@ def _rare_seeds(items: DataFrame, counts: np.ndarray, matching: Matching) -> Dat
     ranked = rated.withColumn("place", F.dense_rank().over(Window.partitionBy("item").orderBy(rarity.desc(), "seed")))
 
     along, further = Window.partitionBy("item", "shape").orderBy("position"), matching.seed_spacing - 1
-    fits = (F.col("shape") == 0) & (n_words >= F.greatest(F.col("position") + further + _SEED_WORDS, F.lit(matching.min_words)))
+    has_room = (n_words >= F.col("position") + further + _SEED_WORDS) & (n_words >= matching.min_words)
+    fits = (F.col("shape") == 0) & has_room
     ranked = ranked.withColumn("best_ahead", F.when(fits, F.min("place").over(along.rowsBetween(0, further))))
     ranked = ranked.withColumn("leads", F.max("best_ahead").over(along.rowsBetween(-further, 0)) == F.col("place"))
     is_rarest = (F.col("place") <= matching.min_seeds) & (n_words > _SEED_WORDS)
@@ -194,7 +195,8 @@ def _passages(texts: DataFrame, sieve: _Sieve, shapes: Iterable[tuple[int, ...]]
 def _align(chunk: pa.RecordBatch, word_bits: np.ndarray) -> Fields:
     passages, items = Words(chunk["text"].to_pylist()), Words(chunk["item_text"].to_pylist())
     scores, spans, bits = [], [], []
-    for row, (item, passage) in enumerate(zip(*(np.split(side.hashes, side.bounds[1:-1]) for side in (items, passages)))):
+    pairs = zip(np.split(items.hashes, items.bounds[1:-1]), np.split(passages.hashes, passages.bounds[1:-1]))
+    for row, (item, passage) in enumerate(pairs):
         score, first, after = smith_waterman(item, passage)
         scores.append(score)
         spans.append(passages.span(row, first, after - 1))
@@ -224,7 +226,8 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
     word_bits = np.log2((word_counts.sum() + 1) / (word_counts + 1), dtype=np.float32)
     fields = f"{KEY_FIELDS}, item long, item_id long, score long, similarity double, bits double, start long, end long"
     is_telling = (F.col("similarity") == 1) | (F.col("bits") >= matching.min_bits)
-    is_copy = (F.col("similarity") >= matching.min_similarity) & is_telling | (F.col("score") >= MATCH * matching.min_words)
+    is_long = F.col("score") >= MATCH * matching.min_words
+    is_copy = is_long | (is_telling & (F.col("similarity") >= matching.min_similarity))
     copies = map_texts(both, lambda chunk: _align(chunk, word_bits), fields).where(is_copy)
 
     leak, merit = F.struct("similarity", "item_id", "start", "end"), F.struct("score", -F.col("start"), -F.col("end"))

@@ -223,4 +223,5 @@ class Deobfuscator:
         choices, several = choices[starts[:-1]], np.flatnonzero(np.diff(starts) > 1)
         choices[several] = len(plain) + np.arange(len(several))
         plain += self._plain_forms(pc.binary_join(to_lists(segments, starts).take(several), " "))
-        return pc.binary_join(to_lists(pa.array(plain, pa.string()).take(choices), np.searchsorted(starts, bounds)), " ")
+        restored = pa.array(plain, pa.string()).take(choices)
+        return pc.binary_join(to_lists(restored, np.searchsorted(starts, bounds)), " ")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagrhythm.llm.arrays import bounds_of, mix, owners_of, to_lists
-from tagrhythm.llm.corpus import Fields, map_batches, map_texts, per_text, text_chunks
+from tagrhythm.llm.corpus import Fields, map_texts, per_text
 from tagrhythm.llm.steps import salted_join, store, stored
 from tagrhythm.llm.words import Characters, folded
 
@@ -115,8 +115,8 @@ def _terms(counts: DataFrame) -> DataFrame:
         "passed": discount * F.count("*").over(alike) / F.sum("n").over(alike),
         "context_seen": F.when(F.col("gram") == F.min("gram").over(alike), F.sum("seen").over(alike)),
     }
-    discounted = grams.join(F.broadcast(discounts), ["lang", "order"])
-    grams = store(discounted.withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS)).withColumns(shares), "shares")
+    placed = grams.withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS))
+    grams = store(placed.join(F.broadcast(discounts), ["lang", "order"]).withColumns(shares), "shares")
 
     names, passed = ("lang", "slot", "key", "seen", "bits"), F.col("passed") * F.col("lower")
     terms = grams.select("lang", -F.col("order"), "context", "context_seen", -F.log2("passed")).toDF(*names).dropna()
@@ -125,8 +125,8 @@ def _terms(counts: DataFrame) -> DataFrame:
         terms = terms.union(level.select("lang", "order", "gram", "seen", -F.log2(1 + F.col("own") / passed)))
         if order < ORDER:
             chances = level.select("lang", F.col("gram").alias("end"), (F.col("own") + passed).alias("lower"))
-            longer = grams.where(F.col("order") == order + 1)
-            level = longer.withColumn("end", F.col("gram").bitwiseAND(_last_symbols(order))).join(chances, ["lang", "end"])
+            end = F.col("gram").bitwiseAND(_last_symbols(order))
+            level = grams.where(F.col("order") == order + 1).withColumn("end", end).join(chances, ["lang", "end"])
     return terms
 
 
@@ -156,6 +156,20 @@ def _distinct_ngrams(chunk: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.nda
         yield encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp), bounds
 
 
+def _missing_terms(chunk: pa.RecordBatch, arrays: dict[int, _HashArray]) -> Fields:
+    """How often each text, known by its ``digest``, looks up each ``slot`` and ``key`` that the ``arrays`` lack."""
+    missing, names = [], ["row", "slot", "key"]
+    for distinct, choices, bounds in _distinct_ngrams(chunk):
+        owners = owners_of(bounds)
+        for slot, keys in _term_keys(distinct):
+            places = np.flatnonzero((arrays[slot].rows_of(keys) < 0)[choices])
+            slots = np.full(len(places), slot, np.int32)
+            missing.append(pa.table([owners[places], slots, keys[choices[places]].view(np.int64)], names))
+    uses = pa.concat_tables(missing).group_by(names, use_threads=False).aggregate([([], "count_all")])
+    rows, slots, keys, counts = (uses[name].to_numpy() for name in (*names, "count_all"))
+    return {"digest": chunk["digest"].take(rows), "slot": slots, "key": keys, "n_uses": counts}
+
+
 class LanguageModels:
     """The models of all ``languages``, kept as a stored table of terms.
 
@@ -177,8 +191,8 @@ class LanguageModels:
         columns = "slot", "key", number.cast("int").alias("number"), F.col("bits").cast("float")
         self._rare = terms.where(~F.col("tier").isin(resident)).select(*columns) if len(resident) < len(tiers) else None
         table = terms.where(F.col("tier").isin(resident)).select(*columns).toArrow()
-        slots = (slot for slot in range(-ORDER, ORDER + 1) if slot)
-        self._arrays = {slot: _HashArray.of(table.filter(pc.field("slot") == slot), len(self.languages)) for slot in slots}
+        by_slot = {slot: table.filter(pc.field("slot") == slot) for slot in range(-ORDER, ORDER + 1) if slot}
+        self._arrays = {slot: _HashArray.of(some, len(self.languages)) for slot, some in by_slot.items()}
 
     def _resident_sums(self) -> Column:
         arrays, n_languages = self._arrays, len(self.languages)
@@ -198,25 +212,12 @@ class LanguageModels:
 
     def _rare_sums(self, texts: DataFrame) -> DataFrame:
         """For each ``digest`` of a text, the ``rare_bits`` that the terms outside the arrays add in each language."""
-        arrays = self._arrays
-
-        def list_missing(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-            for chunk in (chunk for batch in batches for chunk in text_chunks(batch, _CHUNK_BYTES)):
-                missing = []
-                for distinct, choices, bounds in _distinct_ngrams(chunk):
-                    owners = owners_of(bounds)
-                    for slot, keys in _term_keys(distinct):
-                        places = np.flatnonzero((arrays[slot].rows_of(keys) < 0)[choices])
-                        found = owners[places], np.full(len(places), slot, np.int32), keys[choices[places]].view(np.int64)
-                        missing.append(pa.table(found, names=["row", "slot", "key"]))
-                uses = pa.concat_tables(missing).group_by(["row", "slot", "key"], use_threads=False)
-                for some in uses.aggregate([([], "count_all")]).to_batches():
-                    yield {name: some[name] for name in some.schema.names} | {"digest": chunk["digest"].take(some["row"])}
-
-        wanted = map_batches(texts, list_missing, "digest binary, slot int, key long, count_all long")
+        arrays, fields = self._arrays, "digest binary, slot int, key long, n_uses long"
+        wanted = map_texts(texts, lambda chunk: _missing_terms(chunk, arrays), fields, _CHUNK_BYTES)
         found = salted_join(store(wanted.distinct(), "rare-terms"), self._rare, ["slot", "key"], ["digest"])
-        bits = (F.when(F.col("number") == number, F.col("bits")).otherwise(0.0) for number in range(len(self.languages)))
-        return found.groupBy("digest").agg(F.array(*(F.sum(own * F.col("count_all")) for own in bits)).alias("rare_bits"))
+        bits, numbers = F.col("bits").cast("double") * F.col("n_uses"), range(len(self.languages))
+        sums = (F.sum(F.when(F.col("number") == number, bits).otherwise(0.0)) for number in numbers)
+        return found.groupBy("digest").agg(F.array(*sums).alias("rare_bits"))
 
     def with_bits(self, rows: DataFrame) -> DataFrame:
         """Add ``n_symbols``, the length of ``text`` as the models see it, and its total ``bits`` in each language."""

@@ -36,7 +36,8 @@ WITH drawn AS (
     FROM documents
 ), cut AS (
     SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
-        '<P>' || substr(whole, 1, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m, '<S>' || substr(whole, b + 1) AS s,
+        '<P>' || substr(whole, 1, a) AS p, '<M>' || substr(whole, a + 1, b - a) AS m,
+        '<S>' || substr(whole, b + 1) AS s,
         CASE
             WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
             WHEN h[4] % 100 < 20 THEN 'spm'

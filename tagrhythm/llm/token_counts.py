@@ -36,7 +36,7 @@ _CHUNK_BYTES = 2**24
 
 
 def load_encoder(tokenizer_file: str) -> Encoder:
-    """The tokenizer in a ``.json`` file of tokenizers or a ``.model`` file of SentencePiece, set to keep every token."""
+    """The tokenizer in a ``.json`` file of tokenizers or a ``.model`` file of SentencePiece, set to cut nothing."""
     if tokenizer_file.endswith(".model"):
         return SentencePieceProcessor(model_file=tokenizer_file)
     if not tokenizer_file.endswith(".json"):

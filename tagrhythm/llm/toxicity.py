@@ -52,7 +52,8 @@ def _evidence(texts: pa.Array, markers: np.ndarray) -> tuple[np.ndarray, ...]:
     may_be_marker[markers & (len(may_be_marker) - 1)] = True
     found = np.flatnonzero(may_be_marker[features & (len(may_be_marker) - 1)])
     numbers = np.searchsorted(markers[:-1], features[found])
-    cells, n_words = np.unique((holders[found] << 32 | numbers)[markers[numbers] == features[found]], return_counts=True)
+    is_marker = markers[numbers] == features[found]
+    cells, n_words = np.unique((holders[found] << 32 | numbers)[is_marker], return_counts=True)
     return cells >> 32, cells & (2**32 - 1), np.log2(1 + n_words), sizes
 
 

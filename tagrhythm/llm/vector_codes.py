@@ -136,7 +136,8 @@ class Codebooks:
 
         names = ["code", "error"]
         results = F.arrow_udf(encode_batch, "struct<code: binary, error: long>").asNondeterministic()("vector")
-        return with_fields(enclose(self.quantisation.usable(vectors), self.quantisation.vector.alias("vector")), results)
+        usable = self.quantisation.usable(vectors)
+        return with_fields(enclose(usable, self.quantisation.vector.alias("vector")), results)
 
     def decode(self, code: Column) -> Column:
         """The vector that a code stands for, on the original scale. A null code gives null."""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tagrhythm.llm.crf import ChainModel
 from tagrhythm.llm.quality import fit_quality
 from tagrhythm.llm.toxicity import fit_toxicity
 from tagrhythm.llm.words import Characters
+from tests.compare import assert_same_table
 from tests.llm.samples import documents, in_order, labels, odd_documents
 
 # Made-up sentences. The insults, and their deliberately corrupted spellings below, are only test input.
@@ -29,7 +32,8 @@ def sentence(seed: int, n_words: int = 25) -> str:
 def toxicity(spark):
     rows = [(n, f"{sentence(n)} {INSULTS[n % 3] * (n % 4 == 0)} {sentence(n + 500)}") for n in range(240)]
     marks = [*((n, int(n % 4 == 0)) for n in range(240)), (0, 1), (3, None), (None, 1), (9_999, 1)]
-    return fit_toxicity(documents(spark, [*rows, (1, None), (None, ""), (None, "a house, " * 100)]), labels(spark, marks))
+    unlabelled = [(1, None), (None, ""), (None, "a house, " * 100)]
+    return fit_toxicity(documents(spark, [*rows, *unlabelled]), labels(spark, marks))
 
 
 @pytest.mark.parametrize(
@@ -67,7 +71,9 @@ def test_viterbi_takes_the_cheapest_path(toxicity, segment):
     assert totals[toxicity.deobfuscator.decode(["a", segment, "abcdefghij"])[1]] == pytest.approx(min(totals.values()))
 
 
-@pytest.mark.parametrize(("written", "restored"), [("1d10t", "idiot"), ("s.t.u.p.i.d", "stupid"), ("looooser", "loser")])
+@pytest.mark.parametrize(
+    ("written", "restored"), [("1d10t", "idiot"), ("s.t.u.p.i.d", "stupid"), ("looooser", "loser")]
+)
 def test_a_disguise_is_undone_at_every_offset_of_a_stretch_without_spaces(toxicity, written, restored):
     leads = [("house," * 60)[360 - offset :] for offset in range(301)]
     texts = [f"{lead}{written},{'house,' * 30}" for lead in leads]
@@ -135,3 +141,16 @@ def test_held_out_labels_are_predicted(spark, data_dir, query, label, least_f1):
     scored = getattr(queries, query)(spark, data_dir).join(queries.read_labels(spark, data_dir, label), "doc_id")
     predicted, truth = np.array(scored.where("held_out").select("predicted", "label").collect()).T
     assert 2 * (predicted & truth).sum() / (predicted.sum() + truth.sum()) >= least_f1
+
+
+@pytest.mark.parametrize(
+    ("query", "n_folds", "fold"), [("toxicity_scores", 4, 2), ("quality_scores", 5, 0), ("document_languages", 3, 1)]
+)
+def test_sources_and_held_out_labels_change_no_score(spark, tiny_data_dir, tmp_path, query, n_folds, fold):
+    for name in ("documents", "labels"):
+        table = pq.read_table(f"{tiny_data_dir}/{name}.parquet")
+        rows = [row | {"source": "other"} for row in table.to_pylist()]
+        for row in (row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % n_folds == fold):
+            row.update(lang="other", quality=int(not row.get("quality")), toxic=int(not row.get("toxic")))
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / f"{name}.parquet")
+    assert_same_table(*(getattr(queries, query)(spark, str(folder)).toArrow() for folder in (tiny_data_dir, tmp_path)))

@@ -61,6 +61,22 @@ def test_evolution_beats_best_fit_decreasing_where_that_is_poor():
     assert best.min() == 0 and 0 < island.loads(best).min() and island.loads(best).max() <= 100
 
 
+def fewest_sequences(lengths, capacity):
+    """The exact optimum, from the least count and last load with which each subset of the pieces can be packed."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        before = ((*best[subset ^ 1 << n], length) for n, length in enumerate(lengths) if subset >> n & 1)
+        best.append(min((n, load + size) if load + size <= capacity else (n + 1, size) for n, load, size in before))
+    return best[-1][0]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_small_cases_reach_the_exact_optimum(seed):
+    draw = np.random.default_rng(seed)
+    island = Island(lengths := draw.integers(18, 60, 12), 100, draw)
+    assert island.cost(island.evolve(island.founders(4), 4, 200)[0])[0] == fewest_sequences(lengths.tolist(), 100)
+
+
 def test_shards_pack_tightly_and_alike_in_any_partitioning(spark):
     lengths = np.random.default_rng(1).integers(1, 101, 900)
     items = spark.createDataFrame(pa.table({"item": range(900), "length": lengths, "tie": range(900)})).coalesce(2)

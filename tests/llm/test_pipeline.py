@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +14,7 @@ from tagrhythm.llm.queries import default_tokenizer_file, read_table
 from tagrhythm.llm.steps import store
 from tests.llm.samples import CLASHING, odd_documents, prose
 
-ITEM, SHARED = prose(1, 40), prose(2, 100)
+ITEM, SHARED, LONG_ITEM, SHORT_SHARED = prose(1, 40), prose(2, 100), prose(3, 55), prose(4, 51)
 
 
 def junk(seed: int) -> str:
@@ -26,7 +28,7 @@ def write_tables(folder, rows):
     tables = {
         "documents": pa.table({"doc_id": ids, "text": texts, "n_chars": n_chars} | extra),
         "labels": pa.table({"doc_id": range(100, 160), "quality": [number % 2 for number in range(60)]}),
-        "benchmark": pa.table({"item_id": [1], "text": [ITEM]}),
+        "benchmark": pa.table({"item_id": [1, 2], "text": [ITEM, LONG_ITEM]}),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -44,6 +46,9 @@ def corpus(tmp_path):
         f"{prose(15, 50)} ({SHARED}) {prose(16, 50)}",
         SHARED,
         f"{prose(17, 80)} {ITEM} {prose(18, 80)}",
+        *(f"{prose(seed, 50)} {LONG_ITEM} {prose(-seed - 1, 50)}" for seed in (20, 22)),
+        f"{prose(24, 50)} <{SHORT_SHARED}> {prose(25, 50)}",
+        f"{prose(26, 50)} ({SHORT_SHARED}) {prose(27, 50)}",
     ]
     labelled = [(n, prose(n, 20 * n % 700 + 50) if n % 2 else junk(n)) for n in range(100, 160)]
     return write_tables(tmp_path, [*enumerate(texts), *labelled, *odd_documents()])
@@ -56,8 +61,10 @@ def test_each_stage_removes_its_own_cases(spark, corpus):
         docs = store(stage(spark, docs, corpus), "stage")
         assert docs.dtypes == columns
         kept.append(sorted(row.doc_id for row in docs.where("doc_id < 100").collect()))
-    assert kept == [[0, 2, 3, 4, 5, 6, 7], [0, 2, 4, 5, 6, 7], [0, 2, 4, 5, 7], [0, 2, 4, 5]]
+    dropped = [{1}, {1, 3}, {1, 3, 6}, {1, 3, 6, 7, 8, 9}]
+    assert kept == [sorted(set(range(12)) - gone) for gone in dropped]
     rows = docs.collect()
+    assert len(SHORT_SHARED) < 400 and not any(SHORT_SHARED in row.text for row in rows)
     assert all(row.n_chars == len(row.text) and row.quality == row.kept_text == row.doc_id for row in rows)
     assert [sum(row.doc_id == doc_id for row in rows) for doc_id in (1000, 1001, 1020, 1021, None)] == [0, 0, 1, 2, 1]
 
@@ -67,5 +74,18 @@ def test_each_stage_removes_its_own_cases(spark, corpus):
     assert {row.doc_id for row in packed.collect()} == {row.doc_id for row in rows}
 
 
+def test_the_later_stages_take_odd_rows_directly(spark, tmp_path):
+    folder = write_tables(tmp_path, odd_documents())
+    docs, blank = read_table(spark, folder, "documents"), [(1001, ""), (1002, " \t\n "), (None, None)]
+    distinct, cut, clean, packed = (stage(spark, docs, folder).collect() for _, stage in corpus_pipeline.STAGES[1:])
+
+    def lost(rows) -> Counter:
+        return Counter(odd_documents()) - Counter((row.doc_id, row.text) for row in rows)
+
+    assert lost(distinct) == Counter([*blank, (1020, prose(902, 120))])
+    assert lost(cut) == {(1007, "a" * 1_000): 1, (1020, prose(902, 120)): 2} and not lost(clean)
+    assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(doc_id for doc_id, _ in odd_documents())
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).collect() == []

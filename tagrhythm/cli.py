@@ -221,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--to-s", type=int, required=True, help="epoch second after the last")
     despiking = command(despike, data, store, output)
     despiking.add_argument("--reach", type=int, default=REACH, help="neighbours to either side (default %(default)s)")
-    despiking.add_argument("--factor", type=float, default=FACTOR, help="spreads that make a spike (default %(default)s)")
+    despiking.add_argument("--factor", type=float, default=FACTOR, help="a spike, in spreads (default %(default)s)")
     tracing = command(trace, data, rules, output)
     tracing.add_argument("--device", type=int, required=True)
     tracing.add_argument("--tag", type=int, help="only this tag of the device")

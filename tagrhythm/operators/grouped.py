@@ -102,7 +102,7 @@ def reduce_groups(
     order: Sequence[str] = (),
     results_at_once: int = _BATCH_RECORDS,
 ) -> DataFrame:
-    """Shuffle by ``keys`` and stream each group's summaries in ``order`` through ``reduce``, giving a row of ``fields``.
+    """Shuffle by ``keys`` and stream each group's summaries in ``order`` through ``reduce``, for one row of ``fields``.
 
     Most groups have a single summary, so many of them share an Arrow batch. ``applyInArrow`` would
     open a stream for each, which takes longer than the arithmetic.

@@ -55,7 +55,7 @@ def salts_by_load(table: DataFrame, key: str, load: str) -> Column:
 
 
 def salts_by_sample(facts: DataFrame, key: str) -> Column:
-    """``salts_by_load`` where nobody has counted the ``facts`` yet. It costs a scan, and shuffles a hundredth of a column.
+    """``salts_by_load`` for ``facts`` without counts. It costs a scan, and shuffles a hundredth of one column.
 
     Any number of salts gives a join the same result, so an unlucky sample can only make it slower.
     """

@@ -46,8 +46,8 @@ def flag_spikes(readings: DataFrame, reach: int = REACH, factor: float = FACTOR)
     week = Window.partitionBy("tag_id", period_number(F.col("epoch_s"), WEEK_S))
     number = F.row_number().over(week.orderBy("epoch_s"))
     placed = readings.select("tag_id", "epoch_s", "value", number.alias("number"), F.count("*").over(week).alias("n"))
-    judged = _with_median_and_spread(placed, week.orderBy("epoch_s"), reach)
-    weeks = materialize(judged.withColumn("depth", F.expr("least(number, n + 1 - number)")).drop("number", "n"), "weeks")
+    placed = placed.withColumn("depth", F.expr("least(number, n + 1 - number)")).drop("number", "n")
+    weeks = materialize(_with_median_and_spread(placed, week.orderBy("epoch_s"), reach), "weeks")
 
     depth, whole = F.col("depth"), Window.partitionBy("tag_id").orderBy("epoch_s")
     rims = _with_median_and_spread(weeks.where(depth <= 2 * reach), whole, reach).where(depth <= reach)

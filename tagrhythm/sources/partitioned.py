@@ -34,7 +34,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Level(NamedTuple):
-    """One level of folders: the ``value`` that it derives from a ``column``. The calendar or a modulus must bound it."""
+    """One level of folders: the ``value`` derived from a ``column``. The calendar or a modulus must bound it."""
 
     column: str
     value: Column

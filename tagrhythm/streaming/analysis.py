@@ -46,7 +46,7 @@ class LowLoadMask(StreamJob):
 
     @property
     def sums(self) -> PartitionedTable:
-        schema = "device_id bigint, epoch_s bigint, tag_id bigint, metric string, has_load boolean, n bigint, sum double"
+        schema = "device_id long, epoch_s long, tag_id long, metric string, has_load boolean, n long, sum double"
         layout = {**by_period("epoch_s", self.partition_s), **self._by_hash("device_id")}
         return self._keyed("sums", schema, ["device_id", "epoch_s", "tag_id", "metric"], layout)
 

@@ -41,7 +41,7 @@ def upserting(changes: DataFrame, upsert: Callable[[DataFrame], None]) -> DataSt
     """
 
     def store(batch: DataFrame, _: int) -> None:
-        # A stateful stream runs without adaptive execution, but the writes behind it need that to split large partitions.
+        # A stateful stream runs without adaptive execution, which the writes need to split large partitions.
         settings = batch.sparkSession.conf
         before = settings.get(_ADAPTIVE)
         settings.set(_ADAPTIVE, changes.sparkSession.conf.get(_ADAPTIVE))

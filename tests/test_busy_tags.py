@@ -74,6 +74,6 @@ def test_copies_of_one_row_are_spread_and_a_busy_tag_that_nobody_wants_is_not_sh
     tags = Lookup.measured(spark.range(UNLISTED).toDF("tag_id"))
     with without_broadcasts(spark), session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         joined = attach_metadata(readings, tags)
-        sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
         before_shuffle = joined._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
     assert sum(sizes) == 200_000 and max(sizes) < 200_000 / 2 and "Filter" in before_shuffle

@@ -102,7 +102,8 @@ def test_q_values_are_those_of_ranking_every_row_of_a_family(spark):
     rows = zip(draw.integers(0, 2, 500), draw.integers(0, 14, 500), draw.integers(0, 5, 500))
     counts = frame(spark, rows, "family bigint, n_above bigint, n_below bigint")
     with without_broadcasts(spark):
-        found = np.array(tuples(with_significance(counts, ["family"], hash_salt("n_above")), "family", "p_value", "q_value"))
+        tested = with_significance(counts, ["family"], hash_salt("n_above"))
+        found = np.array(tuples(tested, "family", "p_value", "q_value"))
     for _, p, q in (found[found[:, 0] == family].T for family in (0, 1)):
         assert q == pytest.approx(np.minimum.accumulate((p * len(p) / np.arange(1, len(p) + 1))[::-1])[::-1])
     assert len(found) == 500 and (found[:, 1] <= found[:, 2]).all()
@@ -135,7 +136,7 @@ def test_partners_are_those_of_correlating_all_pairs_in_any_number_of_tiles(spar
 def test_gaps_get_the_models_value_plus_its_interpolated_miss(spark, tmp_path):
     values = [... if place in (50, 70, 71, 72) else value for place, value in enumerate(office_load(400, noise=3))]
     history = gap_free_history(spark, Fleet().job().tag(1, "温度").report(1, values).write(tmp_path))
-    n_readings, expected, filled = np.array([row[1:] for row in tuples(history, "ts", "n_readings", "expected", "value")]).T
+    n_readings, expected, filled = np.array(history.orderBy("ts").select("n_readings", "expected", "value").collect()).T
     known, misses = np.flatnonzero(n_readings), filled - expected
     assert filled[known].tolist() == [value for value in values if value is not ...] and np.ptp(misses[[69, 73]]) > 0.1
     assert misses == pytest.approx(np.interp(np.arange(400), known, misses[known]))
@@ -165,7 +166,8 @@ def test_suggestions_beat_copying_the_tag_with_the_nearest_median(spark, data_di
 
 
 def test_a_folds_own_names_change_none_of_its_suggestions(spark):
-    rows = [(tag, step * HOUR, value * 10 ** (tag % 2), 0) for tag in range(-10, 10) for step, value in enumerate(office_load(30, tag))]
+    loads = {tag: np.array(office_load(30, tag)) * 10 ** (tag % 2) for tag in range(-10, 10)}
+    rows = [(tag, step * HOUR, value, 0) for tag, load in loads.items() for step, value in enumerate(load)]
     described = describe_tags(readings(spark, [*rows, (10, 2**62, 1e308, 0), (10, 0, -1e308, 0)]), "UTC")
 
     def suggested(names: dict[int, str]) -> dict[int, tuple]:

@@ -112,7 +112,7 @@ def test_a_busy_tag_reaches_its_state_as_one_row_per_task(spark):
     assert tuples(condense_busy_tags(readings).groupBy("tag_id").count()) == [(1, 2), (2, 10)]
 
 
-def test_a_stop_within_an_upsert_loses_nothing_and_a_late_reading_rewrites_only_its_week(deliver, tmp_path, monkeypatch):
+def test_a_stopped_upsert_loses_nothing_and_a_late_reading_rewrites_only_its_week(deliver, tmp_path, monkeypatch):
     def files() -> set:
         return set(tmp_path.glob("job/means/period=*/*/*.parquet"))
 

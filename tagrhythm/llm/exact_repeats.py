@@ -4,6 +4,7 @@ A *window* is a string of ``min_bytes`` within one text. Its *anchor* is the pla
 with the least hash, so equal windows have their anchors at equal offsets. That keeps the suffix array small:
 
 1. Text can only repeat near an anchor whose next bytes repeat. Those *regions* go on, and of equal ones two.
+   Likewise, a long periodic stretch is *folded* until it holds each of its windows only twice.
 2. The suffixes that start at anchors are sorted by ``suffix_ranks``. The symbol of an anchor is the bytes
    that decide where the next anchor is, or more, so the order of the symbols is that of the bytes.
 3. Neighbours in that order are compared byte by byte, forwards and backwards, which gives the repeats.
@@ -15,8 +16,10 @@ One suffix array serves windows of several lengths. They all have the anchors of
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -157,24 +160,57 @@ def _suspect_spans(docs: DataFrame, windows: _Windows) -> DataFrame:
     return _gather(_sharing(seeds, "seed", [*KEY, "start"]).withColumn("length", F.lit(windows.shortest)), KEY)
 
 
+def _fold(text: bytes, length: int) -> tuple[bytes, list[tuple[int, int]]]:
+    """Shorten periodic stretches to a window of ``length`` and two periods. Also gives where how much was left out."""
+    probe, pieces, folds, n_kept, copied, reached = length // 2, [], [], 0, 0, 0
+    for start in range(0, len(text) - probe, probe):
+        if start >= reached and (end := text.find(text[start : start + probe], start + 1, start + length * 3 // 4)) > 0:
+            unit = text[start:end]
+            while start - len(unit) >= reached and text.startswith(unit, start - len(unit)):
+                start -= len(unit)
+            while text.startswith(unit, end):
+                end += len(unit)
+            reached, surplus = end, ((end - start - length) // len(unit) - 2) * len(unit)
+            if surplus > 0:
+                pieces.append(text[copied:start])
+                n_kept, copied = n_kept + start - copied, start + surplus
+                folds.append((n_kept, surplus))
+    return b"".join([*pieces, text[copied:]]), folds
+
+
+def _cut_regions(text: bytes, windows: _Windows) -> Iterator[tuple[int, bytes, list[tuple[int, int]]]]:
+    """The offset in ``text``, the folded bytes and the folds of each of its regions."""
+    folded, folds = _fold(text, windows.longest)
+    left_out = [0, *accumulate(size for _, size in folds)]
+    for start in range(0, len(folded) - windows.shortest + 1, _REGION_WINDOWS):
+        end = start + _REGION_WINDOWS + windows.longest - 1
+        first, after = bisect_left(folds, (start,)), bisect_left(folds, (end,))
+        yield start + left_out[first], folded[start:end], [(at - start, size) for at, size in folds[first:after]]
+
+
+def _unfolded(place: Column) -> Column:
+    """Where a place in a region lies in its document."""
+    earlier = F.filter("folds", lambda fold: fold["at"] < place)
+    return F.aggregate(earlier, F.col("offset") + place, lambda so_far, fold: so_far + fold["size"])
+
+
 @stored
 def _regions(docs: DataFrame, windows: _Windows) -> DataFrame:
     """Stretches of the documents such that each occurrence of a repeated window starts early in exactly one."""
 
     def cut(chunk: pa.RecordBatch) -> Fields:
-        texts = chunk["text"].to_pylist()
         found = [
-            (row, start, min(start + _REGION_WINDOWS + windows.longest - 1, end))
-            for row, spans in enumerate(chunk["spans"])
+            (row, first + offset, region, folds)
+            for row, (text, spans) in enumerate(zip(chunk["text"].to_pylist(), chunk["spans"]))
             for first, end in _runs(spans, windows.shortest)
-            for start in range(first, end - windows.shortest + 1, _REGION_WINDOWS)
+            for offset, region, folds in _cut_regions(text[first:end], windows)
         ]
-        rows, offsets, _ = np.array(found).T
-        return keys_at(chunk, rows) | {"offset": offsets, "text": [texts[row][start:end] for row, start, end in found]}
+        rows, *columns = map(list, zip(*found))
+        return keys_at(chunk, rows) | dict(zip(("offset", "text", "folds"), columns))
 
     suspects = _with_spans(_keyed_bytes(docs), _suspect_spans(docs, windows), "inner")
-    regions = map_texts(suspects, cut, f"{KEY_FIELDS}, offset int, text binary")
-    return regions.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    fields = f"{KEY_FIELDS}, offset int, text binary, folds array<struct<at: int, size: int>>"
+    return map_texts(suspects, cut, fields).withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 @stored
@@ -302,8 +338,8 @@ def _repeated_spans(docs: DataFrame, windows: _Windows) -> DataFrame:
     sequences = _sequences(regions, windows)
     repeats, counts = _repeats_in_sequences(sequences, windows), sequences.where("copy = 1")
     placed = salted_join(regions.drop("text"), repeats, ["digest"], [*KEY, "offset"], counts=counts)
-    spans = placed.select(*KEY, "offset", F.inline("spans"))
-    return _gather(spans.withColumns({name: F.col(name) + F.col("offset") for name in ("start", "end")}), KEY)
+    spans = placed.select(*KEY, "offset", "folds", F.inline("spans"))
+    return _gather(spans.withColumns({name: _unfolded(F.col(name)) for name in ("start", "end")}), KEY)
 
 
 def remove_exact_repeats(

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -56,6 +57,8 @@ def test_dense_short_repeats_over_two_letters_in_overlapping_regions(spark, monk
     monkeypatch.setattr(exact_repeats, "_REGION_WINDOWS", 50)
     draw = random.Random(2)
     rows = [(number, "".join(draw.choices("ab", k=draw.randint(0, 400)))) for number in range(60)]
+    periodic = ("".join(draw.choices("abcd", k=draw.randint(1, 5))) * draw.choice([1, 1, 4, 9, 25]) for _ in range(200))
+    rows += [(None, "".join(stretches)) for stretches in batched(periodic, 10)]
     with as_on_a_cluster(spark):
         found = assert_exact(spark, rows, 18, 14)
     assert 0.1 < sum(row["n_removed"] for row in found) / sum(len(text) for _, text in rows) < 0.9

@@ -5,6 +5,8 @@ Texts that agree in a band of their signatures share a bucket. Pairs within a bu
 1. Each member is verified against the bucket's *pivot*, which links a group of near copies in linear time.
 2. Where a pivot's members still lie in several groups, those outside the largest are verified against
    all of them, tile by tile. So no link within a bucket is lost.
+3. If that takes more than one row of tiles, an exact filter first rules out the members with too many
+   shingles of their own, such as the texts that one template gives.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ from tagrhythm.llm.words import Words, between_spaces
 # One side of a tile holds about this many shingles. Each text counts for some, however few it brings.
 _TILE_SHINGLES = 2**18
 _TEXT_SHINGLES = 128
+# Bounds are widened by this share of a text, so that rounding rules out no pair that is just at the threshold.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -191,19 +195,72 @@ def _tile_links(strays: pa.StructArray, members: pa.StructArray, threshold: floa
     return {"node": strays.field("root"), "neighbours": neighbours}
 
 
-def _remaining_links(compared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """The links between members of one pivot that are not yet in one group."""
-    rooted = with_roots(compared.drop("jaccard"), "node", roots)
-    load = F.sum(F.size("difference") + _TEXT_SHINGLES).alias("load")
-    groups = rooted.groupBy("pivot", "root").agg(load, F.count("*").alias("n"))
+@stored
+def _possible_ends(members: DataFrame, threshold: float) -> DataFrame:
+    """The members that may still link to another group of their pivot. Each such link has an end that ``is_open``.
+
+    Two texts link if they differ in at most ``(1 - threshold) / (1 + threshold)`` of their summed sizes. A member's
+    *excess* is by how much its difference from the pivot exceeds that share of its own size. So two members link
+    just if their differences overlap by the mean of their excesses, and only shingles that several groups have
+    can overlap. The end with the smaller excess therefore has at least that many of those: it is open.
+    """
+    held = members.select("pivot", "node", "root", F.explode("difference").alias("shingle"))
+    is_shared = (F.min("root") != F.max("root")).alias("is_shared")
+    holders = held.groupBy("pivot", "shingle").agg(is_shared, F.count("*").alias("n"))
+    shared = store(holders.where("is_shared").drop("is_shared"), "shared")
+    found = salted_join(held.drop("root"), shared.drop("n"), ["pivot", "shingle"], ["node"], counts=shared)
+    counts = found.groupBy("pivot", "node").agg(F.count("*").alias("n_shared"))
+
+    excess = F.size("difference") - ((1 - threshold) / (1 + threshold) + _ROUNDING) * F.col("size")
+    n_shared = F.zeroifnull("n_shared")
+    # A member's reach is the greatest excess that a partner of it can have.
+    bounds = {"excess": excess, "is_open": n_shared >= excess, "reach": 2 * n_shared - excess}
+    rated = store(members.join(counts, ["pivot", "node"], "left").withColumns(bounds), "rated")
+    furthest = F.max(F.when(F.col("is_open"), F.col("reach"))).alias("furthest")
+    pivots = rated.groupBy("pivot").agg(furthest, F.count("*").alias("n"))
+    joined = salted_join(rated, pivots.drop("n"), ["pivot"], ["node"], counts=pivots)
+    return joined.where(F.col("excess") <= F.col("furthest")).select(members.columns)
+
+
+@stored
+def _tilings(members: DataFrame) -> DataFrame:
+    """The rows and columns of tiles for each pivot whose ``n`` members may have further links.
+
+    The columns hold all members. The rows hold the *strays*, among which every such link has an end: the
+    members outside the ``largest`` group, or else, if they weigh less, the open ones. Then ``largest`` is null.
+    """
+    load = F.size("difference") + _TEXT_SHINGLES
+    loads = [F.sum(load).alias("load"), F.sum(load * F.col("is_open").cast("int")).alias("open_load")]
+    groups = members.groupBy("pivot", "root").agg(*loads, F.count("*").alias("n"))
+    outside_load, open_load = F.sum("load") - F.max("load"), F.sum("open_load")
     pivots = groups.groupBy("pivot").agg(
-        F.max_by("root", "load").alias("largest"),
+        F.when(outside_load <= open_load, F.max_by("root", "load")).alias("largest"),
         F.sum("n").alias("n"),
         F.ceil(F.sum("load") / _TILE_SHINGLES).alias("n_columns"),
-        F.ceil((F.sum("load") - F.max("load")) / _TILE_SHINGLES).alias("n_rows"),
+        F.ceil(F.least(outside_load, open_load) / _TILE_SHINGLES).alias("n_rows"),
     )
-    split = store(pivots.where(F.col("n_rows") > 0), "split")
-    placed = salted_join(rooted, split.drop("n"), ["pivot"], ["node"], counts=split)
+    return pivots.where(F.col("n_rows") > 0)
+
+
+def _members_to_verify(compared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """The members that may link to another group, each with its ``root`` and the tiling of its pivot."""
+
+    def place(some: DataFrame, tilings: DataFrame) -> DataFrame:
+        return salted_join(some, tilings.drop("n"), ["pivot"], ["node"], counts=tilings)
+
+    members = with_roots(compared.drop("jaccard"), "node", roots).withColumn("is_open", F.lit(True))
+    tilings, is_crowded = _tilings(members), F.col("n_rows") > 1
+    placed = place(members, tilings.where(~is_crowded))
+    if tilings.where(is_crowded).isEmpty():
+        return placed
+    crowded = store(place(members, tilings.where(is_crowded)).select(members.columns), "crowded")
+    ends = _possible_ends(crowded, threshold)
+    return placed.unionByName(place(ends, _tilings(ends)))
+
+
+def _remaining_links(compared: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """The links between members of one pivot that are not yet in one group."""
+    placed = _members_to_verify(compared, roots, threshold)
 
     def tiles(is_stray: bool) -> Column:
         own, others = ("n_rows", "n_columns") if is_stray else ("n_columns", "n_rows")
@@ -220,7 +277,8 @@ def _remaining_links(compared: DataFrame, roots: DataFrame, threshold: float) ->
             for strays, members in zip(batch["strays"], batch["members"]):
                 yield _tile_links(strays.values, members.values, threshold)
 
-    places = F.when(F.col("root") == F.col("largest"), tiles(False)).otherwise(F.concat(tiles(False), tiles(True)))
+    strays = F.coalesce(F.col("root") != F.col("largest"), F.col("is_open"))
+    places = F.when(strays, F.concat(tiles(False), tiles(True))).otherwise(tiles(False))
     dealt = placed.select("pivot", F.struct("node", "root", "size", "difference").alias("text"), F.inline(places))
     sides = dealt.groupBy("pivot", "tile").agg(
         F.collect_list(F.when(F.col("is_stray"), F.col("text"))).alias("strays"),
@@ -245,7 +303,7 @@ def minhash_groups(docs: DataFrame, threshold: float = 0.8, minhash: MinHash = M
 
     Adds ``component_id`` (the group's least ``doc_id``, null only if it has none) and ``component_size``.
     Every link is verified on the whole sets of shingles. Texts without words are one group. Equal texts
-    are searched once, however many documents have them.
+    are searched once, however many documents have them. A text and its pivot must fit in a task together.
     """
     joined = enclose(docs, *key_columns()).join(_groups(docs, threshold, minhash), list(KEY))
     return disclose(joined, {name: F.col(name) for name in ("component_id", "component_size")})

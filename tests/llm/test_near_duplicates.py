@@ -53,6 +53,46 @@ def test_minhash_groups_are_those_of_all_pairs(spark, monkeypatch):
     ]
 
 
+def test_texts_of_one_template_reach_no_tile_but_their_copies_are_found(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_TILE_SHINGLES", 2_000)
+    members_to_verify, tilings = minhash._members_to_verify, []
+
+    def record(*arguments):
+        members = members_to_verify(*arguments)
+        tilings.extend(members.select("n_rows").collect())
+        return members
+
+    monkeypatch.setattr(minhash, "_members_to_verify", record)
+    letters = [f"{prose(0, 170)} {prose(seed, 30)}" for seed in range(1, 301)]
+    rows = [*enumerate([*letters, *(f"{letter} more" for letter in letters[::30])])]
+    assert 0.7 < jaccard(*map(shingle_set, letters[:2])) < 0.8
+    found = in_order(minhash_groups(documents(spark, rows)), rows)
+    assert [row["component_id"] for row in found] == [*range(300), *range(0, 300, 30)]
+    assert len(tilings) < 30 and all(row.n_rows == 1 for row in tilings)
+
+
+def test_crowded_buckets_lose_no_link_between_groups(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_TILE_SHINGLES", 1_000)
+    draw, compared, roots, expected, similarities = random.Random(0), [], {}, set(), set()
+    for pivot in range(0, 1_200, 100):
+        pivot_set, sets = set(range(44)), {}
+        for node in range(pivot + 1, pivot + 31):
+            own = range(1_000 * node, 1_000 * node + draw.randint(pivot // 300, 12))
+            sets[node] = {*draw.sample(range(40), draw.randint(38, 40)), *range(50, 50 + draw.randint(0, 3)), *own}
+            roots[node] = roots[node - 1] if node > pivot + 1 and draw.random() < 0.2 else node
+            measures = {"jaccard": 0.0, "size": len(sets[node]), "difference": sorted(sets[node] ^ pivot_set)}
+            compared.append({"node": node, "pivot": pivot} | measures)
+        for a, b in itertools.combinations(sets, 2):
+            if roots[a] != roots[b] and (similarity := jaccard(sets[a], sets[b])) >= 0.8:
+                expected.add((roots[a], roots[b]))
+                similarities.add(similarity)
+    tables = pa.Table.from_pylist(compared), pa.table({"node": list(roots), "root": list(roots.values())})
+    with as_on_a_cluster(spark):
+        links = minhash._remaining_links(*(spark.createDataFrame(one).coalesce(2) for one in tables), 0.8).collect()
+    assert 0.8 in similarities
+    assert {(min(a, b), max(a, b)) for a, neighbours in links for b in neighbours if a != b} == expected
+
+
 def test_fingerprints_estimate_similarity(spark):
     base = prose(4, 2_000)
     rows = [*enumerate([base, edit(base, 50), edit(base, 12), prose(5, 2_000)]), *odd_documents()]

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
+import zlib
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +54,20 @@ def test_bits_follow_the_formula_however_few_terms_the_tasks_hold(spark, residen
         assert row.bits == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_query_picks_what_the_formula_picks_from_the_training_fold(spark, tmp_path):
+    letters = {"one": "abc", "two": "bcD"}
+    langs = [*letters] * 12
+    texts = [f"{prose(n, 4, letters[lang])}, 7 {prose(n + 50, n % 3, 'abcd')}!" for n, lang in enumerate(langs)]
+    pq.write_table(pa.table({"doc_id": range(24), "text": texts, "lang": langs}), tmp_path / "documents.parquet")
+    plain = [" ".join(re.findall("[a-z]+", text.lower())) for text in texts]
+    learned = [n for n in range(24) if zlib.crc32(str(n).encode()) % 3 != 1]
+    training = {lang: [plain[n] for n in learned if langs[n] == lang] for lang in letters}
+    for row, text in zip(document_languages(spark, str(tmp_path)).orderBy("doc_id").collect(), plain, strict=True):
+        bits, lang = min((formula_bits(training[lang], text), lang) for lang in letters)
+        assert (row.held_out, row.lang_pred) == (row.doc_id not in learned, lang)
+        assert row.cross_entropy == pytest.approx(bits / (len(text) + 1), rel=1e-5)
+
+
 def test_known_languages_are_accepted_and_a_strange_one_is_rejected(spark):
     known = [{"lang": lang, "text": prose(n, 40, letters)} for lang, letters in ALPHABETS.items() for n in range(400)]
     odd = [{"lang": None, "text": "qqq www"}, {"lang": "soft", "text": None}, {"lang": "mute", "text": "123"}]

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import multiprocessing
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
-from tagrhythm.llm import arrays, crf, deobfuscation, exact_repeats, kneser_ney, quality
+from tagrhythm.llm import arrays, crf, decontamination, deobfuscation, exact_repeats, kneser_ney, quality, simhash
 from tagrhythm.llm.minhash import MinHash
+from tagrhythm.llm.queries import default_tokenizer_file
+from tagrhythm.llm.tokens import encode_texts
+from tagrhythm.llm.words import Words
 from tests.llm.samples import odd_documents, prose
 
 
@@ -27,7 +34,28 @@ def ngram_sums(texts):
     return np.sum([[own.sum() for own in np.split(grams, bounds[1:-1])] for grams, bounds in portions], axis=0)
 
 
-STEPS = [MinHash().buckets, deobfuscation._ngrams, line_features, anchors, ngram_sums]
+def simhashes(texts):
+    return [simhash._fingerprint(text.encode(), simhash.SHINGLE_WORDS) for text in texts]
+
+
+def seed_places(texts):
+    words, sieve = Words(texts), decontamination._Sieve(np.full(1_000, 2**20 - 1))
+    return np.concatenate([sieve.passing(decontamination._grams(words, shape)) for shape in decontamination._SHAPES])
+
+
+def ten_megabytes():
+    return "\n".join(prose(seed, 12) for seed in range(1_000)) * 140
+
+
+def peak_of_tokenizing():
+    """In bytes per character, for Python and Arrow together. Arrow's peak cannot be reset within a process."""
+    tokenizer, text = Tokenizer.from_file(default_tokenizer_file()), ten_megabytes()
+    tracemalloc.start()
+    encode_texts(tokenizer, pa.array([text]))
+    return (tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()) / len(text)
+
+
+STEPS = [MinHash().buckets, deobfuscation._ngrams, line_features, anchors, ngram_sums, simhashes, seed_places]
 
 
 @pytest.mark.parametrize("step", STEPS)
@@ -37,12 +65,13 @@ def test_the_size_of_blocks_changes_nothing(step, monkeypatch):
     at_once = step(texts)
     monkeypatch.setattr(arrays, "BLOCK", 97)
     monkeypatch.setattr(kneser_ney, "_NGRAMS_AT_ONCE", 97)
+    monkeypatch.setattr(simhash, "_SHINGLES_AT_ONCE", 97)
     assert np.array_equal(step(texts), at_once)
 
 
 @pytest.mark.parametrize("step", STEPS)
 def test_a_text_of_ten_megabytes_takes_under_25_times_its_size(step):
-    text = "\n".join(prose(seed, 12) for seed in range(1_000)) * 140
+    text = ten_megabytes()
     tracemalloc.start()
     try:
         step([text])
@@ -51,6 +80,11 @@ def test_a_text_of_ten_megabytes_takes_under_25_times_its_size(step):
         tracemalloc.stop()
 
 
+def test_tokenizing_ten_megabytes_takes_under_25_times_their_size():
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn")) as fresh_process:
+        assert fresh_process.submit(peak_of_tokenizing).result() < 25
+
+
 @pytest.mark.parametrize("block", [1, 7, 50, 51])
 def test_equal_stretches_and_no_others_hash_alike(block, monkeypatch):
     monkeypatch.setattr(arrays, "BLOCK", block)

@@ -53,7 +53,7 @@ def test_quality_is_the_expected_share_of_good_text_over_all_labellings(spark):
     chain = ChainModel(draw.normal(size=48) / 5, draw.normal(size=(2, 2)))
     model = QualityModel(draw.random(16), 1 + draw.random(16), chain)
     # Made-up lines of prose and of junk.
-    lines = ["The pump runs well, it seems.", "  BUY buy now!!! 24/7 ", "", "x", "Él (no) está?", f"{prose(1, 20)} " * 4]
+    lines = ["The pump runs, it seems.", "  BUY buy now!!! 24/7 ", "", "x", "Él (no) está?", f"{prose(1, 20)} " * 4]
     rows = [*enumerate([None, " \n", *("\n".join(draw.choice(lines, 1 + n % 7)) for n in range(40))])]
     found = [row["quality"] for row in in_order(model.score(documents(spark, rows)), rows)]
     assert found == pytest.approx([plain_quality(model, text) for _, text in rows], abs=1e-5)

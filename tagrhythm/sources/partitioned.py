@@ -7,6 +7,7 @@ it costs the same however many dates the table holds. Only a read of the whole t
 from __future__ import annotations
 
 import logging
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ MAX_PERIODS = 4_096
 _MAX_PROBES = 16
 # What Spark calls the partition of a null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Hadoop's committer stores the files of all finished tasks that it finds under this number, whichever write left them.
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
 
 
 class Level(NamedTuple):
@@ -66,9 +69,10 @@ class PartitionedTable:
 
     Attributes:
         schema: The columns, as DDL.
-        keys: Written rows replace all stored rows with the same values in these columns.
+        keys: Written rows replace all stored rows with the same values in these columns. Null is a value too.
         partitioning: Must put rows with equal keys in the same partition.
         sorted_by: The order within files, which lets a filter on these columns skip most pages.
+        before_write: Is called as each write begins, and may forbid it by raising an error.
     """
 
     spark: SparkSession
@@ -78,6 +82,7 @@ class PartitionedTable:
     partitioning: Partitioning
     format: str = "parquet"
     sorted_by: Sequence[str] = ()
+    before_write: Callable[[], object] | None = None
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The stored rows, or only those in the partitions that the rows of ``near`` would fall in.
@@ -110,7 +115,7 @@ class PartitionedTable:
         """
 
         def without_replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new.select(*self.keys).distinct(), list(self.keys), "left_anti").unionByName(new)
+            return self._join_keys(stored, new, "left_anti").unionByName(new)
 
         self.merge(rows.select(*self._columns()), without_replaced)
 
@@ -136,6 +141,8 @@ class PartitionedTable:
 
     def _arrive(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
         """The rows to write, computed only once, and the stored partitions that they fall in."""
+        if self.before_write:
+            self.before_write()
         if not SharedPath(self.spark, self.location).exists():
             return self._typed(rows), set()
         for journal in self._pending_journals():
@@ -146,9 +153,13 @@ class PartitionedTable:
 
     def _holding_keys_of(self, rows: DataFrame, partitions: set[str]) -> set[str]:
         known = self._load(partitions).select(self._partition().alias("partition"), *self.keys).distinct()
-        met = known.join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        met = self._join_keys(known, rows, "left_semi")
         return {partition for (partition,) in met.select("partition").distinct().collect()}
 
+    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        keys = rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
+        return stored.join(keys, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -201,4 +212,6 @@ class PartitionedTable:
         # Rebalancing gives a small partition few files and splits a large one over many tasks.
         placed = rows.select(*self._columns()).withColumns(levels).hint("rebalance", *levels)
         writer = placed.sortWithinPartitions(*levels, *self.sorted_by).write.partitionBy(*levels).format(self.format)
+        # With a number of its own, a write doesn't adopt the tasks of one that was killed, and so double their rows.
+        writer = writer.option(_ATTEMPT_NUMBER, secrets.randbelow(2**31))
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").save(self.location)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tagrhythm.sources.partitioned import PartitionedTable, Partitioning, by_day
 from tagrhythm.sources.payloads import DECODED_SCHEMA, QUARANTINE_SCHEMA
 
 _PUBLISHED_JOB = ("BuildingId", "TriggerTime")
+_CURVE_ORDER = ("BuildingId", "DeviceId", "TagId", "WeekDay", "Time")
 _READING = ("tag_id", "epoch_s", "received_s")
 # By default a new store gets a bucket for every so many of the session's shuffle partitions.
 _PARTITIONS_PER_BUCKET, _MIN_BUCKETS = 16, 2
@@ -42,7 +44,7 @@ class Store:
     Args:
         numbered_runs: Whether the curve tables have a ``Run`` column that says which run wrote a row.
         n_buckets: For a new store; by default in proportion to the session's shuffle partitions. A store
-            records its number and keeps it.
+            records its number with the first write and keeps it. Reading a store never changes it.
     """
 
     def __init__(
@@ -52,19 +54,35 @@ class Store:
         self._folder = folder
         self._run_column = {"Run": "int"} if numbered_runs else {}
         self._wanted_buckets = n_buckets
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._new_buckets = n_buckets or max(n_partitions // _PARTITIONS_PER_BUCKET, _MIN_BUCKETS)
+        self._recorded: int | None = None
+        # Several tables of a store are written at once.
+        self._recording = Lock()
 
-    @cached_property
+    @property
     def n_buckets(self) -> int:
-        for marker in SharedPath(self.spark, f"{self._folder}/_buckets-*").matches():
-            if self._wanted_buckets not in (None, recorded := int(marker.rpartition("-")[2])):
-                raise ValueError(f"the store in {self._folder} has {recorded} buckets, not {self._wanted_buckets}")
-            return recorded
-        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        chosen = self._wanted_buckets or max(n_partitions // _PARTITIONS_PER_BUCKET, _MIN_BUCKETS)
-        SharedPath(self.spark, f"{self._folder}/_buckets-{chosen}").touch()
-        return chosen
+        """The recorded number of buckets, or else the one that the first write will record."""
+        return self._recorded_buckets(self._wanted_buckets) or self._new_buckets
+
+    def record_buckets(self, n_buckets: int) -> int:
+        """Fix the number of buckets for all later readers and writers. It is an error if another one is fixed."""
+        with self._recording:
+            if not self._recorded_buckets(n_buckets):
+                SharedPath(self.spark, f"{self._folder}/_buckets-{n_buckets}").touch()
+                self._recorded = n_buckets
+        return n_buckets
+
+    def _recorded_buckets(self, expected: int | None) -> int | None:
+        for marker in () if self._recorded else SharedPath(self.spark, f"{self._folder}/_buckets-*").matches():
+            self._recorded = int(marker.rpartition("-")[2])
+        if self._recorded and expected not in (None, self._recorded):
+            raise ValueError(f"the store in {self._folder} has {self._recorded} buckets, not {expected}")
+        return self._recorded
 
     def _table(self, name: str, schema: str, keys: Sequence[str], layout: Partitioning, **options) -> PartitionedTable:
+        if "bucket" in layout:
+            options["before_write"] = partial(self.record_buckets, self.n_buckets)
         return PartitionedTable(self.spark, f"{self._folder}/{name}", schema, keys, layout, **options)
 
     def _by_job(self, building: str, date: str) -> Partitioning:
@@ -74,9 +92,10 @@ class Store:
         return {**by_period("epoch_s"), **by_hash("tag_id", self.n_buckets)}
 
     def curves(self, kind: str) -> PartitionedTable:
-        """The daily or the weekly risk curves."""
+        """The daily or the weekly risk curves. Files go by building, so a lookup skips the pages of the others."""
         schema = _ddl(CURVE_COLUMNS[kind] | self._run_column)
-        return self._table(f"{kind}_curves", schema, _PUBLISHED_JOB, self._by_job(*_PUBLISHED_JOB))
+        order = [name for name in _CURVE_ORDER if name in CURVE_COLUMNS[kind]]
+        return self._table(f"{kind}_curves", schema, _PUBLISHED_JOB, self._by_job(*_PUBLISHED_JOB), sorted_by=order)
 
     def both_curves(self, **values: object) -> DataFrame:
         """What both curve tables hold, or the rows with some ``values``. Daily rows have ``WeekDay`` -1."""

@@ -9,11 +9,17 @@ import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tagrhythm.config import DEFAULTS
 from tagrhythm.operators import tables
 from tagrhythm.operators.curves import BOTH, DAILY, DAILY_COLUMNS, DOCUMENT_FIELDS, WEEKLY, WEEKLY_COLUMNS
-from tagrhythm.plans import archive, ingestion, publishing
+from tagrhythm.operators.jobs import job_windows
+from tagrhythm.plans import archive, ingestion, monitoring, publishing
+from tagrhythm.plans.analysis import Analysis
+from tagrhythm.plans.preparation import Preparation
 from tagrhythm.schemas import INPUT_SCHEMAS
 from tagrhythm.sources.files import SharedPath
 from tagrhythm.sources.partitioned import PartitionedTable
@@ -144,6 +150,42 @@ def test_a_stop_in_the_middle_of_a_swap_loses_no_other_buildings_rows(spark, tmp
     assert held(table) == [("1", FEBRUARY, 12), ("2", FEBRUARY, 20), ("3", JANUARY, 30)]
 
 
+@pytest.mark.parametrize("kind", BOTH)
+def test_the_finished_tasks_of_a_killed_append_are_not_stored_by_the_next_one(spark, store, kind):
+    table, rows = store.curves(kind), curve_rows(spark, ("1", FEBRUARY, 10), ("2", FEBRUARY, 20))
+    # Where Hadoop's committer keeps a finished task's files until the whole write is committed.
+    replace(table, location=f"{table.location}/_temporary/0/task_202402010000_0001_m_000000").replace(rows)
+    assert held(table) == []
+    table.replace(rows)
+    assert held(table) == [("1", FEBRUARY, 10), ("2", FEBRUARY, 20)]
+
+
+@pytest.mark.parametrize("kind", BOTH)
+def test_null_keys_are_replaced_like_any_other(spark, store, kind):
+    table, keys = store.curves(kind), [(None, FEBRUARY), ("1", None), (None, None)]
+    table.replace(curve_rows(spark, ("1", FEBRUARY, 0), *((*key, 1) for key in keys)))
+    table.replace(curve_rows(spark, *((*key, 2) for key in keys)))
+    assert tuples(table.read(), "TagId") == [(0,), (2,), (2,), (2,)]
+
+
+def test_a_reader_leaves_no_trace_and_follows_the_buckets_of_the_first_writer(spark, tmp_path, store):
+    assert store.both_curves(BuildingId=7).count() == 0 and not (tmp_path / "store").exists()
+    opened_too_early, rows = store.curves(DAILY), curve_rows(spark, *((str(n), FEBRUARY, n) for n in range(10)))
+    Store(spark, str(tmp_path / "store"), n_buckets=7).curves(DAILY).replace(rows)
+    assert store.n_buckets == 7 and tuples(store.both_curves(BuildingId=7), "TagId") == [(7,)]
+    with pytest.raises(ValueError, match="has 7 buckets"):
+        opened_too_early.replace(rows)
+
+
+def test_a_file_holds_its_curves_building_by_building(spark, tmp_path):
+    table = Store(spark, str(tmp_path), n_buckets=1).curves(WEEKLY)
+    table.replace(curve_rows(spark, *((str(tag % 5), FEBRUARY, -tag) for tag in range(20))))
+    table.replace(curve_rows(spark, ("2", FEBRUARY, 1)))
+    (file,) = files(table)
+    stored = [(row["BuildingId"], row["TagId"]) for row in pq.ParquetFile(file).read().to_pylist()]
+    assert stored == sorted(stored) and len(stored) == 17
+
+
 def test_an_older_trigger_date_never_displaces_the_served_curves(spark, store):
     publishing.serve_newest(curve_rows(spark, ("1", FEBRUARY, 10), ("2", JANUARY, 20), ("3", JANUARY, 30)), store)
     publishing.serve_newest(curve_rows(spark, ("1", JANUARY, 11), ("2", FEBRUARY, 21), ("3", JANUARY, 31)), store)
@@ -257,6 +299,18 @@ def test_one_building_is_published_on_demand_beside_the_others(spark, store, inp
     assert sorted(set(held(store.curves(DAILY)))) == [("1", FEBRUARY, 10), ("2", JANUARY, 20), ("2", FEBRUARY, 2)]
 
 
+def test_scoring_and_alerting_open_only_the_models_of_their_jobs(spark, store, inputs):
+    two_days = replace(inputs, curve_jobs=inputs.curve_jobs.withColumn("trigger_date", F.to_date(F.lit("2024-01-03"))))
+    monitoring.save_models(Analysis(Preparation(two_days, DEFAULTS)), store)
+    others = add_old_dates(store.models, 10)
+    one_building = replace(two_days, curve_jobs=two_days.curve_jobs.where("building_id = 2"))
+    scored = monitoring.score_following_days(one_building, store)
+    in_force = monitoring.models_in_force(job_windows(one_building.curve_jobs, DEFAULTS.zone), store)
+    assert tuples(scored, "building_id", "tag_id") == [(2, 2)] * 8
+    assert tuples(in_force.by_period.table, "building_id", "tag_id") == [(2, 2)]
+    assert not were_listed(others)
+
+
 def test_each_exported_line_parses_back_to_its_curve_row(published):
     publishing.export_documents(published.both_curves(), published)
     for kind, fields in DOCUMENT_FIELDS.items():

@@ -29,7 +29,11 @@ BATCH_BYTES = 2**16
 
 # A boundary lies between one of these letters, which every Unicode version and normal form takes for a letter,
 # and one of the separators. Each tokenizer is asked which of the separators it really divides at.
-_LETTER_RANGES = ("09", "AZ", "az", "ÀÖ", "Øö", "øÿ", "αω", "Ая", "את", "اغ", "في", "ぁん", "ァン", "一龥", "가힣")
+_LETTER_RANGES = (
+    *("09", "AZ", "az", "ÀÖ", "Øö", "øÿ", "αω", "Ая", "את", "اغ", "في", "ぁん", "ァン", "一龥", "가힣"),
+    # Armenian, Devanagari, Bengali, Telugu, Kannada, Thai, Georgian and Ethiopic.
+    *("աֆ", "अह", "কন", "পর", "కన", "ಕನ", "กฮ", "აჰ", "ሀቆ", "በኆ"),
+)
 _SEPARATORS = " \n\t,.;。，、"
 # The more text a chunk has, the fewer of its parts are new.
 _CHUNK_BYTES = 2**24

@@ -24,6 +24,7 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
     *" \n\t\r,.;。，、'!\x00\x1c\x85\xa0　́▁",
     *"aZé7Σя字ぁ가가İ𝒳",
+    *"աकऩি़ाর్నಕกำაሀበ",
     *("  ", "'s", "'ll", "the", "e.g", "3.14", "<|endoftext|>", "<|startoftext|>", "</s>", "<|end"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5)
@@ -52,6 +53,15 @@ def test_the_parts_add_up_to_the_whole(name, texts):
     assert counted.tolist() == [whole_length(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_cut_is_safe_behind_every_letter_of_the_alphabets(name):
+    alphabets = [range(ord(first), ord(last) + 1) for first, last in token_counts._LETTER_RANGES]
+    letters, separators = [chr(code) for codes in alphabets if len(codes) < 256 for code in codes], " \n,."
+    texts = ["".join(letter + separator for separator in separators) + letter for letter in letters]
+    assert " " in loaded(name)[1].separators
+    assert text_lengths(*loaded(name), pa.array(texts)).tolist() == [whole_length(name, text) for text in texts]
+
+
 def test_a_tokenizer_is_cut_only_where_it_divides_anyway():
     encoder, text = load_encoder(path_of("byte_bpe_50k.json")), "see www.example.org, in New York;\nor not"
     encoder.add_tokens([AddedToken("New York"), AddedToken("www.example")])
@@ -68,7 +78,9 @@ def test_batches_have_about_equal_bytes():
     assert sum(totals) == sizes.sum() and max(totals) - min(totals) < 200 and max(totals) < 12_100
 
 
-@pytest.mark.parametrize("line", [prose(1, 2_000) + "\n", "漢字仮名の文。" * 500])
+@pytest.mark.parametrize(
+    "line", [prose(1, 2_000) + "\n", "漢字仮名の文。" * 500, "यह एक घर है " * 300, "บ้าน ของ " * 300]
+)
 def test_a_very_long_text_reaches_the_tokenizer_in_small_batches(line, monkeypatch):
     encode, seen, texts = token_counts._lengths, [], pa.array([line * 500])
     monkeypatch.setattr(token_counts, "_lengths", lambda *call: seen.append(len("".join(call[1]))) or encode(*call))

@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagrhythm.llm.arrays import from_lists, to_lists
 from tagrhythm.llm.corpus import Fields, enclose, map_batches, with_fields
 from tagrhythm.llm.gnat import Gnat, exact
+from tagrhythm.sources.files import SharedPath
 
 # Sums of any size cross the shuffle as digits of this many bits, which two billion tasks cannot overflow.
 _DIGIT_BITS = 32
@@ -78,6 +79,24 @@ class Codebooks:
         """The SHA-256 of all components in decimal, joined by commas. Codes are comparable if it is the same."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write a new Parquet folder, with which other applications can decode the codes and add more of them."""
+        # As text, since a component can exceed any of Parquet's number types.
+        components = pa.array([list(map(str, self.entries.ravel().tolist()))], pa.list_(pa.string()))
+        about = {"quantisation": asdict(self.quantisation), "shape": self.entries.shape, "digest": self.digest()}
+        table = pa.Table.from_pylist([about]).append_column("components", components)
+        spark.createDataFrame(table).coalesce(1).write.parquet(location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Codebooks:
+        """What ``save`` wrote. It is an error if the entries no longer have their digest."""
+        saved = spark.read.parquet(location).first()
+        entries = np.array(list(map(int, saved.components)), object).reshape(saved.shape)
+        codebooks = cls(Quantisation(**saved.quantisation.asDict()), exact(entries))
+        if codebooks.digest() != saved.digest:
+            raise ValueError(f"the codebooks in {location} are damaged")
+        return codebooks
+
     def _trees(self) -> list[Gnat]:
         return [Gnat(codebook) for codebook in self.entries if len(codebook)]
 
@@ -168,3 +187,20 @@ def fit_codebooks(vectors: DataFrame, quantisation: Quantisation = Quantisation(
     for _ in range(quantisation.n_rounds if firsts else 0):
         codebooks = codebooks.refined(vectors)
     return codebooks
+
+
+def kept_codebooks(vectors: DataFrame, location: str, quantisation: Quantisation = Quantisation()) -> Codebooks:
+    """The codebooks saved at ``location``, so that all deliveries of vectors get comparable codes.
+
+    The first delivery with a usable row has them learned and saved. Asking for another shape later is an error.
+    """
+    spark = vectors.sparkSession
+    if SharedPath(spark, location).exists():
+        codebooks = Codebooks.load(spark, location)
+        if codebooks.quantisation != quantisation:
+            raise ValueError(f"the codebooks in {location} were learned for {codebooks.quantisation}")
+        return codebooks
+    codebooks = fit_codebooks(vectors, quantisation)
+    if codebooks.entries.size:
+        codebooks.save(spark, location)
+    return codebooks

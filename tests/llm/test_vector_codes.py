@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagrhythm.llm.gnat import Gnat
 from tagrhythm.llm.queries import embedding_codes
-from tagrhythm.llm.vector_codes import Quantisation, fit_codebooks
+from tagrhythm.llm.vector_codes import Codebooks, Quantisation, fit_codebooks, kept_codebooks
 from tests.llm.samples import CLASHING, as_on_a_cluster
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
@@ -109,6 +109,22 @@ def test_codes_decode_to_within_their_error_whatever_the_rows_and_columns(spark)
     assert table.select(codebooks.decode(F.lit(None).cast("binary"))).first()[0] is None
 
 
+def test_later_deliveries_are_coded_by_the_codebooks_of_the_first(spark, tmp_path):
+    location, shape = str(tmp_path / "codebooks"), Quantisation(n_parts=2, n_entries=2, n_rounds=0)
+    deliveries = [(1, None, 0)], [(2, [1.0, -2.0], 0), (3, [2.0**100, 4.0], 0)], [(0, [1.5, 3.0], 0)]
+    useless, first, later = (spark.createDataFrame(table_of(rows)).coalesce(1) for rows in deliveries)
+    _, learned, loaded = (kept_codebooks(vectors, location, shape) for vectors in (useless, first, later))
+    assert loaded.entries.tolist() == learned.entries.tolist() == [[[1024], [2**110]], [[-2048], [4096]]]
+    found = loaded.encode(later).select("code", "error", loaded.decode(F.col("code"))).first()
+    assert tuple(found) == (bytes([0, 1]), 512**2 + 1024**2, [1.0, 4.0])
+    with pytest.raises(ValueError, match="were learned for"):
+        kept_codebooks(later, location)
+    # The damage is made up for the test.
+    spark.read.parquet(location).withColumn("components", F.reverse("components")).write.parquet(f"{location}-damaged")
+    with pytest.raises(ValueError, match="are damaged"):
+        Codebooks.load(spark, f"{location}-damaged")
+
+
 def test_no_usable_vectors_and_useless_settings(spark, tmp_path):
     pq.write_table(table_of([(1, None, 1)]), tmp_path / "embeddings.parquet")
     assert codes_of(spark, tmp_path) == set()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import gzip
 import json
 import math
 import os
@@ -20,6 +21,7 @@ from tagrhythm.operators.jobs import job_windows
 from tagrhythm.plans import archive, ingestion, monitoring, publishing
 from tagrhythm.plans.analysis import Analysis
 from tagrhythm.plans.preparation import Preparation
+from tagrhythm.queries.publishing import export_curve_documents
 from tagrhythm.schemas import INPUT_SCHEMAS
 from tagrhythm.sources.files import SharedPath
 from tagrhythm.sources.partitioned import PartitionedTable
@@ -318,3 +320,13 @@ def test_each_exported_line_parses_back_to_its_curve_row(published):
         documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
         assert {tuple(document) for document in documents} == {tuple(fields)}
         assert sorted(tuple(d.values()) for d in documents) == tuples(published.curves(kind).read(), *fields)
+
+
+def test_the_export_of_all_curves_takes_a_fraction_of_its_text_on_disk(spark, tiny_data_dir, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    monkeypatch.setattr("tagrhythm.queries.publishing.scratch_store", lambda _: store)
+    documents = [document for (document,) in tuples(export_curve_documents(spark, tiny_data_dir), "document")]
+    files = list(tmp_path.glob("*_documents/*/*/*.json.gz"))
+    assert sorted(line for file in files for line in gzip.decompress(file.read_bytes()).decode().split()) == documents
+    assert sum(file.stat().st_size for file in files) < sum(map(len, documents)) / 5
+    assert sum(store.documents(kind).read().count() for kind in DOCUMENT_FIELDS) == len(documents)

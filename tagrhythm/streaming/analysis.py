@@ -24,14 +24,14 @@ from tagrhythm.schemas import SERIES, SERIES_SCHEMA
 from tagrhythm.sources.partitioned import PartitionedTable, by_period
 from tagrhythm.sources.scratch import materialize
 from tagrhythm.streaming.base import CalendarStreamJob, Outputs, StreamJob
-from tagrhythm.streaming.sinks import upserting
+from tagrhythm.streaming.sinks import summarising, upserting
 
 
 class LowLoadMask(StreamJob):
     """Matches power-quality readings with their device's load rate and blanks them under light load.
 
-    The state has a count and a sum per tag and time, and the table has them by device and metric. A reading
-    adds to them whenever it arrives, so a late load revises the targets that came before it.
+    Each batch stores a count and a sum per tag and time, by device and metric. The result adds those of all
+    batches, so a late load revises the targets that came before it.
 
     Args:
         catalog: The devices' tags and metrics, from ``operators.catalog.metric_catalog``.
@@ -47,16 +47,15 @@ class LowLoadMask(StreamJob):
     @property
     def sums(self) -> PartitionedTable:
         schema = "device_id long, epoch_s long, tag_id long, metric string, has_load boolean, n long, sum double"
-        layout = {**by_period("epoch_s", self.partition_s), **self._by_hash("device_id")}
-        return self._keyed("sums", schema, ["device_id", "epoch_s", "tag_id", "metric"], layout)
+        return self._summaries("sums", schema, "device_id")
 
     def outputs(self, stream: DataFrame) -> Outputs:
-        def upsert(changed: DataFrame) -> None:
-            self.sums.replace(attach_metadata(materialize(changed, "sums"), self._channels))
+        def sum_up(batch: DataFrame) -> DataFrame:
+            sums = batch.groupBy("tag_id", "epoch_s").agg(F.count("*").alias("n"), F.sum("value").alias("sum"))
+            return attach_metadata(materialize(sums, "sums"), self._channels)
 
         watched = usable_readings(stream).where(may_be_among(self._channels.table, "tag_id", self._channels.max_rows))
-        sums = watched.groupBy("tag_id", "epoch_s").agg(F.count("*").alias("n"), F.sum("value").alias("sum"))
-        return {"sums": upserting(sums, upsert)}
+        return {"sums": summarising(watched, sum_up, self.sums)}
 
     def result(self) -> DataFrame:
         def mean_of(metric: str) -> Column:

@@ -124,3 +124,16 @@ def test_a_stopped_upsert_loses_nothing_and_a_late_reading_rewrites_only_its_wee
     job = deliver(feed.QuarterHourMeans, [])
     assert tuples(job.result(), "n_readings", "mean_value") == [(1, 1.0), (1, 1.0), (1, 7.0), (2, 2.0)]
     assert (len(before), len(before - files()), len(files())) == (3, 1, 4)
+
+
+def has_state(tmp_path) -> bool:
+    """Whether any query of the job keeps rows in Spark's state store."""
+    return any(tmp_path.glob("job/checkpoint/*/state/*"))
+
+
+def test_the_load_mask_needs_no_state_to_count_a_replayed_batch_once(spark, deliver, tmp_path):
+    catalog = frame(spark, [(1, 10, "负载率"), (1, 11, "电流谐波")], "device_id bigint, tag_id bigint, metric string")
+    deliver(LowLoadMask, [(10, 0, 10.0, 5), (11, 0, 4.0, 5)], catalog)
+    forget_last_commit(tmp_path)
+    job = deliver(LowLoadMask, [(10, 0, 22.0, DAY), (11, 0, 8.0, DAY)], catalog)
+    assert tuples(job.result()) == [(1, "电流谐波", 0, 16, 6.0)] and not has_state(tmp_path)

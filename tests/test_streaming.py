@@ -137,3 +137,11 @@ def test_the_load_mask_needs_no_state_to_count_a_replayed_batch_once(spark, deli
     forget_last_commit(tmp_path)
     job = deliver(LowLoadMask, [(10, 0, 22.0, DAY), (11, 0, 8.0, DAY)], catalog)
     assert tuples(job.result()) == [(1, "电流谐波", 0, 16, 6.0)] and not has_state(tmp_path)
+
+
+def test_quarter_hour_means_need_no_state_to_pool_a_replayed_batch_once(deliver, tmp_path):
+    deliver(feed.QuarterHourMeans, [(1, 0, 1.0, 0), (1, 1, 2.0, 1), (1, 900, 7.0, 900)])
+    deliver(feed.QuarterHourMeans, [(1, 2, 6.0, 950), (1, 1_800, 5.0, 1_800)])
+    forget_last_commit(tmp_path)
+    job = deliver(feed.QuarterHourMeans, [(1, 3, 11.0, 1_900)])
+    assert tuples(job.result()) == [(1, 0, 4, 5.0), (1, 900, 1, 7.0), (1, 1_800, 1, 5.0)] and not has_state(tmp_path)

@@ -145,3 +145,11 @@ def test_quarter_hour_means_need_no_state_to_pool_a_replayed_batch_once(deliver,
     forget_last_commit(tmp_path)
     job = deliver(feed.QuarterHourMeans, [(1, 3, 11.0, 1_900)])
     assert tuples(job.result()) == [(1, 0, 4, 5.0), (1, 900, 1, 7.0), (1, 1_800, 1, 5.0)] and not has_state(tmp_path)
+
+
+def test_the_weekly_profile_is_current_after_each_batch_without_state(deliver, tmp_path):
+    monday = epoch("2024-01-01 09:00:00")
+    job = deliver(feed.WeeklyProfile, [(1, monday, 1.0, monday)] * 2)
+    assert tuples(job.profile.read(), "n_readings", "mean_value") == [(2, 1.0)]
+    job = deliver(feed.WeeklyProfile, [(1, monday + 7 * DAY, 4.0, monday)])
+    assert tuples(job.profile.read(), "n_readings", "mean_value") == [(3, 2.0)] and not has_state(tmp_path)

@@ -153,3 +153,11 @@ def test_the_weekly_profile_is_current_after_each_batch_without_state(deliver, t
     assert tuples(job.profile.read(), "n_readings", "mean_value") == [(2, 1.0)]
     job = deliver(feed.WeeklyProfile, [(1, monday + 7 * DAY, 4.0, monday)])
     assert tuples(job.profile.read(), "n_readings", "mean_value") == [(3, 2.0)] and not has_state(tmp_path)
+
+
+def test_an_unbroken_delivery_is_stored_as_one_session_without_state(deliver, tmp_path):
+    job = deliver(feed.ReportingSessions, [(1, hour * HOUR, 1.0, 0) for hour in range(500)])
+    assert job.pieces.read().count() == 1
+    forget_last_commit(tmp_path)
+    job = deliver(feed.ReportingSessions, [(1, 5, 1.0, 0), (1, 9 * HOUR, 1.0, 0), (1, 500 * HOUR, 1.0, 0)])
+    assert tuples(job.result()) == [(1, 0, 500 * HOUR, 503)] and not has_state(tmp_path)

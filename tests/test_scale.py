@@ -179,3 +179,11 @@ def test_a_scope_removes_only_the_folders_made_within_it(spark):
     with scratch_scope():
         within = [scratch_folder(spark, "here"), *run_together(spark, [lambda: scratch_folder(spark, "thread")])]
     assert [SharedPath(spark, folder).exists() for folder in (earlier, *within)] == [True, False, False]
+
+
+def test_facts_are_sorted_only_for_a_lookup_that_may_be_too_large_to_hash(spark):
+    def is_sorted(max_rows: int | None) -> bool:
+        return "Sort" in plan(Lookup(spark.range(3), max_rows).attach(spark.range(10), ["id"], hash_salt("id")))
+
+    with without_broadcasts(spark):
+        assert [is_sorted(max_rows) for max_rows in (3, 10**10, None)] == [False, True, True]

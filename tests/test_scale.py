@@ -187,3 +187,14 @@ def test_facts_are_sorted_only_for_a_lookup_that_may_be_too_large_to_hash(spark)
 
     with without_broadcasts(spark):
         assert [is_sorted(max_rows) for max_rows in (3, 10**10, None)] == [False, True, True]
+
+
+def test_readings_are_pivoted_after_their_last_shuffle_in_tasks_that_follow_their_number(spark, folder, monkeypatch):
+    monkeypatch.setattr("tagrhythm.operators.channels._MIN_TASK_CELLS", 1_000)
+    monkeypatch.setattr("tagrhythm.operators.channels._MAX_TASK_CELLS", 20_000)
+    prepared = Preparation(read_inputs(spark, folder))
+    cells = prepared.masked()
+    assert all(len(columns) <= 6 for columns in shuffled_columns(cells) if "wall_s" in columns)
+    assert not any("means" in columns for columns in shuffled_columns(cells))
+    assert cells.rdd.getNumPartitions() == prepared.index.n_tasks > 8 and prepared.index.busy_above <= 20_000
+    assert tuples(cells.where("n_readings > 1"), "tag_id", "n_readings") == [(BUSY, 30_001)] * 2

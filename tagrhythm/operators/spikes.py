@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagrhythm.functions.clock import WEEK_S, period_number
 from tagrhythm.functions.numeric import exceeds
+from tagrhythm.operators.grouped import chunks
 from tagrhythm.sources.scratch import materialize
 
 REACH = 12
@@ -14,21 +21,53 @@ FACTOR = 10.0
 
 JUDGED_SCHEMA = "tag_id bigint, epoch_s bigint, value double, median double, spread double, is_spike boolean"
 
+# Neighbourhoods are sorted about this many values at a time.
+_BLOCK_VALUES = 2**17
+
+
+def _medians(values: np.ndarray, is_member: np.ndarray) -> np.ndarray:
+    ordered, sizes, rows = np.sort(np.where(is_member, values, np.inf)), is_member.sum(axis=1), np.arange(len(values))
+    return ordered[rows, (sizes - 1) // 2] / 2 + ordered[rows, sizes // 2] / 2
 
-def _median(ordered: str) -> Column:
-    lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - step, 1)) for step in (1, 0))
-    return lower / 2 + upper / 2
 
+def _measured(rows: pa.Table, keys: Sequence[str], reach: int) -> pa.Table:
+    opens = np.zeros(rows.num_rows, bool)
+    for key in keys:
+        for part in (rows[key].fill_null(0).to_numpy(), rows[key].is_null().to_numpy()):
+            opens[1:] |= part[1:] != part[:-1]
+    bounds, group, place = np.r_[0, np.flatnonzero(opens), rows.num_rows], opens.cumsum(), np.arange(rows.num_rows)
+    n_before, n_after, offsets = place - bounds[group], bounds[group + 1] - 1 - place, np.arange(-reach, reach + 1)
+    around = sliding_window_view(np.pad(rows["value"].to_numpy(), reach), len(offsets))
+    (median, spread), n_at_once = np.empty((2, rows.num_rows)), _BLOCK_VALUES // len(offsets) + 1
+    for start in range(0, rows.num_rows, n_at_once):
+        block = slice(start, start + n_at_once)
+        is_member = (offsets >= -n_before[block, None]) & (offsets <= n_after[block, None])
+        median[block] = _medians(around[block], is_member)
+        spread[block] = _medians(np.abs(around[block] - median[block, None]), is_member)
+    added = {"median": median, "spread": spread, "depth": np.minimum(n_before, n_after).clip(max=2 * reach) + 1}
+    return pa.table([*rows.columns, *added.values()], [*rows.column_names, *added])
 
-def _with_median_and_spread(readings: DataFrame, timeline: WindowSpec, reach: int) -> DataFrame:
-    deviations = F.transform("around", lambda value: F.abs(value - F.col("median")))
-    return (
-        readings.withColumn("around", F.sort_array(F.collect_list("value").over(timeline.rowsBetween(-reach, reach))))
-        .withColumn("median", _median("around"))
-        .withColumn("around", F.sort_array(deviations))
-        .withColumn("spread", _median("around"))
-        .drop("around")
-    )
+
+def _with_median_and_spread(readings: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Measure each reading among those with its ``keys``.
+
+    ``depth`` is its place from their nearer end, and at most ``2 * reach + 1``.
+    """
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last rows of a chunk wait for their later neighbours, and keep their earlier ones.
+        held, start = [], 0
+        for chunk in chunks(batches):
+            rows = pa.concat_tables([*held, chunk])
+            end = max(rows.num_rows - 2 * reach, start)
+            yield from _measured(rows, keys, reach).slice(start, end - start).to_batches()
+            start = min(end, 2 * reach)
+            held = [rows.slice(end - start)] if reach else []
+        for rows in held:
+            yield from _measured(rows, keys, reach).slice(start).to_batches()
+
+    schema = StructType([*readings.schema, *StructType.fromDDL("median double, spread double, depth bigint")])
+    return readings.repartition(*keys).sortWithinPartitions(*keys, "epoch_s").mapInArrow(measure_task, schema)
 
 
 def flag_spikes(readings: DataFrame, reach: int = REACH, factor: float = FACTOR) -> DataFrame:
@@ -43,13 +82,11 @@ def flag_spikes(readings: DataFrame, reach: int = REACH, factor: float = FACTOR)
     """
     if reach < 0 or factor < 0:
         raise ValueError("neither the reach nor the factor can be negative")
-    week = Window.partitionBy("tag_id", period_number(F.col("epoch_s"), WEEK_S))
-    number = F.row_number().over(week.orderBy("epoch_s"))
-    placed = readings.select("tag_id", "epoch_s", "value", number.alias("number"), F.count("*").over(week).alias("n"))
-    placed = placed.withColumn("depth", F.expr("least(number, n + 1 - number)")).drop("number", "n")
-    weeks = materialize(_with_median_and_spread(placed, week.orderBy("epoch_s"), reach), "weeks")
-
-    depth, whole = F.col("depth"), Window.partitionBy("tag_id").orderBy("epoch_s")
-    rims = _with_median_and_spread(weeks.where(depth <= 2 * reach), whole, reach).where(depth <= reach)
+    placed = readings.select("tag_id", "epoch_s", "value", period_number(F.col("epoch_s"), WEEK_S).alias("week"))
+    weeks = materialize(_with_median_and_spread(placed, ["tag_id", "week"], reach).drop("week"), "weeks")
+
+    depth = F.col("depth")
+    near_ends = weeks.where(depth <= 2 * reach).select("tag_id", "epoch_s", "value", (depth <= reach).alias("is_rim"))
+    rims = materialize(_with_median_and_spread(near_ends, ["tag_id"], reach).where("is_rim").drop("is_rim"), "rims")
     is_spike = exceeds(F.abs(F.col("value") - F.col("median")), factor * F.col("spread"))
     return weeks.where(depth > reach).unionByName(rims).drop("depth").withColumn("is_spike", is_spike)

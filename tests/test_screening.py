@@ -43,6 +43,16 @@ def test_neighbourhoods_reach_across_full_sparse_and_empty_weeks(spark, reach):
     assert tuples(judged) == expected
 
 
+def test_a_week_of_many_chunks_is_judged_once_however_often_the_result_is_read(spark):
+    values = np.arange(300_000) ** 2 % 1_009
+    judged = flag_spikes(spark.range(len(values)).selectExpr("1L tag_id", "id epoch_s", "double(id * id % 1009) value"))
+    assert "Exchange" not in judged._jdf.queryExecution().executedPlan().toString()
+    around = np.lib.stride_tricks.sliding_window_view(values, 25)
+    median, inner = np.median(around, axis=1), judged.toArrow().sort_by("epoch_s")[12:-12]
+    np.testing.assert_array_equal(inner["median"], median)
+    np.testing.assert_array_equal(inner["spread"], np.median(np.abs(around - median[:, None]), axis=1))
+
+
 def test_a_spike_is_quarantined_and_released_once_it_is_corrected(spark, tmp_path):
     store, rows = Store(spark, str(tmp_path)), [(1, time, value, 9) for time, value in enumerate([1.0, 2, 99, 3, 4])]
     cleaning.despike(readings(spark, [*rows, *rows, (1, 2, 5.0, 9), (1, 3, math.nan, 10)]), store)

@@ -197,4 +197,4 @@ def test_readings_are_pivoted_after_their_last_shuffle_in_tasks_that_follow_thei
     assert all(len(columns) <= 6 for columns in shuffled_columns(cells) if "wall_s" in columns)
     assert not any("means" in columns for columns in shuffled_columns(cells))
     assert cells.rdd.getNumPartitions() == prepared.index.n_tasks > 8 and prepared.index.busy_above <= 20_000
-    assert tuples(cells.where("n_readings > 1"), "tag_id", "n_readings") == [(BUSY, 30_001)] * 2
+    assert tuples(cells.where("n_readings > 1"), "tag_id", "n_readings") == [(BUSY, 30_001)]

@@ -25,6 +25,7 @@ from tagrhythm.queries.publishing import export_curve_documents
 from tagrhythm.schemas import INPUT_SCHEMAS
 from tagrhythm.sources.files import SharedPath
 from tagrhythm.sources.partitioned import PartitionedTable
+from tagrhythm.sources.scratch import materialize_measured
 from tagrhythm.sources.stores import Store
 from tests.compare import assert_same_table
 from tests.fleet import DAY, Fleet, frame, office_load, tuples
@@ -292,6 +293,23 @@ def test_a_restart_redoes_half_written_jobs_and_skips_finished_ones(spark, tmp_p
     assert_same_table(store.both_curves().drop("Run").toArrow(), published.both_curves().toArrow())
 
 
+def test_curves_replace_stored_ones_without_a_scratch_copy(spark, store, inputs, published, monkeypatch):
+    """Building 3 has a job without regular tags and building 9 has no job, so both keep their rows."""
+    kept, copied = [("1", JANUARY, 10), ("3", FEBRUARY, 30), ("9", FEBRUARY, 90)], []
+    for kind in BOTH:
+        store.curves(kind).replace(curve_rows(spark, *kept, ("1", FEBRUARY, 11)))
+
+    def recording(rows, *how):
+        copied.extend(rows.columns)
+        return materialize_measured(rows, *how)
+
+    monkeypatch.setattr("tagrhythm.sources.partitioned.materialize_measured", recording)
+    publishing.publish_unfinished(inputs, store)
+    assert "RiskIndex" not in copied
+    assert tuples(store.both_curves().where("TagId >= 10"), "BuildingId", "TriggerTime", "TagId") == sorted(2 * kept)
+    assert_same_table(store.both_curves().where("TagId < 10").toArrow(), published.both_curves().toArrow())
+
+
 def test_one_building_is_published_on_demand_beside_the_others(spark, store, inputs, published):
     store.curves(DAILY).replace(curve_rows(spark, ("1", FEBRUARY, 10), ("2", JANUARY, 20), ("2", FEBRUARY, 21)))
     others = [old for table in (*map(store.curves, BOTH), store.regular_tags) for old in add_old_dates(table, 10)]
